@@ -25,7 +25,8 @@ def fit(profiles: DataFrame, columns: Sequence[str], n_clusters: int = 4, seed:
     centres = [[0.0] * len(columns)]
     if any(scaling.deviations):
         points = profiles.select(array_to_vector(scaling.point()).alias("features"))
-        fitted = KMeans(k=n_clusters, seed=seed, maxIter=100, tol=2e-3).fit(points)
+        # The default block solver fails when there are fewer distinct points than clusters.
+        fitted = KMeans(k=n_clusters, seed=seed, maxIter=100, tol=2e-3, solver="row").fit(points)
         centres = sorted(centre.tolist() for centre in fitted.clusterCenters())
     model = ClusterModel(**asdict(scaling), centres=centres, member_means=centres)
 
