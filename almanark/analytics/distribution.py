@@ -1,10 +1,10 @@
-"""How values are spread across countries: quartiles, ranks, inequality and mobility."""
+"""How values are spread across countries: quartiles, ranks, inequality, mobility and convergence."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from almanark.analytics.geography import countries_only
-from almanark.models.features import INCOME
+from almanark.models.features import INCOME, LOG_INCOME, with_log_income
 from almanark.operators.ranking import exact_quantiles, with_weight_below
 from almanark.schemas import SERIES
 
@@ -75,3 +75,20 @@ def quintile_moves(features: DataFrame, years: int = 10) -> DataFrame:
     )
     departures = F.sum("n_moves").over(Window.partitionBy("from_quintile"))
     return moves.withColumn("share", F.col("n_moves") / departures)
+
+
+def convergence(features: DataFrame, years: int = 10) -> DataFrame:
+    """Per starting year, whether poorer countries caught up over the following ``years``.
+
+    ``beta`` is the slope of yearly log growth on starting log income, negative if they grew faster.
+    ``spread_before`` and ``spread_after`` are the deviations of log income among the same countries.
+    """
+    later = Window.partitionBy("pays_code").orderBy("annee").rangeBetween(years, years)
+    spans = with_log_income(features).select("annee", LOG_INCOME, F.max(LOG_INCOME).over(later).alias("later"))
+    by_start = spans.dropna().groupBy(F.col("annee").alias("start_annee"))
+    return by_start.agg(
+        F.count("*").alias("n_countries"),
+        F.regr_slope((F.col("later") - F.col(LOG_INCOME)) / years, LOG_INCOME).alias("beta"),
+        F.stddev_pop(LOG_INCOME).alias("spread_before"),
+        F.stddev_pop("later").alias("spread_after"),
+    )

@@ -145,7 +145,7 @@ _OPTIONS = {
     "--history": {"help": "Parquet data that a new raw log starts from; it is never changed"},
     "--pages": {"help": "landed pages as Parquet (default: the pages landed in the warehouse)"},
     "--service": {"help": "address of the paged JSON service, up to the indicator code"},
-    "--codes": {"help": "indicators to request (default: the catalogue)", "nargs": "+", "default": list(MEASURES.values())},
+    "--codes": {"help": "indicators to fetch (default: the catalogue)", "nargs": "+", "default": MEASURES.values()},
     "--connections": {"help": "most requests under way at once", "type": int, "default": LiveService.connections},
     "--run-at": {"help": "start time of a stopped run to resume, in ISO 8601 (default: now)", "type": _instant},
     "--lookback": {"help": "compare with only this many newest log rows (default: all)", "type": int},

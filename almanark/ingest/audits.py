@@ -1,15 +1,13 @@
-"""Where the append-only log has drifted from what the service now sends.
-
-Both audits put served records and log rows through a single aggregation by observation, not through
-two aggregations and a join.
-"""
+"""Audits of the loader: where the append-only log has drifted from the service or from its own fingerprints."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from almanark.functions.fingerprint import canonical_records, fingerprint
 from almanark.ingest.fetches import review_pages
-from almanark.ingest.loader import unseen_records
-from almanark.ingest.records import as_log_rows, typed_records
+from almanark.ingest.loader import find_news
+from almanark.ingest.lookback import newest_rows
+from almanark.ingest.records import RECORD_COLUMNS, as_log_rows, fingerprinted_records, typed_records
 from almanark.models.staging import flatten
 from almanark.operators.joins import union_all
 from almanark.schemas import OBSERVATION
@@ -22,7 +20,7 @@ def missed_reversions(pages: DataFrame, raw: DataFrame) -> DataFrame:
     That happens when the service goes back to a record whose fingerprint is stored. Nothing is loaded.
     """
     review = review_pages(pages)
-    grown = union_all([raw, as_log_rows(unseen_records(review, raw))])
+    grown = union_all([raw, as_log_rows(find_news(review.accepted, review.n_records, raw).records)])
     served = _served(review.accepted).select(*OBSERVATION, _version().alias("served"))
     stored = flatten(grown).select(*OBSERVATION, _version().alias("stored"))
     return (
@@ -55,6 +53,38 @@ def vanished_observations(pages: DataFrame, raw: DataFrame) -> DataFrame:
     return unserved.select(*OBSERVATION, "stored.valeur", "stored.inserted_at")
 
 
+def lookback_shortfall(pages: DataFrame, raw: DataFrame, lookback: int) -> DataFrame:
+    """Per run with records: how many the log has (``known``), and how many of those a lookback would store again."""
+    records = fingerprinted_records(review_pages(pages).accepted)
+    fetched = records.groupBy("row_hash", "run_at").agg(F.count("*").alias("copies"))
+    stored = union_all([raw.select("row_hash"), newest_rows(raw, lookback).select("row_hash", "inserted_at")])
+    known = stored.groupBy("row_hash").agg((F.count("inserted_at") > 0).alias("recent"))
+    copies, recent = F.col("copies"), F.col("recent")
+    return (
+        fetched.join(known, "row_hash", "left")
+        .groupBy("run_at")
+        .agg(
+            F.sum(copies).alias("fetched"),
+            F.sum(F.when(recent.isNotNull(), copies).otherwise(0)).alias("known"),
+            F.sum(F.when(~recent, copies).otherwise(0)).alias("stored_again"),
+        )
+    )
+
+
+def altered_rows(log: DataFrame) -> DataFrame:
+    """Log rows whose content no longer gives their ``row_hash``, with the ``content_hash`` that it does give.
+
+    The loader trusts stored fingerprints, so it would never repair such a row. The content is the stored
+    ``payload``; for a row without one, it is the record that the row's columns spell.
+    """
+    spelled = F.to_json(F.struct(*RECORD_COLUMNS), {"ignoreNullFields": "false"})
+    content = F.coalesce("payload", spelled) if "payload" in log.columns else spelled
+    as_page = F.concat(F.lit("[{}, ["), content, F.lit("]]"))
+    canonical = log.withColumn("_text", F.explode(canonical_records(as_page)))
+    hashed = canonical.select(*log.columns, fingerprint(F.col("_text")).alias("content_hash"))
+    return hashed.where(F.col("content_hash") != F.col("row_hash"))
+
+
 def _served(accepted: DataFrame) -> DataFrame:
     return flatten(typed_records(accepted).withColumnRenamed("run_at", "inserted_at"))
 
@@ -64,5 +94,6 @@ def _version() -> Column:
 
 
 def _newest_of_each(served: DataFrame, stored: DataFrame) -> DataFrame:
+    """Both sides' newest version of each observation, from one aggregation instead of two and a join."""
     both = union_all([served, stored])
     return both.groupBy(*OBSERVATION).agg(F.max("served").alias("served"), F.max("stored").alias("stored"))

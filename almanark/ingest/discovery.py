@@ -12,6 +12,16 @@ from almanark.sources.table import Table
 # Levels of nesting that one pass over the records descends.
 _LEVELS_PER_PASS = 3
 
+# Each kind of JSON value by the Spark types that hold it. A whole number beyond 64 bits is held as a decimal.
+_KINDS = {
+    "object": "^OBJECT",
+    "array": "^ARRAY",
+    "string": "^STRING",
+    "boolean": "^BOOLEAN",
+    "integer": r"^(BIGINT|DECIMAL\((19|[23][0-9]),0\))",
+    "float": "^(DECIMAL|DOUBLE)",
+}
+
 
 def export_records(accepted: DataFrame, location: str) -> None:
     """Write the pages' records as JSON lines, with all their fields in the order received."""
@@ -31,18 +41,19 @@ def field_census(spark: SparkSession, location: str) -> DataFrame:
     """Each dotted ``field`` that holds a value in the JSON lines, with its ``kind`` and ``n_values``.
 
     This reads the JSON itself, because a detected schema hides the members of a field that is an object
-    in some records and a plain value in others.
+    in some records and a plain value in others. Records come in few shapes, so only one of each is opened.
     """
     accept_repeated_keys(spark)
-    nodes = spark.read.text(location).select(
-        F.lit(None).cast("string").alias("field"), F.try_parse_json("value").alias("node")
-    )
+    record = F.try_parse_json("value")
+    shapes = spark.read.text(location).groupBy(F.schema_of_variant(record).alias("shape"))
+    specimens = materialize(shapes.agg(F.first("value").alias("value"), F.count("*").alias("n_values")))
+    nodes = specimens.select(F.lit(None).cast("string").alias("field"), record.alias("node"), "n_values")
     tallies = []
     while True:
         for _ in range(_LEVELS_PER_PASS):
             nodes = _open_objects(nodes)
         nodes = nodes.withColumn("kind", _kind(F.col("node")))
-        tallies.append(materialize(nodes.groupBy("field", "kind").agg(F.count("*").alias("n_values"))))
+        tallies.append(materialize(nodes.drop("node")))
         if tallies[-1].where(F.col("kind") == "object").isEmpty():
             break
         nodes = nodes.where(F.col("kind") == "object")
@@ -58,27 +69,16 @@ def field_census(spark: SparkSession, location: str) -> DataFrame:
 
 def _open_objects(nodes: DataFrame) -> DataFrame:
     """Replace each object by its members; other values pass through."""
-    members = nodes.withColumn("members", F.try_variant_get("node", "$", "map<string, variant>"))
-    plain = F.when(F.col("members").isNull(), F.col("node"))
-    opened = members.select("field", plain.alias("plain"), "members").select(
-        "field", "plain", F.explode_outer("members").alias("key", "member")
+    opened = (
+        nodes.withColumn("members", F.try_variant_get("node", "$", "map<string, variant>"))
+        .withColumn("plain", F.when(F.col("members").isNull(), F.col("node")))
+        .select("field", "plain", "n_values", F.explode_outer("members").alias("key", "member"))
     )
     return opened.select(
-        F.concat_ws(".", "field", "key").alias("field"), F.coalesce("member", "plain").alias("node")
+        F.concat_ws(".", "field", "key").alias("field"), F.coalesce("member", "plain").alias("node"), "n_values"
     )
 
 
 def _kind(node: Column) -> Column:
-    # A whole number too long for 64 bits is held as a decimal without a fraction.
-    held_as = F.regexp_replace(F.schema_of_variant(node), r"\ADECIMAL\((19|[23].),0\)", "BIGINT")
-    kinds = {
-        "OBJE": "object",
-        "ARRA": "array",
-        "STRI": "string",
-        "BOOL": "boolean",
-        "BIGI": "integer",
-        "DECI": "float",
-        "DOUB": "float",
-    }
-    by_prefix = F.map_from_arrays(F.lit(list(kinds)), F.lit(list(kinds.values())))
-    return F.coalesce(F.try_element_at(by_prefix, F.substring(held_as, 1, 4)), F.lit("null"))
+    held_as = F.schema_of_variant(node)
+    return F.coalesce(*(F.when(held_as.rlike(pattern), kind) for kind, pattern in _KINDS.items()), F.lit("null"))

@@ -42,7 +42,7 @@ def walk_fetches(envelopes: DataFrame, block_pages: int = BLOCK_PAGES) -> DataFr
     """
     page = F.col("page").cast("bigint")
     counts = is_good() & (page >= 1)
-    single_pages = envelopes.select(
+    single_pages = envelopes.distinct().select(
         *FETCH,
         (page - F.pmod(page - 1, F.lit(block_pages))).alias("block_start"),
         page.alias("start"),
@@ -51,7 +51,7 @@ def walk_fetches(envelopes: DataFrame, block_pages: int = BLOCK_PAGES) -> DataFr
         "n_records",
         F.col("total").alias("announced"),
         F.when(counts, F.col("fetched_at")).alias("last_fetched_at"),
-    ).distinct()
+    )
     blocks = _chain_stretches(single_pages, [*FETCH, "block_start"], origin=F.col("block_start"))
     fetches = _chain_stretches(blocks.withColumnRenamed("block_start", "start"), FETCH, origin=F.lit(1))
 
@@ -114,13 +114,14 @@ def accepted_pages(pages: DataFrame, fetches: DataFrame) -> DataFrame:
 
 
 def review_pages(pages: DataFrame, report: Table | None = None) -> Review:
-    """Judge every fetch, store the verdicts in ``report`` and warn of discarded and miscounted ones.
+    """Walk every fetch, store the verdicts in ``report`` and warn of discarded and miscounted ones.
 
     The table names each such fetch with its reason. Without one given, it goes to the working space.
     """
     spark = pages.sparkSession
     report = report or Table(spark, scratch_location(spark, "fetch_report"))
-    fetches = report.replace(reconcile(walk_fetches(read_envelopes(use_all_cores(pages)))))
+    pages = use_all_cores(pages, *PAGE)
+    fetches = report.replace(reconcile(walk_fetches(read_envelopes(pages))))
     tallies = (
         fetches.groupBy("outcome", "reason")
         .agg(F.count("*").alias("n_fetches"), F.sum("received").alias("received"))

@@ -10,10 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almanark.ingest.fetches import Review, review_pages
+from almanark.ingest.fetches import review_pages
 from almanark.ingest.lookback import newest_rows
 from almanark.ingest.records import as_log_rows, fingerprinted_records
-from almanark.operators.joins import drop_seen, union_all
+from almanark.operators.joins import first_sightings, union_all
 from almanark.sources.scratch import materialize
 from almanark.sources.table import Table
 
@@ -38,6 +38,14 @@ class Ingestion:
     n_appended: int
 
 
+@dataclass(frozen=True)
+class News:
+    """The new ``fingerprints``, each with the first run that has it, and that run's ``records`` of them."""
+
+    fingerprints: DataFrame
+    records: DataFrame
+
+
 def ingest_pages(
     pages: DataFrame, log: Table, fetch_report: Table | None = None, lookback: int | None = None
 ) -> Ingestion:
@@ -48,27 +56,28 @@ def ingest_pages(
     """
     review = review_pages(pages, fetch_report)
     history = log.read() if lookback is None else newest_rows(log.read(), lookback)
-    unseen = materialize(unseen_records(review, history))
-    runs = _summarise_runs(review.fetches, unseen)
+    news = find_news(review.accepted, review.n_records, history)
+    appended = as_log_rows(news.records)
+    if not news.fingerprints.isEmpty():
+        appended = log.append(appended)
+
+    runs = _summarise_runs(review.fetches, appended)
     n_appended, n_failed, last_failed = runs.agg(
         F.zeroifnull(F.sum("appended")),
         F.count_if(F.col("outcome") == "failed"),
         F.max(F.when(F.col("outcome") == "failed", F.col("run_at"))).cast("string"),
     ).first()
-
-    appended = log.append(as_log_rows(unseen)) if n_appended else as_log_rows(unseen)
     if n_failed:
         logger.warning("%d runs failed without any record, the last at %s", n_failed, last_failed)
     logger.info("%d records fetched, %d new", review.n_records, n_appended)
     return Ingestion(appended, runs, review.n_records, n_appended)
 
 
-def unseen_records(review: Review, history: DataFrame) -> DataFrame:
-    """The fingerprinted records that neither the history nor an earlier run has; repeats in a run all stay."""
-    records = materialize(fingerprinted_records(review.accepted))
-    first_runs = records.groupBy("row_hash").agg(F.min("run_at").alias("run_at"))
-    new = drop_seen(first_runs, history, "row_hash", batch_rows=review.n_records)
-    return records.join(new, ["row_hash", "run_at"], "left_semi")
+def find_news(accepted: DataFrame, n_records: int, history: DataFrame) -> News:
+    """What neither the history nor an earlier run has of the pages' ``n_records``; repeats in a run all stay."""
+    records = materialize(fingerprinted_records(accepted))
+    fingerprints = materialize(first_sightings(records, history, "row_hash", "run_at", batch_rows=n_records))
+    return News(fingerprints, records.join(fingerprints, ["row_hash", "run_at"], "left_semi"))
 
 
 def require_records(n_fetched: int) -> None:
@@ -77,8 +86,9 @@ def require_records(n_fetched: int) -> None:
         raise NoRecordsError("no indicator yielded any record")
 
 
-def _summarise_runs(fetches: DataFrame, unseen: DataFrame) -> DataFrame:
-    counts = union_all([fetches.select("run_at", "received"), unseen.select("run_at", F.lit(1).alias("new"))])
+def _summarise_runs(fetches: DataFrame, appended: DataFrame) -> DataFrame:
+    new = appended.select(F.col("inserted_at").alias("run_at"), F.lit(1).alias("new"))
+    counts = union_all([fetches.select("run_at", "received"), new])
     runs = counts.groupBy("run_at").agg(F.sum("received").alias("fetched"), F.count("new").alias("appended"))
     outcome = F.when(F.col("fetched") == 0, "failed").when(F.col("appended") == 0, "unchanged")
     return runs.withColumn("outcome", outcome.otherwise("appended"))

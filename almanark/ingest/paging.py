@@ -29,8 +29,8 @@ def land_pages(fetches: DataFrame, service: PageService, landing: Table) -> Data
     wanted = fetches.select(*FETCH).distinct()
     resumed = []
     if landing.exists():
-        resumed = [_progress(landing.read().join(wanted, list(FETCH), "left_semi"))]
-        wanted = wanted.join(landing.read(), list(FETCH), "left_anti")
+        started = materialize(_progress(landing.read().join(wanted, list(FETCH), "left_semi")))
+        wanted, resumed = wanted.join(started, list(FETCH), "left_anti"), [started]
     unstarted = wanted.withColumns(
         {"stop_page": F.lit(None).cast("int"), "last_page": F.lit(0), "pages": F.lit(1).cast("bigint")}
     )

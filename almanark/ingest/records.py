@@ -7,6 +7,8 @@ from almanark.functions.fingerprint import canonical_records, fingerprint
 from almanark.functions.json_values import accept_repeated_keys, finite_number
 from almanark.schemas import PAGE
 
+RECORD_COLUMNS = ("indicator", "country", "countryiso3code", "date", "value", "obs_status")
+
 # The fields that have a column in the log. The value is read as text, because some arrive quoted.
 _RECORD = (
     "struct<indicator: struct<id: string, value: string>, country: struct<value: string>, "

@@ -104,6 +104,7 @@ def _surprises_in_view(model: ViewModel) -> Column:
 def _conditional_residuals(rows: np.ndarray, correlation: np.ndarray) -> np.ndarray:
     """Per row and column: the value's distance from its expectation given the row's others; 0 if missing."""
     present = ~np.isnan(rows)
-    precision = np.linalg.inv(np.where(present[:, :, None] & present[:, None, :], correlation, np.eye(len(correlation))))
+    both_present = present[:, :, None] & present[:, None, :]
+    precision = np.linalg.inv(np.where(both_present, correlation, np.eye(len(correlation))))
     pull = np.einsum("rij,rj->ri", precision, np.where(present, rows, 0.0))
     return np.abs(pull) / np.sqrt(np.einsum("rii->ri", precision))

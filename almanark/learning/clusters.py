@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -9,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almanark.learning.scaling import Scaling
+from almanark.session import run_together
 
 
 @dataclass(frozen=True)
@@ -19,15 +21,20 @@ class ClusterModel(Scaling):
     member_means: list[list[float]]
 
 
-def fit(profiles: DataFrame, columns: Sequence[str], n_clusters: int = 4, seed: int = 1) -> ClusterModel:
-    """Cluster the standardised profiles. There are fewer clusters only if there are too few distinct ones."""
+def fit(profiles: DataFrame, columns: Sequence[str], n_clusters: int = 4, starts: int = 3) -> ClusterModel:
+    """Cluster the standardised profiles. There are fewer clusters only if there are too few distinct ones.
+
+    An unlucky start spends clusters on single misreported countries, so the best of several is kept.
+    """
     scaling = Scaling.fit(profiles, columns)
     centres = [[0.0] * len(columns)]
     if any(scaling.deviations):
         points = profiles.select(array_to_vector(scaling.point()).alias("features"))
         # The default block solver fails when there are fewer distinct points than clusters.
-        fitted = KMeans(k=n_clusters, seed=seed, maxIter=100, tol=2e-3, solver="row").fit(points)
-        centres = sorted(centre.tolist() for centre in fitted.clusterCenters())
+        trials = [KMeans(k=n_clusters, seed=seed, maxIter=100, tol=2e-3, solver="row") for seed in range(starts)]
+        fitted = run_together(profiles.sparkSession, (partial(trial.fit, points) for trial in trials))
+        best = min(fitted, key=lambda trial: trial.summary.trainingCost)
+        centres = sorted(centre.tolist() for centre in best.clusterCenters())
     model = ClusterModel(**asdict(scaling), centres=centres, member_means=centres)
 
     # K-means stops within a tolerance, so its centres are close to their members' means but not on them.

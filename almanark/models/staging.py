@@ -43,7 +43,12 @@ def flatten(raw: DataFrame) -> DataFrame:
 
 def current_versions(raw: DataFrame) -> DataFrame:
     """The winning row of each observation, with its ``inserted_at``; it wins even with a null value."""
-    return latest_per_key(flatten(raw), OBSERVATION, VERSION_ORDER)
+    return winning_versions(flatten(raw))
+
+
+def winning_versions(versions: DataFrame) -> DataFrame:
+    """:func:`current_versions` of rows that are flattened already."""
+    return latest_per_key(versions, OBSERVATION, VERSION_ORDER)
 
 
 def long_panel(raw: DataFrame) -> DataFrame:

@@ -7,13 +7,11 @@ from typing import ClassVar, Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almanark.operators.joins import union_all
+from almanark.session import run_together
 from almanark.sources.literals import literal_frame
 
 Relations = Mapping[str, DataFrame]
 
-_LABELS = ("model", "check_name", "column_name")
-
 
 def null_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each row once per listed column that is null in it, which ``column_name`` names."""
@@ -123,25 +121,20 @@ class Relationship:
         return orphan_rows(relations[self.model], self.column, relations[self.parent], self.parent_column)
 
 
-def evaluate_checks(checks: Sequence[Check], relations: Relations) -> DataFrame:
-    """One row per check: ``model``, ``check_name``, ``column_name``, ``failures`` and ``passed``.
+def count_failures(checks: Sequence[Check], relations: Relations) -> list[int]:
+    """The number of failures of each check.
 
-    The checks form one query, so they run side by side. On Parquet, a not-null check that passes is
-    answered from the files' statistics.
+    The checks run side by side. On Parquet, a not-null check that passes is answered from the files' statistics.
     """
     spark = next(iter(relations.values())).sparkSession
-    declared = literal_frame(
-        spark,
-        [(number, check.model, check.name, check.column) for number, check in enumerate(checks)],
-        "check int, model string, check_name string, column_name string",
-    )
-    failures = (
-        check.violations(relations).select(F.lit(number).alias("check"), F.lit(1).alias("failure"))
-        for number, check in enumerate(checks)
-    )
-    return (
-        union_all([declared, *failures])
-        .groupBy("check")
-        .agg(*(F.max(label).alias(label) for label in _LABELS), F.count("failure").alias("failures"))
-        .select(*_LABELS, "failures", (F.col("failures") == 0).alias("passed"))
+    return run_together(spark, (lambda check=check: check.violations(relations).count() for check in checks))
+
+
+def evaluate_checks(checks: Sequence[Check], relations: Relations) -> DataFrame:
+    """One row per check: ``model``, ``check_name``, ``column_name``, ``failures`` and ``passed``."""
+    counted = zip(checks, count_failures(checks, relations), strict=True)
+    return literal_frame(
+        next(iter(relations.values())).sparkSession,
+        [(check.model, check.name, check.column, failures, failures == 0) for check, failures in counted],
+        "model string, check_name string, column_name string, failures bigint, passed boolean",
     )

@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almanark.sources.scratch import materialize
@@ -22,8 +22,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         edges = materialize(edges.where(F.col("node") != F.col("other")).distinct())
         if edges.isEmpty():
             break
-        ends = (F.struct(F.xxhash64(F.lit(step), end).alias("hash"), F.col(end).alias("id")) for end in edges.columns)
-        merge = edges.groupBy("node").agg(F.min(F.least(*ends))["id"].alias("component"))
+        least = F.least(_drawn(F.col("node"), step), _drawn(F.col("other"), step))
+        merge = materialize(edges.groupBy("node").agg(F.min(least)["id"].alias("component")))
         merges.append(merge)
         edges = (
             edges.join(merge, "node")
@@ -37,3 +37,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         moved = labels.join(merge.toDF("component", "into"), "component", "left")
         labels = moved.select("node", F.coalesce("into", "component").alias("component"))
     return labels
+
+
+def _drawn(node: Column, step: int) -> Column:
+    return F.struct(F.xxhash64(F.lit(step), node).alias("hash"), node.alias("id"))

@@ -27,17 +27,22 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
-def drop_seen(batch: DataFrame, history: DataFrame, key: str, batch_rows: int | None = None) -> DataFrame:
-    """The batch's rows whose key the history lacks; repeats within the batch stay.
+def first_sightings(
+    batch: DataFrame, history: DataFrame, key: str, time: str, batch_rows: int | None = None
+) -> DataFrame:
+    """Each ``key`` of the batch that the history lacks, with its earliest ``time`` in the batch.
+
+    This anti join is written as one aggregation, so neither side is sorted and a hot key shrinks to a row
+    per task before the shuffle.
 
     ``batch_rows`` is a known upper bound on the batch's size. If it shows the batch to be small beside the
     history, digests of its keys are broadcast and the history is screened where it lies, so that only
-    likely matches are shuffled. Otherwise both sides are shuffled. The result is exact either way.
+    likely matches are shuffled. The result is exact either way.
     """
-    seen = history.select(key)
+    seen = history.select(key, F.lit(True).alias("_seen"))
     fits = batch_rows is not None and batch_rows <= MAX_BROADCAST_DIGESTS
     if fits and seen.count() > _SCREENING_RATIO * batch_rows:
         digests = F.broadcast(batch.select(F.xxhash64(key).alias("_digest")))
         seen = seen.join(digests, F.xxhash64(key) == F.col("_digest"), "left_semi")
-    # Spark can't split a hot key on this side of an anti join, so copies are removed before the shuffle.
-    return batch.join(seen.distinct(), key, "left_anti").select(batch.columns)
+    by_key = union_all([batch.select(key, time), seen]).groupBy(key)
+    return by_key.agg(F.min(time).alias(time), F.count("_seen").alias("_seen")).where("_seen = 0").drop("_seen")

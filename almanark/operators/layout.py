@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a file scan that has fewer splits than the cluster has cores; a larger one is not shuffled.
+def use_all_cores(scan: DataFrame, *key: str) -> DataFrame:
+    """Spread a file scan by a key if it has fewer splits than the cluster has cores; a larger one is not shuffled.
 
     Meant for text that compresses so well that a small file hides a lot of parsing.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *key) if scan.rdd.getNumPartitions() < cores else scan

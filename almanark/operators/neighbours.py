@@ -26,6 +26,7 @@ _MAX_CELLS = 32_768
 _SAMPLE_PER_CELL = 64
 
 _FOUND = "point array<double>, distance array<double>, neighbour array<string>"
+_FOUND_AT_HOME = f"{_FOUND}, bound double, visits array<bigint>"
 
 
 def nearest_neighbours(points: DataFrame, k: int, slack: float = 1.0, cell_points: int = CELL_POINTS) -> DataFrame:
@@ -36,7 +37,6 @@ def nearest_neighbours(points: DataFrame, k: int, slack: float = 1.0, cell_point
     points are shuffled again, and no neighbour is more than ``slack`` times as far as the true last one.
     """
     wanted = k + 1  # a point also finds itself
-    points = materialize(points.select("id", "point"))
     turn = F.row_number().over(Window.partitionBy("point").orderBy("id"))
     candidates = materialize(points.withColumn("turn", turn).where(F.col("turn") <= wanted))
     tree = _partition_space(candidates, wanted, cell_points)
@@ -59,12 +59,13 @@ def nearest_neighbours(points: DataFrame, k: int, slack: float = 1.0, cell_point
         return _search(visitors["point"], residents, wanted, visitors["bound"].to_numpy())[0]
 
     placed = candidates.withColumn("cell", cell_of("point"))
-    home = materialize(placed.groupBy("cell").applyInArrow(search_home, f"{_FOUND}, bound double, visits array<bigint>"))
+    home = materialize(placed.groupBy("cell").applyInArrow(search_home, _FOUND_AT_HOME))
     visitors = home.select("point", "bound", F.explode("visits").alias("cell"))
     away = visitors.groupBy("cell").cogroup(placed.groupBy("cell")).applyInArrow(search_away, _FOUND)
 
     offers = F.flatten(F.collect_list(F.arrays_zip("distance", "neighbour")))
-    best = home.select(away.columns).union(away).groupBy("point").agg(F.slice(F.sort_array(offers), 1, wanted).alias("best"))
+    by_place = home.select(away.columns).union(away).groupBy("point")
+    best = materialize(by_place.agg(F.slice(F.sort_array(offers), 1, wanted).alias("best")))
     others = F.slice(F.filter("best", lambda offer: offer["neighbour"] != F.col("id")), 1, k)
     ranked = points.join(best, "point").select("id", F.posexplode(others).alias("index", "offer"))
     return ranked.select("id", (F.col("index") + 1).alias("rank"), "offer.neighbour", "offer.distance")

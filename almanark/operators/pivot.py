@@ -19,5 +19,6 @@ def pivot_max(
     ``columns`` maps output names to codes. A missing code gives null; an unlisted one adds no column but
     still gives its key a row. This takes one shuffle, where ``GroupedData.pivot`` takes two.
     """
-    cells = [F.max(F.when(F.col(code) == wanted, F.col(value))).alias(name) for name, wanted in columns.items()]
+    codes, values = F.col(code), F.col(value)
+    cells = [F.max(F.when(codes == wanted, values)).alias(name) for name, wanted in columns.items()]
     return rows.groupBy(*key).agg(*(F.max(label).alias(label) for label in labels), *cells)

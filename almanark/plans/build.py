@@ -1,18 +1,19 @@
 """Building every model from the raw log, in dependency order and gated by the checks."""
 
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almanark.models.expectations import DECLARED_CHECKS
+from almanark.models.expectations import DECLARED_CHECKS, DIMENSION_KEYS
 from almanark.models.features import feature_table
 from almanark.models.staging import long_panel, report_bad_years
 from almanark.models.star import country_dimension, fact_table, indicator_dimension, year_dimension
 from almanark.models.wide import wide_panel
-from almanark.operators.checks import Check, Relations, evaluate_checks
+from almanark.operators.checks import Check, Relations, count_failures
 from almanark.plans.warehouse import Warehouse
+from almanark.session import run_together
 from almanark.sources.literals import literal_frame
 from almanark.sources.scratch import materialize
 from almanark.sources.seed import without_empty_text
@@ -54,24 +55,21 @@ def build_warehouse(
     features. Nothing is rolled back, and a skipped table keeps its earlier content.
     """
     report_bad_years(raw, strict_years)
-    lookup = warehouse.publish_table("categories_indicateurs", without_empty_text(lookup))
-    # The view stays a query over the log; the models read one stored result instead of each repeating it.
+    # A view stays a query over the log; checks and models read one stored result instead of each repeating it.
     panel_view = warehouse.publish_view("stg_indicateurs", long_panel(raw))
-    panel = materialize(panel_view)
-    built = {"categories_indicateurs": lookup, "stg_indicateurs": panel}
+    built = _store(warehouse, {"categories_indicateurs": without_empty_text(lookup), "stg_indicateurs": panel_view})
     outcomes = _inspect(list(built), built, checks)
     if outcomes["stg_indicateurs"].status == "failed":
         return with_skipped(outcomes)
 
     warehouse.publish_view("int_indicateurs", wide_panel(panel_view))
-    built["int_indicateurs"] = materialize(wide_panel(panel))
-    for name, rows in star_models(panel, lookup).items():
-        built[name] = warehouse.publish_table(name, rows)
-    outcomes |= _inspect([name for name in built if name not in outcomes], built, checks)
+    panel = built["stg_indicateurs"]
+    models = {"int_indicateurs": wide_panel(panel), **star_models(panel, built["categories_indicateurs"])}
+    built |= _store(warehouse, models)
+    outcomes |= _inspect(list(models), built, checks)
 
     if outcomes["int_indicateurs"].status == "ok":
-        features = feature_table(built["int_indicateurs"])
-        built["fct_indicateurs_ml"] = warehouse.publish_table("fct_indicateurs_ml", features)
+        built |= _store(warehouse, {"fct_indicateurs_ml": feature_table(built["int_indicateurs"])})
         outcomes |= _inspect(["fct_indicateurs_ml"], built, checks)
     return with_skipped(outcomes)
 
@@ -93,7 +91,8 @@ def working_models(raw: DataFrame, lookup: DataFrame) -> dict[str, DataFrame]:
     """
     panel = materialize(long_panel(raw))
     star = star_models(panel, lookup)
-    dimensions = {name: materialize(rows) for name, rows in star.items() if name != "fact_valeurs"}
+    stored = run_together(raw.sparkSession, (partial(materialize, star[name]) for name in DIMENSION_KEYS))
+    dimensions = dict(zip(DIMENSION_KEYS, stored, strict=True))
     return {"stg_indicateurs": panel, "int_indicateurs": wide_panel(panel), **star, **dimensions}
 
 
@@ -108,12 +107,20 @@ def outcome_table(spark: SparkSession, outcomes: Sequence[Outcome]) -> DataFrame
     return literal_frame(spark, map(astuple, outcomes), schema)
 
 
+def _store(warehouse: Warehouse, relations: Relations) -> dict[str, DataFrame]:
+    """Compute the relations side by side: tables into the warehouse, the rows of views into the working space."""
+    writes = (
+        partial(materialize, rows) if RELATION_KINDS[name] == "view" else partial(warehouse.publish_table, name, rows)
+        for name, rows in relations.items()
+    )
+    return dict(zip(relations, run_together(warehouse.spark, writes), strict=True))
+
+
 def _inspect(names: Sequence[str], relations: Relations, checks: Sequence[Check]) -> dict[str, Outcome]:
-    due = [check for check in checks if check.model in names]
-    results = evaluate_checks(due, relations).collect() if due else []
-    failed = Counter(result.model for result in results if not result.passed)
-    outcomes = {}
-    for name in names:
-        status = "failed" if failed[name] else "ok"
-        outcomes[name] = Outcome(name, RELATION_KINDS[name], status, relations[name].count(), failed[name])
-    return outcomes
+    def inspect(name: str) -> Outcome:
+        due = [check for check in checks if check.model == name]
+        failed = sum(failures > 0 for failures in count_failures(due, relations))
+        return Outcome(name, RELATION_KINDS[name], "failed" if failed else "ok", relations[name].count(), failed)
+
+    outcomes = run_together(relations[names[0]].sparkSession, (partial(inspect, name) for name in names))
+    return dict(zip(names, outcomes, strict=True))

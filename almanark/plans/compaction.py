@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from almanark.operators.checks import repeated_keys
 from almanark.sources.scratch import materialize
 from almanark.sources.table import Table
 
@@ -16,22 +17,28 @@ def needed_rows(raw: DataFrame) -> DataFrame:
     """The log without exact copies, and without loads that only store an observation's previous load again.
 
     Versions A, A, A keep the first; A, B, A keep all three. Rows with unusable keys are treated alike.
+
+    Only an observation with a record stored twice can lose rows, and most have none. Short digests find
+    the suspects cheaply; a collision merely adds one, since the suspects are then compared exactly.
     """
     # As a struct, the key compares nulls as equal in joins too.
     key = F.struct("countryiso3code", "date", F.col("indicator.id").alias("indicator_id"))
-    rows = raw.withColumn("_key", key)
-    kept = rows.join(materialize(_repeated_loads(rows)), ["_key", "inserted_at"], "left_anti")
-    return kept.select(raw.columns).dropDuplicates(["row_hash", "inserted_at"])
+    rows = raw.withColumn("_key", key).withColumn("_digest", F.xxhash64("_key"))
+    records = rows.select("_digest", F.xxhash64("row_hash").alias("record"))
+    suspect_keys = materialize(repeated_keys(records, records.columns).select("_digest").distinct())
+
+    suspects = materialize(rows.join(suspect_keys, "_digest", "left_semi").dropDuplicates(["row_hash", "inserted_at"]))
+    cleared = suspects.join(materialize(_repeated_loads(suspects)), ["_key", "inserted_at"], "left_anti")
+    return rows.join(suspect_keys, "_digest", "left_anti").unionByName(cleared).select(raw.columns)
 
 
-def _repeated_loads(rows: DataFrame) -> DataFrame:
-    """Key and time of the loads whose set of fingerprints equals that of the key's previous load.
+def _repeated_loads(records: DataFrame) -> DataFrame:
+    """Among rows without copies: key and time of the loads with the same fingerprints as the key's previous load.
 
     Two sets are equal if they have the same size and every member of one is in the other. That is decided
     from counts, so a key with very many rival rows is never gathered in one place.
     """
     same_record = Window.partitionBy("row_hash", "_key").orderBy("inserted_at")
-    records = rows.select("row_hash", "inserted_at", "_key").distinct()
     loads = (
         records.withColumn("last_stored", F.lag("inserted_at").over(same_record))
         .groupBy("_key", "inserted_at")

@@ -4,16 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almanark.models.features import feature_table, in_feature_years
-from almanark.models.staging import VERSION_ORDER, current_values, flatten, long_panel
+from almanark.models.staging import current_values, flatten, long_panel, winning_versions
 from almanark.models.star import keyed_values
 from almanark.models.wide import wide_panel
 from almanark.operators.changes import compare_rows
-from almanark.operators.joins import join_null_safe
-from almanark.operators.versions import latest_per_key
 from almanark.plans.warehouse import Warehouse
-from almanark.schemas import COUNTRY_YEAR, FACT_KEY, OBSERVATION
+from almanark.schemas import COUNTRY_YEAR, FACT_KEY
+from almanark.sources.keyed import DELETED, KeyedTable
 from almanark.sources.scratch import materialize
-from almanark.sources.table import DELETED, KeyedTable
 
 
 def merge_facts(new_rows: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -23,7 +21,7 @@ def merge_facts(new_rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     facts = warehouse.keyed_table("fact_valeurs")
     newest = materialize(keyed_values(current_values(new_rows)))
-    touched = join_null_safe(facts.read(), newest.select(*FACT_KEY), FACT_KEY, "left_semi")
+    touched = facts.matching(newest.select(*FACT_KEY))
     return apply_differences(facts, touched, newest.where(F.col("valeur").isNotNull()))
 
 
@@ -42,11 +40,10 @@ def refresh_features(raw: DataFrame, new_rows: DataFrame, warehouse: Warehouse)
     inputs, features = warehouse.keyed_table("feature_inputs"), warehouse.keyed_table("fct_indicateurs_ml")
     touched = materialize(in_feature_years(flatten(new_rows)).select(*COUNTRY_YEAR).distinct())
     versions = flatten(raw).join(touched, list(COUNTRY_YEAR), "left_semi")
-    inputs.merge(wide_panel(latest_per_key(versions, OBSERVATION, VERSION_ORDER)))
+    inputs.merge(wide_panel(winning_versions(versions)))
 
-    before = features.read().join(touched, "pays_code", "left_semi")
-    after = feature_table(inputs.read().join(touched, "pays_code", "left_semi"))
-    return apply_differences(features, before, after)
+    countries = touched.select("pays_code")
+    return apply_differences(features, features.matching(countries), feature_table(inputs.matching(countries)))
 
 
 def apply_differences(table: KeyedTable, before: DataFrame, after: DataFrame) -> DataFrame:

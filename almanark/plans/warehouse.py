@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from almanark import schemas
-from almanark.models.staging import long_panel
+from almanark.models.staging import VERSION_ORDER, long_panel
 from almanark.models.wide import wide_panel
 from almanark.sources.folder import Folder
+from almanark.sources.keyed import KeyedTable
 from almanark.sources.raw_log import open_raw_log
-from almanark.sources.table import KeyedTable, Table
+from almanark.sources.table import Table
 
 # Tables that incremental jobs merge into, with their keys.
 _KEYS = {
@@ -39,7 +40,8 @@ class Warehouse:
         return Table(self.spark, f"{self.location}/{name}", _SCHEMAS.get(name))
 
     def keyed_table(self, name: str) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.location}/{name}", _KEYS[name])
+        version_order = VERSION_ORDER if name == "current_panel" else ()
+        return KeyedTable(self.spark, f"{self.location}/{name}", _KEYS[name], version_order=version_order)
 
     def raw_log(self, history: str | None = None) -> Table:
         """The raw log; a new one starts from the Parquet data at ``history``, if that is given."""

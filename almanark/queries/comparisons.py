@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almanark.analytics import distribution, effects, peers
+from almanark.analytics import distribution, effects, geography, peers
 from almanark.catalogue import MEASURES
 from almanark.models.features import INCOME, some_features
 from almanark.models.wide import some_measures
@@ -38,6 +38,12 @@ def income_mobility(spark: SparkSession, data_dir: str) -> DataFrame:
     return distribution.quintile_moves(some_features(panel_values(spark, data_dir), [INCOME]))
 
 
+def income_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure for every ten-year span whether poorer countries caught up with richer ones."""
+    incomes = some_features(panel_values(spark, data_dir), [INCOME])
+    return distribution.convergence(geography.countries_only(incomes, read_register(spark, data_dir)))
+
+
 def country_year_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each country's own deviations, once its level and the common effect of each year are taken out."""
     return effects.country_year_effects(some_features(panel_values(spark, data_dir), [INCOME]))

@@ -63,8 +63,20 @@ SELECT a.quintile AS from_quintile, b.quintile AS to_quintile, count(*) AS n_mov
 FROM placed a JOIN placed b ON a.pays_code = b.pays_code AND a.annee + 10 = b.annee GROUP BY 1, 2
 """
 
+INCOME_CONVERGENCE = f"""
+WITH incomes AS (
+    SELECT pays_code, annee, ln(PIB_par_habitant) AS x FROM ({FCT_INDICATEURS_ML})
+    WHERE PIB_par_habitant > 0 AND {_IS_COUNTRY}
+)
+SELECT a.annee AS start_annee, count(*) AS n_countries,
+       covar_pop((b.x - a.x) / 10, a.x) / nullif(var_pop(a.x), 0) AS beta,
+       stddev_pop(a.x) AS spread_before, stddev_pop(b.x) AS spread_after
+FROM incomes a JOIN incomes b ON a.pays_code = b.pays_code AND a.annee + 10 = b.annee GROUP BY 1
+"""
+
 PROFILES = f"""
-SELECT pays_code, coalesce((COLUMNS('^x') - avg(COLUMNS('^x')) OVER ()) / nullif(stddev_pop(COLUMNS('^x')) OVER (), 0), 0)
+SELECT pays_code,
+       coalesce((COLUMNS('^x') - avg(COLUMNS('^x')) OVER ()) / nullif(stddev_pop(COLUMNS('^x')) OVER (), 0), 0)
 FROM (
     SELECT DISTINCT ON (pays_code)
            pays_code, ln(PIB_par_habitant) AS x1, Esperance_vie AS x2, Chomage AS x3, Acces_electricite AS x4

@@ -1,5 +1,7 @@
 """Approximate answers from compact summaries."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from almanark.analytics import sketches
@@ -7,6 +9,7 @@ from almanark.ingest.fetches import review_pages
 from almanark.ingest.records import fingerprinted_records
 from almanark.operators.bloom import build_bloom_filter, probe_bloom_filter
 from almanark.queries.workspace import fresh_warehouse, panel_values
+from almanark.session import run_together
 from almanark.sources.inputs import read_pages, read_raw_data
 
 
@@ -29,6 +32,7 @@ def approx_heavy_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_seen_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a Bloom filter of the log's fingerprints and screen the fetched records: false means certainly new."""
     blocks = build_bloom_filter(read_raw_data(spark, data_dir), "row_hash")
-    stored = fresh_warehouse(spark).publish_table("seen_filter", blocks)
-    records = fingerprinted_records(review_pages(read_pages(spark, data_dir)).accepted)
-    return probe_bloom_filter(records.select("row_hash").distinct(), "row_hash", stored, "maybe_seen")
+    store = partial(fresh_warehouse(spark).publish_table, "seen_filter", blocks)
+    stored, review = run_together(spark, [store, partial(review_pages, read_pages(spark, data_dir))])
+    fetched = fingerprinted_records(review.accepted).select("row_hash").distinct()
+    return probe_bloom_filter(fetched, "row_hash", stored, "maybe_seen")

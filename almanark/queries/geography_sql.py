@@ -36,7 +36,9 @@ FROM sums s LEFT JOIN panel p
 """
 
 SUCCESSOR_SERIES_SPLICE = f"""
-WITH RECURSIVE links AS (SELECT countryiso3code AS code, replaced_by FROM country_register WHERE replaced_by IS NOT NULL),
+WITH RECURSIVE links AS (
+    SELECT countryiso3code AS code, replaced_by FROM country_register WHERE replaced_by IS NOT NULL
+),
 walks (visited) AS (
     SELECT [code] FROM links
     UNION ALL

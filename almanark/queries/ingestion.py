@@ -1,5 +1,7 @@
 """Fetching, validating and loading pages."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,13 +9,14 @@ from almanark.ingest import audits, discovery
 from almanark.ingest.envelopes import read_envelopes
 from almanark.ingest.fetches import reconcile, review_pages, walk_fetches
 from almanark.ingest.loader import ingest_pages
-from almanark.ingest.lookback import newest_rows
+from almanark.ingest.lookback import DEFAULT_LOOKBACK, newest_rows
 from almanark.ingest.paging import land_pages
 from almanark.ingest.records import flat_fields, typed_records
 from almanark.operators.layout import use_all_cores
 from almanark.plans.restart_drill import ingest_with_interruptions
 from almanark.queries.workspace import fresh_warehouse, writable_log
 from almanark.schemas import FETCH, PAGE
+from almanark.session import run_together
 from almanark.sources.inputs import read_pages, read_raw_data
 from almanark.sources.scratch import scratch_location
 from almanark.sources.service import RecordedService, request_path
@@ -29,12 +32,12 @@ def paged_api_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_envelope_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every landed page a verdict, to show why a fetch failed."""
-    return read_envelopes(use_all_cores(read_pages(spark, data_dir))).drop("fetched_at").distinct()
+    return _envelopes(spark, data_dir).drop("fetched_at").distinct()
 
 
 def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per fetch whether it failed, and whether the records received match the announced total."""
-    fetches = walk_fetches(read_envelopes(use_all_cores(read_pages(spark, data_dir))))
+    fetches = walk_fetches(_envelopes(spark, data_dir))
     return reconcile(fetches).select(*FETCH, "outcome", "failed_page", "announced", "received")
 
 
@@ -48,8 +51,9 @@ def json_load_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the records into a table with a detected schema, and list every field found."""
     json_files = scratch_location(spark, "records")
     discovery.export_records(review_pages(read_pages(spark, data_dir)).accepted, json_files)
-    discovery.load_with_detected_schema(spark, json_files, fresh_warehouse(spark).table("records"))
-    return discovery.field_census(spark, json_files)
+    load = partial(discovery.load_with_detected_schema, spark, json_files, fresh_warehouse(spark).table("records"))
+    _, census = run_together(spark, [load, partial(discovery.field_census, spark, json_files)])
+    return census
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,3 +95,20 @@ def missed_reversions(spark: SparkSession, data_dir: str) -> DataFrame:
 def vanished_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stored observations that the service no longer sends."""
     return audits.vanished_observations(read_pages(spark, data_dir), read_raw_data(spark, data_dir))
+
+
+def lookback_shortfall(spark: SparkSession, data_dir: str, lookback: int = DEFAULT_LOOKBACK) -> DataFrame:
+    """Count per run the known records that a bounded lookback would store again, to see if it is long enough."""
+    return audits.lookback_shortfall(read_pages(spark, data_dir), read_raw_data(spark, data_dir), lookback)
+
+
+def fingerprint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per load the log rows whose content no longer matches their fingerprint."""
+    raw = read_raw_data(spark, data_dir)
+    altered = audits.altered_rows(raw).groupBy("inserted_at").agg(F.count("*").alias("n_altered"))
+    loads = raw.groupBy("inserted_at").agg(F.count("*").alias("n_rows"))
+    return loads.join(altered, "inserted_at", "left").fillna(0, "n_altered")
+
+
+def _envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_envelopes(use_all_cores(read_pages(spark, data_dir), *PAGE))

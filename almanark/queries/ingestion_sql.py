@@ -84,9 +84,14 @@ FROM (SELECT field, json_type(node) AS type FROM nodes)
 WHERE field IS NOT NULL AND type NOT IN ('OBJECT', 'NULL') GROUP BY field
 """
 
-# Covers records of two levels whose numbers arrive as plain decimals; the fingerprint tests cover the rest.
-FINGERPRINTED_RECORDS = rf"""
-WITH records AS MATERIALIZED (SELECT row_number() OVER () AS id, * FROM ({RECORDS})),
+
+def _with_payload(records: str) -> str:
+    """The rows of a statement, each with the canonical text of its ``record`` as ``payload``.
+
+    This covers records of two levels whose numbers are plain decimals; the fingerprint tests cover the rest.
+    """
+    return rf"""
+WITH records AS MATERIALIZED (SELECT row_number() OVER () AS id, * FROM ({records})),
 members AS (SELECT id, unnest(json_keys(record)) AS name, unnest(json_extract(record, '$.*')) AS node FROM records),
 spaced AS (
     SELECT id, '{{' || string_agg(to_json(name) || ': ' || CASE WHEN json_type(node) = 'OBJECT'
@@ -103,7 +108,12 @@ escaped AS (
         FOR c IN regexp_extract_all(coalesce(text, record::VARCHAR, 'null'), '[[:ascii:]]+|.')], '') AS payload
     FROM records LEFT JOIN spaced USING (id)
 )
-SELECT sha256(payload) AS row_hash, run_at, payload, {RECORD_FIELDS} FROM escaped
+SELECT * FROM escaped
+"""
+
+
+FINGERPRINTED_RECORDS = f"""
+SELECT sha256(payload) AS row_hash, run_at, payload, {RECORD_FIELDS} FROM ({_with_payload(RECORDS)})
 """
 
 INCREMENTAL_INGEST = f"""
@@ -113,7 +123,9 @@ QUALIFY run_at = min(run_at) OVER (PARTITION BY row_hash)
 """
 
 FIRST_INGEST = f"""
-WITH records AS (SELECT run_at, run_at = min(run_at) OVER (PARTITION BY row_hash) AS new FROM ({FINGERPRINTED_RECORDS})),
+WITH records AS (
+    SELECT run_at, run_at = min(run_at) OVER (PARTITION BY row_hash) AS new FROM ({FINGERPRINTED_RECORDS})
+),
 runs AS (
     SELECT run_at, count(new) AS fetched, count(*) FILTER (new) AS appended
     FROM (SELECT DISTINCT run_at FROM api_pages) LEFT JOIN records USING (run_at) GROUP BY run_at
@@ -135,6 +147,27 @@ FROM (SELECT row_hash, inserted_at FROM raw_data ORDER BY inserted_at DESC, row_
 GROUP BY row_hash
 """
 
+LOOKBACK_SHORTFALL = f"""
+SELECT run_at, count(*) AS fetched, count(*) FILTER (row_hash IN (SELECT row_hash FROM raw_data)) AS known,
+       count(*) FILTER (
+           row_hash IN (SELECT row_hash FROM raw_data EXCEPT SELECT row_hash FROM ({RECENT_HASHES_TOPK}))
+       ) AS stored_again
+FROM ({FINGERPRINTED_RECORDS}) GROUP BY run_at
+"""
+
+_LOGGED_RECORDS = """
+SELECT row_hash, inserted_at, json_object(
+    'indicator', indicator, 'country', country, 'countryiso3code', countryiso3code, 'date', date,
+    'value', regexp_replace(value::VARCHAR, '[.]0$', '')::JSON, 'obs_status', obs_status
+) AS record
+FROM raw_data
+"""
+
+FINGERPRINT_AUDIT = f"""
+SELECT inserted_at, count(*) AS n_rows, count(*) FILTER (sha256(payload) <> row_hash) AS n_altered
+FROM ({_with_payload(_LOGGED_RECORDS)}) GROUP BY inserted_at
+"""
+
 _AS_OBSERVATION = "countryiso3code AS pays_code, TRY_CAST(date AS BIGINT) AS annee, indicator_id AS indicateur_code"
 
 MISSED_REVERSIONS = f"""

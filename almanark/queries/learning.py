@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from almanark.models.wide import wide_panel
 from almanark.plans.warehouse import Warehouse
 from almanark.queries.workspace import feature_values, fresh_warehouse, panel_values, profiles
 from almanark.schemas import COUNTRY_YEAR
+from almanark.session import run_together
 from almanark.sources.inputs import read_register
 from almanark.sources.scratch import materialize
 
@@ -79,7 +81,8 @@ def country_year_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame
     """Score each country-year by how unusual its combination of indicators is, and name the suspect measure."""
     warehouse = fresh_warehouse(spark)
     views = materialize(anomalies.measure_views(wide_panel(panel_values(spark, data_dir))))
-    models = {view: anomalies.fit(views, view) for view in anomalies.VIEWS}
+    fitted = run_together(spark, (partial(anomalies.fit, views, view) for view in anomalies.VIEWS))
+    models = dict(zip(anomalies.VIEWS, fitted, strict=True))
     for view, model in models.items():
         save_model(model, warehouse.table(f"anomaly_{view}_model"))
     return anomalies.score(views, models)

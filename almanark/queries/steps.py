@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from almanark.functions import keys
 from almanark.ingest.fetches import review_pages
-from almanark.ingest.loader import require_records, unseen_records
+from almanark.ingest.loader import find_news, require_records
 from almanark.ingest.records import as_log_rows, fingerprinted_records, flat_fields, typed_records
 from almanark.models import features, staging, star
 from almanark.models.wide import some_measures, wide_panel
@@ -40,7 +40,8 @@ def row_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
 def anti_join_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fingerprints that each run would append, without loading anything."""
     review = review_pages(read_pages(spark, data_dir))
-    return unseen_records(review, read_raw_data(spark, data_dir)).select("run_at", "row_hash")
+    news = find_news(review.accepted, review.n_records, read_raw_data(spark, data_dir))
+    return news.records.select("run_at", "row_hash")
 
 
 def stamp_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,29 @@
-"""Spark session settings, and shipping of the few Python helpers that run inside tasks."""
+"""The Spark session: its settings, jobs that run side by side, and shipping helpers to tasks."""
 
 import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
+from typing import TypeVar
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
+_MAX_CONCURRENT_JOBS = 8
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one has statistics, so filters on load times skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # One refresh, or one batch of a stream, generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording where each column expression was written costs a dozen calls to the JVM apiece.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -37,6 +48,16 @@ def settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent Spark actions side by side, so that one's last tasks don't leave the cluster idle.
+
+    Returns their results in order. If one fails, its error is raised once all have ended.
+    """
+    with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
+        jobs = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+    return [job.result() for job in jobs]
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so executors need not install the library."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -9,7 +9,7 @@ class Folder:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._spark = spark
         self.location = str(location).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.location)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.location)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":

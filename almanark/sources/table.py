@@ -12,22 +12,15 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from almanark.operators.joins import join_null_safe
-from almanark.operators.versions import latest_per_key
 from almanark.sources.folder import Folder
 from almanark.sources.literals import literal_frame
 
-DELETED = "_deleted"
-
-# A table that takes many small writes is rewritten as one snapshot after this many.
 MAX_PENDING_WRITES = 64
 
 _COMMITS = "_commits"
 _LINK_FILE = "_location"
-_SEQUENCE = "_sequence"
 _FOLDER_NAME = re.compile(r"(?P<number>\d{10})-(?P<kind>snapshot|link|append)-[0-9a-f]+")
 
 
@@ -65,6 +58,11 @@ class Table:
         """Add the rows, creating the table on first use, and return them as stored."""
         return self._store(rows, "append")
 
+    def consolidate(self, max_pending: int = MAX_PENDING_WRITES) -> None:
+        """Rewrite the table as one snapshot if it has come to consist of more than ``max_pending`` writes."""
+        if len(self._current_commits()) > max_pending:
+            self.replace(self.read())
+
     def adopt(self, parquet_location: str) -> None:
         """Start as a writable copy of existing Parquet data, which is linked to and never changed."""
         source = Folder(self.spark, parquet_location)
@@ -131,58 +129,6 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
 
-class KeyedTable(Table):
-    """A table with one row per key, updated at the cost of the changes rather than of the table.
-
-    Each merge stores only its upserts and deletes. Reading lays them over the last snapshot, and after
-    ``max_pending`` merges they are folded into a new one. Null keys equal each other.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        key: Sequence[str],
-        schema: StructType | str | None = None,
-        max_pending: int = MAX_PENDING_WRITES,
-    ) -> None:
-        super().__init__(spark, location, schema)
-        self.key = list(key)
-        self.max_pending = max_pending
-
-    def read(self) -> DataFrame:
-        folders = self.folders()
-        snapshot = self._scan(folders[:1])
-        if len(folders) < 2:
-            return snapshot
-        change_schema = StructType(list(snapshot.schema)).add(DELETED, "boolean").add(_SEQUENCE, "long")
-        changes = self.spark.read.schema(change_schema).parquet(*folders[1:])
-        untouched = join_null_safe(snapshot, changes.select(self.key), self.key, "left_anti")
-        return untouched.unionByName(_upserts(latest_per_key(changes, self.key, [_SEQUENCE])))
-
-    def merge(self, changes: DataFrame) -> DataFrame:
-        """Upsert at most one row per key; a row that is true in a ``DELETED`` column removes its key.
-
-        Returns the upserts as stored. Merging the same changes again leaves the same rows, so a stopped job
-        can simply be repeated.
-        """
-        if DELETED not in changes.columns:
-            changes = changes.withColumn(DELETED, F.lit(False))
-        if not self.exists():
-            return self.replace(_upserts(changes))
-        stored = self._store(changes.withColumn(_SEQUENCE, F.lit(self.version() + 1).cast("long")), "append")
-        if len(self._current_commits()) > self.max_pending:
-            self.replace(self.read())
-        return _upserts(stored)
-
-    def append(self, rows: DataFrame) -> DataFrame:
-        raise TypeError("rows are added to a keyed table with merge()")
-
-
-def _upserts(changes: DataFrame) -> DataFrame:
-    return changes.where(~F.col(DELETED)).drop(DELETED, _SEQUENCE)
-
-
 def _kind(folder_name: str) -> str:
     return _FOLDER_NAME.fullmatch(folder_name)["kind"]
 

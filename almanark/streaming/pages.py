@@ -6,13 +6,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from almanark.ingest.envelopes import HTTP_OK, read_envelopes
 from almanark.ingest.fetches import accepted_pages, walk_fetches
-from almanark.ingest.records import as_log_rows, fingerprinted_records
-from almanark.operators.joins import drop_seen, union_all
+from almanark.ingest.loader import find_news
+from almanark.ingest.records import as_log_rows
+from almanark.operators.joins import union_all
 from almanark.operators.layout import use_all_cores
 from almanark.plans.warehouse import Warehouse
 from almanark.schemas import FETCH, PAGE, PAGES
+from almanark.sources.keyed import DELETED, KeyedTable
 from almanark.sources.scratch import materialize
-from almanark.sources.table import DELETED, KeyedTable, Table
+from almanark.sources.table import Table
 from almanark.streaming.runner import start_job
 
 
@@ -70,17 +72,14 @@ def ingest_continuously(pages: DataFrame, warehouse: Warehouse, interval: str |
 
 def _walk_touched_fetches(batch: DataFrame, ledger: KeyedTable) -> DataFrame:
     """Record the batch's envelopes, and walk the fetches that they belong to over all envelopes so far."""
-    ledger.merge(read_envelopes(use_all_cores(batch)).distinct())
-    touched = batch.select(*FETCH).distinct()
-    return walk_fetches(ledger.read().join(materialize(touched), list(FETCH), "left_semi"))
+    arrived = ledger.merge(read_envelopes(use_all_cores(batch, *PAGE)).distinct())
+    return walk_fetches(ledger.matching(materialize(arrived.select(*FETCH).distinct())))
 
 
 def _release(pages: DataFrame, fetches: DataFrame, log: Table) -> None:
     n_records = fetches.where(F.col("state") == "complete").agg(F.sum("n_records")).first()[0]
     if not n_records:
         return
-    records = fingerprinted_records(accepted_pages(pages, fetches))
-    firsts = records.groupBy("row_hash").agg(F.min("run_at").alias("run_at"), F.first("payload").alias("payload"))
-    unseen = materialize(drop_seen(materialize(firsts), log.read(), "row_hash", batch_rows=n_records))
-    if not unseen.isEmpty():
-        log.append(as_log_rows(unseen))
+    news = find_news(accepted_pages(use_all_cores(pages, *PAGE), fetches), n_records, log.read())
+    if not news.fingerprints.isEmpty():
+        log.append(as_log_rows(news.records.distinct()))

@@ -1,25 +1,34 @@
-"""Streaming jobs over the raw log."""
+"""Streaming jobs over the raw log. Rows are flattened in the stream, so only the columns in use are read."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from almanark.analytics.revisions import load_versions, one_per_load, revision_alerts
+from almanark.analytics.revisions import one_per_load, revision_alerts
 from almanark.models import star
-from almanark.models.staging import current_versions
+from almanark.models.staging import VERSION_ORDER, flatten, winning_versions
 from almanark.operators.joins import join_null_safe
 from almanark.plans.incremental import apply_differences
 from almanark.plans.warehouse import Warehouse
 from almanark.schemas import OBSERVATION
+from almanark.session import run_together
+from almanark.sources.keyed import DELETED, KeyedTable
 from almanark.sources.scratch import materialize
-from almanark.sources.table import DELETED, MAX_PENDING_WRITES, KeyedTable, Table
+from almanark.sources.table import Table
 from almanark.streaming.runner import start_job
 
 
 def maintain_panel(raw: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Keep ``current_panel``. Spark's state holds each observation's winner, so a late old row changes nothing."""
+    """Keep ``current_panel``.
+
+    The table lets the newest version win, so a late old row changes nothing, and a batch costs only its own
+    size: the panel is neither read nor held a second time as stream state.
+    """
     panel = warehouse.keyed_table("current_panel")
-    return start_job(current_versions(raw), panel.merge, warehouse.stream_state("current_panel"), interval)
+    state = warehouse.stream_state("current_panel")
+    return start_job(flatten(raw), lambda batch: panel.merge(winning_versions(batch)), state, interval)
 
 
 def maintain_star(
@@ -30,20 +39,31 @@ def maintain_star(
     Dimensions are written before facts and never lose members, so every published fact key resolves.
     """
     state = warehouse.stream_state("star")
-    panel = KeyedTable(warehouse.spark, f"{state}/panel", OBSERVATION)
+    panel = KeyedTable(warehouse.spark, f"{state}/panel", OBSERVATION, version_order=VERSION_ORDER)
     indicators = KeyedTable(warehouse.spark, f"{state}/indicators", ["indicateur_code"])
 
-    def handle(batch: DataFrame) -> None:
-        winners = panel.merge(batch)
-        countries = _touched_members(winners, panel, "pays_code", "pays_nom")
-        indicators.merge(_touched_members(winners, panel, "indicateur_code", "indicateur_nom"))
+    def update_years(winners: DataFrame) -> None:
         warehouse.keyed_table("dim_annee").merge(star.year_dimension(winners))
+
+    def update_countries(winners: DataFrame) -> None:
+        countries = _touched_members(winners, panel, "pays_code", "pays_nom")
         warehouse.keyed_table("dim_pays").merge(star.country_dimension(countries))
+
+    def update_indicators(winners: DataFrame) -> None:
+        indicators.merge(_touched_members(winners, panel, "indicateur_code", "indicateur_nom"))
         warehouse.table("dim_indicateur").replace(star.indicator_dimension(indicators.read(), lookup))
+
+    def handle(batch: DataFrame) -> None:
+        winners = panel.merge(winning_versions(batch))
+        # The first batch's winners are stored as they are; later ones take a lookup that is not worth repeating.
+        if panel.version() > 1:
+            winners = materialize(winners)
+        updates = (update_years, update_countries, update_indicators)
+        run_together(warehouse.spark, (partial(update, winners) for update in updates))
         facts = star.keyed_values(winners).withColumn(DELETED, F.col("valeur").isNull())
         warehouse.keyed_table("fact_valeurs").merge(facts)
 
-    return start_job(current_versions(raw), handle, state, interval)
+    return start_job(flatten(raw), handle, state, interval)
 
 
 def raise_revision_alerts(raw: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -57,17 +77,15 @@ def raise_revision_alerts(raw: DataFrame, warehouse: Warehouse, interval: str |
     alerts = warehouse.keyed_table("revision_alerts")
 
     def handle(batch: DataFrame) -> None:
-        touched = versions.append(load_versions(batch)).select(*OBSERVATION)
+        touched = versions.append(one_per_load(batch)).select(*OBSERVATION)
         if not alerts.exists():
             alerts.replace(revision_alerts(one_per_load(versions.read())))
             return
         history = one_per_load(join_null_safe(versions.read(), touched, OBSERVATION, "left_semi"))
-        standing = join_null_safe(alerts.read(), touched, OBSERVATION, "left_semi")
-        apply_differences(alerts, standing, revision_alerts(history))
-        if len(versions.folders()) > MAX_PENDING_WRITES:
-            versions.replace(versions.read())
+        apply_differences(alerts, alerts.matching(touched), revision_alerts(history))
+        versions.consolidate()
 
-    return start_job(raw, handle, state, interval)
+    return start_job(flatten(raw).select(*OBSERVATION, "inserted_at", "valeur"), handle, state, interval)
 
 
 def _touched_members(winners: DataFrame, panel: KeyedTable, code: str, name: str) -> DataFrame:
@@ -79,5 +97,5 @@ def _touched_members(winners: DataFrame, panel: KeyedTable, code: str, name: str
     nameless = members.where(F.col(name).isNull())
     if nameless.isEmpty():
         return members
-    searched = star.named_members(panel.read().join(nameless, code, "left_semi"), code, name)
+    searched = star.named_members(panel.matching(nameless.select(code)), code, name)
     return members.where(F.col(name).isNotNull()).union(searched)

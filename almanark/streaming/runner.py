@@ -23,7 +23,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_ADAPTIVE = "spark.sql.adaptive.enabled"
+# Handlers are batch jobs and get the session's own values of these. Streams turn adaptive execution off,
+# but a handler's joins rely on it to split hot keys.
+_BATCH_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")
 
 
 def stream_parquet(
@@ -54,15 +56,16 @@ def start_job(
     arrived so far and ends. State settings that the session already has are respected.
     """
     spark = rows.sparkSession
+    # Each state partition is a store of its own and is never coalesced, so there is one per core by default.
+    defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     configured = spark.conf.getAll
-    adaptive = spark.conf.get(_ADAPTIVE)
+    batch_settings = {key: spark.conf.get(key) for key in _BATCH_SETTINGS}
 
     def run_batch(batch: DataFrame, _batch_id: int) -> None:
-        # Streams turn adaptive execution off, but a handler's joins rely on it to split hot keys.
-        with scratch_scope(spark), settings(batch.sparkSession, {_ADAPTIVE: adaptive}):
+        with scratch_scope(spark), settings(batch.sparkSession, batch_settings):
             handle_batch(batch)
 
     writer = rows.writeStream.foreachBatch(run_batch).outputMode("update")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with settings(spark, {key: value for key, value in _STATE_SETTINGS.items() if key not in configured}):
+    with settings(spark, {key: value for key, value in defaults.items() if key not in configured}):
         return writer.start(checkpointLocation=f"{state_location}/checkpoint")

@@ -12,6 +12,24 @@ _NAMES = ["Aland", "aland", "Åland", "Åland", "ｚ", "\U00010330", "", None]
 _CODES = [*list(MEASURES.values())[:8], "SH.XPD.CHEX.GD.ZS", "SE.ADT.LITR.ZS", "OTHER", "sp.pop.totl", "", None]
 _VALUES = [None, 0, 0, -4, 1, 10, 10, 11, 12.5, 100, 4000.25]
 _BAD_DATES = [None, "", "2021Q3", " 2020", "2020\n", "2019.0", "+202", "２０２０", "20201"]
+_BAD_BODIES = [
+    None,
+    "",
+    "<html>",
+    '[{"total": 1}, [',
+    '[{"total": 0}, []] x',
+    '[{"total": 0}, []],1',
+    "[{'total': 0}, []]",
+    "null",
+    "[1, []]",
+    '{"total": 1}',
+    '[{"total": 0}]',
+    '[{"total": 0}, null]',
+    '[{"total": 0}, {}]',
+    '[{"Total": 0}, []]',
+    '[{"total": 0}, "[]"]',
+    '[[{"total": 0}], []]',
+]
 
 LOOKUP = [
     (INCOME, "economie"),
@@ -85,9 +103,6 @@ def pages():
         {"date": 2020},
         {},
     ]
-    bad_bodies = [None, "", "<html>", '[{"total": 1}, [', '[{"total": 0}, []] x', '[{"total": 0}, []],1', "[{'total': 0}, []]"]
-    bad_bodies += ["null", '{"total": 1}', '[{"total": 0}]', '[{"total": 0}, null]', '[{"total": 0}, {}]', "[1, []]"]
-    bad_bodies += ['[{"Total": 0}, []]', '[{"total": 0}, "[]"]', '[[{"total": 0}], []]']
     reordered = json.dumps([{"total": 1}, [dict(reversed(new.items()))], "more"], ensure_ascii=False, indent=1)
     rows = [
         page(known[::2], 1, 3, None),
@@ -110,6 +125,6 @@ def pages():
         page([record(-9)], 2**31 - 1, 1, code="ENDLESS"),
         response(None, code="TIMEOUT", run=22, status=None),
         response('[{"total": null}, []]', code="NOTHING", run=22),
-        *(response(body, code=f"BAD {index}", run=22) for index, body in enumerate(bad_bodies)),
+        *(response(body, code=f"BAD {index}", run=22) for index, body in enumerate(_BAD_BODIES)),
     ]
     return rows + rows[::3]

@@ -63,7 +63,7 @@ def logged(sent, load=0):
 def response(body, number=1, code=INCOME, run=20, status=200):
     """A landed page with any body."""
     fetched_at = month(run) + timedelta(minutes=5 * (number % 100))
-    return {"code": code, "page": number, "status": status, "body": body, "run_at": month(run), "fetched_at": fetched_at}
+    return dict(zip(PAGES.names, (code, number, status, body, month(run), fetched_at)))
 
 
 def page(records, number=1, pages=1, total=None, **where):
@@ -72,7 +72,8 @@ def page(records, number=1, pages=1, total=None, **where):
 
 
 def table(rows, schema):
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
 
 
 def raw_frame(spark, rows):

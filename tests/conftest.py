@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from almanark.plans.warehouse import Warehouse
+from almanark.session import RECOMMENDED_SETTINGS
 from almanark.sources.scratch import CHECKPOINT_SETTING
 from tests import awkward, builders
 
@@ -13,6 +14,7 @@ from tests import awkward, builders
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=RECOMMENDED_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pytest
 
-from almanark.ingest import discovery
+from almanark.ingest import audits, discovery
 from almanark.ingest.envelopes import read_envelopes
 from almanark.ingest.fetches import review_pages, walk_fetches
 from almanark.ingest.loader import NoRecordsError, ingest_pages
@@ -97,8 +97,16 @@ def test_unreadable_log_ends_the_load(spark, warehouse):
 def test_lookback_forgets_older_rows(spark, warehouse):
     log = warehouse.raw_log()
     log.append(raw_frame(spark, [logged(record(1), 0), logged(record(2), 1)]))
-    ingestion = ingest_pages(page_frame(spark, [page([record(1), record(2)])]), log, lookback=1)
-    assert rows_of(ingestion.appended, "value") == [(1.0,)]
+    pages = page_frame(spark, [page([record(1), record(2)])])
+    assert rows_of(audits.lookback_shortfall(pages, log.read(), 1), "known", "stored_again") == [(2, 1)]
+    assert rows_of(ingest_pages(pages, log, lookback=1).appended, "value") == [(1.0,)]
+
+
+def test_audit_finds_an_edited_row_but_not_one_with_unknown_fields(spark, warehouse):
+    log = warehouse.raw_log()
+    log.append(raw_frame(spark, [logged(record(2.5e12)), {**logged(record(2)), "value": 20.0}]))
+    ingest_pages(page_frame(spark, [page([record("3", note="kept")])]), log)
+    assert rows_of(audits.altered_rows(log.read()), "value", "content_hash") == [(20.0, hash_of(record(20)))]
 
 
 @pytest.mark.parametrize("limit", [0, 1, 40, 41, 67, 119, 120, 500])

@@ -126,7 +126,7 @@ def test_growth_forecast_beats_the_median_on_held_out_years(spark, large_data):
 
 def test_growth_model_ignores_held_out_years_and_scores_after_reloading(spark, warehouse, sample_data):
     years = materialize(growth.labelled_years(feature_values(spark, sample_data)))
-    scrambled = years.withColumns({name: F.when(F.col("held_out"), 1.0).otherwise(F.col(name)) for name in ("target", GROWTH)})
+    scrambled = years.withColumns({name: F.expr(f"if(held_out, 1.0D, {name})") for name in ("target", GROWTH)})
     model = growth.fit(years)
     assert growth.fit(scrambled).weights == pytest.approx(model.weights)
 
@@ -199,7 +199,8 @@ def test_country_that_never_reports_gets_the_value_of_similar_incomes(spark):
     lives = {"POOR": (500.0, 55.0), "RICH": (50_000.0, 82.0), "SILENT": (50_100.0, None)}
     rows = [(code, 2000, income, life, *[None] * 5) for code, (income, life) in lives.items()]
     found = imputation.estimate_missing(imputation.measure_cells(measures_frame(spark, imputation.INPUTS, rows)))
-    assert rows_of(found.dropna(subset="estimate"), "pays_code", "measure", "estimate") == [("SILENT", "Esperance_vie", 82)]
+    estimated = found.dropna(subset="estimate")
+    assert rows_of(estimated, "pays_code", "measure", "estimate") == [("SILENT", "Esperance_vie", 82)]
 
 
 def test_anomaly_scores_find_planted_slips_of_units(spark, large_data):
@@ -207,7 +208,8 @@ def test_anomaly_scores_find_planted_slips_of_units(spark, large_data):
     wide = wide_panel(panel_values(spark, large_data))
     wide = wide.withColumn("planted", F.get(F.lit(slipped), F.pmod(F.hash(*KEY), F.lit(400))))
     # Errors made up for the test: one measure is ten times too large in about one row of eighty.
-    wide = materialize(wide.withColumns({name: F.col(name) * F.when(F.col("planted") == name, 10).otherwise(1) for name in slipped}))
+    errors = {name: F.col(name) * F.when(F.col("planted") == name, 10).otherwise(1) for name in slipped}
+    wide = materialize(wide.withColumns(errors))
     views = materialize(anomalies.measure_views(wide))
     scores = anomalies.score(views, {view: anomalies.fit(views, view) for view in anomalies.VIEWS})
 

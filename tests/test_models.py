@@ -44,7 +44,7 @@ def test_growth_that_overflows_is_null(spark):
 
 
 def test_rivals_in_one_load_are_settled_by_value_then_name(spark):
-    rivals = [record(None, name="Z"), record(-1, name="Y"), record(5, name="A"), record(5, name="B"), record(5, name=None)]
+    rivals = [record(value, name=name) for value, name in [(None, "Z"), (-1, "Y"), (5, "A"), (5, "B"), (5, None)]]
     rows = [logged(record(99), 0), *(logged(rival, 1) for rival in rivals)]
     assert rows_of(panel_of(spark, rows), "valeur", "pays_nom") == [(5.0, "B")]
 
@@ -56,9 +56,8 @@ def test_withdrawn_value_leaves_a_member_without_facts(spark):
 
 
 def test_fact_keys_are_the_md5_of_the_natural_keys(spark):
-    assert rows_of(star.fact_table(panel_of(spark, [logged(record(0, "FRA", 2000))]))) == [
-        ("e52a9d7f668e660411384f7f4cfa3111", "08f90c1a417155361a5c4b8d297e0d78", "6d20e3d9dfbe271b8d3a3e1b18e3824d", 0.0)
-    ]
+    keys = ("e52a9d7f668e660411384f7f4cfa3111", "08f90c1a417155361a5c4b8d297e0d78", "6d20e3d9dfbe271b8d3a3e1b18e3824d")
+    assert rows_of(star.fact_table(panel_of(spark, [logged(record(0, "FRA", 2000))]))) == [(*keys, 0.0)]
 
 
 def test_some_features_equal_the_feature_tables_columns(spark, awkward_data):

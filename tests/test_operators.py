@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from almanark.operators import ranking
 from almanark.operators.bloom import build_bloom_filter, probe_bloom_filter
 from almanark.operators.components import connected_components
-from almanark.operators.joins import drop_seen
+from almanark.operators.joins import first_sightings
 from almanark.operators.links import chain_ends, reachable_nodes
 from almanark.operators.moments import pairwise_correlations
 from almanark.operators.neighbours import nearest_neighbours
@@ -80,7 +80,8 @@ def test_chain_ends_equal_walking(spark, links):
 
 
 def test_components_of_a_long_chain_a_star_a_ring_and_loners(spark):
-    edges = [(n, n + 1) for n in range(299)] + [(300, n) for n in range(300, 400)] + [(400, 401), (401, 402), (402, 400)]
+    chain, star = [(n, n + 1) for n in range(299)], [(300, n) for n in range(300, 400)]
+    edges = [*chain, *star, (400, 401), (401, 402), (402, 400)]
     nodes = spark.range(405).toDF("node")
     labelled = connected_components(nodes, literal_frame(spark, edges, "node long, other long"))
     spans = labelled.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*")).drop("component")
@@ -113,7 +114,8 @@ def found_neighbours(spark, points, **options):
 
 
 @pytest.mark.parametrize(
-    "shape", ["cloud with outliers", "grid full of ties", "a third in one place", "line", "fewer than asked for", "alone"]
+    "shape",
+    ["cloud with outliers", "grid full of ties", "a third in one place", "line", "fewer than asked for", "alone"],
 )
 def test_nearest_neighbours_equal_comparing_all_pairs(spark, shape):
     points = point_cloud(shape)
@@ -132,7 +134,7 @@ def test_approximate_neighbours_stay_within_their_slack(spark):
 
 
 def test_bloom_filter_never_misses_and_rarely_errs(spark):
-    keys = spark.range(40_000).select(F.sha2(F.col("id").cast("string"), 256).alias("key"), (F.col("id") % 2 == 0).alias("known"))
+    keys = spark.range(40_000).selectExpr("sha2(string(id), 256) AS key", "id % 2 = 0 AS known")
     blocks = build_bloom_filter(keys.where("known"), "key")
     probed = probe_bloom_filter(keys, "key", blocks, "maybe")
     rates = dict(rows_of(probed.groupBy("known").agg(F.avg(F.col("maybe").cast("int")))))
@@ -141,9 +143,9 @@ def test_bloom_filter_never_misses_and_rarely_errs(spark):
 
 
 @pytest.mark.parametrize("batch_rows", [None, 4, 10**9])
-def test_drop_seen_keeps_repeats_with_or_without_screening(spark, batch_rows):
-    batch = literal_frame(spark, [(-1,), (-1,), (5,), (5,)], "id long")
-    assert rows_of(drop_seen(batch, spark.range(1000), "id", batch_rows)) == [(-1,), (-1,)]
+def test_first_sightings_are_the_same_with_or_without_screening(spark, batch_rows):
+    batch = literal_frame(spark, [(-1, 8), (-1, 7), (5, 7), (5, 7)], "id long, day int")
+    assert rows_of(first_sightings(batch, spark.range(1000), "id", "day", batch_rows)) == [(-1, 7)]
 
 
 def test_correlations_of_an_odd_number_of_columns(spark):

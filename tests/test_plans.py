@@ -22,7 +22,7 @@ from almanark.queries import ingestion_sql, warehouse_sql
 from almanark.queries.history import panel_as_of
 from almanark.queries.warehouse import full_refresh
 from almanark.sources.inputs import read_lookup, read_pages, read_raw_data, table_location
-from almanark.sources.table import KeyedTable
+from almanark.sources.keyed import KeyedTable
 from tests.builders import (
     INCOME,
     data_folder,

@@ -20,6 +20,8 @@ from tests import awkward, builders
 from tests.builders import logged, lookup_frame, month, page, record
 from tests.comparing import assert_same_table, rows_of, run_sql
 
+SCHEMAS = {"pages": (builders.PAGES, schemas.PAGES), "raw": (builders.RAW, schemas.RAW_DATA)}
+
 
 class Feed:
     """A folder that files arrive in, and a job that is started anew on it after each arrival."""
@@ -27,7 +29,7 @@ class Feed:
     def __init__(self, warehouse, job, kind):
         self.folder = Path(warehouse.location).with_name("arrivals")
         self.folder.mkdir()
-        self.arrow_schema, schema = {"pages": (builders.PAGES, schemas.PAGES), "raw": (builders.RAW, schemas.RAW_DATA)}[kind]
+        self.arrow_schema, schema = SCHEMAS[kind]
         self.run = lambda: job(stream_parquet(warehouse.spark, self.folder, schema), warehouse).awaitTermination()
         self.numbers = count()
 

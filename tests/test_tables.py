@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from almanark.session import settings
 from almanark.sources import scratch
 from almanark.sources.folder import OwnFolder
+from almanark.sources.keyed import DELETED, KeyedTable
 from almanark.sources.literals import literal_frame
 from almanark.sources.seed import default_lookup, read_lookup_csv
-from almanark.sources.table import DELETED, KeyedTable, Table
+from almanark.sources.table import Table
 from tests.comparing import rows_of
 
 
@@ -79,9 +80,20 @@ def test_merges_upsert_and_delete_with_null_keys_equal(spark, tmp_path, max_pend
     for changes, expected in steps:
         table.merge(literal_frame(spark, changes, f"key string, n int, {DELETED} boolean"))
         assert rows_of(table.read()) == expected
+        null_key = literal_frame(spark, [(None,)], "key string")
+        assert rows_of(table.matching(null_key)) == [row for row in expected if row[0] is None]
     assert len(table.folders()) <= max_pending
 
 
+@pytest.mark.parametrize("max_pending", [1, 64])
+def test_with_a_version_order_an_older_row_replaces_nothing(spark, tmp_path, max_pending):
+    table = KeyedTable(spark, tmp_path, ["key"], version_order=["n"], max_pending=max_pending)
+    table.merge(literal_frame(spark, [("a", 5), ("b", 5), (None, 5)], "key string, n int"))
+    merged = table.merge(literal_frame(spark, [("a", 4), (None, 6)], "key string, n int"))
+    assert rows_of(merged) == [(None, 6), ("a", 5)]
+    assert rows_of(table.read()) == [(None, 6), ("a", 5), ("b", 5)]
+
+
 def test_working_space_lies_in_the_configured_folder_and_a_scope_frees_its_own(spark, tmp_path):
     (tmp_path / "foreign").write_text("stays")
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
