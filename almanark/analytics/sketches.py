@@ -35,6 +35,7 @@ def distinct_counts(sketches: DataFrame) -> DataFrame:
         F.hll_union_agg("countries").alias("countries"),
         F.hll_union_agg("observations").alias("observations"),
     )
+    # This window has no partitions, but sees only one row per calendar month.
     to_date = F.hll_union_agg("observations").over(Window.orderBy("load_month"))
     return months.select(
         "load_month",

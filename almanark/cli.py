@@ -1,6 +1,7 @@
 """The command line. A command reports what it did, then exits with status 1 if a load or a check failed."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
@@ -13,6 +14,7 @@ from almanark.ingest.fetches import review_pages
 from almanark.ingest.paging import land_pages, plan_run
 from almanark.plans.build import Outcome, build_warehouse, outcome_table
 from almanark.plans.compaction import compact_log
+from almanark.plans.incremental import update_marts
 from almanark.plans.refresh import ingest_into, refresh_warehouse
 from almanark.plans.warehouse import Warehouse
 from almanark.queries.listing import all_queries
@@ -74,6 +76,15 @@ def refresh(spark: SparkSession, options: argparse.Namespace) -> bool:
     return _report(spark, outcomes)
 
 
+def update(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Bring the marts up to date from the latest loads, without a full rebuild and its checks."""
+    warehouse = Warehouse(spark, options.warehouse)
+    raw = warehouse.raw_log().read()
+    for name, changes in update_marts(raw, raw.where(raw.inserted_at >= options.since), warehouse).items():
+        print(name, dict(sorted(changes.groupBy("action").count().collect())))
+    return True
+
+
 def compact(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Rewrite the raw log without needless rows, and print the folders that are no longer read."""
     log = Warehouse(spark, options.warehouse).raw_log(options.history)
@@ -100,7 +111,9 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def query(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Run a ready-made job over a data folder, and show or store its result."""
-    result = all_queries()[options.name](spark, options.data)
+    job = all_queries()[options.name]
+    stores = "out_dir" in inspect.signature(job).parameters
+    result = job(spark, options.data, out_dir=options.keep) if stores else job(spark, options.data)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -153,6 +166,8 @@ _OPTIONS = {
     "--strict-years": {"help": "fail if a row is rejected for a date that is no year", "action": "store_true"},
     "--interval": {"help": "keep running with a batch this often, such as '1 minute' (default: catch up and end)"},
     "--data": {"help": "folder with the four input tables", "required": True},
+    "--keep": {"help": "warehouse to keep the job's tables and models in (default: they are discarded)"},
+    "--since": {"help": "load time of the first load that the marts lack", "type": _instant, "required": True},
     "--output": {"help": "new folder to store the result in as Parquet"},
 }
 
@@ -174,8 +189,10 @@ def _parser() -> argparse.ArgumentParser:
     add(ingest, *loading)
     add(build, "--warehouse", "--history", "--lookup", "--strict-years")
     add(refresh, *loading, "--lookup", "--strict-years")
+    add(update, "--warehouse", "--since")
     add(compact, "--warehouse", "--history")
     streams = add(stream, "--warehouse", "--history", "--pages", "--lookup", "--interval")
     streams.add_argument("job", choices=[*_PAGE_STREAMS, *_LOG_STREAMS, "star"])
-    add(query, "--data", "--output").add_argument("name", choices=all_queries(), metavar="name", help="%(choices)s")
+    queries = add(query, "--data", "--output", "--keep")
+    queries.add_argument("name", choices=all_queries(), metavar="name", help="%(choices)s")
     return parser

@@ -14,6 +14,9 @@ from almanark.sources.scratch import materialize
 from almanark.sources.service import PageService
 from almanark.sources.table import Table
 
+_RANGE_PAGES = 256
+_LAST_POSSIBLE_PAGE = 2**31 - 1
+
 
 def plan_run(spark: SparkSession, codes: Iterable[str], run_at: datetime) -> DataFrame:
     """The fetches of one run: ``run_at`` and each indicator ``code``."""
@@ -58,5 +61,10 @@ def _progress(pages: DataFrame) -> DataFrame:
 
 
 def _next_requests(unfinished: DataFrame, lookahead: int) -> DataFrame:
-    last = F.least("pages", F.col("last_page") + lookahead).cast("int")
-    return unfinished.select(*FETCH, F.explode(F.sequence(F.col("last_page") + 1, last)).alias("page"))
+    """The announced pages that may be asked for now. A long range is cut up and spread before it is listed."""
+    landed = F.col("last_page").cast("bigint")
+    last = F.least("pages", landed + 1 + landed * lookahead, F.lit(_LAST_POSSIBLE_PAGE))
+    firsts = F.explode(F.sequence(landed + 1, last, F.lit(_RANGE_PAGES)))
+    ranges = unfinished.select(*FETCH, last.alias("last"), firsts.alias("first")).repartition(*FETCH, "first")
+    pages = F.sequence("first", F.least("last", F.col("first") + _RANGE_PAGES - 1)).cast("array<int>")
+    return ranges.select(*FETCH, F.explode(pages).alias("page"))

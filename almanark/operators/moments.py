@@ -12,41 +12,38 @@ from almanark.functions.arithmetic import clip
 
 @dataclass(frozen=True)
 class Moments:
-    """Row count, means and population covariances of some columns."""
+    """Means, population standard deviations and correlations of some columns; a constant one correlates 0."""
 
-    n: int
     mean: np.ndarray
-    covariance: np.ndarray
-
-    @property
-    def deviation(self) -> np.ndarray:
-        return np.sqrt(np.diag(self.covariance))
-
-    @property
-    def correlation(self) -> np.ndarray:
-        """The covariances of the standardised columns; a constant column has zeros."""
-        scale = np.where(self.deviation > 0, self.deviation, np.inf)
-        return self.covariance / scale[:, None] / scale[None, :]
+    deviation: np.ndarray
+    correlation: np.ndarray
 
 
 def moments(rows: DataFrame, names: Sequence[str]) -> Moments:
     """The moments of the named columns over the rows where none is null; zeros if there are no such rows."""
+    complete = rows.select(*names).dropna()
+    units = np.ones(len(names))
+    mean, covariance = _mean_and_covariance(complete)
+    if not np.isfinite(covariance).all():
+        # Some values are too large to square, so measure again in units of each column's largest.
+        units = np.maximum(complete.agg(*(F.max(F.abs(name)) for name in names)).first(), 1.0)
+        shrunk = {name: F.col(name) / unit for name, unit in zip(names, units.tolist(), strict=True)}
+        mean, covariance = _mean_and_covariance(complete.withColumns(shrunk))
+    deviation = np.sqrt(np.diag(covariance))
+    scale = np.where(deviation > 0, deviation, np.inf)
+    return Moments(mean * units, deviation * units, covariance / scale[:, None] / scale[None, :])
+
+
+def _mean_and_covariance(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    names = rows.columns
     upper = np.triu_indices(len(names))
-    found = (
-        rows.select(*names)
-        .dropna()
-        .agg(
-            F.count("*").alias("n"),
-            F.array(*map(F.avg, names)).alias("means"),
-            F.array(*(F.covar_pop(names[i], names[j]) for i, j in zip(*upper, strict=True))).alias("products"),
-        )
-        .first()
-    )
-    mean, covariance = np.zeros(len(names)), np.zeros((len(names), len(names)))
-    if found.n:
-        mean[:] = found.means
-        covariance[upper] = covariance.T[upper] = found.products
-    return Moments(found.n, mean, covariance)
+    means, products = rows.agg(
+        F.array(*(F.zeroifnull(F.avg(name)) for name in names)),
+        F.array(*(F.zeroifnull(F.covar_pop(names[i], names[j])) for i, j in zip(*upper, strict=True))),
+    ).first()
+    covariance = np.zeros((len(names), len(names)))
+    covariance[upper] = covariance.T[upper] = products
+    return np.array(means), covariance
 
 
 def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from almanark.models.expectations import DECLARED_CHECKS, DIMENSION_KEYS
-from almanark.models.features import feature_table
+from almanark.models.features import feature_table, in_feature_years
 from almanark.models.staging import long_panel, report_bad_years
 from almanark.models.star import country_dimension, fact_table, indicator_dimension, year_dimension
 from almanark.models.wide import wide_panel
@@ -55,25 +55,33 @@ def build_warehouse(
     features. Nothing is rolled back, and a skipped table keeps its earlier content.
     """
     report_bad_years(raw, strict_years)
-    # A view stays a query over the log; checks and models read one stored result instead of each repeating it.
+    # The views stay queries over the log; checks and models read one stored result instead of each repeating it.
     panel_view = warehouse.publish_view("stg_indicateurs", long_panel(raw))
-    built = _store(warehouse, {"categories_indicateurs": without_empty_text(lookup), "stg_indicateurs": panel_view})
+    load_lookup = partial(warehouse.publish_table, "categories_indicateurs", without_empty_text(lookup))
+    lookup, panel = run_together(warehouse.spark, [load_lookup, partial(materialize, panel_view)])
+    built = {"categories_indicateurs": lookup, "stg_indicateurs": panel}
     outcomes = _inspect(list(built), built, checks)
     if outcomes["stg_indicateurs"].status == "failed":
         return with_skipped(outcomes)
 
     warehouse.publish_view("int_indicateurs", wide_panel(panel_view))
-    panel = built["stg_indicateurs"]
-    models = {"int_indicateurs": wide_panel(panel), **star_models(panel, built["categories_indicateurs"])}
-    built |= _store(warehouse, models)
-    outcomes |= _inspect(list(models), built, checks)
+    star = star_models(panel, lookup)
+    stored = run_together(warehouse.spark, (partial(warehouse.publish_table, *model) for model in star.items()))
+    built |= {"int_indicateurs": wide_panel(panel), **dict(zip(star, stored, strict=True))}
+    outcomes |= _inspect(["int_indicateurs", *star], built, checks)
 
     if outcomes["int_indicateurs"].status == "ok":
-        built |= _store(warehouse, {"fct_indicateurs_ml": feature_table(built["int_indicateurs"])})
+        built["fct_indicateurs_ml"] = store_features(built["int_indicateurs"], warehouse)
         outcomes |= _inspect(["fct_indicateurs_ml"], built, checks)
     return with_skipped(outcomes)
 
 
+def store_features(wide: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace ``fct_indicateurs_ml``, and the ``feature_inputs`` from which it can be refreshed in part."""
+    inputs = warehouse.table("feature_inputs").replace(in_feature_years(wide))
+    return warehouse.publish_table("fct_indicateurs_ml", feature_table(inputs))
+
+
 def star_models(panel: DataFrame, lookup: DataFrame) -> dict[str, DataFrame]:
     """The four tables of the star by name, dimensions first."""
     return {
@@ -107,15 +115,6 @@ def outcome_table(spark: SparkSession, outcomes: Sequence[Outcome]) -> DataFrame
     return literal_frame(spark, map(astuple, outcomes), schema)
 
 
-def _store(warehouse: Warehouse, relations: Relations) -> dict[str, DataFrame]:
-    """Compute the relations side by side: tables into the warehouse, the rows of views into the working space."""
-    writes = (
-        partial(materialize, rows) if RELATION_KINDS[name] == "view" else partial(warehouse.publish_table, name, rows)
-        for name, rows in relations.items()
-    )
-    return dict(zip(relations, run_together(warehouse.spark, writes), strict=True))
-
-
 def _inspect(names: Sequence[str], relations: Relations, checks: Sequence[Check]) -> dict[str, Outcome]:
     def inspect(name: str) -> Outcome:
         due = [check for check in checks if check.model == name]

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from almanark.models.expectations import DIMENSION_KEYS
 from almanark.models.features import feature_table, in_feature_years
 from almanark.models.staging import current_values, flatten, long_panel, winning_versions
-from almanark.models.star import keyed_values
+from almanark.models.star import country_dimension, indicator_dimension, keyed_values, year_dimension
 from almanark.models.wide import wide_panel
 from almanark.operators.changes import compare_rows
 from almanark.plans.warehouse import Warehouse
@@ -14,6 +15,33 @@ from almanark.sources.keyed import DELETED, KeyedTable
 from almanark.sources.scratch import materialize
 
 
+def update_marts(raw: DataFrame, new_rows: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Apply the log's ``new_rows`` to a built warehouse, and return the changes to its facts and features.
+
+    Dimensions come first, so that a stop at any point leaves no fact without its members.
+    """
+    add_members(new_rows, warehouse)
+    return {
+        "fact_valeurs": merge_facts(new_rows, warehouse),
+        "fct_indicateurs_ml": refresh_features(raw, new_rows, warehouse),
+    }
+
+
+def add_members(new_rows: DataFrame, warehouse: Warehouse) -> None:
+    """Add the years, countries and indicators that the dimensions lack; known members keep their names."""
+    panel = materialize(long_panel(new_rows))
+    dimensions = {
+        "dim_annee": year_dimension(panel),
+        "dim_pays": country_dimension(panel),
+        "dim_indicateur": indicator_dimension(panel, warehouse.table("categories_indicateurs").read()),
+    }
+    for name, members in dimensions.items():
+        table, (key, _) = warehouse.table(name), DIMENSION_KEYS[name]
+        unknown = materialize(members.join(table.read(), key, "left_anti"))
+        if not unknown.isEmpty():
+            table.append(unknown)
+
+
 def merge_facts(new_rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Apply loads newer than any in ``fact_valeurs`` to it, and return the changes as ``compare_rows`` does.
 
@@ -25,12 +53,6 @@ def merge_facts(new_rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     return apply_differences(facts, touched, newest.where(F.col("valeur").isNotNull()))
 
 
-def store_features(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Build ``fct_indicateurs_ml`` in full, with the ``feature_inputs`` that :func:`refresh_features` needs."""
-    inputs = warehouse.table("feature_inputs").replace(wide_panel(in_feature_years(long_panel(raw))))
-    return warehouse.publish_table("fct_indicateurs_ml", feature_table(inputs))
-
-
 def refresh_features(raw: DataFrame, new_rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Apply the ``new_rows`` of the log to the stored features, and return the changes as ``compare_rows`` does.
 

@@ -3,6 +3,7 @@
 import logging
 import time
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -39,10 +40,14 @@ def with_retries(
 def ingest_into(
     warehouse: Warehouse, pages: DataFrame, history: str | None = None, lookback: int | None = None
 ) -> Ingestion:
-    """Load the pages into the warehouse's raw log, with retries; ``fetch_report`` gets every fetch's verdict."""
-    return with_retries(
+    """Load the pages into the warehouse's raw log, with retries.
+
+    The table ``fetch_report`` gets every fetch's verdict, and ``run_report`` every run's counts and outcome.
+    """
+    ingestion = with_retries(
         lambda: ingest_pages(pages, warehouse.raw_log(history), warehouse.table("fetch_report"), lookback)
     )
+    return replace(ingestion, runs=warehouse.table("run_report").replace(ingestion.runs))
 
 
 def refresh_warehouse(

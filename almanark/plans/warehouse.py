@@ -5,10 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from almanark import schemas
 from almanark.models.staging import VERSION_ORDER, long_panel
 from almanark.models.wide import wide_panel
-from almanark.sources.folder import Folder
 from almanark.sources.keyed import KeyedTable
 from almanark.sources.raw_log import open_raw_log
-from almanark.sources.table import Table
+from almanark.sources.table import Table, table_names
 
 # Tables that incremental jobs merge into, with their keys.
 _KEYS = {
@@ -62,8 +61,7 @@ class Warehouse:
 
     def attach(self) -> list[str]:
         """Register the stored tables and the two panel views in this session, and return their names."""
-        stored = (name for name in Folder(self.spark, self.location).names() if name != "streams")
-        relations = {name: table.read() for name in stored if (table := self.table(name)).exists()}
+        relations = {name: self.table(name).read() for name in table_names(self.spark, self.location)}
         if "raw_data" in relations:
             relations["stg_indicateurs"] = long_panel(relations["raw_data"])
             relations["int_indicateurs"] = wide_panel(relations["stg_indicateurs"])

@@ -1,7 +1,9 @@
 """Ready-made jobs over a data folder.
 
 Each takes a session and a folder with ``raw_data``, ``api_pages``, ``categories_indicateurs`` and
-``country_register`` as Parquet, and returns a DataFrame. The folder is never changed: what a job stores goes
-to a fresh warehouse in the shared working space. A module ``x_sql`` states the results of module ``x`` in
-DuckDB SQL, and the tests hold the two together.
+``country_register`` as Parquet, and returns a DataFrame. The folder is never changed. A job that stores
+tables or models keeps them in the warehouse at its ``out_dir``; without one they go to the shared working
+space and last as long as the application.
+
+A module ``x_sql`` states the results of module ``x`` in DuckDB SQL, and the tests hold the two together.
 """

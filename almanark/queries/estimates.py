@@ -8,15 +8,15 @@ from almanark.analytics import sketches
 from almanark.ingest.fetches import review_pages
 from almanark.ingest.records import fingerprinted_records
 from almanark.operators.bloom import build_bloom_filter, probe_bloom_filter
-from almanark.queries.workspace import fresh_warehouse, panel_values
+from almanark.queries.workspace import job_warehouse, panel_values
 from almanark.session import run_together
 from almanark.sources.inputs import read_pages, read_raw_data
 
 
-def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store monthly sketches, and estimate from them the countries and observations that each month touched."""
     monthly = sketches.monthly_sketches(read_raw_data(spark, data_dir))
-    return sketches.distinct_counts(fresh_warehouse(spark).publish_table("monthly_sketches", monthly))
+    return sketches.distinct_counts(job_warehouse(spark, out_dir).publish_table("monthly_sketches", monthly))
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,10 +29,10 @@ def approx_heavy_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.heavy_countries(read_raw_data(spark, data_dir))
 
 
-def approx_seen_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_seen_filter(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a Bloom filter of the log's fingerprints and screen the fetched records: false means certainly new."""
     blocks = build_bloom_filter(read_raw_data(spark, data_dir), "row_hash")
-    store = partial(fresh_warehouse(spark).publish_table, "seen_filter", blocks)
+    store = partial(job_warehouse(spark, out_dir).publish_table, "seen_filter", blocks)
     stored, review = run_together(spark, [store, partial(review_pages, read_pages(spark, data_dir))])
     fetched = fingerprinted_records(review.accepted).select("row_hash").distinct()
     return probe_bloom_filter(fetched, "row_hash", stored, "maybe_seen")

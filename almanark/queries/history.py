@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from almanark.analytics import revisions
 from almanark.models.features import GROWTH, INCOME, PREVIOUS_INCOME
-from almanark.models.staging import current_values
+from almanark.models.staging import current_values, long_panel
 from almanark.models.star import fact_table
+from almanark.models.wide import wide_panel
 from almanark.operators.joins import join_null_safe
+from almanark.plans.build import store_features
 from almanark.plans.compaction import compact_log
-from almanark.plans.incremental import merge_facts, refresh_features, store_features
-from almanark.queries.workspace import fresh_warehouse, writable_log
+from almanark.plans.incremental import merge_facts, refresh_features
+from almanark.queries.workspace import job_warehouse, writable_log
 from almanark.schemas import COUNTRY_YEAR, FACT_KEY
 from almanark.sources.inputs import read_raw_data
 
@@ -21,10 +23,12 @@ LAST_BUILD = datetime(2026, 1, 1, tzinfo=UTC)
 AUDIT_DATES = (datetime(2025, 1, 1, tzinfo=UTC), datetime(2025, 7, 1, tzinfo=UTC), LAST_BUILD)
 
 
-def fact_merge(spark: SparkSession, data_dir: str, since: datetime = LAST_BUILD) -> DataFrame:
+def fact_merge(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, since: datetime = LAST_BUILD
+) -> DataFrame:
     """Store the facts known before ``since``, merge the later loads in, and show what became of each fact."""
     earlier, later = _split(read_raw_data(spark, data_dir), since)
-    warehouse = fresh_warehouse(spark)
+    warehouse = job_warehouse(spark, out_dir)
     before = warehouse.table("fact_valeurs").replace(fact_table(current_values(earlier)))
     changes = merge_facts(later, warehouse)
     changed = changes.select(*FACT_KEY, "action", F.col("before.valeur").alias("old_valeur"), "after.valeur")
@@ -32,34 +36,38 @@ def fact_merge(spark: SparkSession, data_dir: str, since: datetime = LAST_BUILD)
     return changed.unionByName(kept.withColumns({"action": F.lit("keep"), "old_valeur": F.col("valeur")}))
 
 
-def features_incremental_refresh(spark: SparkSession, data_dir: str, since: datetime = LAST_BUILD) -> DataFrame:
+def features_incremental_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, since: datetime = LAST_BUILD
+) -> DataFrame:
     """Store the features known before ``since``, apply the later loads, and list the rows that changed."""
     raw = read_raw_data(spark, data_dir)
     earlier, later = _split(raw, since)
-    warehouse = fresh_warehouse(spark)
-    store_features(earlier, warehouse)
+    warehouse = job_warehouse(spark, out_dir)
+    store_features(wide_panel(long_panel(earlier)), warehouse)
     changes = refresh_features(raw, later, warehouse)
     return changes.select(*COUNTRY_YEAR, "action", *(f"after.{name}" for name in (INCOME, PREVIOUS_INCOME, GROWTH)))
 
 
-def raw_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_log_compaction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rewrite a writable copy of the log without copies and needless re-appends, and list what stays."""
-    compacted = compact_log(writable_log(fresh_warehouse(spark), data_dir))
+    compacted = compact_log(writable_log(job_warehouse(spark, out_dir), data_dir))
     indicator_id = F.col("indicator.id").alias("indicator_id")
     return compacted.select("row_hash", "inserted_at", "countryiso3code", "date", indicator_id, "value")
 
 
-def panel_as_of(spark: SparkSession, data_dir: str, moments: Sequence[datetime] = AUDIT_DATES) -> DataFrame:
+def panel_as_of(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, moments: Sequence[datetime] = AUDIT_DATES
+) -> DataFrame:
     """Store the long panel as it was known at past moments, each in a folder of its own."""
     snapshots = revisions.panel_snapshots(read_raw_data(spark, data_dir), moments)
-    stored = fresh_warehouse(spark).table("panel_snapshots").replace(snapshots, partition_by=["snapshot"])
+    stored = job_warehouse(spark, out_dir).table("panel_snapshots").replace(snapshots, partition_by=["snapshot"])
     return stored.drop("snapshot")
 
 
-def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def revision_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each value of each observation with the period in which it was current."""
     periods = revisions.validity_periods(revisions.load_versions(read_raw_data(spark, data_dir)))
-    return fresh_warehouse(spark).publish_table("revision_history", periods)
+    return job_warehouse(spark, out_dir).publish_table("revision_history", periods)
 
 
 def load_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,19 +13,20 @@ from almanark.ingest.lookback import DEFAULT_LOOKBACK, newest_rows
 from almanark.ingest.paging import land_pages
 from almanark.ingest.records import flat_fields, typed_records
 from almanark.operators.layout import use_all_cores
+from almanark.plans.refresh import ingest_into
 from almanark.plans.restart_drill import ingest_with_interruptions
-from almanark.queries.workspace import fresh_warehouse, writable_log
+from almanark.queries.workspace import job_warehouse, writable_log
 from almanark.schemas import FETCH, PAGE
 from almanark.session import run_together
-from almanark.sources.inputs import read_pages, read_raw_data
+from almanark.sources.inputs import read_pages, read_raw_data, table_location
 from almanark.sources.scratch import scratch_location
 from almanark.sources.service import RecordedService, request_path
 
 
-def paged_api_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def paged_api_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay every recorded fetch through the page-by-page client, and list the requests with their answers."""
     pages = read_pages(spark, data_dir)
-    landed = land_pages(pages, RecordedService(pages), fresh_warehouse(spark).table("api_pages"))
+    landed = land_pages(pages, RecordedService(pages), job_warehouse(spark, out_dir).table("api_pages"))
     body_bytes = F.octet_length("body").cast("bigint").alias("body_bytes")
     return landed.select(*PAGE, request_path().alias("request"), "status", body_bytes)
 
@@ -47,35 +48,36 @@ def fetch_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select(*PAGE, "position", *flat_fields())
 
 
-def json_load_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+def json_load_inferred(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the records into a table with a detected schema, and list every field found."""
     json_files = scratch_location(spark, "records")
     discovery.export_records(review_pages(read_pages(spark, data_dir)).accepted, json_files)
-    load = partial(discovery.load_with_detected_schema, spark, json_files, fresh_warehouse(spark).table("records"))
+    table = job_warehouse(spark, out_dir).table("records")
+    load = partial(discovery.load_with_detected_schema, spark, json_files, table)
     _, census = run_together(spark, [load, partial(discovery.field_census, spark, json_files)])
     return census
 
 
-def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append the unseen records to a writable copy of the log, and return them as stored."""
-    warehouse = fresh_warehouse(spark)
-    log = writable_log(warehouse, data_dir)
-    ingestion = ingest_pages(read_pages(spark, data_dir), log, warehouse.table("fetch_report"))
+    history = table_location(data_dir, "raw_data")
+    ingestion = ingest_into(job_warehouse(spark, out_dir), read_pages(spark, data_dir), history)
     return ingestion.appended.select("row_hash", "inserted_at", *flat_fields())
 
 
-def first_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load every run into a log that doesn't exist yet, and report each run's counts and the log's size after it."""
-    log = fresh_warehouse(spark).raw_log()
+    log = job_warehouse(spark, out_dir).raw_log()
     runs = ingest_pages(read_pages(spark, data_dir), log).runs
     stored = log.read().groupBy(F.col("inserted_at").alias("run_at")).count()
+    # This window has no partitions, but sees only one row per run.
     log_rows = F.zeroifnull(F.sum("count").over(Window.orderBy("run_at"))).alias("log_rows")
     return runs.join(stored, "run_at", "left").select("run_at", "fetched", "appended", log_rows, "outcome")
 
 
-def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_restart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest through two forced stops, then count the final log's rows and fingerprints per load."""
-    log = writable_log(fresh_warehouse(spark), data_dir)
+    log = writable_log(job_warehouse(spark, out_dir), data_dir)
     ingest_with_interruptions(read_pages(spark, data_dir), log)
     records = log.read().groupBy("inserted_at", "row_hash").count()
     return records.groupBy("inserted_at").agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_hashes"))

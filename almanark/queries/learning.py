@@ -12,7 +12,7 @@ from almanark.learning.store import save_model
 from almanark.models.features import some_features
 from almanark.models.wide import wide_panel
 from almanark.plans.warehouse import Warehouse
-from almanark.queries.workspace import feature_values, fresh_warehouse, panel_values, profiles
+from almanark.queries.workspace import feature_values, job_warehouse, panel_values, profiles
 from almanark.schemas import COUNTRY_YEAR
 from almanark.session import run_together
 from almanark.sources.inputs import read_register
@@ -21,9 +21,9 @@ from almanark.sources.scratch import materialize
 logger = logging.getLogger(__name__)
 
 
-def growth_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def growth_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn next year's growth of GDP per capita, and backtest it on the years from 2018."""
-    warehouse = fresh_warehouse(spark)
+    warehouse = job_warehouse(spark, out_dir)
     years = materialize(growth.labelled_years(feature_values(spark, data_dir)))
     model = growth.fit(years)
     save_model(model, warehouse.table("growth_model"))
@@ -32,17 +32,17 @@ def growth_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions
 
 
-def life_expectancy_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def life_expectancy_regression(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Explain life expectancy by income, electricity and health spending, and predict it where it is missing."""
     features = _features(spark, data_dir, life_expectancy.INPUTS)
     model = life_expectancy.fit(features)
-    save_model(model, fresh_warehouse(spark).table("life_expectancy_model"))
+    save_model(model, job_warehouse(spark, out_dir).table("life_expectancy_model"))
     return life_expectancy.predict(features, model)
 
 
-def income_level_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def income_level_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict every country's income level, and test the predictions on held-out countries."""
-    warehouse = fresh_warehouse(spark)
+    warehouse = job_warehouse(spark, out_dir)
     features = some_features(panel_values(spark, data_dir), income_level.INPUTS)
     countries = materialize(income_level.country_traits(features, read_register(spark, data_dir)))
     model = income_level.fit(countries)
@@ -52,34 +52,34 @@ def income_level_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions
 
 
-def country_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Group countries into four development profiles, numbered from the poorest."""
     countries = profiles(spark, data_dir)
     model = clusters.fit(countries, COORDINATES)
-    save_model(model, fresh_warehouse(spark).table("cluster_model"))
+    save_model(model, job_warehouse(spark, out_dir).table("cluster_model"))
     return clusters.assign(countries, model).select("pays_code", "cluster", "distance")
 
 
-def development_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def development_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Condense income, life expectancy, electricity access and literacy into one index per country and year."""
     features = _features(spark, data_dir, development.INPUTS)
     model = development.fit(features)
-    save_model(model, fresh_warehouse(spark).table("development_model"))
+    save_model(model, job_warehouse(spark, out_dir).table("development_model"))
     return development.score(features, model)
 
 
-def missing_value_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_value_estimates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate the missing social measures, and test the estimates on hidden values."""
     cells = imputation.measure_cells(_features(spark, data_dir, imputation.INPUTS), hide=True)
-    warehouse = fresh_warehouse(spark)
+    warehouse = job_warehouse(spark, out_dir)
     estimates = warehouse.publish_table("measure_estimates", imputation.estimate_missing(cells))
     _report(warehouse, "estimate_errors", imputation.hidden_cell_errors(estimates))
     return estimates.drop("baseline")
 
 
-def country_year_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_year_anomaly_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score each country-year by how unusual its combination of indicators is, and name the suspect measure."""
-    warehouse = fresh_warehouse(spark)
+    warehouse = job_warehouse(spark, out_dir)
     views = materialize(anomalies.measure_views(wide_panel(panel_values(spark, data_dir))))
     fitted = run_together(spark, (partial(anomalies.fit, views, view) for view in anomalies.VIEWS))
     models = dict(zip(anomalies.VIEWS, fitted, strict=True))

@@ -11,7 +11,7 @@ from almanark.models.wide import some_measures
 from almanark.operators.checks import evaluate_checks, null_cells, orphan_rows, repeated_values
 from almanark.operators.joins import union_all
 from almanark.plans.build import star_models, working_models
-from almanark.queries.workspace import feature_values, fresh_warehouse, panel_values
+from almanark.queries.workspace import feature_values, job_warehouse, panel_values
 from almanark.schemas import OBSERVATION
 from almanark.sources.inputs import read_lookup, read_raw_data, read_register
 
@@ -22,10 +22,10 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_checks(DECLARED_CHECKS, models)
 
 
-def staging_rejects(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def staging_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Quarantine the raw rows that staging can't use; in strict mode, then fail if any has a bad year."""
     raw = read_raw_data(spark, data_dir)
-    quarantined = fresh_warehouse(spark).publish_table("staging_rejects", rejected_rows(raw))
+    quarantined = job_warehouse(spark, out_dir).publish_table("staging_rejects", rejected_rows(raw))
     if strict:
         report_bad_years(quarantined, strict=True)
     return quarantined

@@ -9,7 +9,7 @@ from almanark.ingest.loader import find_news, require_records
 from almanark.ingest.records import as_log_rows, fingerprinted_records, flat_fields, typed_records
 from almanark.models import features, staging, star
 from almanark.models.wide import some_measures, wide_panel
-from almanark.queries.workspace import fresh_warehouse, panel_values, writable_log
+from almanark.queries.workspace import job_warehouse, panel_values, writable_log
 from almanark.schemas import COUNTRY_YEAR, OBSERVATION, PAGE
 from almanark.sources.inputs import read_lookup, read_pages, read_raw_data
 
@@ -51,7 +51,7 @@ def stamp_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_or_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the log's rows before it exists, when it reads as empty, and after it has taken over the history."""
-    warehouse = fresh_warehouse(spark)
+    warehouse = job_warehouse(spark)
     logs = {"missing": warehouse.raw_log().read(), "adopted": writable_log(warehouse, data_dir).read()}
     sizes = [log.agg(F.lit(state).alias("state"), F.count("*").alias("n_rows")) for state, log in logs.items()]
     return sizes[0].union(sizes[1])
@@ -59,7 +59,7 @@ def scan_or_empty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the history into a new log by an append, which creates the log, and read it back."""
-    log = fresh_warehouse(spark).raw_log()
+    log = job_warehouse(spark).raw_log()
     log.append(read_raw_data(spark, data_dir))
     return _flat_log(log.read())
 
@@ -79,7 +79,7 @@ def materialize_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def materialize_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the wide panel as a table, for readers that can't wait for the view to work through the log."""
     wide = wide_panel(staging.long_panel(read_raw_data(spark, data_dir)))
-    return fresh_warehouse(spark).publish_table("wide_panel", wide)
+    return job_warehouse(spark).publish_table("wide_panel", wide)
 
 
 def filter_valid_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +171,7 @@ def growth_pct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _attach_log(spark: SparkSession, data_dir: str) -> None:
-    warehouse = fresh_warehouse(spark)
+    warehouse = job_warehouse(spark)
     writable_log(warehouse, data_dir)
     warehouse.attach()
 

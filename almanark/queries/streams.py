@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from almanark import schemas
 from almanark.ingest.records import flat_fields
-from almanark.queries.workspace import fresh_warehouse, writable_log
+from almanark.queries.workspace import job_warehouse, writable_log
 from almanark.sources.inputs import read_lookup, table_location
 from almanark.sources.scratch import materialize
 from almanark.streaming.pages import ingest_continuously, monitor_health, track_completion
@@ -13,40 +13,40 @@ from almanark.streaming.panel import maintain_panel, maintain_star, raise_revisi
 from almanark.streaming.runner import stream_parquet
 
 
-def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_page_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest pages as they land, and return the records that were appended to the log."""
-    warehouse = fresh_warehouse(spark)
+    warehouse = job_warehouse(spark, out_dir)
     log = writable_log(warehouse, data_dir)
     start = log.version()
     ingest_continuously(_pages(spark, data_dir), warehouse).awaitTermination()
     return log.written_since(start).select("row_hash", *flat_fields())
 
 
-def stream_fetch_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fetch_completion(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Track which fetches are complete, failed or still waiting for a page."""
-    warehouse = fresh_warehouse(spark)
+    warehouse = job_warehouse(spark, out_dir)
     track_completion(_pages(spark, data_dir), warehouse).awaitTermination()
     status = warehouse.table("fetch_status").read()
     return status.select(*schemas.FETCH, "state", "good_pages", "n_records", "last_fetched_at")
 
 
-def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fetch_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monitor the service's responses, errors and volume in ten-minute windows."""
-    warehouse = fresh_warehouse(spark)
+    warehouse = job_warehouse(spark, out_dir)
     monitor_health(_pages(spark, data_dir), warehouse).awaitTermination()
     return warehouse.table("fetch_health").read()
 
 
-def stream_current_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the long panel current as raw rows arrive."""
-    warehouse = fresh_warehouse(spark)
+    warehouse = job_warehouse(spark, out_dir)
     maintain_panel(_raw_rows(spark, data_dir), warehouse).awaitTermination()
     return warehouse.table("current_panel").read()
 
 
-def stream_star_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_star_upkeep(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the star current as raw rows arrive, and return each fact with its country, year and least category."""
-    warehouse = fresh_warehouse(spark)
+    warehouse = job_warehouse(spark, out_dir)
     maintain_star(_raw_rows(spark, data_dir), read_lookup(spark, data_dir), warehouse).awaitTermination()
     facts, countries, years, indicators = (
         warehouse.table(name).read() for name in ("fact_valeurs", "dim_pays", "dim_annee", "dim_indicateur")
@@ -56,9 +56,9 @@ def stream_star_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select(*facts.columns, "countryiso3code", "annee", "categorie")
 
 
-def stream_revision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_revision_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raise an alert whenever a published value is withdrawn or revised by more than a tenth."""
-    warehouse = fresh_warehouse(spark)
+    warehouse = job_warehouse(spark, out_dir)
     raise_revision_alerts(_raw_rows(spark, data_dir), warehouse).awaitTermination()
     return warehouse.table("revision_alerts").read()
 

@@ -9,83 +9,83 @@ from almanark.models.staging import long_panel, report_bad_years
 from almanark.models.wide import wide_panel
 from almanark.plans.build import build_warehouse, outcome_table, working_models
 from almanark.plans.refresh import refresh_warehouse
-from almanark.queries.workspace import fresh_warehouse, panel_values
+from almanark.queries.workspace import job_warehouse, panel_values
 from almanark.sources.inputs import read_lookup, read_pages, read_raw_data, read_register, table_location
 from almanark.sources.scratch import scratch_location
 from almanark.sources.seed import read_lookup_csv, write_lookup_csv
 
 
-def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest the pages, rebuild and check every model, and report on each relation."""
     pages, lookup = read_pages(spark, data_dir), read_lookup(spark, data_dir)
     history = table_location(data_dir, "raw_data")
-    return outcome_table(spark, refresh_warehouse(fresh_warehouse(spark), pages, lookup, history))
+    return outcome_table(spark, refresh_warehouse(job_warehouse(spark, out_dir), pages, lookup, history))
 
 
-def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the lookup, two views and five marts, gated by their checks, and report on each."""
     raw, lookup = read_raw_data(spark, data_dir), read_lookup(spark, data_dir)
-    return outcome_table(spark, build_warehouse(raw, lookup, fresh_warehouse(spark)))
+    return outcome_table(spark, build_warehouse(raw, lookup, job_warehouse(spark, out_dir)))
 
 
-def csv_seed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_seed_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the category lookup as CSV and load that as the lookup table."""
     csv_files = scratch_location(spark, "lookup")
     write_lookup_csv(read_lookup(spark, data_dir), csv_files)
-    return fresh_warehouse(spark).publish_table("categories_indicateurs", read_lookup_csv(spark, csv_files))
+    return job_warehouse(spark, out_dir).publish_table("categories_indicateurs", read_lookup_csv(spark, csv_files))
 
 
-def stg_indicateurs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_indicateurs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the long panel as a view over the log, with a warning about dates that are no year."""
     raw = read_raw_data(spark, data_dir)
     report_bad_years(raw)
-    return fresh_warehouse(spark).publish_view("stg_indicateurs", long_panel(raw))
+    return job_warehouse(spark, out_dir).publish_view("stg_indicateurs", long_panel(raw))
 
 
-def int_indicateurs(spark: SparkSession, data_dir: str) -> DataFrame:
+def int_indicateurs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the wide panel as a view."""
-    return fresh_warehouse(spark).publish_view("int_indicateurs", wide_panel(_panel(spark, data_dir)))
+    return job_warehouse(spark, out_dir).publish_view("int_indicateurs", wide_panel(_panel(spark, data_dir)))
 
 
-def dim_annee(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_annee(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the year dimension."""
-    return fresh_warehouse(spark).publish_table("dim_annee", star.year_dimension(_panel(spark, data_dir)))
+    return job_warehouse(spark, out_dir).publish_table("dim_annee", star.year_dimension(_panel(spark, data_dir)))
 
 
-def dim_pays(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_pays(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the country dimension."""
-    return fresh_warehouse(spark).publish_table("dim_pays", star.country_dimension(_panel(spark, data_dir)))
+    return job_warehouse(spark, out_dir).publish_table("dim_pays", star.country_dimension(_panel(spark, data_dir)))
 
 
-def dim_pays_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_pays_enriched(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the country dimension with region and income level from the register."""
     countries = star.country_dimension(_panel(spark, data_dir))
     enriched = star.enrich_countries(countries, read_register(spark, data_dir))
-    return fresh_warehouse(spark).publish_table("dim_pays", enriched)
+    return job_warehouse(spark, out_dir).publish_table("dim_pays", enriched)
 
 
-def dim_indicateur(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_indicateur(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the indicator dimension."""
     indicators = star.indicator_dimension(_panel(spark, data_dir), read_lookup(spark, data_dir))
-    return fresh_warehouse(spark).publish_table("dim_indicateur", indicators)
+    return job_warehouse(spark, out_dir).publish_table("dim_indicateur", indicators)
 
 
-def fact_valeurs(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_valeurs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the fact table."""
-    return fresh_warehouse(spark).publish_table("fact_valeurs", star.fact_table(panel_values(spark, data_dir)))
+    return job_warehouse(spark, out_dir).publish_table("fact_valeurs", star.fact_table(panel_values(spark, data_dir)))
 
 
-def fct_indicateurs_ml(spark: SparkSession, data_dir: str) -> DataFrame:
+def fct_indicateurs_ml(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the feature table."""
     features = feature_table(wide_panel(_panel(spark, data_dir)))
-    return fresh_warehouse(spark).publish_table("fct_indicateurs_ml", features)
+    return job_warehouse(spark, out_dir).publish_table("fct_indicateurs_ml", features)
 
 
-def star_join_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_join_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the facts joined to their three dimensions as one flat table for reporting."""
     models = working_models(read_raw_data(spark, data_dir), read_lookup(spark, data_dir))
     flat = star.flat_table(*(models[name] for name in ("fact_valeurs", "dim_pays", "dim_annee", "dim_indicateur")))
-    return fresh_warehouse(spark).publish_table("flat_valeurs", flat)
+    return job_warehouse(spark, out_dir).publish_table("flat_valeurs", flat)
 
 
 def category_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

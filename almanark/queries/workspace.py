@@ -12,9 +12,9 @@ from almanark.sources.scratch import scratch_location
 from almanark.sources.table import Table
 
 
-def fresh_warehouse(spark: SparkSession) -> Warehouse:
-    """An empty warehouse that lasts as long as the application."""
-    return Warehouse(spark, scratch_location(spark, "warehouse"))
+def job_warehouse(spark: SparkSession, out_dir: str | None = None) -> Warehouse:
+    """The warehouse at ``out_dir``, or else an empty one that lasts as long as the application."""
+    return Warehouse(spark, out_dir or scratch_location(spark, "warehouse"))
 
 
 def writable_log(warehouse: Warehouse, data_dir: str) -> Table:

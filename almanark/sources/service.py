@@ -29,7 +29,10 @@ Answer = tuple[int | None, str | None]
 
 
 class PageService(Protocol):
-    """Answers page requests. ``lookahead`` is how many pages of one fetch it may be asked for at once."""
+    """Answers page requests.
+
+    Beside a fetch's next page, it may be asked for ``lookahead`` further ones per page that has proved good.
+    """
 
     lookahead: int
 
@@ -67,7 +70,7 @@ class LiveService:
     timeout: float = 30.0
     pause: float = 0.5
     per_page: int = RECORDS_PER_PAGE
-    lookahead: int = 1
+    lookahead: int = 0
     get: Callable[[str, float], Answer] = http_get
 
     def answer(self, requests: DataFrame) -> DataFrame:
@@ -89,10 +92,10 @@ class LiveService:
 
 @dataclass(frozen=True)
 class RecordedService:
-    """Answers from pages landed earlier. Asking is free, so all announced pages may be asked for together."""
+    """Answers from pages landed earlier. Asking ahead is free, so a few waves cover any announced length."""
 
     recorded: DataFrame
-    lookahead: int = 65_536
+    lookahead: int = 4_096
 
     def answer(self, requests: DataFrame) -> DataFrame:
         requests = requests.select(*PAGE)

@@ -129,6 +129,12 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
 
+def table_names(spark: SparkSession, location: str) -> list[str]:
+    """The names of the tables directly under a location."""
+    parent = Folder(spark, location)
+    return [name for name in parent.names() if (parent / name / _COMMITS).names()]
+
+
 def _kind(folder_name: str) -> str:
     return _FOLDER_NAME.fullmatch(folder_name)["kind"]
 

@@ -11,7 +11,7 @@ from almanark.operators.bloom import build_bloom_filter, probe_bloom_filter
 from almanark.operators.components import connected_components
 from almanark.operators.joins import first_sightings
 from almanark.operators.links import chain_ends, reachable_nodes
-from almanark.operators.moments import pairwise_correlations
+from almanark.operators.moments import moments, pairwise_correlations
 from almanark.operators.neighbours import nearest_neighbours
 from almanark.sources.literals import literal_frame
 from tests.comparing import rows_of
@@ -152,3 +152,9 @@ def test_correlations_of_an_odd_number_of_columns(spark):
     rows = [(1.0, 2.0, 0.1), (2.0, 4.0, 0.1), (3.0, 6.0, 0.1), (9.0, None, None)]
     found = pairwise_correlations(literal_frame(spark, rows, "c double, b double, a double"), ["c", "b", "a"])
     assert rows_of(found) == [("a", "b", 3, None), ("a", "c", 3, None), ("b", "c", 3, pytest.approx(1.0))]
+
+
+def test_moments_of_values_too_large_to_square(spark):
+    found = moments(literal_frame(spark, [(1e300, 4.0), (3e300, 2.0), (None, 9.0)], "a double, b double"), ["a", "b"])
+    np.testing.assert_allclose([found.mean, found.deviation], [[2e300, 3], [1e300, 1]])
+    np.testing.assert_allclose(found.correlation, [[1, -1], [-1, 1]])

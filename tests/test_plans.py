@@ -14,9 +14,9 @@ from almanark.models.star import fact_table
 from almanark.models.wide import wide_panel
 from almanark.operators.checks import NotNull
 from almanark.plans import refresh
-from almanark.plans.build import build_warehouse, outcome_table
+from almanark.plans.build import build_warehouse, outcome_table, store_features
 from almanark.plans.compaction import compact_log, needed_rows
-from almanark.plans.incremental import merge_facts, refresh_features, store_features
+from almanark.plans.incremental import merge_facts, refresh_features
 from almanark.plans.warehouse import Warehouse
 from almanark.queries import ingestion_sql, warehouse_sql
 from almanark.queries.history import panel_as_of
@@ -107,7 +107,7 @@ def test_fact_merge_reaches_the_full_build_and_repeats_without_change(spark, war
 def test_stopped_feature_refresh_can_be_run_again(spark, warehouse, awkward_data, monkeypatch):
     raw = read_raw_data(spark, awkward_data)
     late = F.col("inserted_at") >= F.lit(month(15))
-    store_features(raw.where(~late), warehouse)
+    store_features(wide_panel(long_panel(raw.where(~late))), warehouse)
     real_merge = KeyedTable.merge
 
     def merge_then_stop(table, changes):
@@ -190,6 +190,22 @@ def test_stream_commands_feed_each_other_through_the_log(spark, command_line, tm
     assert rows_of(panel, "annee", "valeur") == [(2000, 100), (2001, 121), (2020, None)]
 
 
-def test_query_command_stores_its_result(command_line, tmp_path):
-    assert command_line("query", "dim_annee", "--data", data_folder(tmp_path, CLEAN), "--output", tmp_path / "out") == 0
+def test_update_command_reaches_what_a_full_build_gives(command_line, warehouse, tmp_path, capsys):
+    data_folder(tmp_path, CLEAN, [page([record(None, year=2000), record(7, "NEW", 2005, "NEW.CODE")])])
+    marts = ("dim_annee", "dim_pays", "dim_indicateur", "fact_valeurs", "fct_indicateurs_ml")
+    location = ("--warehouse", warehouse.location)
+    assert command_line("build", *location, "--history", tmp_path / "raw_data.parquet") == 0
+    assert command_line("ingest", *location, "--pages", tmp_path / "api_pages.parquet") == 0
+    assert command_line("update", *location, "--since", "2026-01-01") == 0
+    assert "fact_valeurs {'delete': 1, 'insert': 1}" in capsys.readouterr().out
+
+    updated = [rows_of(warehouse.table(name).read()) for name in marts]
+    assert command_line("build", *location) == 0
+    assert updated == [rows_of(warehouse.table(name).read()) for name in marts]
+
+
+def test_query_command_stores_its_result_and_keeps_its_tables(command_line, warehouse, tmp_path):
+    places = ["--data", data_folder(tmp_path, CLEAN), "--output", tmp_path / "out", "--keep", warehouse.location]
+    assert command_line("query", "dim_annee", *places) == 0
     assert rows_of(pq.read_table(tmp_path / "out"), "annee") == [(2000,), (2001,), (2020,)]
+    assert warehouse.attach() == ["dim_annee"]

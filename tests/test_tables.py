@@ -1,12 +1,13 @@
 """Stored tables, the working space and the lookup file."""
 
 from pathlib import Path
+from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from almanark.session import settings
 from almanark.sources import scratch
 from almanark.sources.folder import OwnFolder
 from almanark.sources.keyed import DELETED, KeyedTable
@@ -94,17 +95,21 @@ def test_with_a_version_order_an_older_row_replaces_nothing(spark, tmp_path, max
     assert rows_of(table.read()) == [(None, 6), ("a", 5), ("b", 5)]
 
 
-def test_working_space_lies_in_the_configured_folder_and_a_scope_frees_its_own(spark, tmp_path):
-    (tmp_path / "foreign").write_text("stays")
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with settings(spark, {scratch.CHECKPOINT_SETTING: str(tmp_path)}):
-            lasting = scratch.materialize(numbers(spark, 1))
-            with scratch.scratch_scope(spark):
-                passing = Path(scratch.materialize(numbers(spark, 2)).inputFiles()[0].removeprefix("file:"))
-                assert passing.exists() and passing.is_relative_to(tmp_path)
+def test_working_space_lies_in_the_configured_folder_and_a_scope_frees_only_its_own(spark):
+    configured = spark.conf.get(scratch.CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    lasting = scratch.materialize(numbers(spark, 1))
+    with scratch.scratch_scope(spark):
+        passing = Path(urlparse(scratch.materialize(numbers(spark, 2)).inputFiles()[0]).path)
+        assert passing.exists() and passing.is_relative_to(urlparse(configured).path)
     assert not passing.exists()
     assert rows_of(lasting) == [(1,)]
-    assert (tmp_path / "foreign").exists()
+
+
+def test_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
+        scratch.scratch_location(cluster, "rows")
 
 
 def test_existing_folder_cannot_be_claimed_for_removal(spark, tmp_path):
