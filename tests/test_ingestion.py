@@ -5,6 +5,7 @@ import json
 import random
 import urllib.error
 import urllib.request
+import urllib.response
 from pathlib import Path
 
 import pytest
@@ -219,6 +220,12 @@ def test_failed_request_becomes_an_answer(monkeypatch, error, expected):
     assert http_get("https://service.invalid/A", 1) == expected
 
 
+def test_answer_is_read_as_utf8_without_its_byte_order_mark(monkeypatch):
+    answer = urllib.response.addinfourl(io.BytesIO('["é"]'.encode("utf-8-sig")), {}, "url", 200)
+    monkeypatch.setattr(urllib.request, "urlopen", lambda url, timeout: answer)
+    assert http_get("https://service.invalid/A", 1) == (200, '["é"]')
+
+
 def test_discovery_finds_rare_deep_and_mixed_fields(spark, warehouse, tmp_path):
     rare = {"a": {"b": {"c": {"d": {"e": True}}}}, "whole": 10**25, "n": 2.0, "mixed": {"inner": "x"}}
     pages = page_frame(spark, [page([{"n": 1, "whole": 1, "mixed": 1, "never": None}] * 50 + [rare, None, 3])])

@@ -15,9 +15,9 @@ from almanark.sources.inputs import read_lookup, table_location
 from almanark.sources.table import Table
 from almanark.streaming.pages import ingest_continuously, monitor_health, track_completion
 from almanark.streaming.panel import maintain_panel, maintain_star, raise_revision_alerts
-from almanark.streaming.runner import stream_parquet
+from almanark.streaming.runner import start_job, stream_parquet, stream_table
 from tests import awkward, builders
-from tests.builders import logged, lookup_frame, month, page, record
+from tests.builders import logged, lookup_frame, month, page, raw_frame, record
 from tests.comparing import assert_same_table, rows_of, run_sql
 
 SCHEMAS = {"pages": (builders.PAGES, schemas.PAGES), "raw": (builders.RAW, schemas.RAW_DATA)}
@@ -117,3 +117,29 @@ def test_late_version_removes_an_alert(warehouse):
     assert rows_of(alerts.read(), "kind", "previous_valeur") == [("jump", 100)]
     feed.deliver([logged(record(108), 1)])
     assert rows_of(alerts.read()) == []
+
+
+def test_running_stream_follows_a_log_that_did_not_exist_at_its_start(spark, warehouse):
+    log = warehouse.raw_log()
+    running = maintain_panel(stream_table(log, files_per_batch=4), warehouse, interval="200 milliseconds")
+    try:
+        for load in (1, 2):
+            log.append(raw_frame(spark, [logged(record(load), load)]))
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    maintain_panel(stream_table(log), warehouse).awaitTermination()
+    assert rows_of(warehouse.table("current_panel").read(), "valeur") == [(2,)]
+
+
+def test_handlers_run_adaptively_and_the_session_keeps_its_settings(spark, awkward_data, tmp_path, capsys):
+    before = spark.conf.getAll
+    counts = stream_parquet(spark, table_location(awkward_data, "api_pages"), schemas.PAGES).groupBy("code").count()
+
+    def handle(batch):
+        batch.groupBy("count").count().explain()
+        batch.count()
+
+    start_job(counts, handle, str(tmp_path), None).awaitTermination()
+    assert "AdaptiveSparkPlan" in capsys.readouterr().out
+    assert spark.conf.getAll == before
