@@ -20,7 +20,8 @@ def missed_reversions(pages: DataFrame, raw: DataFrame) -> DataFrame:
     That happens when the service goes back to a record whose fingerprint is stored. Nothing is loaded.
     """
     review = review_pages(pages)
-    grown = union_all([raw, as_log_rows(find_news(review.accepted, review.n_records, raw).records)])
+    news = find_news(materialize(fingerprinted_records(review.accepted)), review.n_records, raw)
+    grown = union_all([raw, as_log_rows(news.records)])
     served = _served(review.accepted).select(*OBSERVATION, _version().alias("served"))
     stored = flatten(grown).select(*OBSERVATION, _version().alias("stored"))
     return (

@@ -14,7 +14,7 @@ from almanark.ingest.fetches import review_pages
 from almanark.ingest.lookback import newest_rows
 from almanark.ingest.records import as_log_rows, fingerprinted_records
 from almanark.operators.joins import first_sightings, union_all
-from almanark.sources.scratch import materialize
+from almanark.sources.scratch import materialize, scratch_location
 from almanark.sources.table import Table
 
 logger = logging.getLogger(__name__)
@@ -40,28 +40,38 @@ class Ingestion:
 
 @dataclass(frozen=True)
 class News:
-    """The new ``fingerprints``, each with the first run that has it, and that run's ``records`` of them."""
+    """The new ``fingerprints``, each with the first run that has it, and all that run's ``records`` of it."""
 
     fingerprints: DataFrame
     records: DataFrame
 
 
 def ingest_pages(
-    pages: DataFrame, log: Table, fetch_report: Table | None = None, lookback: int | None = None
+    pages: DataFrame,
+    log: Table,
+    fetch_report: Table | None = None,
+    lookback: int | None = None,
+    work_dir: str | None = None,
 ) -> Ingestion:
     """Append the records of the pages' complete fetches that the log lacks, in one all-or-nothing write.
 
     Any number of runs take one pass, with the result of loading them one by one in time order. Records are
     compared with the whole log, or with its ``lookback`` newest rows if that is given.
+
+    Attempts at the same pages may share a ``work_dir``. One that finds the fingerprinted records stored there
+    starts from them instead of parsing the pages again.
     """
-    review = review_pages(pages, fetch_report)
+    work_dir = work_dir or scratch_location(log.spark, "load")
+    fetch_report = fetch_report or Table(log.spark, f"{work_dir}/fetch_report")
+    fetches, records, n_fetched = _stage_records(pages, fetch_report, Table(log.spark, f"{work_dir}/records"))
+
     history = log.read() if lookback is None else newest_rows(log.read(), lookback)
-    news = find_news(review.accepted, review.n_records, history)
+    news = find_news(records, n_fetched, history)
     appended = as_log_rows(news.records)
     if not news.fingerprints.isEmpty():
         appended = log.append(appended)
 
-    runs = _summarise_runs(review.fetches, appended)
+    runs = _summarise_runs(fetches, appended)
     n_appended, n_failed, last_failed = runs.agg(
         F.zeroifnull(F.sum("appended")),
         F.count_if(F.col("outcome") == "failed"),
@@ -69,13 +79,12 @@ def ingest_pages(
     ).first()
     if n_failed:
         logger.warning("%d runs failed without any record, the last at %s", n_failed, last_failed)
-    logger.info("%d records fetched, %d new", review.n_records, n_appended)
-    return Ingestion(appended, runs, review.n_records, n_appended)
+    logger.info("%d records fetched, %d new", n_fetched, n_appended)
+    return Ingestion(appended, runs, n_fetched, n_appended)
 
 
-def find_news(accepted: DataFrame, n_records: int, history: DataFrame) -> News:
-    """What neither the history nor an earlier run has of the pages' ``n_records``; repeats in a run all stay."""
-    records = materialize(fingerprinted_records(accepted))
+def find_news(records: DataFrame, n_records: int, history: DataFrame) -> News:
+    """What is new among ``n_records`` stored, fingerprinted records: in neither the history nor an earlier run."""
     fingerprints = materialize(first_sightings(records, history, "row_hash", "run_at", batch_rows=n_records))
     return News(fingerprints, records.join(fingerprints, ["row_hash", "run_at"], "left_semi"))
 
@@ -86,6 +95,15 @@ def require_records(n_fetched: int) -> None:
         raise NoRecordsError("no indicator yielded any record")
 
 
+def _stage_records(pages: DataFrame, fetch_report: Table, staged: Table) -> tuple[DataFrame, DataFrame, int]:
+    """The fetches' verdicts, the stored fingerprinted records and their number."""
+    if staged.exists():
+        records = staged.read()
+        return fetch_report.read(), records, records.count()
+    review = review_pages(pages, fetch_report)
+    return review.fetches, staged.replace(fingerprinted_records(review.accepted)), review.n_records
+
+
 def _summarise_runs(fetches: DataFrame, appended: DataFrame) -> DataFrame:
     new = appended.select(F.col("inserted_at").alias("run_at"), F.lit(1).alias("new"))
     counts = union_all([fetches.select("run_at", "received"), new])

@@ -45,13 +45,13 @@ def feature_table(wide: DataFrame) -> DataFrame:
     return features.where(F.col(INCOME).isNotNull()).select(*identity, *FEATURES)
 
 
-def some_features(panel: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Every row of the feature table with a few of its copied measures and shares.
+def some_features(versions: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Every row of the feature table with a few of its copied measures and shares, from the flattened log.
 
     These need no lag, so the window is skipped and all other indicators are dropped at the scan.
     """
     sources = dict.fromkeys([INCOME, *(SHARES.get(name, name) for name in names)])
-    wide = some_measures(in_feature_years(panel), list(sources))
+    wide = some_measures(in_feature_years(versions), list(sources))
     return with_shares(wide).where(F.col(INCOME).isNotNull()).select(*COUNTRY_YEAR, *names)
 
 

@@ -13,17 +13,26 @@ from almanark.schemas import COUNTRY_YEAR
 def wide_panel(panel: DataFrame, measures: Mapping[str, str] = MEASURES) -> DataFrame:
     """The model ``int_indicateurs``. A country-year has a row even if none of its measures has a value.
 
-    If the panel carries names, ``pays_nom`` is the greatest one of the country-year.
+    ``pays_nom`` is the greatest name among the country-year's panel rows.
     """
-    labels = ["pays_nom"] if "pays_nom" in panel.columns else []
-    wide = pivot_max(panel, COUNTRY_YEAR, "indicateur_code", "valeur", measures, labels)
-    return wide.select("pays_code", *labels, "annee", *measures)
+    wide = pivot_max(panel, COUNTRY_YEAR, "indicateur_code", "valeur", measures, labels=["pays_nom"])
+    return wide.select("pays_code", "pays_nom", "annee", *measures)
 
 
-def some_measures(panel: DataFrame, names: Sequence[str]) -> DataFrame:
-    """A few columns of the wide panel, for the country-years that have a row for any of them.
+def wide_values(versions: DataFrame, measures: Mapping[str, str] = MEASURES) -> DataFrame:
+    """The wide panel without names, straight from the flattened log.
 
-    The other indicators are dropped at the scan, before any shuffle.
+    Each cell picks its own newest version, which saves the shuffle that builds the long panel.
+    """
+    timed = versions.withColumn("version", F.struct("inserted_at", "valeur"))
+    wide = pivot_max(timed, COUNTRY_YEAR, "indicateur_code", "version", measures)
+    return wide.select(*COUNTRY_YEAR, *(f"{name}.valeur" for name in measures)).toDF(*COUNTRY_YEAR, *measures)
+
+
+def some_measures(versions: DataFrame, names: Sequence[str]) -> DataFrame:
+    """A few columns of :func:`wide_values`, for the country-years that have a row for any of them.
+
+    The other indicators are dropped at the scan.
     """
     measures = {name: MEASURES[name] for name in names}
-    return wide_panel(panel.where(F.col("indicateur_code").isin(*measures.values())), measures)
+    return wide_values(versions.where(F.col("indicateur_code").isin(*measures.values())), measures)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from almanark.ingest.loader import Ingestion, ingest_pages
 from almanark.plans.build import Outcome, build_warehouse, with_skipped
 from almanark.plans.warehouse import Warehouse
+from almanark.sources.scratch import scratch_location
 
 logger = logging.getLogger(__name__)
 
@@ -44,9 +45,8 @@ def ingest_into(
 
     The table ``fetch_report`` gets every fetch's verdict, and ``run_report`` every run's counts and outcome.
     """
-    ingestion = with_retries(
-        lambda: ingest_pages(pages, warehouse.raw_log(history), warehouse.table("fetch_report"), lookback)
-    )
+    report, work_dir = warehouse.table("fetch_report"), scratch_location(warehouse.spark, "load")
+    ingestion = with_retries(lambda: ingest_pages(pages, warehouse.raw_log(history), report, lookback, work_dir))
     return replace(ingestion, runs=warehouse.table("run_report").replace(ingestion.runs))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from almanark.ingest.loader import Ingestion, ingest_pages
 from almanark.plans.refresh import with_retries
+from almanark.sources.scratch import scratch_location
 from almanark.sources.table import Table
 
 
@@ -36,4 +37,5 @@ class StopsAfterWriting(Table):
 def ingest_with_interruptions(pages: DataFrame, log: Table) -> Ingestion:
     """Ingest in three attempts that share only what is stored; returns the report of the one that ends."""
     writers = (kind(log.spark, log.location, log.schema) for kind in (StopsWhileWriting, StopsAfterWriting, Table))
-    return with_retries(lambda: ingest_pages(pages, next(writers)), pause=0)
+    work_dir = scratch_location(log.spark, "load")
+    return with_retries(lambda: ingest_pages(pages, next(writers), work_dir=work_dir), pause=0)

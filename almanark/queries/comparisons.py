@@ -7,7 +7,7 @@ from almanark.catalogue import MEASURES
 from almanark.models.features import INCOME, some_features
 from almanark.models.wide import some_measures
 from almanark.operators.moments import pairwise_correlations
-from almanark.queries.workspace import panel_values, profiles
+from almanark.queries.workspace import all_versions, panel_values, profiles
 from almanark.sources.inputs import read_register
 
 
@@ -23,30 +23,30 @@ def country_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indicator_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every two catalogue indicators over all country-years."""
-    wide = some_measures(panel_values(spark, data_dir), list(MEASURES))
+    wide = some_measures(all_versions(spark, data_dir), list(MEASURES))
     return pairwise_correlations(wide, list(MEASURES)).toDF("measure_a", "measure_b", "n_pairs", "correlation")
 
 
 def between_country_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the population-weighted Gini coefficient of GDP per capita between countries."""
-    wide = some_measures(panel_values(spark, data_dir), [INCOME, "Population"])
+    wide = some_measures(all_versions(spark, data_dir), [INCOME, "Population"])
     return distribution.income_inequality(wide, read_register(spark, data_dir))
 
 
 def income_mobility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how countries move between quintiles of GDP per capita over ten years."""
-    return distribution.quintile_moves(some_features(panel_values(spark, data_dir), [INCOME]))
+    return distribution.quintile_moves(some_features(all_versions(spark, data_dir), [INCOME]))
 
 
 def income_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure for every ten-year span whether poorer countries caught up with richer ones."""
-    incomes = some_features(panel_values(spark, data_dir), [INCOME])
+    incomes = some_features(all_versions(spark, data_dir), [INCOME])
     return distribution.convergence(geography.countries_only(incomes, read_register(spark, data_dir)))
 
 
 def country_year_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each country's own deviations, once its level and the common effect of each year are taken out."""
-    return effects.country_year_effects(some_features(panel_values(spark, data_dir), [INCOME]))
+    return effects.country_year_effects(some_features(all_versions(spark, data_dir), [INCOME]))
 
 
 def peer_countries(spark: SparkSession, data_dir: str) -> DataFrame:

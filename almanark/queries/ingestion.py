@@ -42,9 +42,10 @@ def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(fetches).select(*FETCH, "outcome", "failed_page", "announced", "received")
 
 
-def fetch_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the records of every complete fetch; discarded fetches are reported with their reason."""
-    records = typed_records(review_pages(read_pages(spark, data_dir)).accepted)
+def fetch_indicators(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """List the records of every complete fetch; ``fetch_report`` names each discarded one with its reason."""
+    report = job_warehouse(spark, out_dir).table("fetch_report")
+    records = typed_records(review_pages(read_pages(spark, data_dir), report).accepted)
     return records.select(*PAGE, "position", *flat_fields())
 
 

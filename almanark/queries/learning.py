@@ -10,9 +10,9 @@ from almanark.analytics.peers import COORDINATES
 from almanark.learning import anomalies, clusters, development, growth, imputation, income_level, life_expectancy
 from almanark.learning.store import save_model
 from almanark.models.features import some_features
-from almanark.models.wide import wide_panel
+from almanark.models.wide import wide_values
 from almanark.plans.warehouse import Warehouse
-from almanark.queries.workspace import feature_values, job_warehouse, panel_values, profiles
+from almanark.queries.workspace import all_versions, feature_values, job_warehouse, profiles
 from almanark.schemas import COUNTRY_YEAR
 from almanark.session import run_together
 from almanark.sources.inputs import read_register
@@ -43,7 +43,7 @@ def life_expectancy_regression(spark: SparkSession, data_dir: str, out_dir: str
 def income_level_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict every country's income level, and test the predictions on held-out countries."""
     warehouse = job_warehouse(spark, out_dir)
-    features = some_features(panel_values(spark, data_dir), income_level.INPUTS)
+    features = some_features(all_versions(spark, data_dir), income_level.INPUTS)
     countries = materialize(income_level.country_traits(features, read_register(spark, data_dir)))
     model = income_level.fit(countries)
     save_model(model, warehouse.table("income_level_model"))
@@ -80,7 +80,7 @@ def missing_value_estimates(spark: SparkSession, data_dir: str, out_dir: str | N
 def country_year_anomaly_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score each country-year by how unusual its combination of indicators is, and name the suspect measure."""
     warehouse = job_warehouse(spark, out_dir)
-    views = materialize(anomalies.measure_views(wide_panel(panel_values(spark, data_dir))))
+    views = materialize(anomalies.measure_views(wide_values(all_versions(spark, data_dir))))
     fitted = run_together(spark, (partial(anomalies.fit, views, view) for view in anomalies.VIEWS))
     models = dict(zip(anomalies.VIEWS, fitted, strict=True))
     for view, model in models.items():
@@ -89,7 +89,7 @@ def country_year_anomaly_scores(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def _features(spark: SparkSession, data_dir: str, names: Sequence[str]) -> DataFrame:
-    return materialize(some_features(panel_values(spark, data_dir), names))
+    return materialize(some_features(all_versions(spark, data_dir), names))
 
 
 def _report(warehouse: Warehouse, name: str, metrics: DataFrame) -> None:

@@ -11,7 +11,7 @@ from almanark.models.wide import some_measures
 from almanark.operators.checks import evaluate_checks, null_cells, orphan_rows, repeated_values
 from almanark.operators.joins import union_all
 from almanark.plans.build import star_models, working_models
-from almanark.queries.workspace import feature_values, job_warehouse, panel_values
+from almanark.queries.workspace import all_versions, feature_values, job_warehouse, panel_values
 from almanark.schemas import OBSERVATION
 from almanark.sources.inputs import read_lookup, read_raw_data, read_register
 
@@ -89,7 +89,7 @@ def indicator_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gdp_identity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find country-years whose GDP, population and GDP per capita contradict each other."""
-    return monitoring.gdp_contradictions(some_measures(panel_values(spark, data_dir), ["PIB", "Population", INCOME]))
+    return monitoring.gdp_contradictions(some_measures(all_versions(spark, data_dir), ["PIB", "Population", INCOME]))
 
 
 def feature_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:

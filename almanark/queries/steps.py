@@ -8,10 +8,11 @@ from almanark.ingest.fetches import review_pages
 from almanark.ingest.loader import find_news, require_records
 from almanark.ingest.records import as_log_rows, fingerprinted_records, flat_fields, typed_records
 from almanark.models import features, staging, star
-from almanark.models.wide import some_measures, wide_panel
-from almanark.queries.workspace import job_warehouse, panel_values, writable_log
+from almanark.models.wide import some_measures, wide_panel, wide_values
+from almanark.queries.workspace import all_versions, job_warehouse, panel_values, writable_log
 from almanark.schemas import COUNTRY_YEAR, OBSERVATION, PAGE
 from almanark.sources.inputs import read_lookup, read_pages, read_raw_data
+from almanark.sources.scratch import materialize
 
 
 def drop_failed_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,8 @@ def row_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
 def anti_join_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fingerprints that each run would append, without loading anything."""
     review = review_pages(read_pages(spark, data_dir))
-    news = find_news(review.accepted, review.n_records, read_raw_data(spark, data_dir))
+    records = materialize(fingerprinted_records(review.accepted))
+    news = find_news(records, review.n_records, read_raw_data(spark, data_dir))
     return news.records.select("run_at", "row_hash")
 
 
@@ -95,7 +97,7 @@ def strict_cast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_rename(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every version of every observation under the panel's column names."""
-    return staging.flatten(read_raw_data(spark, data_dir))
+    return all_versions(spark, data_dir)
 
 
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +143,7 @@ def coalesce_default(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pivot_conditional_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pivot the panel's values to one column per catalogue indicator, without reading any names."""
-    return wide_panel(panel_values(spark, data_dir))
+    return wide_values(all_versions(spark, data_dir))
 
 
 def group_max_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +158,7 @@ def filter_year_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def safe_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give health and education spending as fractions of GDP, for all years that have a row for either."""
-    spending = some_measures(panel_values(spark, data_dir), list(features.SHARES.values()))
+    spending = some_measures(all_versions(spark, data_dir), list(features.SHARES.values()))
     return features.with_shares(spending).select(*COUNTRY_YEAR, *features.SHARES)
 
 

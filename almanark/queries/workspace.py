@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from almanark.analytics.peers import PROFILE_MEASURES, country_profiles
 from almanark.models.features import feature_table, some_features
-from almanark.models.staging import current_values
-from almanark.models.wide import wide_panel
+from almanark.models.staging import current_values, flatten
+from almanark.models.wide import wide_values
 from almanark.plans.warehouse import Warehouse
 from almanark.sources.inputs import read_raw_data, table_location
 from almanark.sources.scratch import scratch_location
@@ -22,6 +22,11 @@ def writable_log(warehouse: Warehouse, data_dir: str) -> Table:
     return warehouse.raw_log(history=table_location(data_dir, "raw_data"))
 
 
+def all_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flattened log."""
+    return flatten(read_raw_data(spark, data_dir))
+
+
 def panel_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long panel without names."""
     return current_values(read_raw_data(spark, data_dir))
@@ -29,9 +34,9 @@ def panel_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table without names."""
-    return feature_table(wide_panel(panel_values(spark, data_dir)))
+    return feature_table(wide_values(all_versions(spark, data_dir)))
 
 
 def profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's latest complete development profile."""
-    return country_profiles(some_features(panel_values(spark, data_dir), PROFILE_MEASURES))
+    return country_profiles(some_features(all_versions(spark, data_dir), PROFILE_MEASURES))

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from almanark.ingest.envelopes import HTTP_OK, read_envelopes
 from almanark.ingest.fetches import accepted_pages, walk_fetches
 from almanark.ingest.loader import find_news
-from almanark.ingest.records import as_log_rows
+from almanark.ingest.records import as_log_rows, fingerprinted_records
 from almanark.operators.joins import union_all
 from almanark.operators.layout import use_all_cores
 from almanark.plans.warehouse import Warehouse
@@ -80,6 +80,7 @@ def _release(pages: DataFrame, fetches: DataFrame, log: Table) -> None:
     n_records = fetches.where(F.col("state") == "complete").agg(F.sum("n_records")).first()[0]
     if not n_records:
         return
-    news = find_news(accepted_pages(use_all_cores(pages, *PAGE), fetches), n_records, log.read())
+    records = materialize(fingerprinted_records(accepted_pages(use_all_cores(pages, *PAGE), fetches)))
+    news = find_news(records, n_records, log.read())
     if not news.fingerprints.isEmpty():
         log.append(as_log_rows(news.records.distinct()))

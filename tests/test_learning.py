@@ -13,9 +13,9 @@ from almanark.learning import anomalies, clusters, development, growth, imputati
 from almanark.learning.linear import LinearModel
 from almanark.learning.store import load_model, save_model
 from almanark.models.features import GROWTH, INCOME
-from almanark.models.wide import wide_panel
+from almanark.models.wide import wide_values
 from almanark.queries import comparisons, comparisons_sql, learning, warehouse_sql
-from almanark.queries.workspace import feature_values, panel_values
+from almanark.queries.workspace import all_versions, feature_values
 from almanark.sources.literals import literal_frame
 from almanark.sources.scratch import materialize
 from tests.comparing import rows_of, run_sql
@@ -205,7 +205,7 @@ def test_country_that_never_reports_gets_the_value_of_similar_incomes(spark):
 
 def test_anomaly_scores_find_planted_slips_of_units(spark, large_data):
     slipped = ["PIB", "Population", "Esperance_vie", "Chomage", "Depense_de_sante"]
-    wide = wide_panel(panel_values(spark, large_data))
+    wide = wide_values(all_versions(spark, large_data))
     wide = wide.withColumn("planted", F.get(F.lit(slipped), F.pmod(F.hash(*KEY), F.lit(400))))
     # Errors made up for the test: one measure is ten times too large in about one row of eighty.
     errors = {name: F.col(name) * F.when(F.col("planted") == name, 10).otherwise(1) for name in slipped}

@@ -12,7 +12,7 @@ from almanark.models.staging import BadYearError, long_panel, report_bad_years
 from almanark.models.wide import wide_panel
 from almanark.operators import checks
 from almanark.queries.quality import staging_rejects
-from almanark.queries.workspace import feature_values, panel_values
+from almanark.queries.workspace import all_versions, feature_values
 from almanark.sources.literals import literal_frame
 from tests.builders import logged, raw_frame, record
 from tests.comparing import rows_of
@@ -61,7 +61,7 @@ def test_fact_keys_are_the_md5_of_the_natural_keys(spark):
 
 
 def test_some_features_equal_the_feature_tables_columns(spark, awkward_data):
-    few = some_features(panel_values(spark, awkward_data), ["Chomage", INCOME, "part_sante_pib"])
+    few = some_features(all_versions(spark, awkward_data), ["Chomage", INCOME, "part_sante_pib"])
     assert rows_of(few) == rows_of(feature_values(spark, awkward_data), *few.columns)
 
 

@@ -7,7 +7,7 @@ import pytest
 from almanark.analytics import series
 from almanark.models import star
 from almanark.models.features import INCOME, feature_table, some_features
-from almanark.models.staging import current_values, long_panel
+from almanark.models.staging import flatten, long_panel
 from almanark.models.wide import wide_panel
 from almanark.operators.joins import MAX_BROADCAST_DIGESTS, first_sightings
 from almanark.session import settings
@@ -51,8 +51,9 @@ def test_models_aggregate_before_their_first_shuffle_and_stay_in_the_jvm(raw, pl
     assert not any("Python" in step for step in plan)
 
 
-def test_analyses_of_values_read_neither_names_nor_other_indicators(raw, plan_of):
-    plan = plan_of(some_features(current_values(raw), [INCOME]))
+def test_analyses_of_values_shuffle_once_and_read_neither_names_nor_other_indicators(raw, plan_of):
+    plan = plan_of(some_features(flatten(raw), [INCOME]))
+    assert steps(plan).count("Exchange") == 1
     assert "EqualTo(indicator.id,NY.GDP.PCAP.CD)" in plan
     assert "ReadSchema: struct<indicator:struct<id:string>,countryiso3code:string,date:string,value:double," in plan
 
