@@ -19,8 +19,8 @@ from almanark.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
-# Page numbers are 32-bit, so a fetch has at most 65,536 blocks of this many pages.
-BLOCK_PAGES = 32_768
+# Page numbers are 32-bit, so a fetch has at most about a million blocks of this many pages.
+BLOCK_PAGES = 2_048
 
 
 @dataclass(frozen=True)
@@ -110,7 +110,7 @@ def accepted_pages(pages: DataFrame, fetches: DataFrame) -> DataFrame:
     """Key and ``body`` of each page on the walk of a complete fetch, once."""
     complete = fetches.where(F.col("state") == "complete").select(*FETCH, "good_pages")
     walked = pages.join(complete, list(FETCH)).where(F.col("page").between(1, F.col("good_pages")))
-    return walked.select(*PAGE, "body").dropDuplicates(list(PAGE))
+    return use_all_cores(walked.select(*PAGE, "body").dropDuplicates(list(PAGE)), scan=pages)
 
 
 def review_pages(pages: DataFrame, report: Table | None = None) -> Review:
@@ -120,8 +120,7 @@ def review_pages(pages: DataFrame, report: Table | None = None) -> Review:
     """
     spark = pages.sparkSession
     report = report or Table(spark, scratch_location(spark, "fetch_report"))
-    pages = use_all_cores(pages, *PAGE)
-    fetches = report.replace(reconcile(walk_fetches(read_envelopes(pages))))
+    fetches = report.replace(reconcile(walk_fetches(read_envelopes(use_all_cores(pages)))))
     tallies = (
         fetches.groupBy("outcome", "reason")
         .agg(F.count("*").alias("n_fetches"), F.sum("received").alias("received"))

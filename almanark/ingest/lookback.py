@@ -5,31 +5,33 @@ from pyspark.sql import functions as F
 
 DEFAULT_LOOKBACK = 300_000
 
-# Four hex digits cut a load into 65,536 ranges of fingerprints.
-_PREFIX_LENGTH = 4
+# Three hex digits cut a load into 4,096 ranges of fingerprints.
+_PREFIX_LENGTH = 3
 
 
 def newest_rows(raw: DataFrame, limit: int = DEFAULT_LOOKBACK) -> DataFrame:
     """``row_hash`` and ``inserted_at`` of the ``limit`` newest rows; within a load, least fingerprints first.
 
     A plain sort and limit would send ``limit`` rows from every input split to one task. Instead, counts
-    locate the load and then the range of fingerprints in which the limit falls. Everything before that
-    range is taken by a filter, and only the range itself is sorted.
+    locate the load, then the range of fingerprints, then the fingerprint at which the limit falls, and
+    everything before that is taken by a filter.
     """
     rows = raw.select("row_hash", "inserted_at")
-    load = _band_at_limit(rows, -F.unix_micros("inserted_at"), limit)
+    row_hash, loaded = F.col("row_hash"), F.col("inserted_at")
+    load = _band_at_limit(rows, -F.unix_micros(loaded), limit)
     if load is None:
         return rows
     cut_time = F.timestamp_micros(F.lit(-load.band))
-    cut_load = rows.where(F.col("inserted_at") == cut_time)
+    cut_load = rows.where(loaded == cut_time)
 
-    prefix = F.substring("row_hash", 1, _PREFIX_LENGTH)
+    prefix = F.substring(row_hash, 1, _PREFIX_LENGTH)
     cut_range = _band_at_limit(cut_load, prefix, load.wanted)
-    return (
-        rows.where(F.col("inserted_at") > cut_time)
-        .union(cut_load.where(prefix < cut_range.band))
-        .union(cut_load.where(prefix == cut_range.band).orderBy("row_hash").limit(cut_range.wanted))
-    )
+    cut_record = _band_at_limit(cut_load.where(prefix == cut_range.band), row_hash, cut_range.wanted)
+
+    before_cut = rows.where((loaded > cut_time) | ((loaded == cut_time) & (row_hash < cut_record.band)))
+    # The rows at the cut are copies of each other, so it is enough to know how many of them fit.
+    at_cut = raw.sparkSession.range(cut_record.wanted).select(F.lit(cut_record.band), cut_time)
+    return before_cut.union(at_cut)
 
 
 def _band_at_limit(rows: DataFrame, band: Column, limit: int) -> Row | None:

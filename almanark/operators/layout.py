@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 
 
-def use_all_cores(scan: DataFrame, *key: str) -> DataFrame:
-    """Spread a file scan by a key if it has fewer splits than the cluster has cores; a larger one is not shuffled.
+def use_all_cores(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Spread rows evenly if they come from a file scan with fewer splits than the cluster has cores.
 
-    Meant for text that compresses so well that a small file hides a lot of parsing.
+    Meant for text that compresses so well that a small file hides a lot of parsing. Rows of a larger scan are
+    not shuffled. ``scan`` defaults to the rows themselves.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *key) if scan.rdd.getNumPartitions() < cores else scan
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores) if splits < cores else rows

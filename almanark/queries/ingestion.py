@@ -114,4 +114,4 @@ def fingerprint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_envelopes(use_all_cores(read_pages(spark, data_dir), *PAGE))
+    return read_envelopes(use_all_cores(read_pages(spark, data_dir)))

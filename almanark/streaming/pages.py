@@ -72,7 +72,7 @@ def ingest_continuously(pages: DataFrame, warehouse: Warehouse, interval: str |
 
 def _walk_touched_fetches(batch: DataFrame, ledger: KeyedTable) -> DataFrame:
     """Record the batch's envelopes, and walk the fetches that they belong to over all envelopes so far."""
-    arrived = ledger.merge(read_envelopes(use_all_cores(batch, *PAGE)).distinct())
+    arrived = ledger.merge(read_envelopes(use_all_cores(batch)).distinct())
     return walk_fetches(ledger.matching(materialize(arrived.select(*FETCH).distinct())))
 
 
@@ -80,7 +80,7 @@ def _release(pages: DataFrame, fetches: DataFrame, log: Table) -> None:
     n_records = fetches.where(F.col("state") == "complete").agg(F.sum("n_records")).first()[0]
     if not n_records:
         return
-    records = materialize(fingerprinted_records(accepted_pages(use_all_cores(pages, *PAGE), fetches)))
+    records = materialize(fingerprinted_records(accepted_pages(pages, fetches)))
     news = find_news(records, n_records, log.read())
     if not news.fingerprints.isEmpty():
         log.append(as_log_rows(news.records.distinct()))
