@@ -35,7 +35,9 @@ def fingerprinted_records(accepted: DataFrame) -> DataFrame:
 
 def as_log_rows(records: DataFrame) -> DataFrame:
     """Fingerprinted records in the log's schema, with the start of their run as ``inserted_at``."""
-    parsed = records.withColumn("record", F.try_variant_get(F.parse_json("payload"), "$", _RECORD))
+    record = F.try_variant_get(F.parse_json("payload"), "$", _RECORD)
+    # Behind a generator, the parse can't be copied into each later filter on the record's fields.
+    parsed = records.withColumn("record", F.explode(F.array(record)))
     return parsed.select(
         "row_hash", *_log_fields(F.col("record")), F.col("run_at").alias("inserted_at"), "payload"
     )

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from almanark.analytics import series
+from almanark.ingest.records import as_log_rows
 from almanark.models import star
 from almanark.models.features import INCOME, feature_table, some_features
 from almanark.models.staging import flatten, long_panel
@@ -58,6 +59,11 @@ def test_analyses_of_values_shuffle_once_and_read_neither_names_nor_other_indica
     assert "ReadSchema: struct<indicator:struct<id:string>,countryiso3code:string,date:string,value:double," in plan
 
 
+def test_filters_on_new_log_rows_do_not_repeat_their_parsing(raw, plan_of):
+    records = raw.selectExpr("row_hash", "inserted_at AS run_at", "obs_status AS payload")
+    assert plan_of(flatten(as_log_rows(records))).count("parseJson") == 1
+
+
 def test_lookup_is_broadcast_only_while_it_is_small(spark, raw, sample_data, plan_of):
     def plan():
         return steps(plan_of(star.indicator_dimension(long_panel(raw), read_lookup(spark, sample_data))))
