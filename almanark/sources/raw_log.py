@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 from almanark import schemas
+from almanark.sources.folder import Folder
 from almanark.sources.table import Table
 
 
@@ -10,9 +11,13 @@ def open_raw_log(spark: SparkSession, location: str, history: str | None = None)
     """The log at a location. One that doesn't exist yet is empty history; any other error is raised.
 
     ``history`` names plain Parquet data that a new log starts from. It is linked, not copied, so taking
-    over a large log costs nothing. It is ignored once the log exists, which makes reruns safe.
+    over a large log costs nothing. Naming it again is harmless, but a log can't be given another history.
     """
     log = Table(spark, location, schemas.RAW_LOG)
-    if history is not None and not log.exists():
+    if history is None:
+        return log
+    if not log.exists():
         log.adopt(history)
+    elif log.adopted_location() != Folder(spark, history).absolute():
+        raise ValueError(f"the log at {log.location} did not start from {history}")
     return log

@@ -84,7 +84,7 @@ class Table:
         return [self._data_location(name) for name in self._current_commits()]
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced versions and of writes that never finished."""
+        """Folders of replaced versions and unfinished writes; remove them only while no job uses the table."""
         current = set(self._current_commits())
         names = filter(_FOLDER_NAME.fullmatch, self._folder.names())
         return [f"{self.location}/{name}" for name in names if name not in current and _kind(name) != "link"]

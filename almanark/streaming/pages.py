@@ -17,15 +17,23 @@ from almanark.sources.scratch import materialize
 from almanark.sources.table import Table
 from almanark.streaming.runner import start_job
 
+_SALTS = 256
+
 
 def monitor_health(
     pages: DataFrame, warehouse: Warehouse, interval: str | None = None, window: str = "10 minutes"
 ) -> StreamingQuery:
-    """Keep ``fetch_health``: responses, timeouts, HTTP errors and bytes per window of ``fetched_at``."""
+    """Keep ``fetch_health``: responses, timeouts, HTTP errors and bytes per window of ``fetched_at``.
+
+    A stream can't drop copies before its shuffle, so they are dropped twice: first under a salt, which shares
+    the copies of one page among many tasks, and then for good.
+    """
     status = F.col("status")
     windows = (
         pages.select(*PAGE, status, "fetched_at", F.zeroifnull(F.octet_length("body")).alias("size"))
-        .dropDuplicates(list(PAGE))
+        .withColumn("salt", F.spark_partition_id() % _SALTS)
+        .dropDuplicates([*PAGE, "salt"])
+        .dropDuplicates([*PAGE])
         .groupBy(F.window("fetched_at", window))
         .agg(
             F.count("*").alias("n_responses"),

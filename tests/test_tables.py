@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from almanark.sources import scratch
 from almanark.sources.folder import OwnFolder
+from almanark.sources.inputs import table_location
 from almanark.sources.keyed import DELETED, KeyedTable
 from almanark.sources.literals import literal_frame
 from almanark.sources.seed import default_lookup, read_lookup_csv
@@ -63,6 +64,13 @@ def test_adopted_data_is_never_changed(spark, tmp_path):
     assert all("copy" in folder for folder in table.unused_folders())
 
 
+def test_log_keeps_the_history_that_it_started_from(warehouse, awkward_data, empty_data):
+    history = table_location(awkward_data, "raw_data")
+    assert warehouse.raw_log(history).version() == warehouse.raw_log(history).version() == 1
+    with pytest.raises(ValueError, match="did not start from"):
+        warehouse.raw_log(table_location(empty_data, "raw_data"))
+
+
 def test_folder_of_other_files_is_not_taken_for_an_empty_table(spark, tmp_path):
     numbers(spark, 1).write.parquet(str(tmp_path / "plain"))
     with pytest.raises(ValueError, match="neither a table nor empty"):
