@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from almanark.analytics.geography import countries_only
+from almanark.functions.arithmetic import varies
 from almanark.models.features import INCOME, LOG_INCOME, with_log_income
 from almanark.operators.ranking import exact_quantiles, with_weight_below
 from almanark.schemas import SERIES
@@ -86,9 +87,10 @@ def convergence(features: DataFrame, years: int = 10) -> DataFrame:
     later = Window.partitionBy("pays_code").orderBy("annee").rangeBetween(years, years)
     spans = with_log_income(features).select("annee", LOG_INCOME, F.max(LOG_INCOME).over(later).alias("later"))
     by_start = spans.dropna().groupBy(F.col("annee").alias("start_annee"))
+    slope = F.regr_slope((F.col("later") - F.col(LOG_INCOME)) / years, LOG_INCOME)
     return by_start.agg(
         F.count("*").alias("n_countries"),
-        F.regr_slope((F.col("later") - F.col(LOG_INCOME)) / years, LOG_INCOME).alias("beta"),
+        F.when(varies(LOG_INCOME), slope).alias("beta"),
         F.stddev_pop(LOG_INCOME).alias("spread_before"),
         F.stddev_pop("later").alias("spread_after"),
     )

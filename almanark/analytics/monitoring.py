@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almanark.catalogue import CATEGORIES
+from almanark.functions.arithmetic import varies
 from almanark.models.features import FEATURES, INCOME
 from almanark.models.star import category_pairs
 from almanark.operators.checks import unaccepted_rows
@@ -114,5 +115,5 @@ def feature_profile(features: DataFrame) -> DataFrame:
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
         F.avg("value").alias("mean_value"),
-        F.stddev_samp("value").alias("stddev_value"),
+        (F.stddev_samp("value") * varies("value").cast("int")).alias("stddev_value"),
     )

@@ -30,3 +30,11 @@ def clip(number: Column, low: Column | float, high: Column | float) -> Column:
 def weighted_sum(terms: Sequence[Column], weights: Sequence[float], start: float = 0.0) -> Column:
     """``start`` plus each term times its weight."""
     return sum((term * weight for term, weight in zip(terms, weights, strict=True)), F.lit(start))
+
+
+def varies(values: Column | str) -> Column:
+    """An aggregate: whether the values are not all equal.
+
+    Their variance can't tell, because merging partitions leaves rounding noise in that of a constant.
+    """
+    return F.min(values) < F.max(values)

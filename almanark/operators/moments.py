@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almanark.functions.arithmetic import clip
+from almanark.functions.arithmetic import clip, varies
 
 
 @dataclass(frozen=True)
@@ -37,12 +37,15 @@ def moments(rows: DataFrame, names: Sequence[str]) -> Moments:
 def _mean_and_covariance(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     names = rows.columns
     upper = np.triu_indices(len(names))
-    means, products = rows.agg(
+    varying, means, products = rows.agg(
+        F.array(*map(varies, names)),
         F.array(*(F.zeroifnull(F.avg(name)) for name in names)),
         F.array(*(F.zeroifnull(F.covar_pop(names[i], names[j])) for i, j in zip(*upper, strict=True))),
     ).first()
     covariance = np.zeros((len(names), len(names)))
     covariance[upper] = covariance.T[upper] = products
+    constant = [not flag for flag in varying]
+    covariance[constant, :] = covariance[:, constant] = 0
     return np.array(means), covariance
 
 
@@ -50,8 +53,8 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson ``correlation`` of every two columns over the ``n_pairs`` rows where both are non-null.
 
     It is null where either column is constant on those rows. The columns stand in a circle and each is
-    aggregated against the half that follows it, which covers every pair in an aggregation that is still
-    narrow enough for generated code.
+    aggregated against the half that follows it, which covers every pair without one aggregate or one row
+    per pair.
     """
     size = len(columns)
     offsets = range(1, size // 2 + 1)
@@ -64,7 +67,7 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     def summary(y: Column) -> Column:
         x = F.when(y.isNotNull(), F.col("x"))
-        correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+        correlation = F.try_divide(F.covar_pop(x, y), F.when(varies(x) & varies(y), F.stddev_pop(x) * F.stddev_pop(y)))
         return F.struct(F.count(y).alias("n_pairs"), clip(correlation, -1.0, 1.0).alias("correlation"))
 
     summaries = (

@@ -158,3 +158,10 @@ def test_moments_of_values_too_large_to_square(spark):
     found = moments(literal_frame(spark, [(1e300, 4.0), (3e300, 2.0), (None, 9.0)], "a double, b double"), ["a", "b"])
     np.testing.assert_allclose([found.mean, found.deviation], [[2e300, 3], [1e300, 1]])
     np.testing.assert_allclose(found.correlation, [[1, -1], [-1, 1]])
+
+
+@pytest.mark.parametrize("constant", [0.1, 99.7])
+def test_column_that_is_constant_over_many_partitions_counts_as_constant(spark, constant):
+    rows = spark.range(88, numPartitions=8).select(F.col("id").cast("double"), F.lit(constant).alias("flat"))
+    assert moments(rows, ["id", "flat"]).deviation[1] == 0
+    assert rows_of(pairwise_correlations(rows, ["id", "flat"])) == [("flat", "id", 88, None)]
