@@ -1,5 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -32,11 +33,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .select(F.col("component").alias("node"), "other")
         )
 
-    labels = nodes.select("node", F.col("node").alias("component"))
-    for merge in merges:
-        moved = labels.join(merge.toDF("component", "into"), "component", "left")
-        labels = moved.select("node", F.coalesce("into", "component").alias("component"))
-    return labels
+    # Merges are chained from the last one back, so that a join key never stands for a whole component.
+    unmerged = nodes.select("node", F.col("node").alias("component"))
+    return reduce(_followed_by, reversed([unmerged, *merges]))
+
+
+def _followed_by(later: DataFrame, merge: DataFrame) -> DataFrame:
+    moved = merge.join(later.toDF("component", "into"), "component", "left")
+    return moved.select("node", F.coalesce("into", "component").alias("component"))
 
 
 def _drawn(node: Column, step: int) -> Column:

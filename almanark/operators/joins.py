@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from almanark.operators.layout import shuffle_width
+
 # The most 8-byte digests that are ever broadcast; about 300 MB as a hash table.
 MAX_BROADCAST_DIGESTS = 8_000_000
 
@@ -22,6 +24,19 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return joined.drop(*renamed.values())
 
 
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join in which any share of the rows may have one key. Nulls equal each other.
+
+    The rows of a key are dealt to tasks by their ``spread_by`` columns, and its lookup rows are copied only to
+    the tasks that got some, so rare keys are not multiplied. The rows are read twice.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_width(rows))))
+    copies = join_null_safe(salted.select(*on, "_salt").distinct(), lookup, on)
+    return join_null_safe(salted, copies, [*on, "_salt"], how).drop("_salt")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name, repeats kept; a column that a frame lacks is null."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)

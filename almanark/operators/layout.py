@@ -12,3 +12,8 @@ def use_all_cores(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     splits = (rows if scan is None else scan).rdd.getNumPartitions()
     return rows.repartition(cores) if splits < cores else rows
+
+
+def shuffle_width(rows: DataFrame) -> int:
+    """The number of tasks that a shuffle of the rows is dealt to, and so the most parts worth cutting a group into."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

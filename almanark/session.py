@@ -1,5 +1,6 @@
 """The Spark session: its settings, jobs that run side by side, and shipping helpers to tasks."""
 
+import pickle
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -7,7 +8,7 @@ from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
@@ -61,3 +62,13 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so executors need not install the library."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def share_with_tasks(spark: SparkSession, value: Result) -> Broadcast[Result]:
+    """Broadcast a value of bounded size. Unlike a plain broadcast, it takes the code of shipped modules along."""
+
+    class Parcel:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Parcel())
