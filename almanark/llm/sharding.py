@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from almanark.llm.documents import doc_id
+from almanark.llm.documents import broadcast_if_small, doc_id
 from almanark.llm.prefix_sums import range_number, with_rank
 from almanark.operators.joins import join_salted
 from almanark.sources.literals import literal_frame
@@ -22,6 +22,8 @@ from almanark.sources.scratch import materialize
 
 MAX_SWEEPS = 12
 
+_ROUTE = ["shard", "target"]
+
 
 def assign_shards(docs: DataFrame, links: DataFrame, n_shards: int, max_sweeps: int = MAX_SWEEPS) -> DataFrame:
     """Give each row a ``shard`` from 0 and a gapless ``slot`` in it, in place of any columns of those names.
@@ -66,23 +68,34 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 
 def _propagate(linked: DataFrame, edges: DataFrame, capacities: list[int], max_sweeps: int) -> DataFrame:
-    """Each linked ``node`` with its ``shard``, in the sweep that cut the fewest edges."""
+    """Each linked ``node`` with its ``shard``. A sweep counts only if it leaves fewer edges cut."""
     scattered = with_rank(linked, [], ["node"], "rank")
     labels = materialize(scattered.select("node", (F.col("rank") % len(capacities)).cast("int").alias("shard")))
-    best, least_cut, best_sweep = labels, None, 0
-    for sweep in range(max_sweeps + 1):
-        wishes = materialize(_wishes(labels, edges))
-        cut, n_wishes = wishes.agg(F.zeroifnull(F.sum("cut")), F.count_if(F.col("gain") > 0)).first()
-        if least_cut is None or cut < least_cut:
-            best, least_cut, best_sweep = labels, cut, sweep
-        if not n_wishes or sweep in (max_sweeps, best_sweep + 2):
+    wishes, cut, n_wishes = _assess(labels, edges)
+    fruitless = 0
+    for sweep in range(max_sweeps):
+        if not n_wishes or fruitless == 2:
             break
+        fruitless += 1
         # Nodes follow smaller and larger neighbours in turn; else the two ends of an edge would trade places.
-        has_turn = (F.col("leader") < F.col("node")) == (sweep % 2 == 0)
+        applicants = wishes.where((F.col("gain") > 0) & ((F.col("leader") < F.col("node")) == (sweep % 2 == 0)))
         rooms = [capacity - load for capacity, load in zip(capacities, _loads(labels, len(capacities)))]
-        moved = labels.join(_admit(wishes.where((F.col("gain") > 0) & has_turn), rooms), "node", "left")
-        labels = materialize(moved.select("node", F.coalesce("target", "shard").alias("shard")))
-    return best
+        quotas = materialize(_quotas(applicants, rooms))
+        if not (n_routes := quotas.count()):
+            continue
+        queued = with_rank(applicants, _ROUTE, ["node"], "place", priority=-F.col("gain"))
+        admitted = queued.join(broadcast_if_small(quotas, n_routes), _ROUTE).where("place < quota")
+        moved = labels.join(admitted.select("node", "target"), "node", "left")
+        moved = materialize(moved.select("node", F.coalesce("target", "shard").alias("shard")))
+        if (outcome := _assess(moved, edges))[1] < cut:
+            labels, (wishes, cut, n_wishes), fruitless = moved, outcome, 0
+    return labels
+
+
+def _assess(labels: DataFrame, edges: DataFrame) -> tuple[DataFrame, int, int]:
+    """The nodes' stored wishes, the number of cut edges, and the number of nodes that would gain by moving."""
+    wishes = materialize(_wishes(labels, edges))
+    return wishes, *wishes.agg(F.zeroifnull(F.sum("cut")), F.count_if(F.col("gain") > 0)).first()
 
 
 def _wishes(labels: DataFrame, edges: DataFrame) -> DataFrame:
@@ -103,22 +116,19 @@ def _wishes(labels: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def _admit(applicants: DataFrame, rooms: list[int]) -> DataFrame:
-    """The ``node`` and ``target`` of those who may move, so that no shard gains more than its room."""
-    route = ["shard", "target"]
-    demand = applicants.groupBy(*route).agg(F.count("*").alias("demand"))
-    both_ways = Window.partitionBy(F.least(*route), F.greatest(*route))
+def _quotas(applicants: DataFrame, rooms: list[int]) -> DataFrame:
+    """How many may move along each open route from a ``shard`` to a ``target``, so that none outgrows its room."""
+    demand = applicants.groupBy(*_ROUTE).agg(F.count("*").alias("demand"))
+    both_ways = Window.partitionBy(F.least(*_ROUTE), F.greatest(*_ROUTE))
     traded = F.when(F.count("*").over(both_ways) == 2, F.min("demand").over(both_ways)).otherwise(0)
     unmet = F.col("demand") - F.col("traded")
     room_left = F.col("room") - (F.sum(unmet).over(Window.partitionBy("target").orderBy("shard")) - unmet)
-    quotas = (
+    return (
         demand.withColumn("traded", traded)
         .join(literal_frame(applicants.sparkSession, enumerate(rooms), "target int, room bigint"), "target")
-        .select(*route, (F.col("traded") + F.greatest(room_left, F.lit(0))).alias("quota"))
+        .select(*_ROUTE, (F.col("traded") + F.greatest(room_left, F.lit(0))).alias("quota"))
+        .where("quota > 0")
     )
-    entitled = materialize(join_salted(applicants, quotas, route, ["node"]))
-    queued = with_rank(entitled, route, ["node"], "place", priority=-F.col("gain"))
-    return queued.where("place < quota").select("node", "target")
 
 
 def _loads(labels: DataFrame, n_shards: int) -> list[int]:

@@ -29,7 +29,8 @@ PLANTED = [
     "token=token: abcdefgh, APIKEY:12345 api_key':'123456",
     f"İİİ{HEX}{ACCESS}passwd={HEX}",
     "ſecret=madeup1 toKen=madeup2 the token is not here",
-    "-----BEGIN RSA PRIVATE KEY----- db://user:madeup-password@host eyJmadeup123.eyJmadeup456.madeup789 ghp_" + "x" * 36,
+    "-----BEGIN RSA PRIVATE KEY----- db://user:madeup-password@host",
+    "eyJmadeup123.eyJmadeup456.madeup789 ghp_" + "x" * 36,
     f"{prose(20_000, 1)} secret=at-the-very-end",
     f"{HEX} " * 3_000,
 ]

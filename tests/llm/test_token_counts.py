@@ -71,7 +71,8 @@ def test_stored_trees_follow_a_log_of_edits(spark, tokenizer, true_ids):
     for log in (first, second):
         trees = materialize(apply_edits(trees, literal_frame(spark, log, EDITS), tokenizer))
     assert rows_of(trees, "doc_id", "text", "n_tokens") == in_order(edited(*row[:2]) for row in odd_rows())
-    assert rows_of(trees.where("encoded_chars > 0 OR n_tokens != n_tokens_before"), "doc_id", "n_edits") == [(9006, 100)]
+    touched = trees.where("encoded_chars > 0 OR n_tokens != n_tokens_before")
+    assert rows_of(touched, "doc_id", "n_edits") == [(9006, 100)]
 
 
 def test_empty_table_has_no_trees(spark, tokenizer):
