@@ -4,7 +4,7 @@ import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almanark.operators.layout import shuffle_width
@@ -15,6 +15,9 @@ MAX_BROADCAST_DIGESTS = 8_000_000
 # Screening the history pays once it is this many times larger than the batch.
 _SCREENING_RATIO = 20
 
+# The most key values that are listed in a filter for a scan.
+_MAX_LISTED_KEYS = 64
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on same-named columns in which nulls equal each other."""
@@ -37,6 +40,18 @@ def join_salted(
     return join_null_safe(salted, copies, [*on, "_salt"], how).drop("_salt")
 
 
+def likely_among(keys: DataFrame, column: str) -> Column:
+    """A filter that lets through every row with one of the keys' values in ``column``, and perhaps others.
+
+    If the values are few it lists them, so that a scan of sorted files skips nearly all the rest.
+    """
+    values = [row[0] for row in keys.select(column).distinct().take(_MAX_LISTED_KEYS + 1)]
+    if len(values) > _MAX_LISTED_KEYS:
+        return F.lit(True)
+    listed = F.col(column).isin([value for value in values if value is not None])
+    return listed | F.col(column).isNull() if None in values else listed
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name, repeats kept; a column that a frame lacks is null."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)

@@ -10,7 +10,8 @@ from almanark.sources.table import Table
 
 def compact_log(log: Table) -> DataFrame:
     """Replace the log by its :func:`needed_rows`. Readers see the old log until the new one is complete."""
-    return log.replace(needed_rows(log.read()))
+    version = log.version()
+    return log.replace(needed_rows(log.read()), after=version)
 
 
 def needed_rows(raw: DataFrame) -> DataFrame:

@@ -19,8 +19,8 @@ class Interrupted(RuntimeError):
 class StopsWhileWriting(Table):
     """A table whose writer dies with part of the rows on disk."""
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        return super().append(rows.where(F.xxhash64(*rows.columns) < 0))
+    def append(self, rows: DataFrame, after: int | None = None) -> DataFrame:
+        return super().append(rows.where(F.xxhash64(*rows.columns) < 0), after)
 
     def _commit(self, name: str) -> None:
         raise Interrupted("stopped with part of the new records written")
@@ -29,8 +29,8 @@ class StopsWhileWriting(Table):
 class StopsAfterWriting(Table):
     """A table whose writer dies with every row stored, before it can report success."""
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        super().append(rows)
+    def append(self, rows: DataFrame, after: int | None = None) -> DataFrame:
+        super().append(rows, after)
         raise Interrupted("stopped with all new records stored")
 
 

@@ -2,6 +2,7 @@
 
 import pickle
 import sys
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -9,7 +10,7 @@ from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import Broadcast, cloudpickle, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -49,6 +50,26 @@ def settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+def side_session(spark: SparkSession, overrides: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with some other settings, which neither the caller nor its other threads notice."""
+    side = spark.newSession()
+    inherited = side.conf.getAll
+    for key, value in {**spark.conf.getAll, **overrides}.items():
+        if inherited.get(key) != value:
+            side.conf.set(key, value)
+    return side
+
+
+def moved_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Rows of another session as rows of this one. Their file scans keep the settings that they were opened with."""
+    name = f"almanark_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return spark.sql(f"TABLE {spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, so that one's last tasks don't leave the cluster idle.
 

@@ -22,12 +22,24 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def shares_store_with(self, other: "Folder") -> bool:
+        return self._file_system.getUri().equals(other._file_system.getUri())
+
     def names(self) -> list[str]:
         """The names of the folder's entries in order; none if the folder is missing."""
         if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._path))
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry of the folder a name that is not taken."""
+        if not self._file_system.rename((self / name)._path, (self / new_name)._path):
+            raise OSError(f"can't rename {self.location}/{name} to {new_name}")
+
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
     def write_text(self, name: str, text: str) -> None:
         """Create a small file; it is an error if it exists."""
         stream = self._file_system.create((self / name)._path, False)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from almanark import schemas
+from almanark.sources.parquet import read_parquet
 
 
 def table_location(data_dir: str, name: str) -> str:
@@ -17,7 +18,7 @@ def read_raw_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed responses of the paged service: one row per response."""
-    return spark.read.schema(schemas.PAGES).parquet(table_location(data_dir, "api_pages"))
+    return read_parquet(spark, schemas.PAGES, table_location(data_dir, "api_pages"))
 
 
 def read_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

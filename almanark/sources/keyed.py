@@ -1,7 +1,8 @@
 """Tables with one row per key, updated at the cost of the changes rather than of the table.
 
 Parquet files can't be changed, so a merge only stores its changes, and reading lays them over the last
-snapshot. When many have piled up they are folded into a new snapshot. Null keys equal each other.
+snapshot. When many have piled up they are folded together. Files are sorted by the first key column, so that
+looking up a few keys reads a few pages of each. Null keys equal each other.
 """
 
 from collections.abc import Sequence
@@ -10,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from almanark.operators.joins import join_null_safe, union_all
+from almanark.operators.joins import join_null_safe, likely_among, union_all
 from almanark.operators.versions import latest_per_key
+from almanark.sources.parquet import read_parquet
 from almanark.sources.table import MAX_PENDING_WRITES, Table
 
 DELETED = "_deleted"
@@ -35,7 +37,7 @@ class KeyedTable(Table):
         version_order: Sequence[str] = (),
         max_pending: int = MAX_PENDING_WRITES,
     ) -> None:
-        super().__init__(spark, location, schema)
+        super().__init__(spark, location, schema, sorted_by=key[0])
         self.key = list(key)
         self.version_order = list(version_order)
         self.max_pending = max_pending
@@ -53,10 +55,11 @@ class KeyedTable(Table):
     def matching(self, keys: DataFrame) -> DataFrame:
         """The rows that match a row of ``keys``, which has some or all key columns; only these are resolved."""
         snapshot, changes = self._parts()
-        stored = _among(snapshot, keys)
-        return stored if changes is None else self._resolve(stored, _among(changes, keys))
+        nearby = likely_among(keys, self.sorted_by) if self.sorted_by in keys.columns else F.lit(True)
+        stored = _among(snapshot.where(nearby), keys)
+        return stored if changes is None else self._resolve(stored, _among(changes.where(nearby), keys))
 
-    def merge(self, changes: DataFrame) -> DataFrame:
+    def merge(self, changes: DataFrame, after: int | None = None) -> DataFrame:
         """Upsert at most one row per key; a row that is true in a ``DELETED`` column removes its key.
 
         Returns the rows that the merged keys now have. Merging the same changes again leaves the same rows,
@@ -66,15 +69,15 @@ class KeyedTable(Table):
             changes = changes.withColumn(DELETED, F.lit(False))
         elif self.version_order:
             raise ValueError("rows can't be deleted from a table with a version order")
-        if not self.exists():
-            return self.replace(_upserts(changes))
-        stored = super().append(changes.withColumn(_SEQUENCE, F.lit(self.version()).cast("long")))
+        if not (version := self.version() if after is None else after):
+            return self.replace(_upserts(changes), after=version)
+        stored = super().append(changes.withColumn(_SEQUENCE, F.lit(version).cast("long")), version)
         self.consolidate(self.max_pending)
         return self.matching(stored.select(self.key)) if self.version_order else _upserts(stored)
 
-    def append(self, rows: DataFrame) -> DataFrame:
+    def append(self, rows: DataFrame, after: int | None = None) -> DataFrame:
         """Add the rows as upserts."""
-        return self.merge(rows)
+        return self.merge(rows, after)
 
     def _parts(self) -> tuple[DataFrame, DataFrame | None]:
         """The last snapshot, and the changes since, if any."""
@@ -83,7 +86,10 @@ class KeyedTable(Table):
         if len(folders) < 2:
             return snapshot, None
         change_schema = StructType(list(snapshot.schema)).add(DELETED, "boolean").add(_SEQUENCE, "long")
-        return snapshot, self.spark.read.schema(change_schema).parquet(*folders[1:])
+        return snapshot, read_parquet(self.spark, change_schema, *folders[1:])
+
+    def _folded(self, appended: Sequence[str]) -> DataFrame:
+        return latest_per_key(self._parts()[1], self.key, self.version_order or [_SEQUENCE])
 
     def _resolve(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         rivals = union_all([stored.withColumn(DELETED, F.lit(False)), changes])

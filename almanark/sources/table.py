@@ -1,67 +1,96 @@
 """Parquet tables whose writes appear all at once or not at all.
 
 Overwriting a Parquet folder destroys the old rows before the new ones exist, and a stopped append leaves
-some of its files behind. So every write here goes to a new numbered folder, which counts only once an
-empty marker of the same name is in ``_commits``. Readers take the newest snapshot and the appends after it.
+some of its files behind. So every write goes to a pending folder, claims the next number in ``_commits``,
+and only then takes its numbered name. Readers take the newest snapshot and the appends after it.
+Of two writers that start from the same version, the second to finish fails.
 Nothing is ever deleted: :meth:`Table.unused_folders` lists what a retention policy may remove.
-A table has one writer at a time.
 """
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from almanark.sources.folder import Folder
 from almanark.sources.literals import literal_frame
+from almanark.sources.parquet import read_parquet, write_parquet
 
 MAX_PENDING_WRITES = 64
 
 _COMMITS = "_commits"
+_PENDING = "pending-"
 _LINK_FILE = "_location"
-_FOLDER_NAME = re.compile(r"(?P<number>\d{10})-(?P<kind>snapshot|link|append)-[0-9a-f]+")
+
+# A snapshot or a link starts the table over; a fold stands for all appends since then.
+_FOLDER_NAME = re.compile(r"(?P<number>\d{10})-(?P<kind>snapshot|link|fold|append)-[0-9a-f]+")
+_STARTS = ("snapshot", "link")
+
+
+class ConcurrentWrite(RuntimeError):
+    """Another writer changed the table first; nothing of this write counts."""
 
 
 class Table:
-    """A table that can be replaced or appended to. With a declared schema, a missing one reads as empty."""
+    """A table that can be replaced or appended to. With a declared schema, a missing one reads as empty.
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType | str | None = None) -> None:
+    Each file is sorted by the column ``sorted_by``, if one is given, so that filters on it skip most of the file.
+    """
+
+    def __init__(
+        self, spark: SparkSession, location: str, schema: StructType | str | None = None, sorted_by: str | None = None
+    ) -> None:
         self.spark = spark
         self.schema = schema
+        self.sorted_by = sorted_by
         self._folder = Folder(spark, location)
         self._markers = self._folder / _COMMITS
         self.location = self._folder.location
 
     def exists(self) -> bool:
-        return bool(self._current_commits())
+        return bool(self._commits())
 
     def version(self) -> int:
         """The number of the last finished write; 0 before the first."""
-        return max(map(_number, self._current_commits()), default=0)
+        return max(map(_number, self._commits()), default=0)
 
     def read(self) -> DataFrame:
         """The rows committed by now; later writes don't change the returned DataFrame."""
         return self._scan(self.folders())
 
     def written_since(self, version: int) -> DataFrame:
-        """The rows appended after a version; all rows if the table has been replaced since."""
+        """The rows appended after a version, or more if the table has been rewritten since."""
         later = (name for name in self._current_commits() if _number(name) > version)
         return self._scan([self._data_location(name) for name in later])
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make the rows the table's whole content, and return them as stored."""
-        return self._store(rows, "snapshot", partition_by)
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), after: int | None = None) -> DataFrame:
+        """Make the rows the table's whole content, and return them as stored. See :meth:`append` for ``after``."""
+        return self._store(rows, "snapshot", after, partition_by)
+
+    def append(self, rows: DataFrame, after: int | None = None) -> DataFrame:
+        """Add the rows, creating the table on first use, and return them as stored.
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add the rows, creating the table on first use, and return them as stored."""
-        return self._store(rows, "append")
+        If the rows were worked out from the table, ``after`` names that version, and any write since is an error.
+        """
+        return self._store(rows, "append", after)
 
     def consolidate(self, max_pending: int = MAX_PENDING_WRITES) -> None:
-        """Rewrite the table as one snapshot if it has come to consist of more than ``max_pending`` writes."""
-        if len(self._current_commits()) > max_pending:
-            self.replace(self.read())
+        """Merge the table's folders if there are more than ``max_pending``.
+
+        The snapshot is rewritten only once the appends have reached half its size; until then they are folded
+        into one, so the cost follows what was appended and not the size of the table.
+        """
+        version, folders = self.version(), self.folders()
+        if len(folders) <= max_pending:
+            return
+        base, *appended = (Folder(self.spark, folder).size() for folder in folders)
+        if max_pending > 1 and self.base()[1] and 2 * sum(appended) < base:
+            self._store(self._folded(folders[1:]), "fold", version)
+        else:
+            self.replace(self.read(), after=version)
 
     def adopt(self, parquet_location: str) -> None:
         """Start as a writable copy of existing Parquet data, which is linked to and never changed."""
@@ -71,54 +100,101 @@ class Table:
         if self.exists():
             raise FileExistsError(f"{self.location} already holds a table")
         name = self._new_name("link")
-        (self._folder / name).write_text(_LINK_FILE, source.absolute())
+        (self._folder / f"{_PENDING}{name}").write_text(_LINK_FILE, source.absolute())
         self._commit(name)
 
     def adopted_location(self) -> str | None:
         """The Parquet data that the table started from, if any."""
-        links = [name for name in self._markers.names()[:1] if _kind(name) == "link"]
+        links = [name for name in self._commits()[:1] if _kind(name) == "link"]
         return self._data_location(links[0]) if links else None
 
     def folders(self) -> list[str]:
         """The plain Parquet folders that make up the table now, for use by other tools."""
         return [self._data_location(name) for name in self._current_commits()]
 
+    def base(self) -> tuple[int, str | None]:
+        """Version and location of the snapshot that the appends are added to; 0 and None if there is none."""
+        starts = [name for name in self._current_commits() if _kind(name) in _STARTS]
+        return (_number(starts[0]), self._data_location(starts[0])) if starts else (0, None)
+
+    def appends_after(self, version: int) -> str:
+        """A path pattern for the committed appends after a version, future ones included."""
+        digits = f"{version:010d}"
+        greater = (f"{digits[:at]}[{int(digit) + 1}-9]" for at, digit in enumerate(digits) if digit != "9")
+        return f"{self.location}/{{{','.join(greater)}}}*-append-*"
+
     def unused_folders(self) -> list[str]:
-        """Folders of replaced versions and unfinished writes; remove them only while no job uses the table."""
-        current = set(self._current_commits())
-        names = filter(_FOLDER_NAME.fullmatch, self._folder.names())
-        return [f"{self.location}/{name}" for name in names if name not in current and _kind(name) != "link"]
+        """Folders of replaced versions and unfinished writes.
 
-    def _store(self, rows: DataFrame, kind: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        Remove them only while no job uses the table, and once every stream over it has caught up.
+        """
+        current = set(self._current_commits())
+        written = (name for name in self._folder.names() if _FOLDER_NAME.fullmatch(name.removeprefix(_PENDING)))
+        return [f"{self.location}/{name}" for name in written if name not in current and "-link-" not in name]
+
+    def _store(
+        self,
+        rows: DataFrame,
+        kind: str,
+        after: int | None,
+        partition_by: Sequence[str] = (),
+        notes: Mapping[str, str] | None = None,
+    ) -> DataFrame:
+        """Write and commit a folder; ``notes`` are small files that are committed along with the rows."""
         name = self._new_name(kind)
-        location = f"{self.location}/{name}"
-        rows.write.parquet(location, partitionBy=list(partition_by) or None)
+        if after is not None and after != self.version():
+            raise ConcurrentWrite(f"{self.location} has changed since version {after}")
+        pending = self._folder / f"{_PENDING}{name}"
+        ordered = rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows
+        write_parquet(ordered, pending.location, partition_by)
+        for file, text in (notes or {}).items():
+            pending.write_text(file, text)
         self._commit(name)
-        return self.spark.read.schema(rows.schema).parquet(location)
+        return read_parquet(self.spark, rows.schema, f"{self.location}/{name}")
 
     def _commit(self, name: str) -> None:
-        self._markers.write_text(name, "")
+        claim = f"{_number(name):010d}"
+        try:
+            self._markers.write_text(claim, name)
+        except Py4JJavaError as error:
+            if (self._markers / claim).exists():
+                raise ConcurrentWrite(f"another writer took version {_number(name)} of {self.location}") from error
+            raise
+        self._folder.rename(f"{_PENDING}{name}", name)
 
     def _new_name(self, kind: str) -> str:
-        return f"{self.version() + 1:010d}-{kind}-{uuid.uuid4().hex[:12]}"
+        self._refuse_foreign_files(self._folder.names())
+        last_claim = max((int(claim[:10]) for claim in self._markers.names() if claim[:10].isdigit()), default=0)
+        return f"{last_claim + 1:010d}-{kind}-{uuid.uuid4().hex[:12]}"
 
-    def _current_commits(self) -> list[str]:
-        commits = [name for name in self._markers.names() if _FOLDER_NAME.fullmatch(name)]
-        if not commits:
-            self._refuse_foreign_files()
-        starts = [index for index, name in enumerate(commits) if _kind(name) != "append"]
-        return commits[max(starts, default=0) :]
+    def _commits(self) -> list[str]:
+        """Every finished write. Where a rename moves file by file, it has finished once the old name is gone."""
+        names = self._folder.names()
+        self._refuse_foreign_files(names)
+        moving = {name.removeprefix(_PENDING) for name in names if name.startswith(_PENDING)}
+        return [name for name in names if _FOLDER_NAME.fullmatch(name) and name not in moving]
 
-    def _refuse_foreign_files(self) -> None:
-        for name in self._folder.names():
-            if not name.startswith(("_", ".")) and not _FOLDER_NAME.fullmatch(name):
-                raise ValueError(f"{self.location} holds {name}, so it is neither a table nor empty")
+    def _current_commits(self) -> list[str]:
+        current = []
+        for name in self._commits():
+            if _kind(name) != "append":
+                current = [kept for kept in current if _kind(name) == "fold" and _kind(kept) in _STARTS]
+            current.append(name)
+        return current
+
+    def _refuse_foreign_files(self, names: Sequence[str]) -> None:
+        foreign = [name for name in names if not name.startswith(("_", ".", _PENDING))]
+        if foreign and _COMMITS not in names:
+            raise ValueError(f"{self.location} holds {foreign[0]}, so it is neither a table nor empty")
 
     def _data_location(self, name: str) -> str:
         if _kind(name) == "link":
             return (self._folder / name).read_text(_LINK_FILE)
         return f"{self.location}/{name}"
 
+    def _folded(self, appended: Sequence[str]) -> DataFrame:
+        return self._scan(appended)
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if self.schema is None:
             if not folders:
@@ -126,13 +202,14 @@ class Table:
             return self.spark.read.parquet(*folders)
         if not folders:
             return literal_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return read_parquet(self.spark, self.schema, *folders)
 
 
 def table_names(spark: SparkSession, location: str) -> list[str]:
     """The names of the tables directly under a location."""
     parent = Folder(spark, location)
-    return [name for name in parent.names() if (parent / name / _COMMITS).names()]
+    claimed = (name for name in parent.names() if (parent / name / _COMMITS).exists())
+    return [name for name in claimed if Table(spark, f"{parent.location}/{name}").exists()]
 
 
 def _kind(folder_name: str) -> str:

@@ -32,9 +32,20 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture
+def plain_spark(spark):
+    """A session without the recommended settings, as a caller's own may be."""
+    session = spark.newSession()
+    for key in filter(session.conf.isModifiable, RECOMMENDED_SETTINGS):
+        session.conf.unset(key)
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_data(data_root):
     return str(data_root / "sf0.01")

@@ -8,13 +8,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from almanark.session import settings
 from almanark.sources import scratch
 from almanark.sources.folder import OwnFolder
 from almanark.sources.inputs import table_location
 from almanark.sources.keyed import DELETED, KeyedTable
 from almanark.sources.literals import literal_frame
 from almanark.sources.seed import default_lookup, read_lookup_csv
-from almanark.sources.table import Table
+from almanark.sources.table import ConcurrentWrite, Table
 from tests.comparing import rows_of
 
 
@@ -51,6 +52,38 @@ def test_failed_write_changes_nothing(spark, tmp_path, write):
     assert rows_of(table.read()) == [(0,), (1,)]
 
 
+def test_second_of_two_writers_fails_and_leaves_no_rows(spark, tmp_path, monkeypatch):
+    slow, fast = Table(spark, tmp_path), Table(spark, tmp_path)
+
+    def overtaken(name):
+        fast.append(numbers(spark, 1))
+        Table._commit(slow, name)
+
+    monkeypatch.setattr(slow, "_commit", overtaken)
+    with pytest.raises(ConcurrentWrite):
+        slow.append(numbers(spark, 2))
+    with pytest.raises(ConcurrentWrite):
+        fast.replace(numbers(spark, 3), after=0)
+    assert rows_of(fast.read()) == [(1,)]
+
+
+def test_few_keys_read_little_of_a_large_table_and_small_merges_never_rewrite_it(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["key"], max_pending=3)
+    table.replace(spark.range(200_000, numPartitions=1).selectExpr("md5(string(id)) AS key", "id AS n"))
+    snapshot = table.base()
+    for n in range(4):
+        change = spark.range(n, n + 1).selectExpr("md5(string(id)) AS key", "-id AS n", f"id = 1 AS {DELETED}")
+        table.merge(change)
+    assert table.base() == snapshot and len(table.folders()) == 3
+
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = table.matching(spark.range(1, 3).selectExpr("md5(string(id)) AS key"))
+        assert [row.n for row in found.collect()] == [-2]
+    leaves = found._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan")]
+    assert 0 < sum(scan.metrics().apply("numOutputRows").value() for scan in scans) < 50_000
+
+
 def test_adopted_data_is_never_changed(spark, tmp_path):
     numbers(spark, 1).write.parquet(str(tmp_path / "source"))
     files = sorted((tmp_path / "source").iterdir())
