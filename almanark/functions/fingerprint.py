@@ -1,14 +1,12 @@
 """Record fingerprints: SHA-256 of a record's canonical JSON text.
 
-The canonical text has keys sorted at every level, one space after each comma and colon, non-ASCII
-characters as lower-case escapes and numbers as shortest plain decimals. So a record keeps its fingerprint
-however the service orders, spaces or escapes it. Spark's JSON writer has no such mode, which makes this
-the one step of ingestion that runs in Python, a batch of pages at a time.
+The canonical text has keys sorted at every level, one space after each comma and colon, and non-ASCII
+characters as lower-case escapes. Integers stay integers, and other numbers become the shortest text of their
+double. So a record keeps its fingerprint however the service orders, spaces or escapes it. Spark's JSON writer
+has no such mode, which makes this the one step of ingestion that runs in Python, a batch of pages at a time.
 """
 
 import json
-import math
-from decimal import Decimal
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -36,30 +34,11 @@ def canonical_records(body: Column) -> Column:
 
 def canonical_texts(body: str) -> list[str]:
     """The canonical text of each record in one ``[metadata, records]`` body."""
-    write = json.JSONEncoder(sort_keys=True, check_circular=False).encode
+    return list(map(json.JSONEncoder(sort_keys=True, check_circular=False).encode, json.loads(body)[1]))
 
-    def read_number(text: str) -> int | float | Decimal:
-        nonlocal write
-        number = float(text)
-        if number.is_integer():
-            return int(Decimal(repr(number)))
-        if 1e-4 <= abs(number) < math.inf:
-            return number
-        # The standard encoder would print this one with an exponent, or not as a number at all.
-        write = _write_with_decimals
-        return Decimal(repr(number) if math.isfinite(number) else text)
 
-    records = json.loads(body, parse_float=read_number)[1]
-    return [write(record) for record in records]
-
-
-def _write_with_decimals(value: object) -> str:
-    if isinstance(value, dict):
-        members = (f"{json.dumps(key)}: {_write_with_decimals(value[key])}" for key in sorted(value))
-        return "{" + ", ".join(members) + "}"
-    if isinstance(value, list):
-        return "[" + ", ".join(map(_write_with_decimals, value)) + "]"
-    if isinstance(value, Decimal):
-        # Beyond the range of a double, the plain form has no bound on its length.
-        return format(value, "f" if math.isfinite(value) else "e")
-    return json.dumps(value)
+def record_spellings(record: dict) -> list[str]:
+    """The canonical texts that a typed record may have had: a whole ``value`` came with a fraction or without."""
+    value = record["value"]
+    values = [value, int(value)] if value is not None and value.is_integer() else [value]
+    return [json.dumps({**record, "value": spelled}, sort_keys=True) for spelled in values]

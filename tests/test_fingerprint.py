@@ -25,24 +25,25 @@ def test_key_order_spacing_and_escapes_do_not_matter(record, ascii_only, indent)
 
 
 @given(st.floats(allow_nan=False, allow_infinity=False))
-def test_any_double_is_written_as_a_plain_decimal_that_reads_back(number):
-    text = canonical(repr(number))
-    assert float(text) == number
-    assert "e" not in text.lower() and not text.endswith(".0")
+def test_any_double_is_written_in_one_way_that_reads_back(number):
+    text = canonical(f"{number:.25E}")
+    assert float(text) == number and text == canonical(repr(number))
+    assert ("e" in text) == (number != 0 and not 1e-4 <= abs(number) < 1e16)
 
 
 @pytest.mark.parametrize(
     ("sent", "expected"),
     [
-        ("1200.0", "1200"),
-        ("1.2e3", "1200"),
+        ("1200", "1200"),
+        ("1200.0", "1200.0"),
+        ("1.2e3", "1200.0"),
         ("2.50E-3", "0.0025"),
-        ("1e-7", "0.0000001"),
-        ("1e23", "100000000000000000000000"),
+        ("0.00001", "1e-05"),
+        ("15000000000000000.0", "1.5e+16"),
         ("12345678901234567890123", "12345678901234567890123"),
-        ("1e999999999", "1e+999999999"),
+        ("1e999999999", "Infinity"),
         ('"1.0, 1e-7"', '"1.0, 1e-7"'),
-        ('{"b":[1e-5,true],"a":{"é":"\\/\\u000A"}}', '{"a": {"\\u00e9": "/\\n"}, "b": [0.00001, true]}'),
+        ('{"b":[1e-5,true],"a":{"é":"\\/\\u000A"}}', '{"a": {"\\u00e9": "/\\n"}, "b": [1e-05, true]}'),
     ],
 )
 def test_spelling_of_values(sent, expected):
