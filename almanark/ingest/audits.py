@@ -1,16 +1,27 @@
 """Audits of the loader: where the append-only log has drifted from the service or from its own fingerprints."""
 
+from itertools import chain
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almanark.functions.fingerprint import canonical_records, fingerprint
+from almanark.functions.fingerprint import fingerprint, record_spellings
 from almanark.ingest.fetches import review_pages
 from almanark.ingest.loader import find_news
 from almanark.ingest.lookback import newest_rows
-from almanark.ingest.records import RECORD_COLUMNS, as_log_rows, fingerprinted_records, typed_records
+from almanark.ingest.records import (
+    RECORD_COLUMNS,
+    as_log_rows,
+    fingerprinted_records,
+    flat_fields,
+    flat_record,
+    typed_records,
+)
 from almanark.models.staging import flatten
 from almanark.operators.joins import union_all
 from almanark.schemas import OBSERVATION
+from almanark.sources.literals import literal_frame
 from almanark.sources.scratch import materialize
 
 
@@ -55,35 +66,86 @@ def vanished_observations(pages: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 def lookback_shortfall(pages: DataFrame, raw: DataFrame, lookback: int) -> DataFrame:
-    """Per run with records: how many the log has (``known``), and how many of those a lookback would store again."""
-    records = fingerprinted_records(review_pages(pages).accepted)
-    fetched = records.groupBy("row_hash", "run_at").agg(F.count("*").alias("copies"))
-    stored = union_all([raw.select("row_hash"), newest_rows(raw, lookback).select("row_hash", "inserted_at")])
-    known = stored.groupBy("row_hash").agg((F.count("inserted_at") > 0).alias("recent"))
-    copies, recent = F.col("copies"), F.col("recent")
-    return (
-        fetched.join(known, "row_hash", "left")
+    """Per run with records: how many the log has by then (``known``), and how many a lookback would store again.
+
+    What a run appends pushes older rows out of the next run's view, so runs are played one by one once the
+    log has outgrown the lookback. Each such step works on the run and ``lookback`` rows only.
+    """
+    review = review_pages(pages)
+    records = materialize(fingerprinted_records(review.accepted).drop("payload"))
+    new = find_news(records, review.n_records, raw).records
+    runs = materialize(
+        union_all([records.withColumn("fetched", F.lit(1)), new.withColumn("new", F.lit(1))])
         .groupBy("run_at")
-        .agg(
-            F.sum(copies).alias("fetched"),
-            F.sum(F.when(recent.isNotNull(), copies).otherwise(0)).alias("known"),
-            F.sum(F.when(~recent, copies).otherwise(0)).alias("stored_again"),
-        )
+        .agg(F.count("fetched").alias("fetched"), F.count("new").alias("new"))
+    )
+    log_size, in_view, stored_again = raw.count(), None, []
+    for micros, n_new in runs.select(F.unix_micros("run_at").alias("micros"), "new").sort("micros").toLocalIterator():
+        if log_size > lookback:
+            run_at = F.timestamp_micros(F.lit(micros))
+            if in_view is None:
+                in_view = raw.select("row_hash", "inserted_at").union(new.where(F.col("run_at") < run_at))
+            recent = materialize(newest_rows(in_view, lookback))
+            appended = materialize(records.where(F.col("run_at") == run_at).join(recent, "row_hash", "left_anti"))
+            stored_again.append((micros, appended.count() - n_new))
+            in_view = recent.union(appended)
+        log_size += n_new
+    played = literal_frame(raw.sparkSession, stored_again, "micros bigint, stored_again bigint")
+    return runs.join(played, F.unix_micros("run_at") == F.col("micros"), "left").select(
+        "run_at",
+        "fetched",
+        (F.col("fetched") - F.col("new")).alias("known"),
+        F.zeroifnull("stored_again").alias("stored_again"),
     )
 
 
 def altered_rows(log: DataFrame) -> DataFrame:
-    """Log rows whose content no longer gives their ``row_hash``, with the ``content_hash`` that it does give.
+    """Log rows whose content no longer gives their ``row_hash``. The loader would never repair such a row.
 
-    The loader trusts stored fingerprints, so it would never repair such a row. The content is the stored
-    ``payload``; for a row without one, it is the record that the row's columns spell.
+    A stored ``payload`` must give the fingerprint and the row's columns. Without one, the record that the
+    columns spell must give it, with a whole value written either as an integer or with a fraction.
     """
-    spelled = F.to_json(F.struct(*RECORD_COLUMNS), {"ignoreNullFields": "false"})
-    content = F.coalesce("payload", spelled) if "payload" in log.columns else spelled
-    as_page = F.concat(F.lit("[{}, ["), content, F.lit("]]"))
-    canonical = log.withColumn("_text", F.explode(canonical_records(as_page)))
-    hashed = canonical.select(*log.columns, fingerprint(F.col("_text")).alias("content_hash"))
-    return hashed.where(F.col("content_hash") != F.col("row_hash"))
+
+    @F.arrow_udf("array<string>")
+    def spellings(records: pa.Array) -> pa.Array:
+        return pa.array(map(record_spellings, records.to_pylist()), pa.list_(pa.string()))
+
+    cleared = F.col("payload").isNull() & F.exists("_spellings", lambda text: fingerprint(text) == F.col("row_hash"))
+    suspects = suspect_rows(log).withColumn("_spellings", spellings(F.struct(*RECORD_COLUMNS)))
+    return suspects.where(~cleared).drop("_spellings")
+
+
+def suspect_rows(log: DataFrame) -> DataFrame:
+    """The rows that built-in functions can't clear: altered ones, and some with unusual characters or numbers."""
+    row_hash, payload, value = F.col("row_hash"), F.col("payload"), F.col("value")
+    as_received = (fingerprint(payload) == row_hash) & F.struct(*flat_fields()).eqNullSafe(flat_record(payload))
+
+    def spells_hash(number: Column) -> Column:
+        return fingerprint(_spelled_record(number)) == row_hash
+
+    whole = F.when(value % 1 == 0, value.try_cast("bigint")).cast("string")
+    decimals = F.regexp_replace(value.try_cast("decimal(38, 20)").cast("string"), r"(?<=[0-9])0+\z", "")
+    as_spelled = spells_hash(F.when(value.isNull(), "null").otherwise(decimals)) | spells_hash(whole)
+    return log.where(~F.when(payload.isNull(), as_spelled).otherwise(as_received).eqNullSafe(True))
+
+
+def _spelled_record(value: Column) -> Column:
+    """The canonical text of a row's record if its texts are plain ASCII, with the value written as given."""
+
+    def text(name: str) -> Column:
+        quoted = F.concat(F.lit('"'), F.regexp_replace(name, r'["\\]', r"\\$0"), F.lit('"'))
+        return F.coalesce(quoted, F.lit("null"))
+
+    def members(**values: Column) -> Column:
+        labelled = ([F.lit(f'{", " if at else ""}"{key}": '), values[key]] for at, key in enumerate(sorted(values)))
+        return F.concat(F.lit("{"), *chain.from_iterable(labelled), F.lit("}"))
+
+    def nested(name: str, *keys: str) -> Column:
+        return F.when(F.col(name).isNull(), "null").otherwise(members(**{key: text(f"{name}.{key}") for key in keys}))
+
+    plain = {name: text(name) for name in ("countryiso3code", "date", "obs_status")}
+    objects = {"country": nested("country", "value"), "indicator": nested("indicator", "id", "value")}
+    return members(value=value, **plain, **objects)
 
 
 def _served(accepted: DataFrame) -> DataFrame:

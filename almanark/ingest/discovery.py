@@ -1,84 +1,114 @@
 """Finding out which fields the service really sends, expected or not."""
 
+import json
+import re
+from collections.abc import Collection, Iterator
+from itertools import chain, count
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from almanark.functions.json_values import accept_repeated_keys
-from almanark.operators.joins import union_all
-from almanark.session import settings
-from almanark.sources.scratch import materialize
+from almanark.session import moved_to, ship_with_tasks, side_session
 from almanark.sources.table import Table
 
-# Levels of nesting that one pass over the records descends.
-_LEVELS_PER_PASS = 3
+ship_with_tasks(__name__)
 
-# Each kind of JSON value by the Spark types that hold it. A whole number beyond 64 bits is held as a decimal.
-_KINDS = {
-    "object": "^OBJECT",
-    "array": "^ARRAY",
-    "string": "^STRING",
-    "boolean": "^BOOLEAN",
-    "integer": r"^(BIGINT|DECIMAL\((19|[23][0-9]),0\))",
-    "float": "^(DECIMAL|DOUBLE)",
-}
+_KINDS = {bool: "boolean", int: "integer", float: "float", str: "string", list: "array"}
+_LEAF = pa.struct({"path": pa.list_(pa.string()), "kind": pa.string(), "huge": pa.bool_()})
+_BETWEEN_VALUES = re.compile(r"[\s,]*")
 
 
 def export_records(accepted: DataFrame, location: str) -> None:
-    """Write the pages' records as JSON lines, with all their fields in the order received."""
-    records = F.from_json(F.get_json_object("body", "$[1]"), "array<string>")
-    lines = accepted.select(F.explode(records).alias("record"))
-    lines.where(F.col("record").startswith("{")).write.text(location)
+    """Write the pages' records as JSON lines. Each keeps its own text, so no number loses a digit."""
+
+    @F.arrow_udf("array<string>")
+    def received_records(bodies: pa.Array) -> pa.Array:
+        return pa.array([list(_record_lines(body.as_py())) for body in bodies], pa.list_(pa.string()))
+
+    accepted.select(F.explode(received_records("body"))).write.text(location)
 
 
 def load_with_detected_schema(spark: SparkSession, location: str, table: Table) -> DataFrame:
-    """Store JSON lines as a nested table. Every line counts for the schema, so no rare field is lost."""
-    with settings(spark, {"spark.sql.caseSensitive": "true"}):
-        records = spark.read.json(location, samplingRatio=1.0)
-        return table.replace(records) if records.columns else records
+    """Store JSON lines as a nested table. Every line counts for the schema, so no rare field is lost.
+
+    Keys that differ only in case get numbered names, so that any session can read the table.
+    """
+    records = side_session(spark, {"spark.sql.caseSensitive": "true"}).read.json(location, samplingRatio=1.0)
+    if records.columns:
+        renamed = F.struct("*").cast(_with_distinct_names(records.schema))
+        records = table.replace(records.select(renamed.alias("record")).select("record.*"))
+    return moved_to(spark, records)
 
 
 def field_census(spark: SparkSession, location: str) -> DataFrame:
-    """Each dotted ``field`` that holds a value in the JSON lines, with its ``kind`` and ``n_values``.
+    """Each dotted ``field`` that holds a value in the JSON lines, with its ``kind`` and ``n_values``."""
+    fields = leaves_of(spark.read.text(location)).groupBy(F.array_join("path", ".").alias("field"))
+    return fields.agg(narrowest_kind().alias("kind"), F.sum("n_values").alias("n_values"))
+
 
-    This reads the JSON itself, because a detected schema hides the members of a field that is an object
-    in some records and a plain value in others. Records come in few shapes, so only one of each is opened.
+def leaves_of(texts: DataFrame) -> DataFrame:
+    """The non-null values in a column of JSON records: ``path`` of keys, ``kind``, and ``n_values`` of that sort.
+
+    ``huge`` marks integers beyond 64 bits. This reads the JSON itself, because a detected schema hides the
+    members of a field that is an object in some records and a plain value in others. Records come in few
+    shapes, so only one of each is opened, and those whose numbers are too long for a shape to tell their kind.
     """
-    accept_repeated_keys(spark)
-    record = F.try_parse_json("value")
-    shapes = spark.read.text(location).groupBy(F.schema_of_variant(record).alias("shape"))
-    specimens = materialize(shapes.agg(F.first("value").alias("value"), F.count("*").alias("n_values")))
-    nodes = specimens.select(F.lit(None).cast("string").alias("field"), record.alias("node"), "n_values")
-    tallies = []
-    while True:
-        for _ in range(_LEVELS_PER_PASS):
-            nodes = _open_objects(nodes)
-        nodes = nodes.withColumn("kind", _kind(F.col("node")))
-        tallies.append(materialize(nodes.drop("node")))
-        if tallies[-1].where(F.col("kind") == "object").isEmpty():
-            break
-        nodes = nodes.where(F.col("kind") == "object")
-
-    narrowest = (
+
+    @F.arrow_udf("array<struct<path: array<string>, kind: string, huge: boolean>>")
+    def leaves(specimens: pa.Array) -> pa.Array:
+        return pa.array([list(_leaves(json.loads(text.as_py()), [])) for text in specimens], pa.list_(_LEAF))
+
+    accept_repeated_keys(texts.sparkSession)
+    text = F.col("text")
+    shape = F.when(text.rlike("(?<![0-9.])[0-9]{19}"), text).otherwise(F.schema_of_variant(F.try_parse_json(text)))
+    shapes = texts.toDF("text").dropna().groupBy(F.coalesce(shape, text))
+    specimens = shapes.agg(F.first(text).alias("specimen"), F.count("*").alias("n_values"))
+    return specimens.select(F.inline(leaves("specimen")), "n_values")
+
+
+def narrowest_kind() -> Column:
+    """An aggregate: the one kind that fits the values of every ``kind`` in a group."""
+    return (
         F.when(F.min("kind") == F.max("kind"), F.min("kind"))
         .when(F.bool_and(F.col("kind").isin("integer", "float")), "float")
         .otherwise("string")
     )
-    values = union_all(tallies).where(~F.col("kind").isin("object", "null"))
-    return values.groupBy("field").agg(narrowest.alias("kind"), F.sum("n_values").alias("n_values"))
-
-
-def _open_objects(nodes: DataFrame) -> DataFrame:
-    """Replace each object by its members; other values pass through."""
-    opened = (
-        nodes.withColumn("members", F.try_variant_get("node", "$", "map<string, variant>"))
-        .withColumn("plain", F.when(F.col("members").isNull(), F.col("node")))
-        .select("field", "plain", "n_values", F.explode_outer("members").alias("key", "member"))
-    )
-    return opened.select(
-        F.concat_ws(".", "field", "key").alias("field"), F.coalesce("member", "plain").alias("node"), "n_values"
-    )
 
 
-def _kind(node: Column) -> Column:
-    held_as = F.schema_of_variant(node)
-    return F.coalesce(*(F.when(held_as.rlike(pattern), kind) for kind, pattern in _KINDS.items()), F.lit("null"))
+def free_name(name: str, taken: Collection[str]) -> str:
+    """The name, or else its first numbered form that differs from all taken names in more than case."""
+    folded = {other.lower() for other in taken}
+    return next(form for form in chain([name], (f"{name}_{n}" for n in count(2))) if form.lower() not in folded)
+
+
+def _record_lines(body: str) -> Iterator[str]:
+    """The text of each object among the records of a good body, on one line."""
+    end_of_value = json.JSONDecoder().raw_decode
+    _, at = end_of_value(body, body.index("{"))
+    at = body.index("[", at) + 1
+    while body[start := _BETWEEN_VALUES.match(body, at).end()] != "]":
+        record, at = end_of_value(body, start)
+        if isinstance(record, dict):
+            yield body[start:at].replace("\n", " ").replace("\r", " ")
+
+
+def _leaves(value: object, path: list[str]) -> Iterator[tuple]:
+    if isinstance(value, dict):
+        for key, member in value.items():
+            yield from _leaves(member, [*path, key])
+    elif path and value is not None:
+        yield path, _KINDS[type(value)], isinstance(value, int) and not -(2**63) <= value < 2**63
+
+
+def _with_distinct_names(kind: DataType) -> DataType:
+    if isinstance(kind, ArrayType):
+        return ArrayType(_with_distinct_names(kind.elementType))
+    if not isinstance(kind, StructType):
+        return kind
+    renamed = StructType()
+    for field in kind:
+        renamed.add(free_name(field.name, renamed.names), _with_distinct_names(field.dataType))
+    return renamed

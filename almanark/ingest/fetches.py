@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almanark.ingest.envelopes import ends_fetch, is_good, read_envelopes
+from almanark.operators.joins import join_salted
 from almanark.operators.layout import use_all_cores
 from almanark.schemas import FETCH, PAGE
-from almanark.sources.scratch import scratch_location
+from almanark.sources.scratch import materialize, scratch_location
 from almanark.sources.table import Table
 
 logger = logging.getLogger(__name__)
@@ -108,9 +109,24 @@ def reconcile(fetches: DataFrame) -> DataFrame:
 
 def accepted_pages(pages: DataFrame, fetches: DataFrame) -> DataFrame:
     """Key and ``body`` of each page on the walk of a complete fetch, once."""
-    complete = fetches.where(F.col("state") == "complete").select(*FETCH, "good_pages")
-    walked = pages.join(complete, list(FETCH)).where(F.col("page").between(1, F.col("good_pages")))
-    return use_all_cores(walked.select(*PAGE, "body").dropDuplicates(list(PAGE)), scan=pages)
+    complete = fetches.where(F.col("state") == "complete")
+    ranges = complete.select(*FETCH, F.lit(1).alias("first_page"), F.col("good_pages").alias("last_page"))
+    return use_all_cores(pages_within(pages.select(*PAGE, "body"), ranges), scan=pages)
+
+
+def pages_within(pages: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Each page from its fetch's ``first_page`` to its ``last_page``, once.
+
+    That is decided on the pages' keys alone, and only the exceptions meet the bodies: pages outside their range
+    and pages landed twice. They are joined by the whole page key, so a long fetch never gathers in one task.
+    """
+    copies = pages.groupBy(*PAGE).agg(F.count("*").alias("copies"))
+    wanted = F.col("page").between(F.col("first_page"), F.col("last_page")).eqNullSafe(True)
+    judged = join_salted(copies, ranges, FETCH, ["page"], "left").withColumn("wanted", wanted)
+    exceptions = materialize(judged.where("NOT wanted OR copies > 1").select(*PAGE, "wanted"))
+    single = pages.join(exceptions, list(PAGE), "left_anti")
+    repeated = pages.join(exceptions.where("wanted"), list(PAGE), "left_semi").dropDuplicates(list(PAGE))
+    return single.union(repeated).select(pages.columns)
 
 
 def review_pages(pages: DataFrame, report: Table | None = None) -> Review:

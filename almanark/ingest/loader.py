@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almanark.ingest.fetches import review_pages
-from almanark.ingest.lookback import newest_rows
 from almanark.ingest.records import as_log_rows, fingerprinted_records
 from almanark.operators.joins import first_sightings, union_all
 from almanark.sources.scratch import materialize, scratch_location
@@ -47,16 +46,12 @@ class News:
 
 
 def ingest_pages(
-    pages: DataFrame,
-    log: Table,
-    fetch_report: Table | None = None,
-    lookback: int | None = None,
-    work_dir: str | None = None,
+    pages: DataFrame, log: Table, fetch_report: Table | None = None, work_dir: str | None = None
 ) -> Ingestion:
     """Append the records of the pages' complete fetches that the log lacks, in one all-or-nothing write.
 
     Any number of runs take one pass, with the result of loading them one by one in time order. Records are
-    compared with the whole log, or with its ``lookback`` newest rows if that is given.
+    always compared with the whole log; if another writer changes it meanwhile, the load fails.
 
     Attempts at the same pages may share a ``work_dir``. One that finds the fingerprinted records stored there
     starts from them instead of parsing the pages again.
@@ -65,11 +60,11 @@ def ingest_pages(
     fetch_report = fetch_report or Table(log.spark, f"{work_dir}/fetch_report")
     fetches, records, n_fetched = _stage_records(pages, fetch_report, Table(log.spark, f"{work_dir}/records"))
 
-    history = log.read() if lookback is None else newest_rows(log.read(), lookback)
-    news = find_news(records, n_fetched, history)
+    version = log.version()
+    news = find_news(records, n_fetched, log.read())
     appended = as_log_rows(news.records)
     if not news.fingerprints.isEmpty():
-        appended = log.append(appended)
+        appended = log.append(appended, after=version)
 
     runs = _summarise_runs(fetches, appended)
     n_appended, n_failed, last_failed = runs.agg(

@@ -1,4 +1,4 @@
-"""The newest rows of the raw log, for loads that compare with recent history only."""
+"""The newest rows of the raw log, which is all that a loader with a bounded lookback would know."""
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F

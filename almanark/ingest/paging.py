@@ -1,21 +1,43 @@
 """Requesting indicators page by page and landing the responses."""
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanark.ingest.envelopes import ends_fetch, read_envelopes
+from almanark.ingest.fetches import pages_within, walk_fetches
 from almanark.operators.joins import union_all
-from almanark.schemas import FETCH
+from almanark.schemas import FETCH, PAGES
 from almanark.sources.literals import literal_frame
 from almanark.sources.scratch import materialize
 from almanark.sources.service import PageService
 from almanark.sources.table import Table
 
-_RANGE_PAGES = 256
-_LAST_POSSIBLE_PAGE = 2**31 - 1
+_LAST_PAGE = 2**31 - 1
+
+
+@dataclass(frozen=True)
+class RecordedService:
+    """Answers from pages landed earlier. They show where each fetch stops, so one wave covers any length."""
+
+    recorded: DataFrame
+
+    def walk(self, cursors: DataFrame) -> DataFrame:
+        stop = (F.col("good_pages") + (F.col("state") != "complete").cast("int")).cast("int")
+        walked = walk_fetches(read_envelopes(self.recorded)).withColumn("last_page", stop)
+        unknown = F.col("last_page").isNull() | (F.col("last_page") < F.col("first_page"))
+        ranges = materialize(
+            cursors.join(walked, list(FETCH), "left").select(
+                *cursors.columns,
+                F.greatest("first_page", "last_page").alias("last_page"),
+                (unknown | (F.col("state") == "waiting")).alias("unanswered"),
+            )
+        )
+        silence = ranges.where("unanswered").selectExpr(*FETCH, "last_page AS page", "run_at AS fetched_at")
+        return union_all([pages_within(self.recorded, ranges), silence])
 
 
 def plan_run(spark: SparkSession, codes: Iterable[str], run_at: datetime) -> DataFrame:
@@ -26,45 +48,27 @@ def plan_run(spark: SparkSession, codes: Iterable[str], run_at: datetime) -> Dat
 def land_pages(fetches: DataFrame, service: PageService, landing: Table) -> DataFrame:
     """Take every fetch from page 1 to its last or first bad page, and return those pages as landed.
 
-    All fetches advance together in waves. Each wave's responses are stored in ``landing`` before anything
-    reads them, so neither later steps nor a restart with the same fetches request a landed page again.
+    All fetches advance together in waves of many pages each. A wave's responses are stored in ``landing`` before
+    anything reads them, so neither later steps nor a restart with the same fetches request a landed page again.
     """
-    wanted = fetches.select(*FETCH).distinct()
-    resumed = []
+    wanted = materialize(fetches.select(*FETCH).distinct())
+    cursors, waves = wanted.withColumn("first_page", F.lit(1)), [literal_frame(landing.spark, [], PAGES)]
     if landing.exists():
-        started = materialize(_progress(landing.read().join(wanted, list(FETCH), "left_semi")))
-        wanted, resumed = wanted.join(started, list(FETCH), "left_anti"), [started]
-    unstarted = wanted.withColumns(
-        {"stop_page": F.lit(None).cast("int"), "last_page": F.lit(0), "pages": F.lit(1).cast("bigint")}
-    )
-    waves = [materialize(union_all([unstarted, *resumed]))]
-    while not (unfinished := waves[-1].where(F.col("stop_page").isNull())).isEmpty():
-        answers = landing.append(service.answer(_next_requests(unfinished, service.lookahead)))
-        waves.append(materialize(_progress(answers)))
-
-    landed = landing.read()
-    stops = union_all(waves).select(*FETCH, "stop_page")
-    return landed.join(stops, list(FETCH)).where(F.col("page") <= F.col("stop_page")).select(landed.columns)
-
-
-def _progress(pages: DataFrame) -> DataFrame:
-    """Per fetch: the page that ends it if there is one, its last page and the pages which that announces."""
-    return (
-        read_envelopes(pages)
-        .groupBy(*FETCH)
-        .agg(
-            F.min(F.when(ends_fetch(), F.col("page"))).alias("stop_page"),
-            F.max("page").alias("last_page"),
-            F.max_by("pages", "page").alias("pages"),
-        )
-    )
+        first_run, last_run = wanted.agg(F.min(F.unix_micros("run_at")), F.max(F.unix_micros("run_at"))).first()
+        runs = F.col("run_at").between(*(F.timestamp_micros(F.lit(run).cast("long")) for run in (first_run, last_run)))
+        waves.append(pages_within(landing.read().where(runs), cursors.withColumn("last_page", F.lit(_LAST_PAGE))))
+        unstarted = cursors.join(waves[-1].select(*FETCH).distinct(), list(FETCH), "left_anti")
+        cursors = materialize(unstarted.union(_cursors_after(waves[-1])))
+    while not cursors.isEmpty():
+        waves.append(landing.append(service.walk(cursors)))
+        cursors = materialize(_cursors_after(waves[-1]))
+    landing.consolidate()
+    return union_all(waves)
 
 
-def _next_requests(unfinished: DataFrame, lookahead: int) -> DataFrame:
-    """The announced pages that may be asked for now. A long range is cut up and spread before it is listed."""
-    landed = F.col("last_page").cast("bigint")
-    last = F.least("pages", landed + 1 + landed * lookahead, F.lit(_LAST_POSSIBLE_PAGE))
-    firsts = F.explode(F.sequence(landed + 1, last, F.lit(_RANGE_PAGES)))
-    ranges = unfinished.select(*FETCH, last.alias("last"), firsts.alias("first")).repartition(*FETCH, "first")
-    pages = F.sequence("first", F.least("last", F.col("first") + _RANGE_PAGES - 1)).cast("array<int>")
-    return ranges.select(*FETCH, F.explode(pages).alias("page"))
+def _cursors_after(pages: DataFrame) -> DataFrame:
+    """The fetches that none of these pages ends, each with the ``first_page`` that is still to be asked for."""
+    fetches = read_envelopes(pages).groupBy(*FETCH)
+    progress = fetches.agg(F.bool_or(ends_fetch()).alias("ended"), F.max("page").alias("last_page"))
+    going_on = progress.where(~F.col("ended") & (F.col("last_page") < _LAST_PAGE))
+    return going_on.select(*FETCH, (F.col("last_page") + 1).alias("first_page"))

@@ -35,9 +35,8 @@ def fingerprinted_records(accepted: DataFrame) -> DataFrame:
 
 def as_log_rows(records: DataFrame) -> DataFrame:
     """Fingerprinted records in the log's schema, with the start of their run as ``inserted_at``."""
-    record = F.try_variant_get(F.parse_json("payload"), "$", _RECORD)
     # Behind a generator, the parse can't be copied into each later filter on the record's fields.
-    parsed = records.withColumn("record", F.explode(F.array(record)))
+    parsed = records.withColumn("record", F.explode(F.array(_parsed(F.col("payload")))))
     return parsed.select(
         "row_hash", *_log_fields(F.col("record")), F.col("run_at").alias("inserted_at"), "payload"
     )
@@ -53,6 +52,23 @@ def flat_fields() -> list[Column]:
     ]
 
 
+def flat_record(payload: Column) -> Column:
+    """A struct of what :func:`flat_fields` gives for the log row that is made from a record's text."""
+
+    def flattened(record: Column) -> Column:
+        indicator, country, *plain = _log_fields(record)
+        return F.struct(indicator["id"], indicator["value"], country["value"], *plain)
+
+    # Inside a lambda the parsed record is a variable, so the text is parsed once and not once per field.
+    return F.transform(F.array(_parsed(payload)), flattened)[0]
+
+
+def _parsed(payload: Column) -> Column:
+    # A number beyond the range of a double is spelled Infinity in a canonical text, which is not JSON.
+    repaired = F.regexp_replace(payload, r'\G((?:[^"I]++|"(?:[^"\\]++|\\.)*+")*+)Infinity', r"$1\1e999")
+    return F.try_variant_get(F.coalesce(F.try_parse_json(payload), F.try_parse_json(repaired)), "$", _RECORD)
+
+
 def _log_fields(record: Column) -> list[Column]:
     return [
         *(record[name].alias(name) for name in ("indicator", "country", "countryiso3code", "date")),

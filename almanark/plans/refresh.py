@@ -38,15 +38,13 @@ def with_retries(
         raise IngestionFailed(f"ingestion failed {attempts} times") from error
 
 
-def ingest_into(
-    warehouse: Warehouse, pages: DataFrame, history: str | None = None, lookback: int | None = None
-) -> Ingestion:
-    """Load the pages into the warehouse's raw log, with retries.
+def ingest_into(warehouse: Warehouse, pages: DataFrame, history: str | None = None, grow: bool = False) -> Ingestion:
+    """Load the pages into the warehouse's raw log, with retries; ``grow`` gives new fields typed columns.
 
     The table ``fetch_report`` gets every fetch's verdict, and ``run_report`` every run's counts and outcome.
     """
     report, work_dir = warehouse.table("fetch_report"), scratch_location(warehouse.spark, "load")
-    ingestion = with_retries(lambda: ingest_pages(pages, warehouse.raw_log(history), report, lookback, work_dir))
+    ingestion = with_retries(lambda: ingest_pages(pages, warehouse.raw_log(history, grow), report, work_dir))
     return replace(ingestion, runs=warehouse.table("run_report").replace(ingestion.runs))
 
 
@@ -55,14 +53,14 @@ def refresh_warehouse(
     pages: DataFrame,
     lookup: DataFrame,
     history: str | None = None,
-    lookback: int | None = None,
+    grow: bool = False,
     strict_years: bool = False,
 ) -> list[Outcome]:
     """Ingest, build and check; returns the outcome of the raw log and of every relation built from it.
 
     If no run yields any record, nothing is built. Running again over the same warehouse changes no rows.
     """
-    ingestion = ingest_into(warehouse, pages, history, lookback)
+    ingestion = ingest_into(warehouse, pages, history, grow)
     raw = warehouse.publish_view("raw_data", warehouse.raw_log().read())
     if not ingestion.n_fetched:
         return [Outcome("raw_data", "table", "failed", raw.count(), 0), *with_skipped({})]

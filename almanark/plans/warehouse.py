@@ -6,7 +6,7 @@ from almanark import schemas
 from almanark.models.staging import VERSION_ORDER, long_panel
 from almanark.models.wide import wide_panel
 from almanark.sources.keyed import KeyedTable
-from almanark.sources.raw_log import open_raw_log
+from almanark.sources.raw_log import RawLog, open_raw_log
 from almanark.sources.table import Table, table_names
 
 # Tables that incremental jobs merge into, with their keys.
@@ -16,15 +16,13 @@ _KEYS = {
     "feature_inputs": schemas.COUNTRY_YEAR,
     "dim_annee": ("annee_id",),
     "dim_pays": ("pays_id",),
+    "built_panel": schemas.OBSERVATION,
     "current_panel": schemas.OBSERVATION,
     "revision_alerts": (*schemas.OBSERVATION, "inserted_at"),
     "fetch_status": schemas.FETCH,
     "fetch_health": ("window_start",),
 }
 
-# Tables that are read with a declared schema, and so count as empty until their first write.
-_SCHEMAS = {"api_pages": schemas.PAGES, "raw_data": schemas.RAW_LOG}
-
 
 class Warehouse:
     """The tables under one location. Whatever is published can be queried by name with ``spark.sql``."""
@@ -36,15 +34,17 @@ class Warehouse:
     def table(self, name: str) -> Table:
         if name in _KEYS:
             return self.keyed_table(name)
-        return Table(self.spark, f"{self.location}/{name}", _SCHEMAS.get(name))
+        if name == "raw_data":
+            return self.raw_log()
+        return Table(self.spark, f"{self.location}/{name}", schemas.PAGES if name == "api_pages" else None)
 
     def keyed_table(self, name: str) -> KeyedTable:
         version_order = VERSION_ORDER if name == "current_panel" else ()
         return KeyedTable(self.spark, f"{self.location}/{name}", _KEYS[name], version_order=version_order)
 
-    def raw_log(self, history: str | None = None) -> Table:
-        """The raw log; a new one starts from the Parquet data at ``history``, if that is given."""
-        return open_raw_log(self.spark, f"{self.location}/raw_data", history)
+    def raw_log(self, history: str | None = None, grow: bool = False) -> RawLog:
+        """The raw log. A new one starts from the Parquet data at ``history``; ``grow`` gives new fields columns."""
+        return open_raw_log(self.spark, f"{self.location}/raw_data", history, grow)
 
     def stream_state(self, job: str) -> str:
         """Where a streaming job keeps its checkpoint and private tables."""

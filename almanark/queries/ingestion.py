@@ -10,17 +10,19 @@ from almanark.ingest.envelopes import read_envelopes
 from almanark.ingest.fetches import reconcile, review_pages, walk_fetches
 from almanark.ingest.loader import ingest_pages
 from almanark.ingest.lookback import DEFAULT_LOOKBACK, newest_rows
-from almanark.ingest.paging import land_pages
+from almanark.ingest.new_fields import field_values
+from almanark.ingest.paging import RecordedService, land_pages
 from almanark.ingest.records import flat_fields, typed_records
 from almanark.operators.layout import use_all_cores
 from almanark.plans.refresh import ingest_into
 from almanark.plans.restart_drill import ingest_with_interruptions
 from almanark.queries.workspace import job_warehouse, writable_log
-from almanark.schemas import FETCH, PAGE
+from almanark.schemas import FETCH, PAGE, RAW_LOG
 from almanark.session import run_together
 from almanark.sources.inputs import read_pages, read_raw_data, table_location
+from almanark.sources.parquet import read_parquet
 from almanark.sources.scratch import scratch_location
-from almanark.sources.service import RecordedService, request_path
+from almanark.sources.service import request_path
 
 
 def paged_api_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -66,6 +68,14 @@ def incremental_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     return ingestion.appended.select("row_hash", "inserted_at", *flat_fields())
 
 
+def log_schema_evolution(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest into a log that grows a typed column for each new field, and list what those columns hold."""
+    warehouse = job_warehouse(spark, out_dir)
+    ingest_into(warehouse, read_pages(spark, data_dir), table_location(data_dir, "raw_data"), grow=True)
+    log = warehouse.raw_log()
+    return field_values(log.read(), log.fields() or [])
+
+
 def first_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load every run into a log that doesn't exist yet, and report each run's counts and the log's size after it."""
     log = job_warehouse(spark, out_dir).raw_log()
@@ -107,7 +117,7 @@ def lookback_shortfall(spark: SparkSession, data_dir: str, lookback: int = DEFAU
 
 def fingerprint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per load the log rows whose content no longer matches their fingerprint."""
-    raw = read_raw_data(spark, data_dir)
+    raw = read_parquet(spark, RAW_LOG, table_location(data_dir, "raw_data"))
     altered = audits.altered_rows(raw).groupBy("inserted_at").agg(F.count("*").alias("n_altered"))
     loads = raw.groupBy("inserted_at").agg(F.count("*").alias("n_rows"))
     return loads.join(altered, "inserted_at", "left").fillna(0, "n_altered")

@@ -147,25 +147,21 @@ FROM (SELECT row_hash, inserted_at FROM raw_data ORDER BY inserted_at DESC, row_
 GROUP BY row_hash
 """
 
-LOOKBACK_SHORTFALL = f"""
-SELECT run_at, count(*) AS fetched, count(*) FILTER (row_hash IN (SELECT row_hash FROM raw_data)) AS known,
-       count(*) FILTER (
-           row_hash IN (SELECT row_hash FROM raw_data EXCEPT SELECT row_hash FROM ({RECENT_HASHES_TOPK}))
-       ) AS stored_again
-FROM ({FINGERPRINTED_RECORDS}) GROUP BY run_at
-"""
-
 _LOGGED_RECORDS = """
-SELECT row_hash, inserted_at, json_object(
+SELECT DISTINCT row_hash, inserted_at, json_object(
     'indicator', indicator, 'country', country, 'countryiso3code', countryiso3code, 'date', date,
-    'value', regexp_replace(value::VARCHAR, '[.]0$', '')::JSON, 'obs_status', obs_status
+    'value', regexp_replace(value::VARCHAR, '[.]0$', ending)::JSON, 'obs_status', obs_status
 ) AS record
-FROM raw_data
+FROM raw_data, unnest(['', '.0']) AS endings (ending)
 """
 
 FINGERPRINT_AUDIT = f"""
-SELECT inserted_at, count(*) AS n_rows, count(*) FILTER (sha256(payload) <> row_hash) AS n_altered
-FROM ({_with_payload(_LOGGED_RECORDS)}) GROUP BY inserted_at
+SELECT inserted_at, count(*) AS n_rows, count(*) FILTER (NOT sound) AS n_altered
+FROM raw_data JOIN (
+    SELECT row_hash, inserted_at, bool_or(sha256(payload) = row_hash) AS sound
+    FROM ({_with_payload(_LOGGED_RECORDS)}) GROUP BY ALL
+) USING (row_hash, inserted_at)
+GROUP BY inserted_at
 """
 
 _AS_OBSERVATION = "countryiso3code AS pays_code, TRY_CAST(date AS BIGINT) AS annee, indicator_id AS indicateur_code"

@@ -1,19 +1,69 @@
 """The stored raw log."""
 
-from pyspark.sql import SparkSession
+import json
+from collections.abc import Sequence
+from dataclasses import astuple
+
+from pyspark.sql import DataFrame, SparkSession
 
 from almanark import schemas
+from almanark.ingest.new_fields import NewField, grow_fields, with_fields
 from almanark.sources.folder import Folder
+from almanark.sources.parquet import read_parquet
 from almanark.sources.table import Table
 
+_FIELDS_FILE = "_fields.json"
+
+
+class RawLog(Table):
+    """The log, which can grow a typed column for each field that the service adds.
+
+    Growth starts with the first append under ``grow``, and later writers carry it on. Each write is committed
+    with the list of fields so far, and older rows read null for them. The log is rewritten only if a field
+    needs a wider type, or if rows from before the growth have such fields in their payload.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, grow: bool = False) -> None:
+        super().__init__(spark, location, schemas.RAW_LOG)
+        self.grow = grow
+
+    def fields(self) -> list[NewField] | None:
+        """The fields that have been given columns; None if the log doesn't grow."""
+        return self._fields_of(self.folders())
 
-def open_raw_log(spark: SparkSession, location: str, history: str | None = None) -> Table:
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), after: int | None = None) -> DataFrame:
+        return self._store(rows, "snapshot", after, partition_by, _notes(self.fields()))
+
+    def append(self, rows: DataFrame, after: int | None = None) -> DataFrame:
+        known = self.fields()
+        if known is None and not self.grow:
+            return super().append(rows, after)
+        stored = self.read()
+        rows = rows.unionByName(stored.limit(0), allowMissingColumns=True)
+        held = grow_fields([], stored) if known is None else known
+        fields = grow_fields(held, rows)
+        if any(known is None or old.data_type != new.data_type for old, new in zip(held, fields)):
+            self._store(with_fields(stored, fields), "snapshot", after, notes=_notes(fields))
+            after = self.version()
+        return self._store(with_fields(rows, fields), "append", after, notes=_notes(fields))
+
+    def _fields_of(self, folders: Sequence[str]) -> list[NewField] | None:
+        if not folders or not ((newest := Folder(self.spark, folders[-1])) / _FIELDS_FILE).exists():
+            return None
+        return [NewField(*field) for field in json.loads(newest.read_text(_FIELDS_FILE))]
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        rows, fields = super()._scan(folders), self._fields_of(folders)
+        return read_parquet(self.spark, with_fields(rows, fields).schema, *folders) if fields else rows
+
+
+def open_raw_log(spark: SparkSession, location: str, history: str | None = None, grow: bool = False) -> RawLog:
     """The log at a location. One that doesn't exist yet is empty history; any other error is raised.
 
     ``history`` names plain Parquet data that a new log starts from. It is linked, not copied, so taking
     over a large log costs nothing. Naming it again is harmless, but a log can't be given another history.
     """
-    log = Table(spark, location, schemas.RAW_LOG)
+    log = RawLog(spark, location, grow)
     if history is None:
         return log
     if not log.exists():
@@ -21,3 +71,7 @@ def open_raw_log(spark: SparkSession, location: str, history: str | None = None)
     elif log.adopted_location() != Folder(spark, history).absolute():
         raise ValueError(f"the log at {log.location} did not start from {history}")
     return log
+
+
+def _notes(fields: Sequence[NewField] | None) -> dict[str, str]:
+    return {} if fields is None else {_FIELDS_FILE: json.dumps(list(map(astuple, fields)))}

@@ -1,6 +1,7 @@
-"""The paged JSON service: live over HTTP, or replayed from recorded responses."""
+"""The paged JSON service."""
 
 import http.client
+import json
 import time
 import urllib.error
 import urllib.parse
@@ -16,9 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from almanark.operators.joins import union_all
-from almanark.operators.versions import latest_per_key
-from almanark.schemas import PAGE, PAGES
+from almanark.schemas import FETCH, PAGES
 from almanark.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -29,20 +28,18 @@ Answer = tuple[int | None, str | None]
 
 
 class PageService(Protocol):
-    """Answers page requests.
+    """Answers page requests."""
 
-    Beside a fetch's next page, it may be asked for ``lookahead`` further ones per page that has proved good.
-    """
-
-    lookahead: int
+    def walk(self, cursors: DataFrame) -> DataFrame:
+        """For each ``run_at`` and ``code``: one or more consecutive pages from ``first_page`` on, as landed.
 
-    def answer(self, requests: DataFrame) -> DataFrame:
-        """One landed page per ``run_at``, ``code`` and ``page``; without an answer its status is null."""
+        None lies past the fetch's last or first bad page. A page without an answer has a null status.
+        """
 
 
 def request_path(per_page: int = RECORDS_PER_PAGE) -> Column:
     """The request for a row's ``code`` and ``page``, relative to the service's address."""
-    return F.concat("code", F.lit(f"?format=json&per_page={per_page}&page="), "page")
+    return F.concat("code", F.lit(_query(per_page)), "page")
 
 
 def http_get(url: str, timeout: float) -> Answer:
@@ -62,7 +59,8 @@ def http_get(url: str, timeout: float) -> Answer:
 class LiveService:
     """Calls the service from ``connections`` tasks, each of which pauses after every request.
 
-    A page is asked for only once the page before it has proved good.
+    A task follows a fetch page by page and asks for the next only if the last was good. It hands over after
+    ``pages_per_wave`` pages, which bounds what a crash makes it ask for again.
     """
 
     address: str
@@ -70,36 +68,43 @@ class LiveService:
     timeout: float = 30.0
     pause: float = 0.5
     per_page: int = RECORDS_PER_PAGE
-    lookahead: int = 0
+    pages_per_wave: int = 200
     get: Callable[[str, float], Answer] = http_get
 
-    def answer(self, requests: DataFrame) -> DataFrame:
+    def walk(self, cursors: DataFrame) -> DataFrame:
         schema = StructType.fromDDL(PAGES)
         arrow_schema = to_arrow_schema(schema)
 
         def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for request in batch.to_pylist():
-                    path = urllib.parse.quote(request.pop("path"), safe="?&=")
-                    status, body = self.get(f"{self.address.rstrip('/')}/{path}", self.timeout)
-                    page = {**request, "status": status, "body": body, "fetched_at": datetime.now(UTC)}
-                    yield pa.RecordBatch.from_pylist([page], arrow_schema)
-                    time.sleep(self.pause)
+                for cursor in batch.to_pylist():
+                    yield from (pa.RecordBatch.from_pylist([page], arrow_schema) for page in self._follow(**cursor))
 
-        paths = requests.select(*PAGE, request_path(self.per_page).alias("path"))
-        return paths.repartition(self.connections).mapInArrow(call, schema)
+        return cursors.select(*FETCH, "first_page").repartition(self.connections).mapInArrow(call, schema)
 
+    def _follow(self, run_at: datetime, code: str, first_page: int) -> Iterator[dict]:
+        for number in range(first_page, first_page + self.pages_per_wave):
+            url = f"{self.address.rstrip('/')}/{urllib.parse.quote(code, safe='')}{_query(self.per_page)}{number}"
+            status, body = self.get(url, self.timeout)
+            answer = {"status": status, "body": body, "fetched_at": datetime.now(UTC)}
+            yield {"run_at": run_at, "code": code, "page": number, **answer}
+            time.sleep(self.pause)
+            if status != http.HTTPStatus.OK or number >= _announced_pages(body):
+                return
 
-@dataclass(frozen=True)
-class RecordedService:
-    """Answers from pages landed earlier. Asking ahead is free, so a few waves cover any announced length."""
-
-    recorded: DataFrame
-    lookahead: int = 4_096
-
-    def answer(self, requests: DataFrame) -> DataFrame:
-        requests = requests.select(*PAGE)
-        answers = self.recorded.join(requests, list(PAGE), "left_semi")
-        # A request stands for its own missing answer: without a fetched_at, it loses to any recorded one.
-        pages = latest_per_key(union_all([answers, requests]), PAGE, ["fetched_at"])
-        return pages.withColumn("fetched_at", F.coalesce("fetched_at", "run_at")).select(self.recorded.columns)
+
+def _query(per_page: int) -> str:
+    return f"?format=json&per_page={per_page}&page="
+
+
+def _announced_pages(body: str | None) -> int:
+    """The pages that a good body announces, else 0. It only tells a task when to stop; Spark judges what landed."""
+    try:
+        # Handing NaN and Infinity to int() refuses them, as JSON does.
+        document = json.loads(body or "", parse_constant=int)
+    except (ValueError, RecursionError):
+        return 0
+    match document:
+        case [{"total": _, "pages": int(pages)}, list(), *_] if pages < 2**63:
+            return pages
+    return 0

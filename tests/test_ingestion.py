@@ -9,19 +9,22 @@ import urllib.response
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from almanark.ingest import audits, discovery
 from almanark.ingest.envelopes import read_envelopes
 from almanark.ingest.fetches import review_pages, walk_fetches
 from almanark.ingest.loader import NoRecordsError, ingest_pages
 from almanark.ingest.lookback import newest_rows
-from almanark.ingest.paging import land_pages, plan_run
+from almanark.ingest.paging import RecordedService, land_pages, plan_run
 from almanark.models.staging import long_panel
 from almanark.plans import refresh
 from almanark.plans.restart_drill import Interrupted, StopsWhileWriting
+from almanark.queries.ingestion import fingerprint_audit, json_load_inferred, lookback_shortfall, paged_api_scan
 from almanark.queries.steps import check_not_empty
-from almanark.sources.service import LiveService, RecordedService, http_get
-from tests.builders import hash_of, logged, month, page, page_frame, raw_frame, record, response
+from almanark.sources.inputs import read_pages, read_raw_data
+from almanark.sources.service import LiveService, http_get
+from tests.builders import data_folder, hash_of, logged, month, page, page_frame, raw_frame, record, response
 from tests.comparing import rows_of
 
 
@@ -95,19 +98,57 @@ def test_unreadable_log_ends_the_load(spark, warehouse):
     assert log.version() == 1
 
 
-def test_lookback_forgets_older_rows(spark, warehouse):
-    log = warehouse.raw_log()
-    log.append(raw_frame(spark, [logged(record(1), 0), logged(record(2), 1)]))
-    pages = page_frame(spark, [page([record(1), record(2)])])
-    assert rows_of(audits.lookback_shortfall(pages, log.read(), 1), "known", "stored_again") == [(2, 1)]
-    assert rows_of(ingest_pages(pages, log, lookback=1).appended, "value") == [(1.0,)]
+def test_number_beyond_a_double_is_stored_without_a_value(spark, warehouse):
+    body = '[{"total": 1}, [{"date": "an \\"Infinity\\"", "value": 1e999, "low": [-1e999]}]]'
+    appended = ingest_pages(page_frame(spark, [response(body)]), warehouse.raw_log()).appended
+    assert rows_of(appended, "date", "value") == [('an "Infinity"', None)]
+
+
+def test_lookback_shortfall_equals_loading_run_by_run(spark, tmp_path):
+    stored, runs = [logged(record(1), 0), logged(record(2), 1)], {20: [3], 21: [1, 1, 4], 22: [1, 2, 3], 23: [1, 4]}
+    log, expected = [(-load, row["row_hash"]) for load, row in enumerate(stored)], []
+    for run, values in runs.items():
+        hashes = [hash_of(record(value)) for value in values]
+        known, in_view = ({row_hash for _, row_hash in rows} for rows in (log, sorted(log)[:2]))
+        expected.append((month(run), len(values), *(sum(h in of for h in hashes) for of in (known, known - in_view))))
+        log += [(-run, row_hash) for row_hash in hashes if row_hash not in in_view]
+    pages = [page(list(map(record, values)), run=run) for run, values in runs.items()]
+    assert rows_of(lookback_shortfall(spark, data_folder(tmp_path, stored, pages), 2)) == expected
 
 
-def test_audit_finds_an_edited_row_but_not_one_with_unknown_fields(spark, warehouse):
+def test_audit_clears_what_the_loader_wrote_and_finds_edited_values(spark, warehouse, tmp_path):
     log = warehouse.raw_log()
-    log.append(raw_frame(spark, [logged(record(2.5e12)), {**logged(record(2)), "value": 20.0}]))
-    ingest_pages(page_frame(spark, [page([record("3", note="kept")])]), log)
-    assert rows_of(audits.altered_rows(log.read()), "value", "content_hash") == [(20.0, hash_of(record(20)))]
+    plain = [record(2.5e12), record(0.1), record(None, name='"A\\'), {**record(3), "value": 3.0}, record(2)]
+    log.append(raw_frame(spark, map(logged, [*plain, record(1e-7), record(5, name="Åland")])))
+    ingest_pages(page_frame(spark, [page([record("3", note="kept"), record(2, "BBB")])]), log)
+    assert rows_of(audits.suspect_rows(log.read()), "value") == [(1e-7,), (5.0,)]
+
+    edited = log.read().replace(2.0, 20.0, "value")
+    for name, rows, n_altered in (("sound", log.read(), 0), ("edited", edited, 1)):
+        rows.write.parquet(str(tmp_path / name / "raw_data.parquet"))
+        audit = fingerprint_audit(spark, str(tmp_path / name))
+        assert rows_of(audit) == [(month(0), 7, n_altered), (month(20), 2, n_altered)]
+
+
+def test_bodies_are_decoded_a_few_at_a_time_in_any_session(plain_spark, tmp_path):
+    folder = data_folder(tmp_path, [logged(record(1))] * 80, [page([], number) for number in range(80)])
+
+    def n_batches(rows):
+        rows.collect()
+        to_rows = rows._jdf.queryExecution().executedPlan().child()
+        return to_rows.metrics().apply("numInputBatches").value()
+
+    pages = read_pages(plain_spark, folder)
+    assert pages.sparkSession is plain_spark
+    assert (n_batches(pages), n_batches(read_raw_data(plain_spark, folder))) == (10, 1)
+
+
+def test_long_fetch_is_spread_over_tasks_without_broadcasts_or_skew_handling(plain_spark):
+    plain_spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plain_spark.conf.set("spark.sql.adaptive.enabled", "false")
+    pages = page_frame(plain_spark, [page([record(number)], number, 2000) for number in range(1, 2001)])
+    sizes = rows_of(review_pages(pages).accepted.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(size for (size,) in sizes) == 2000 and max(sizes) < (500,)
 
 
 @pytest.mark.parametrize("limit", [0, 1, 40, 41, 67, 119, 120, 500])
@@ -196,11 +237,40 @@ def test_live_service_is_asked_once_for_each_page_on_the_way(spark, warehouse, t
     ]
 
 
+def test_long_live_fetch_takes_a_few_waves_and_resumes_after_a_crash(spark, warehouse, tmp_path):
+    journal, repaired = tmp_path / "requests", tmp_path / "repaired"
+
+    def get(url, timeout):
+        number = int(url.split("=")[-1])
+        if number == 201 and not repaired.exists():
+            raise MemoryError("crash made up for the test")
+        with journal.open("a") as file:
+            file.write(f"{number}\n")
+        return 200, '[{"pages": 900, "total": NaN}, []]' if number == 500 else '[{"pages": 900, "total": 0}, []]'
+
+    landing = warehouse.table("api_pages")
+    scan = (plan_run(spark, ["LONG"], month(0)), LiveService("https://service.invalid", pause=0, get=get), landing)
+    with pytest.raises(Exception, match="crash made up"):
+        land_pages(*scan)
+    repaired.touch()
+    assert land_pages(*scan).count() == landing.read().count() == 500
+    assert len(landing.folders()) == 3
+    assert journal.read_text().split() == [str(number) for number in range(1, 501)]
+
+
+def test_replay_lands_nothing_past_a_fetchs_stop(spark, warehouse, tmp_path):
+    pages = [page([], 1, 5000), response("oops", 2, status=500), page([], 3, 5000), page([], 1, 9, code="CUT")]
+    scanned = paged_api_scan(spark, data_folder(tmp_path, pages=pages), warehouse.location)
+    key = ("code", "page", "status")
+    assert rows_of(scanned, *key) == rows_of(warehouse.table("api_pages").read(), *key)
+    assert rows_of(scanned, "page", "status") == [(1, 200), (1, 200), (2, None), (2, 500)]
+
+
 def test_stopped_scan_resumes_after_its_landed_pages(spark, warehouse):
     pages = [page([], number, 5, code="A", run=0) for number in range(1, 6)]
     landing = warehouse.table("api_pages")
     landing.append(page_frame(spark, pages[:2]))
-    land_pages(plan_run(spark, ["A"], month(0)), RecordedService(page_frame(spark, pages), lookahead=2), landing)
+    land_pages(plan_run(spark, ["A"], month(0)), RecordedService(page_frame(spark, pages)), landing)
     assert rows_of(landing.read(), "page") == [(1,), (2,), (3,), (4,), (5,)]
 
 
@@ -240,3 +310,16 @@ def test_discovery_finds_rare_deep_and_mixed_fields(spark, warehouse, tmp_path):
         ("n", "float", 51),
         ("whole", "integer", 51),
     ]
+
+
+def test_inferred_load_keeps_numbers_as_received_and_clashing_keys_apart(spark, warehouse, tmp_path):
+    sent = f'{{"far": 1e999,\n"long": {"7" * 40}, "fine": 0.{"3" * 30}, "note": "a", "Note": {{"x": 1, "X": 2}}}}'
+    pages = [response(f' [ {{"total": [1]}} , [ {sent} , 5 ] ]')]
+    fields = json_load_inferred(spark, data_folder(tmp_path, pages=pages), warehouse.location)
+    kinds = {"far": "float", "long": "integer", "fine": "float", "note": "string"}
+    assert dict(rows_of(fields, "field", "kind")) == {**kinds, "Note.x": "integer", "Note.X": "integer"}
+    warehouse.attach()
+    assert rows_of(spark.sql("SELECT Note.X, Note.x_2, note_2 FROM records")) == [(2, 1, "a")]
+
+    discovery.export_records(page_frame(spark, pages), str(tmp_path / "json"))
+    assert rows_of(spark.read.text(str(tmp_path / "json"))) == [(sent.replace("\n", " "),)]
