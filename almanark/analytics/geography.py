@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almanark.catalogue import MEASURES
-from almanark.operators.joins import union_all
-from almanark.operators.links import chain_ends, reachable_nodes
+from almanark.operators.links import chain_ends, reachable_nodes, sums_upward
 from almanark.schemas import COUNTRY_YEAR
 from almanark.sources.scratch import materialize
 
@@ -48,7 +47,7 @@ def ancestors(register: DataFrame) -> DataFrame:
 def rollup(panel: DataFrame, register: DataFrame, indicators: Sequence[str] = ADDITIVE_INDICATORS) -> DataFrame:
     """The sum of the leaves under each aggregate, by year and indicator, beside its own published value.
 
-    Leaves are summed by direct parent first, so only those sums are copied up the hierarchy.
+    Leaves are summed by direct parent first, so only those sums are passed up the hierarchy.
     """
     measured = ["annee", "indicateur_code"]
     known = panel.where(F.col("indicateur_code").isin(*indicators) & F.col("valeur").isNotNull())
@@ -59,15 +58,10 @@ def rollup(panel: DataFrame, register: DataFrame, indicators: Sequence[str] = AD
     leaf_links = _parent_links(register).join(aggregates, F.col("node") == F.col("countryiso3code"), "left_anti")
     by_parent = (
         values.join(leaf_links, "node")
-        .groupBy(F.col("target").alias("countryiso3code"), *measured)
+        .groupBy(F.col("target").alias("node"), *measured)
         .agg(F.count("*").alias("n_leaves"), F.sum("valeur").alias("leaf_sum"))
     )
-    itself = aggregates.select("countryiso3code", F.col("countryiso3code").alias("ancestor_code"))
-    sums = (
-        by_parent.join(union_all([itself, ancestors(aggregates)]), "countryiso3code")
-        .groupBy("ancestor_code", *measured)
-        .agg(F.sum("n_leaves").alias("n_leaves"), F.sum("leaf_sum").alias("leaf_sum"))
-    )
+    sums = sums_upward(by_parent, _parent_links(aggregates), measured).withColumnRenamed("node", "ancestor_code")
     published = values.toDF("ancestor_code", *measured, "published")
     compared = sums.join(published, ["ancestor_code", *measured], "left")
     return compared.withColumn("ratio", F.try_divide("leaf_sum", "published"))

@@ -16,7 +16,7 @@ INPUTS = (INCOME, "Esperance_vie", "Acces_electricite")
 
 _TRAITS = (LOG_INCOME, *INPUTS[1:])
 
-# A trait is the median of this many latest years, so that one misreported year can't move it.
+# A trait is the median of its values in the latest years that have one, so that one misreported year can't move it.
 _RECENT_YEARS = 5
 
 # Standardised traits are held within this many deviations.
@@ -37,8 +37,9 @@ def country_traits(features: DataFrame, register: DataFrame) -> DataFrame:
 
     A quarter of the countries are held out, chosen by hash so that the split never changes.
     """
-    age = F.row_number().over(Window.partitionBy("pays_code").orderBy(F.desc("annee")))
-    recent = with_log_income(features).withColumn("age", age).where(F.col("age") <= _RECENT_YEARS)
+    newest_first = Window.partitionBy("pays_code").orderBy(F.desc("annee"))
+    latest = {name: F.when(F.count(name).over(newest_first) <= _RECENT_YEARS, F.col(name)) for name in _TRAITS}
+    recent = with_log_income(features).withColumns(latest)
     traits = recent.groupBy("pays_code").agg(*(F.median(name).alias(name) for name in _TRAITS))
     labels = register.where(F.col("income_level").isin(*INCOME_LEVELS)).select(
         F.col("countryiso3code").alias("pays_code"), F.col("income_level").alias("label")

@@ -4,7 +4,9 @@ Every step doubles the distance covered, so the number of joins grows with the l
 Links are rows of ``node`` and ``target``, neither null.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almanark.operators.joins import union_all
@@ -45,5 +47,45 @@ def chain_ends(links: DataFrame) -> DataFrame:
     return union_all(ends).select("node", "target", "hops")
 
 
+def loop_members(links: DataFrame) -> DataFrame:
+    """Each ``node`` that lies on a loop, with the least node of that loop as ``loop``."""
+    jumps = materialize(links.withColumn("loop", F.col("target")))
+    covered, n_open, n_before = 1, jumps.count(), None
+    # Chains that end drop out. Once none has, and a jump is as long as the rest are many, it lands on a loop.
+    while n_open and (n_open != n_before or covered < n_open):
+        jumps = materialize(_doubled(jumps, F.least("loop", "onward_loop").alias("loop")))
+        covered, n_open, n_before = 2 * covered, jumps.count(), n_open
+    return jumps.join(jumps.select(F.col("target").alias("node")).distinct(), "node").select("node", "loop")
+
+
+def sums_upward(amounts: DataFrame, links: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per ``node`` and ``by`` columns: each other column, summed over the node and all nodes that reach it.
+
+    In each step every node hands its sum so far to the node twice as far up as before, so no table is ever
+    larger than the result. The members of a loop reach each other, and are summed as one node.
+    """
+    totals = [F.sum(name).alias(name) for name in amounts.columns if name not in ("node", *by)]
+    loops = materialize(loop_members(links))
+
+    def renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
+        joined = rows.join(names.toDF(column, "new_name"), column, "left")
+        return joined.withColumn(column, F.coalesce("new_name", column)).select(rows.columns)
+
+    jumps = materialize(renamed(links.join(loops, "node", "left_anti"), "target", loops))
+    sums = renamed(amounts, "node", loops).groupBy("node", *by).agg(*totals)
+    while not jumps.isEmpty():
+        sums = materialize(sums)
+        handed = sums.join(jumps, "node").withColumn("node", F.col("target")).drop("target")
+        sums = sums.unionByName(handed).groupBy("node", *by).agg(*totals)
+        jumps = materialize(_doubled(jumps))
+    return renamed(sums, "node", loops.select("loop", "node"))
+
+
+def _doubled(jumps: DataFrame, *more_columns: Column) -> DataFrame:
+    onward = jumps.toDF(*(f"onward_{name}" for name in jumps.columns))
+    joined = jumps.join(onward, F.col("target") == F.col("onward_node"))
+    return joined.select("node", F.col("onward_target").alias("target"), *more_columns)
+
+
 def _some_ended_some_open(jumps: DataFrame) -> bool:
     return bool(jumps.agg(F.bool_or("ended") & ~F.bool_and("ended")).first()[0])

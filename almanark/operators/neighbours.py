@@ -20,6 +20,7 @@ from almanark.sources.scratch import materialize
 ship_with_tasks(__name__)
 
 CELL_POINTS = 50_000
+_MIN_CELLS = 8
 
 # Cell borders come from a sample of at most about two million points.
 _MAX_CELLS = 32_768
@@ -72,13 +73,16 @@ def nearest_neighbours(points: DataFrame, k: int, slack: float = 1.0, cell_point
 
 
 def _partition_space(candidates: DataFrame, min_points: int, cell_points: int) -> KdTree:
-    """Draw cell borders from a bounded sample. They balance the work; the exact search is right with any."""
+    """Draw cell borders from a bounded sample.
+
+    The exact search is right with any borders. The approximate one depends on them, so only the data decides them.
+    """
     size = candidates.count()
-    cores = candidates.sparkSession.sparkContext.defaultParallelism
-    n_cells = min(max(math.ceil(size / cell_points), cores), _MAX_CELLS)
+    n_cells = min(max(math.ceil(size / cell_points), _MIN_CELLS), _MAX_CELLS)
     one_in = max(size // (n_cells * _SAMPLE_PER_CELL), 1)
-    sample = candidates.where(F.pmod(F.xxhash64("id"), F.lit(one_in)) == 0).select("point").toArrow()
-    return KdTree.fit(_matrix(sample["point"]), max(len(sample) // n_cells, 4 * min_points), min_points)
+    sample = candidates.where(F.pmod(F.xxhash64("id"), F.lit(one_in)) == 0).select("id", "point").toArrow()
+    points = _matrix(sample.sort_by("id")["point"])
+    return KdTree.fit(points, max(len(sample) // n_cells, 4 * min_points), min_points)
 
 
 def _search(queries: pa.ChunkedArray, residents: pa.Table, k: int, radii: np.ndarray) -> tuple[pa.Table, np.ndarray]:

@@ -1,16 +1,18 @@
 """The general operators against brute force, on the shapes of data that are hardest for them."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from almanark.operators import links as link_steps
 from almanark.operators import ranking
 from almanark.operators.bloom import build_bloom_filter, probe_bloom_filter
 from almanark.operators.components import connected_components
-from almanark.operators.joins import first_sightings
-from almanark.operators.links import chain_ends, reachable_nodes
+from almanark.operators.joins import first_sightings, join_salted
+from almanark.operators.links import chain_ends, reachable_nodes, sums_upward
 from almanark.operators.moments import moments, pairwise_correlations
 from almanark.operators.neighbours import nearest_neighbours
 from almanark.sources.literals import literal_frame
@@ -79,6 +81,27 @@ def test_chain_ends_equal_walking(spark, links):
     assert rows_of(chain_ends(literal_frame(spark, links.items(), "node string, target string"))) == sorted(expected)
 
 
+def test_sums_upward_equal_walking(spark, links):
+    expected = Counter(node for start in links for node in walk(links, start))
+    frame = literal_frame(spark, links.items(), "node string, target string")
+    assert rows_of(sums_upward(frame.select("node", F.lit(1).alias("n")), frame, [])) == sorted(expected.items())
+
+
+def test_deep_chain_is_summed_without_a_table_of_all_ancestors(spark, monkeypatch):
+    stored, real_materialize = [], link_steps.materialize
+    monkeypatch.setattr(link_steps, "materialize", lambda rows: stored.append(real_materialize(rows)) or stored[-1])
+    chain = spark.range(2000, numPartitions=1).selectExpr("id AS node", "id + 1 AS target")
+    sums = sums_upward(chain.select("node", F.lit(1).alias("n")), chain, [])
+    assert rows_of(sums) == [(node, min(node + 1, 2000)) for node in range(2001)]
+    assert max(rows.count() for rows in stored) <= 2001
+
+
+def test_salted_join_matches_hot_null_and_unknown_keys(spark, skewed):
+    lookup = literal_frame(spark, [("hot", 1), (None, 2), ("absent", 3)], "team string, code int")
+    joined = join_salted(skewed_frame(spark, skewed), lookup, ["team"], ["id"], "left")
+    assert rows_of(joined, "id", "code") == [(row[0], {"hot": 1, None: 2}.get(row[1])) for row in skewed]
+
+
 def test_components_of_a_long_chain_a_star_a_ring_and_loners(spark):
     chain, star = [(n, n + 1) for n in range(299)], [(300, n) for n in range(300, 400)]
     edges = [*chain, *star, (400, 401), (401, 402), (402, 400)]
@@ -133,6 +156,14 @@ def test_approximate_neighbours_stay_within_their_slack(spark):
     assert 0.9 < (distances <= limits).mean() < 1
 
 
+def test_approximate_neighbours_do_not_depend_on_the_size_of_the_cluster(spark, monkeypatch):
+    answers = []
+    for cores in (1, 64):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        answers.append(found_neighbours(spark, point_cloud("cloud with outliers"), slack=1.5))
+    assert answers[0] == answers[1]
+
+
 def test_bloom_filter_never_misses_and_rarely_errs(spark):
     keys = spark.range(40_000).selectExpr("sha2(string(id), 256) AS key", "id % 2 = 0 AS known")
     blocks = build_bloom_filter(keys.where("known"), "key")
