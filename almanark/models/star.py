@@ -3,11 +3,12 @@
 Dimensions come from the whole panel, so a member whose values are all null exists without facts.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almanark.catalogue import UNCATEGORISED
 from almanark.functions.keys import null_if_empty, surrogate_key
+from almanark.schemas import FACT_KEY, OBSERVATION
 
 _REGISTER_FIELDS = ("region", "income_level")
 
@@ -45,12 +46,12 @@ def fact_table(panel: DataFrame) -> DataFrame:
 
 def keyed_values(panel: DataFrame) -> DataFrame:
     """The panel's values, null ones included, under the keys of the three dimensions."""
-    return panel.select(
-        surrogate_key(F.col("pays_code")).alias("pays_id"),
-        surrogate_key(F.col("annee")).alias("annee_id"),
-        surrogate_key(F.col("indicateur_code")).alias("indicateur_id"),
-        "valeur",
-    )
+    return panel.select(*fact_keys(), "valeur")
+
+
+def fact_keys() -> list[Column]:
+    """The three hashed keys of a panel row."""
+    return [surrogate_key(F.col(natural)).alias(key) for natural, key in zip(OBSERVATION, FACT_KEY, strict=True)]
 
 
 def named_members(panel: DataFrame, code: str, name: str) -> DataFrame:

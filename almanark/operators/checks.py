@@ -1,13 +1,13 @@
-"""Declarative data checks. Each one yields its violations, and passes when there are none."""
+"""Declarative data checks. Each one counts its failures and names the rows behind them."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import ClassVar, Protocol
+from typing import ClassVar, NamedTuple, Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almanark.session import run_together
+from almanark.operators.joins import join_null_safe, union_all
 from almanark.sources.literals import literal_frame
 
 Relations = Mapping[str, DataFrame]
@@ -42,6 +42,15 @@ def orphan_rows(rows: DataFrame, column: str, parents: DataFrame, parent_column:
     return rows.where(F.col(column).isNotNull()).join(parent_keys, column, "left_anti").select(rows.columns)
 
 
+class Tally(NamedTuple):
+    """Asks for the rows of a model that meet a condition to be counted by some columns, perhaps as parents."""
+
+    model: str
+    where: Column
+    by: Sequence[str] = ()
+    as_parents: bool = False
+
+
 class Check(Protocol):
     """A rule about one model. Any object of this shape can be given to :func:`evaluate_checks`."""
 
@@ -49,8 +58,14 @@ class Check(Protocol):
     model: str
     column: str
 
-    def violations(self, relations: Relations) -> DataFrame:
-        """One row per failure."""
+    def tallies(self) -> Sequence[Tally]:
+        """The counts that decide the check."""
+
+    def failures(self, n_rows: Column, n_parents: Column) -> Column:
+        """The failures that one counted combination of values stands for."""
+
+    def offenders(self, relations: Relations) -> DataFrame:
+        """The model's rows that break the check, each with the ``bad_value`` if the check is about one."""
 
 
 @dataclass(frozen=True)
@@ -61,8 +76,14 @@ class NotNull:
     model: str
     column: str
 
-    def violations(self, relations: Relations) -> DataFrame:
-        return relations[self.model].where(F.col(self.column).isNull())
+    def tallies(self) -> Sequence[Tally]:
+        return [Tally(self.model, F.col(self.column).isNull())]
+
+    def failures(self, n_rows: Column, n_parents: Column) -> Column:
+        return n_rows
+
+    def offenders(self, relations: Relations) -> DataFrame:
+        return _blame(relations[self.model].where(F.col(self.column).isNull()))
 
 
 @dataclass(frozen=True)
@@ -73,8 +94,14 @@ class Unique:
     model: str
     column: str
 
-    def violations(self, relations: Relations) -> DataFrame:
-        return repeated_keys(relations[self.model].where(F.col(self.column).isNotNull()), [self.column])
+    def tallies(self) -> Sequence[Tally]:
+        return [Tally(self.model, F.col(self.column).isNotNull(), [self.column])]
+
+    def failures(self, n_rows: Column, n_parents: Column) -> Column:
+        return F.when(n_rows > 1, 1)
+
+    def offenders(self, relations: Relations) -> DataFrame:
+        return _blame(_repeated_rows(relations[self.model].dropna(subset=self.column), [self.column]), self.column)
 
 
 @dataclass(frozen=True)
@@ -89,8 +116,14 @@ class UniqueCombination:
     def column(self) -> str:
         return ",".join(self.columns)
 
-    def violations(self, relations: Relations) -> DataFrame:
-        return repeated_keys(relations[self.model], self.columns)
+    def tallies(self) -> Sequence[Tally]:
+        return [Tally(self.model, F.lit(True), self.columns)]
+
+    def failures(self, n_rows: Column, n_parents: Column) -> Column:
+        return F.when(n_rows > 1, 1)
+
+    def offenders(self, relations: Relations) -> DataFrame:
+        return _blame(_repeated_rows(relations[self.model], self.columns))
 
 
 @dataclass(frozen=True)
@@ -102,9 +135,14 @@ class AcceptedValues:
     column: str
     accepted: tuple[str, ...]
 
-    def violations(self, relations: Relations) -> DataFrame:
-        rows = unaccepted_rows(relations[self.model], self.column, self.accepted)
-        return rows.groupBy(self.column).agg(F.count("*").alias("n_rows"))
+    def tallies(self) -> Sequence[Tally]:
+        return [Tally(self.model, ~F.col(self.column).isin(*self.accepted), [self.column])]
+
+    def failures(self, n_rows: Column, n_parents: Column) -> Column:
+        return F.lit(1)
+
+    def offenders(self, relations: Relations) -> DataFrame:
+        return _blame(unaccepted_rows(relations[self.model], self.column, self.accepted), self.column)
 
 
 @dataclass(frozen=True)
@@ -117,24 +155,64 @@ class Relationship:
     parent: str
     parent_column: str
 
-    def violations(self, relations: Relations) -> DataFrame:
-        return orphan_rows(relations[self.model], self.column, relations[self.parent], self.parent_column)
+    def tallies(self) -> Sequence[Tally]:
+        children = Tally(self.model, F.col(self.column).isNotNull(), [self.column])
+        return [children, Tally(self.parent, F.lit(True), [self.parent_column], as_parents=True)]
+
+    def failures(self, n_rows: Column, n_parents: Column) -> Column:
+        return F.when(n_parents == 0, n_rows)
+
+    def offenders(self, relations: Relations) -> DataFrame:
+        orphans = orphan_rows(relations[self.model], self.column, relations[self.parent], self.parent_column)
+        return _blame(orphans, self.column)
 
 
-def count_failures(checks: Sequence[Check], relations: Relations) -> list[int]:
-    """The number of failures of each check.
+def count_failures(
+    checks: Sequence[Check], relations: Relations, sized: Sequence[str] = ()
+) -> tuple[list[int], list[int]]:
+    """The number of failures of each check, and the number of rows of each model in ``sized``.
 
-    The checks run side by side. On Parquet, a not-null check that passes is answered from the files' statistics.
+    All of it is one aggregation without joins, which reads each model once however many checks it has.
     """
-    spark = next(iter(relations.values())).sparkSession
-    return run_together(spark, (lambda check=check: check.violations(relations).count() for check in checks))
+    asked = [(number, tally) for number, check in enumerate(checks) for tally in check.tallies()]
+    asked += [(number, Tally(model, F.lit(True))) for number, model in enumerate(sized, len(checks))]
+
+    def entry(number: int, tally: Tally) -> Column:
+        values = F.array(*(F.col(name).cast("string") for name in tally.by)).cast("array<string>")
+        named = F.struct(F.lit(number).alias("number"), values.alias("values"), F.lit(tally.as_parents).alias("parent"))
+        return F.when(tally.where, named)
+
+    def entries(model: str) -> DataFrame:
+        listed = F.array(*(entry(number, tally) for number, tally in asked if tally.model == model))
+        return relations[model].select(F.inline(listed)).where("number IS NOT NULL")
+
+    n_rows, n_parents = F.col("n_rows"), F.col("n_parents")
+    meanings = [*(check.failures(n_rows, n_parents) for check in checks), *(n_rows for _ in sized)]
+    totals = dict(
+        union_all(map(entries, dict.fromkeys(tally.model for _, tally in asked)))
+        .groupBy("number", "values")
+        .agg(F.count_if(~F.col("parent")).alias("n_rows"), F.count_if("parent").alias("n_parents"))
+        .groupBy("number")
+        .agg(F.sum(F.array(*meanings)[F.col("number")]))
+        .collect()
+    )
+    counts = [totals.get(number) or 0 for number in range(len(meanings))]
+    return counts[: len(checks)], counts[len(checks) :]
 
 
 def evaluate_checks(checks: Sequence[Check], relations: Relations) -> DataFrame:
     """One row per check: ``model``, ``check_name``, ``column_name``, ``failures`` and ``passed``."""
-    counted = zip(checks, count_failures(checks, relations), strict=True)
+    counted = zip(checks, count_failures(checks, relations)[0], strict=True)
     return literal_frame(
         next(iter(relations.values())).sparkSession,
         [(check.model, check.name, check.column, failures, failures == 0) for check, failures in counted],
         "model string, check_name string, column_name string, failures bigint, passed boolean",
     )
+
+
+def _repeated_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return join_null_safe(rows, repeated_keys(rows, columns), columns, "left_semi")
+
+
+def _blame(rows: DataFrame, column: str | None = None) -> DataFrame:
+    return rows.withColumn("bad_value", (F.col(column) if column else F.lit(None)).cast("string"))

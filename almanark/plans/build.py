@@ -11,7 +11,8 @@ from almanark.models.features import feature_table, in_feature_years
 from almanark.models.staging import long_panel, report_bad_years
 from almanark.models.star import country_dimension, fact_table, indicator_dimension, year_dimension
 from almanark.models.wide import wide_panel
-from almanark.operators.checks import Check, Relations, count_failures
+from almanark.operators.checks import Check, count_failures
+from almanark.plans.findings import failure_report
 from almanark.plans.warehouse import Warehouse
 from almanark.session import run_together
 from almanark.sources.literals import literal_frame
@@ -52,33 +53,45 @@ def build_warehouse(
     """Store the lookup, publish the two panels as views, replace the five marts and check them all.
 
     A failed check on the long panel skips every model after it, and one on the wide panel skips the
-    features. Nothing is rolled back, and a skipped table keeps its earlier content.
+    features. Nothing is rolled back, and a skipped table keeps its earlier content. The table
+    ``check_failures`` is replaced by this build's failed checks and the rows that break them.
     """
     report_bad_years(raw, strict_years)
+    built, outcomes, failed = {}, {}, {}
+
+    def inspect(*names: str) -> None:
+        due = [check for check in checks if check.model in names]
+        counts, sizes = count_failures(due, built, sized=names)
+        failed.update((check, failures) for check, failures in zip(due, counts, strict=True) if failures)
+        for name, size in zip(names, sizes, strict=True):
+            n_failed = sum(check.model == name for check in failed)
+            outcomes[name] = Outcome(name, RELATION_KINDS[name], "failed" if n_failed else "ok", size, n_failed)
+
     # The views stay queries over the log; checks and models read one stored result instead of each repeating it.
     panel_view = warehouse.publish_view("stg_indicateurs", long_panel(raw))
     load_lookup = partial(warehouse.publish_table, "categories_indicateurs", without_empty_text(lookup))
-    lookup, panel = run_together(warehouse.spark, [load_lookup, partial(materialize, panel_view)])
-    built = {"categories_indicateurs": lookup, "stg_indicateurs": panel}
-    outcomes = _inspect(list(built), built, checks)
-    if outcomes["stg_indicateurs"].status == "failed":
-        return with_skipped(outcomes)
-
-    warehouse.publish_view("int_indicateurs", wide_panel(panel_view))
-    star = star_models(panel, lookup)
-    stored = run_together(warehouse.spark, (partial(warehouse.publish_table, *model) for model in star.items()))
-    built |= {"int_indicateurs": wide_panel(panel), **dict(zip(star, stored, strict=True))}
-    outcomes |= _inspect(["int_indicateurs", *star], built, checks)
-
-    if outcomes["int_indicateurs"].status == "ok":
-        built["fct_indicateurs_ml"] = store_features(built["int_indicateurs"], warehouse)
-        outcomes |= _inspect(["fct_indicateurs_ml"], built, checks)
+    store_panel = partial(warehouse.table("built_panel").replace, panel_view)
+    lookup, panel = run_together(warehouse.spark, [load_lookup, store_panel])
+    built |= {"categories_indicateurs": lookup, "stg_indicateurs": panel}
+    inspect(*built)
+
+    if outcomes["stg_indicateurs"].status == "ok":
+        warehouse.publish_view("int_indicateurs", wide_panel(panel_view))
+        star = star_models(panel, lookup)
+        stored = run_together(warehouse.spark, (partial(warehouse.publish_table, *model) for model in star.items()))
+        built |= {"int_indicateurs": wide_panel(panel), **dict(zip(star, stored, strict=True))}
+        inspect("int_indicateurs", *star)
+        if outcomes["int_indicateurs"].status == "ok":
+            built["fct_indicateurs_ml"] = store_features(panel, warehouse)
+            inspect("fct_indicateurs_ml")
+
+    warehouse.table("check_failures").replace(failure_report(failed, built))
     return with_skipped(outcomes)
 
 
-def store_features(wide: DataFrame, warehouse: Warehouse) -> DataFrame:
+def store_features(panel: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace ``fct_indicateurs_ml``, and the ``feature_inputs`` from which it can be refreshed in part."""
-    inputs = warehouse.table("feature_inputs").replace(in_feature_years(wide))
+    inputs = warehouse.table("feature_inputs").replace(wide_panel(in_feature_years(panel)))
     return warehouse.publish_table("fct_indicateurs_ml", feature_table(inputs))
 
 
@@ -113,13 +126,3 @@ def outcome_table(spark: SparkSession, outcomes: Sequence[Outcome]) -> DataFrame
     """The outcomes as rows."""
     schema = "relation string, kind string, status string, row_count bigint, failed_checks bigint"
     return literal_frame(spark, map(astuple, outcomes), schema)
-
-
-def _inspect(names: Sequence[str], relations: Relations, checks: Sequence[Check]) -> dict[str, Outcome]:
-    def inspect(name: str) -> Outcome:
-        due = [check for check in checks if check.model == name]
-        failed = sum(failures > 0 for failures in count_failures(due, relations))
-        return Outcome(name, RELATION_KINDS[name], "failed" if failed else "ok", relations[name].count(), failed)
-
-    outcomes = run_together(relations[names[0]].sparkSession, (partial(inspect, name) for name in names))
-    return dict(zip(names, outcomes, strict=True))

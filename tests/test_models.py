@@ -11,8 +11,10 @@ from almanark.models.features import GROWTH, INCOME, PREVIOUS_INCOME, feature_ta
 from almanark.models.staging import BadYearError, long_panel, report_bad_years
 from almanark.models.wide import wide_panel
 from almanark.operators import checks
+from almanark.plans.build import working_models
 from almanark.queries.quality import staging_rejects
 from almanark.queries.workspace import all_versions, feature_values
+from almanark.sources.inputs import read_lookup, read_raw_data
 from almanark.sources.literals import literal_frame
 from tests.builders import logged, raw_frame, record
 from tests.comparing import rows_of
@@ -105,3 +107,22 @@ def test_each_kind_of_check_counts_its_failures(spark):
         (False, "broken", "unique_combination", 2),
     ]
     assert [(passed, model, failures) for passed, model, _, failures in results[5:]] == [(True, "clean", 0)] * 5
+
+
+def test_all_declared_checks_take_one_query(spark, awkward_data):
+    models = working_models(read_raw_data(spark, awkward_data), read_lookup(spark, awkward_data))
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "checks")
+    try:
+        checks.count_failures(DECLARED_CHECKS, models)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("checks")) <= 4
+
+
+def test_offenders_of_combinations_and_relationships_are_the_models_own_rows(spark):
+    rows = literal_frame(spark, [("a", 1), ("a", 1), ("z", 2), (None, 1), (None, 1)], "key string, n int")
+    relations = {"rows": rows, "parents": rows.where("key = 'a'")}
+    repeated = checks.UniqueCombination("rows", ("key", "n")).offenders(relations)
+    assert rows_of(repeated) == [(None, 1, None)] * 2 + [("a", 1, None)] * 2
+    assert rows_of(checks.Relationship("rows", "key", "parents", "key").offenders(relations)) == [("z", 2, "z")]
