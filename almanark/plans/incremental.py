@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almanark.models.expectations import DIMENSION_KEYS
+from almanark.models import star
 from almanark.models.features import feature_table, in_feature_years
-from almanark.models.staging import current_values, flatten, long_panel, winning_versions
-from almanark.models.star import country_dimension, indicator_dimension, keyed_values, year_dimension
+from almanark.models.staging import current_values, long_panel
 from almanark.models.wide import wide_panel
 from almanark.operators.changes import compare_rows
 from almanark.plans.warehouse import Warehouse
@@ -15,59 +14,85 @@ from almanark.sources.keyed import DELETED, KeyedTable
 from almanark.sources.scratch import materialize
 
 
-def update_marts(raw: DataFrame, new_rows: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Apply the log's ``new_rows`` to a built warehouse, and return the changes to its facts and features.
+def update_marts(new_rows: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Apply the log's newest rows to a built warehouse, and return the changes to its facts and features.
 
-    Dimensions come first, so that a stop at any point leaves no fact without its members.
+    A newer version wins whatever came before it, so the older log is not read at all. Dimensions come first,
+    so that a stop at any point leaves no fact without its members.
     """
-    add_members(new_rows, warehouse)
-    return {
-        "fact_valeurs": merge_facts(new_rows, warehouse),
-        "fct_indicateurs_ml": refresh_features(raw, new_rows, warehouse),
-    }
-
-
-def add_members(new_rows: DataFrame, warehouse: Warehouse) -> None:
-    """Add the years, countries and indicators that the dimensions lack; known members keep their names."""
-    panel = materialize(long_panel(new_rows))
-    dimensions = {
-        "dim_annee": year_dimension(panel),
-        "dim_pays": country_dimension(panel),
-        "dim_indicateur": indicator_dimension(panel, warehouse.table("categories_indicateurs").read()),
-    }
-    for name, members in dimensions.items():
-        table, (key, _) = warehouse.table(name), DIMENSION_KEYS[name]
-        unknown = materialize(members.join(table.read(), key, "left_anti"))
-        if not unknown.isEmpty():
-            table.append(unknown)
+    winners = warehouse.keyed_table("built_panel").merge(long_panel(new_rows))
+    years, touched_years = warehouse.keyed_table("dim_annee"), materialize(star.year_dimension(winners))
+    apply_differences(years, years.matching(touched_years.select("annee_id")), touched_years)
+    restate_members(winners, warehouse)
+    facts = restate_facts(winners, warehouse)
+    return {"fact_valeurs": facts, "fct_indicateurs_ml": restate_features(winners, warehouse)}
 
 
 def merge_facts(new_rows: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Apply loads newer than any in ``fact_valeurs`` to it, and return the changes as ``compare_rows`` does.
+    """Apply the log's newest rows to ``fact_valeurs`` alone, and return the changes as ``compare_rows`` does."""
+    return restate_facts(current_values(new_rows), warehouse)
+
+
+def refresh_features(new_rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Apply the log's newest rows to the stored features alone, and return the changes as ``compare_rows`` does."""
+    return restate_features(warehouse.keyed_table("built_panel").merge(long_panel(new_rows)), warehouse)
 
-    A newer version wins whatever came before it, so the older log is not read at all.
-    """
-    facts = warehouse.keyed_table("fact_valeurs")
-    newest = materialize(keyed_values(current_values(new_rows)))
-    touched = facts.matching(newest.select(*FACT_KEY))
-    return apply_differences(facts, touched, newest.where(F.col("valeur").isNotNull()))
 
+def restate_facts(touched: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Give the facts of the touched observations their ``valeur``; a null removes the fact."""
+    facts, newest = warehouse.keyed_table("fact_valeurs"), materialize(star.keyed_values(touched))
+    return apply_differences(facts, facts.matching(newest.select(*FACT_KEY)), newest.where(F.col("valeur").isNotNull()))
 
-def refresh_features(raw: DataFrame, new_rows: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Apply the ``new_rows`` of the log to the stored features, and return the changes as ``compare_rows`` does.
 
-    Only the touched country-years are resolved and pivoted again. A year feeds the lag of the country's
-    next row, so features are then recomputed for the touched countries, from the stored wide rows.
+def restate_features(touched: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Bring the features in line with ``built_panel``, in which the touched observations have changed.
+
+    Only the touched country-years are pivoted again. A year feeds the lag of the country's next row, so
+    features are then recomputed for the touched countries, from the stored wide rows.
     """
-    inputs, features = warehouse.keyed_table("feature_inputs"), warehouse.keyed_table("fct_indicateurs_ml")
-    touched = materialize(in_feature_years(flatten(new_rows)).select(*COUNTRY_YEAR).distinct())
-    versions = flatten(raw).join(touched, list(COUNTRY_YEAR), "left_semi")
-    inputs.merge(wide_panel(winning_versions(versions)))
+    panel, inputs, features = map(warehouse.keyed_table, ("built_panel", "feature_inputs", "fct_indicateurs_ml"))
+    years = materialize(in_feature_years(touched).select(*COUNTRY_YEAR).distinct())
+    wide = wide_panel(panel.matching(years)).withColumn(DELETED, F.lit(False))
+    inputs.merge(years.join(wide, list(COUNTRY_YEAR), "left").fillna({DELETED: True}))
 
-    countries = touched.select("pays_code")
+    countries = years.select("pays_code")
     return apply_differences(features, features.matching(countries), feature_table(inputs.matching(countries)))
 
 
+def restate_members(touched: DataFrame, warehouse: Warehouse) -> None:
+    """Add, rename or remove the countries and indicators of the touched rows, as ``built_panel`` now has them.
+
+    What else a stored country has, such as its region, stays.
+    """
+    panel, countries = warehouse.keyed_table("built_panel"), warehouse.keyed_table("dim_pays")
+    before = countries.matching(materialize(star.country_dimension(touched).select("pays_id")))
+    named = star.country_dimension(touched_members(touched, panel, "pays_code", "pays_nom"))
+    own = ["countryiso3code", "country_name"]
+    apply_differences(countries, before, named.select("pays_id", *own).join(before.drop(*own), "pays_id", "left"))
+
+    # The lookup may repeat an indicator, so this small dimension has no key to merge by.
+    indicators, lookup = warehouse.table("dim_indicateur"), warehouse.table("categories_indicateurs").read()
+    stored, codes = indicators.read(), touched.select(F.col("indicateur_code").alias("indicator_code")).distinct()
+    others = stored.join(codes, "indicator_code", "left_anti").select(stored.columns)
+    members = touched_members(touched, panel, "indicateur_code", "indicateur_nom")
+    restated = materialize(others.union(star.indicator_dimension(members, lookup)))
+    if not restated.exceptAll(stored).union(stored.exceptAll(restated)).isEmpty():
+        indicators.replace(restated)
+
+
+def touched_members(touched: DataFrame, panel: KeyedTable, code: str, name: str) -> DataFrame:
+    """Each code of the touched rows that the panel has, with a name that it has there now.
+
+    A touched row's own name will do. Only for codes whose rows all lack one is the stored panel searched.
+    """
+    members = materialize(star.named_members(touched, code, name))
+    nameless = members.where(F.col(name).isNull())
+    if nameless.isEmpty():
+        return members
+    searched = star.named_members(panel.matching(nameless.select(code)), code, name)
+    return members.where(F.col(name).isNotNull()).union(searched)
+
+
 def apply_differences(table: KeyedTable, before: DataFrame, after: DataFrame) -> DataFrame:
     """Turn the table's rows ``before`` into the rows ``after`` in one merge, and return those that changed."""
     changes = materialize(compare_rows(before, after, table.key).where(F.col("action") != "keep"))

@@ -89,6 +89,7 @@ def _release(pages: DataFrame, fetches: DataFrame, log: Table) -> None:
     if not n_records:
         return
     records = materialize(fingerprinted_records(accepted_pages(pages, fetches)))
+    version = log.version()
     news = find_news(records, n_records, log.read())
     if not news.fingerprints.isEmpty():
-        log.append(as_log_rows(news.records.distinct()))
+        log.append(as_log_rows(news.records.distinct()), after=version)

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from almanark.analytics.revisions import one_per_load, revision_alerts
 from almanark.models import star
 from almanark.models.staging import VERSION_ORDER, flatten, winning_versions
-from almanark.operators.joins import join_null_safe
-from almanark.plans.incremental import apply_differences
+from almanark.operators.joins import join_null_safe, likely_among
+from almanark.plans.incremental import apply_differences, touched_members
 from almanark.plans.warehouse import Warehouse
 from almanark.schemas import OBSERVATION
 from almanark.session import run_together
@@ -46,11 +46,11 @@ def maintain_star(
         warehouse.keyed_table("dim_annee").merge(star.year_dimension(winners))
 
     def update_countries(winners: DataFrame) -> None:
-        countries = _touched_members(winners, panel, "pays_code", "pays_nom")
+        countries = touched_members(winners, panel, "pays_code", "pays_nom")
         warehouse.keyed_table("dim_pays").merge(star.country_dimension(countries))
 
     def update_indicators(winners: DataFrame) -> None:
-        indicators.merge(_touched_members(winners, panel, "indicateur_code", "indicateur_nom"))
+        indicators.merge(touched_members(winners, panel, "indicateur_code", "indicateur_nom"))
         warehouse.table("dim_indicateur").replace(star.indicator_dimension(indicators.read(), lookup))
 
     def handle(batch: DataFrame) -> None:
@@ -73,7 +73,7 @@ def raise_revision_alerts(raw: DataFrame, warehouse: Warehouse, interval: str |
     out again from all its versions, and those that no longer hold are corrected or removed.
     """
     state = warehouse.stream_state("revision_alerts")
-    versions = Table(warehouse.spark, f"{state}/versions")
+    versions = Table(warehouse.spark, f"{state}/versions", sorted_by="pays_code")
     alerts = warehouse.keyed_table("revision_alerts")
 
     def handle(batch: DataFrame) -> None:
@@ -81,21 +81,9 @@ def raise_revision_alerts(raw: DataFrame, warehouse: Warehouse, interval: str |
         if not alerts.exists():
             alerts.replace(revision_alerts(one_per_load(versions.read())))
             return
-        history = one_per_load(join_null_safe(versions.read(), touched, OBSERVATION, "left_semi"))
+        nearby = versions.read().where(likely_among(touched, "pays_code"))
+        history = one_per_load(join_null_safe(nearby, touched, OBSERVATION, "left_semi"))
         apply_differences(alerts, alerts.matching(touched), revision_alerts(history))
         versions.consolidate()
 
     return start_job(flatten(raw).select(*OBSERVATION, "inserted_at", "valeur"), handle, state, interval)
-
-
-def _touched_members(winners: DataFrame, panel: KeyedTable, code: str, name: str) -> DataFrame:
-    """Each code among a batch's winners, with a name that it has in the panel now.
-
-    A winner's own name will do. Only for codes whose winners all lack one is the stored panel searched.
-    """
-    members = materialize(star.named_members(winners, code, name))
-    nameless = members.where(F.col(name).isNull())
-    if nameless.isEmpty():
-        return members
-    searched = star.named_members(panel.matching(nameless.select(code)), code, name)
-    return members.where(F.col(name).isNotNull()).union(searched)

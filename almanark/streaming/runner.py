@@ -4,16 +4,23 @@ No job sets a watermark: old years and old pages arrive at any time, and no row
 handler can be repeated with the same outcome, so a job resumes from its checkpoint without loss or doubling.
 """
 
+import json
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from almanark.operators.joins import union_all
 from almanark.session import settings
+from almanark.sources.folder import Folder
+from almanark.sources.parquet import open_scan
 from almanark.sources.scratch import scratch_scope
 from almanark.sources.table import Table
 
+_START_FILE = "_start.json"
+
 # State grows with the number of keys, so it lives on disk, and only its changes are checkpointed.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,19 +39,26 @@ def stream_parquet(
     spark: SparkSession, location: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A Parquet file, or a folder that Parquet files arrive in, as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Spark insists that a plain path is a folder, but lets a pattern match a file too.
     parent, separator, name = str(location).rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{separator}{{{name}}}")
+    pattern = f"{parent}{separator}{{{name}}}"
+    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return open_scan(spark, lambda session: session.readStream.schema(schema).options(**options).parquet(pattern))
+
 
+def stream_table(table: Table, state_location: str, files_per_batch: int | None = None) -> DataFrame:
+    """The rows of an append-only table when the job first starts, then every committed append, as a stream.
 
-def stream_table(table: Table, files_per_batch: int | None = None) -> DataFrame:
-    """Every row ever written to an append-only table, at least once, as a stream."""
-    written = stream_parquet(table.spark, f"{table.location}/[0-9]*", table.schema, files_per_batch)
-    adopted = table.adopted_location()
-    return written.union(stream_parquet(table.spark, adopted, table.schema, files_per_batch)) if adopted else written
+    The starting snapshot is noted in the job's ``state_location``, so a later compaction sends nothing again.
+    """
+    state = Folder(table.spark, state_location)
+    if not (state / _START_FILE).exists():
+        draft = f"_{uuid.uuid4().hex}"
+        state.write_text(draft, json.dumps(table.base()))
+        state.rename(draft, _START_FILE)
+    version, snapshot = json.loads(state.read_text(_START_FILE))
+    locations = filter(None, [table.appends_after(version), snapshot])
+    return union_all(stream_parquet(table.spark, location, table.schema, files_per_batch) for location in locations)
 
 
 def start_job(

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from almanark import schemas
 from almanark.ingest.records import flat_fields
+from almanark.plans.restart_drill import Interrupted, StopsWhileWriting
 from almanark.queries import streams_sql, warehouse_sql
 from almanark.sources.inputs import read_lookup, table_location
 from almanark.sources.table import Table
@@ -120,18 +121,40 @@ def test_late_version_removes_an_alert(warehouse):
 
 
 def test_running_stream_follows_a_log_that_did_not_exist_at_its_start(spark, warehouse):
-    log = warehouse.raw_log()
-    running = maintain_panel(stream_table(log, files_per_batch=4), warehouse, interval="200 milliseconds")
+    log, state = warehouse.raw_log(), warehouse.stream_state("source")
+    running = maintain_panel(stream_table(log, state, files_per_batch=4), warehouse, interval="200 milliseconds")
     try:
         for load in (1, 2):
             log.append(raw_frame(spark, [logged(record(load), load)]))
             running.processAllAvailable()
     finally:
         running.stop()
-    maintain_panel(stream_table(log), warehouse).awaitTermination()
+    maintain_panel(stream_table(log, state), warehouse).awaitTermination()
     assert rows_of(warehouse.table("current_panel").read(), "valeur") == [(2,)]
 
 
+def test_stream_gets_neither_a_stopped_append_nor_a_compaction(spark, warehouse):
+    log = warehouse.raw_log()
+
+    def arrivals(job):
+        seen, state = [], warehouse.stream_state(job)
+        running = start_job(stream_table(log, state), lambda batch: seen.extend(rows_of(batch, "value")), state, None)
+        running.awaitTermination()
+        return sorted(value for (value,) in seen)
+
+    def rows(*values):
+        return raw_frame(spark, [logged(record(value)) for value in values])
+
+    log.append(rows(1, 2))
+    with pytest.raises(Interrupted):
+        StopsWhileWriting(spark, log.location, log.schema).append(rows(*range(100, 120)))
+    assert arrivals("early") == [1, 2]
+    log.append(rows(3))
+    log.replace(log.read().where("value != 2"))
+    log.append(rows(4))
+    assert (arrivals("early"), arrivals("late")) == ([3, 4], [1, 3, 4])
+
+
 def test_handlers_run_adaptively_and_the_session_keeps_its_settings(spark, awkward_data, tmp_path, capsys):
     before = spark.conf.getAll
     counts = stream_parquet(spark, table_location(awkward_data, "api_pages"), schemas.PAGES).groupBy("code").count()
