@@ -12,13 +12,16 @@ from almanark import schemas
 from almanark.catalogue import MEASURES
 from almanark.ingest.fetches import review_pages
 from almanark.ingest.paging import land_pages, plan_run
-from almanark.plans.build import Outcome, build_warehouse, outcome_table
+from almanark.plans import catalog
+from almanark.plans.build import Outcome, build_warehouse, outcome_table, with_skipped
 from almanark.plans.compaction import compact_log
 from almanark.plans.incremental import update_marts
-from almanark.plans.refresh import ingest_into, refresh_warehouse
+from almanark.plans.refresh import IngestionFailed, ingest_into, refresh_warehouse
+from almanark.plans.rollback import roll_back_loads
 from almanark.plans.warehouse import Warehouse
 from almanark.queries.listing import all_queries
 from almanark.session import build_session
+from almanark.sources.parquet import read_parquet
 from almanark.sources.seed import default_lookup, read_lookup_csv
 from almanark.sources.service import LiveService
 from almanark.streaming.pages import ingest_continuously, monitor_health, track_completion
@@ -48,47 +51,71 @@ def fetch(spark: SparkSession, options: argparse.Namespace) -> bool:
 def ingest(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Append the pages' unseen records to the raw log."""
     warehouse = Warehouse(spark, options.warehouse)
-    ingestion = ingest_into(warehouse, _pages(spark, options), options.history, options.lookback)
+    try:
+        ingestion = ingest_into(warehouse, _pages(spark, options), options.history, options.grow_schema)
+    except IngestionFailed as failure:
+        print(f"{failure}: {failure.__cause__}")
+        return False
     ingestion.runs.orderBy("run_at", ascending=False).show(truncate=False)
+    catalog.publish(warehouse, options.namespace, [])
     return ingestion.n_fetched > 0
 
 
 def build(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """Rebuild and check every model from the raw log."""
+    """Rebuild, check and publish every model from the raw log."""
     warehouse = Warehouse(spark, options.warehouse)
     log = warehouse.raw_log(options.history)
     if not log.exists():
         raise FileNotFoundError(f"no raw log at {log.location}; ingest first, or give --history")
     outcomes = build_warehouse(log.read(), _lookup(spark, options), warehouse, strict_years=options.strict_years)
-    return _report(spark, outcomes)
+    catalog.publish(warehouse, options.namespace, catalog.built_relations(outcomes))
+    return _report(warehouse, outcomes)
 
 
 def refresh(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """Ingest, then rebuild and check every model."""
-    outcomes = refresh_warehouse(
-        Warehouse(spark, options.warehouse),
-        _pages(spark, options),
-        _lookup(spark, options),
-        options.history,
-        options.lookback,
-        options.strict_years,
-    )
-    return _report(spark, outcomes)
+    """Ingest, then rebuild, check and publish every model."""
+    warehouse, pages, lookup = Warehouse(spark, options.warehouse), _pages(spark, options), _lookup(spark, options)
+    try:
+        outcomes = refresh_warehouse(
+            warehouse, pages, lookup, options.history, options.grow_schema, options.strict_years
+        )
+    except IngestionFailed as failure:
+        print(f"{failure}: {failure.__cause__}")
+        return _report(warehouse, [Outcome("raw_data", "table", "failed"), *with_skipped({})])
+    catalog.publish(warehouse, options.namespace, catalog.built_relations(outcomes))
+    return _report(warehouse, outcomes)
 
 
 def update(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Bring the marts up to date from the latest loads, without a full rebuild and its checks."""
     warehouse = Warehouse(spark, options.warehouse)
     raw = warehouse.raw_log().read()
-    for name, changes in update_marts(raw, raw.where(raw.inserted_at >= options.since), warehouse).items():
+    for name, changes in update_marts(raw.where(raw.inserted_at >= options.since), warehouse).items():
         print(name, dict(sorted(changes.groupBy("action").count().collect())))
     return True
 
 
+def publish(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Show readers of the catalog what updates and streams have merged into the marts since the last build."""
+    warehouse = Warehouse(spark, options.warehouse)
+    catalog.publish(warehouse, options.namespace, warehouse.attach())
+    return True
+
+
+def rollback(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Move the loads of a period from the raw log to quarantine, and repair and publish the marts."""
+    warehouse = Warehouse(spark, options.warehouse)
+    roll_back_loads(warehouse, options.since, options.until).groupBy("outcome").count().show()
+    catalog.publish(warehouse, options.namespace, catalog.MARTS)
+    return True
+
+
 def compact(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Rewrite the raw log without needless rows, and print the folders that are no longer read."""
-    log = Warehouse(spark, options.warehouse).raw_log(options.history)
+    warehouse = Warehouse(spark, options.warehouse)
+    log = warehouse.raw_log(options.history)
     compact_log(log)
+    catalog.publish(warehouse, options.namespace, [])
     print(*log.unused_folders(), sep="\n")
     return True
 
@@ -96,24 +123,28 @@ def compact(spark: SparkSession, options: argparse.Namespace) -> bool:
 def stream(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Run one streaming job, resuming from its checkpoint."""
     warehouse = Warehouse(spark, options.warehouse)
-    log = warehouse.raw_log(options.history)
-    if options.job in _PAGE_STREAMS:
-        landed = warehouse.table("api_pages")
-        pages = stream_parquet(spark, options.pages, schemas.PAGES) if options.pages else stream_table(landed)
-        running = _PAGE_STREAMS[options.job](pages, warehouse, options.interval)
-    elif options.job in _LOG_STREAMS:
-        running = _LOG_STREAMS[options.job](stream_table(log), warehouse, options.interval)
+    log, source_state = warehouse.raw_log(options.history), warehouse.stream_state(f"{options.job}_source")
+    if options.job in _PAGE_STREAMS and options.pages:
+        rows = stream_parquet(spark, options.pages, schemas.PAGES)
+    else:
+        rows = stream_table(warehouse.table("api_pages") if options.job in _PAGE_STREAMS else log, source_state)
+    if options.job == "star":
+        running = maintain_star(rows, _lookup(spark, options), warehouse, options.interval)
     else:
-        running = maintain_star(stream_table(log), _lookup(spark, options), warehouse, options.interval)
+        running = (_PAGE_STREAMS | _LOG_STREAMS)[options.job](rows, warehouse, options.interval)
     running.awaitTermination()
     return True
 
 
 def query(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Run a ready-made job over a data folder, and show or store its result."""
-    job = all_queries()[options.name]
-    stores = "out_dir" in inspect.signature(job).parameters
-    result = job(spark, options.data, out_dir=options.keep) if stores else job(spark, options.data)
+    job, arguments = all_queries()[options.name], {}
+    for flag, name, value in (("--keep", "out_dir", options.keep), ("--strict-years", "strict", options.strict_years)):
+        if value and name not in inspect.signature(job).parameters:
+            raise SystemExit(f"{flag} has no effect on {options.name}")
+        if value:
+            arguments[name] = value
+    result = job(spark, options.data, **arguments)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -129,7 +160,7 @@ def _fetched_pages(spark: SparkSession, options: argparse.Namespace) -> DataFram
 
 def _pages(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.pages:
-        return spark.read.schema(schemas.PAGES).parquet(options.pages)
+        return read_parquet(spark, schemas.PAGES, options.pages)
     if options.service:
         return _fetched_pages(spark, options)
     return Warehouse(spark, options.warehouse).table("api_pages").read()
@@ -143,8 +174,12 @@ def _lookup(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return read_lookup_csv(spark, options.lookup)
 
 
-def _report(spark: SparkSession, outcomes: Sequence[Outcome]) -> bool:
-    outcome_table(spark, outcomes).show(truncate=False)
+def _report(warehouse: Warehouse, outcomes: Sequence[Outcome]) -> bool:
+    outcome_table(warehouse.spark, outcomes).show(truncate=False)
+    if n_failed := sum(outcome.failed_checks or 0 for outcome in outcomes):
+        findings, check = warehouse.table("check_failures"), ["model", "check_name", "column_name", "failures"]
+        findings.read().select(check).distinct().sort(check).show(n_failed, truncate=False)
+        print(f"The rows that break these checks are in {findings.folders()[0]}")
     return all(outcome.status == "ok" for outcome in outcomes)
 
 
@@ -161,13 +196,15 @@ _OPTIONS = {
     "--codes": {"help": "indicators to fetch (default: the catalogue)", "nargs": "+", "default": MEASURES.values()},
     "--connections": {"help": "most requests under way at once", "type": int, "default": LiveService.connections},
     "--run-at": {"help": "start time of a stopped run to resume, in ISO 8601 (default: now)", "type": _instant},
-    "--lookback": {"help": "compare with only this many newest log rows (default: all)", "type": int},
+    "--grow-schema": {"help": "from now on, give each new field a typed column in the log", "action": "store_true"},
+    "--namespace": {"help": "where to publish in the catalog (default: %(default)s)", "default": "almanark"},
     "--lookup": {"help": "category lookup as CSV or *.parquet (default: the built-in one)"},
     "--strict-years": {"help": "fail if a row is rejected for a date that is no year", "action": "store_true"},
     "--interval": {"help": "keep running with a batch this often, such as '1 minute' (default: catch up and end)"},
     "--data": {"help": "folder with the four input tables", "required": True},
     "--keep": {"help": "warehouse to keep the job's tables and models in (default: they are discarded)"},
-    "--since": {"help": "load time of the first load that the marts lack", "type": _instant, "required": True},
+    "--since": {"help": "time of the first load to apply or to roll back", "type": _instant, "required": True},
+    "--until": {"help": "loads at or after this time stay", "type": _instant, "required": True},
     "--output": {"help": "new folder to store the result in as Parquet"},
 }
 
@@ -184,15 +221,17 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     fetching = ("--codes", "--connections", "--run-at")
-    loading = ("--warehouse", "--history", "--pages", "--service", *fetching, "--lookback")
+    loading = ("--warehouse", "--history", "--pages", "--service", *fetching, "--grow-schema", "--namespace")
     add(fetch, "--warehouse", *fetching).add_argument("--service", required=True, **_OPTIONS["--service"])
     add(ingest, *loading)
-    add(build, "--warehouse", "--history", "--lookup", "--strict-years")
+    add(build, "--warehouse", "--history", "--lookup", "--strict-years", "--namespace")
     add(refresh, *loading, "--lookup", "--strict-years")
     add(update, "--warehouse", "--since")
-    add(compact, "--warehouse", "--history")
+    add(publish, "--warehouse", "--namespace")
+    add(rollback, "--warehouse", "--since", "--until", "--namespace")
+    add(compact, "--warehouse", "--history", "--namespace")
     streams = add(stream, "--warehouse", "--history", "--pages", "--lookup", "--interval")
     streams.add_argument("job", choices=[*_PAGE_STREAMS, *_LOG_STREAMS, "star"])
-    queries = add(query, "--data", "--output", "--keep")
+    queries = add(query, "--data", "--output", "--keep", "--strict-years")
     queries.add_argument("name", choices=all_queries(), metavar="name", help="%(choices)s")
     return parser

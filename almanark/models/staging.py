@@ -23,9 +23,14 @@ class BadYearError(ValueError):
     """The log holds dates that are no year, and strict mode was asked for."""
 
 
+def dated_rows(raw: DataFrame) -> DataFrame:
+    """Raw rows with a non-empty country code and a date of any form."""
+    return raw.where((F.col("countryiso3code") != "") & F.col("date").isNotNull())
+
+
 def usable_rows(raw: DataFrame) -> DataFrame:
     """Raw rows with a non-empty country code and a four-digit date."""
-    return raw.where((F.col("countryiso3code") != "") & is_year(F.col("date")))
+    return dated_rows(raw).where(is_year(F.col("date")))
 
 
 def flatten(raw: DataFrame) -> DataFrame:
@@ -56,6 +61,21 @@ def long_panel(raw: DataFrame) -> DataFrame:
     return current_versions(raw).drop("inserted_at")
 
 
+def long_panel_sql(log: str) -> str:
+    """:func:`long_panel` of a named log in Spark SQL, for a view that works without this library."""
+    return f"""
+    SELECT pays_code, winner.pays_nom, annee, indicateur_code, winner.indicateur_nom, winner.valeur
+    FROM (
+        SELECT pays_code, annee, indicateur_code, max(struct({", ".join(VERSION_ORDER)})) AS winner
+        FROM (
+            SELECT countryiso3code AS pays_code, country.value AS pays_nom, try_cast(date AS bigint) AS annee,
+                   indicator.id AS indicateur_code, indicator.value AS indicateur_nom, value AS valeur, inserted_at
+            FROM {log} WHERE countryiso3code != '' AND length(date) = 4 AND date RLIKE '[0-9]{{4}}'
+        )
+        GROUP BY pays_code, annee, indicateur_code
+    )"""
+
+
 def current_values(raw: DataFrame) -> DataFrame:
     """:func:`current_versions` without the names, which then are neither read nor shuffled."""
     values = flatten(raw).drop("pays_nom", "indicateur_nom")

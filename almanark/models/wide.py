@@ -19,6 +19,14 @@ def wide_panel(panel: DataFrame, measures: Mapping[str, str] = MEASURES) -> Data
     return wide.select("pays_code", "pays_nom", "annee", *measures)
 
 
+def wide_panel_sql(panel: str) -> str:
+    """:func:`wide_panel` of a named long panel in Spark SQL, for a view that works without this library."""
+    cells = (f"max(valeur) FILTER (WHERE indicateur_code = '{code}') AS {name}" for name, code in MEASURES.items())
+    return f"""
+    SELECT pays_code, max(pays_nom) AS pays_nom, annee, {", ".join(cells)}
+    FROM {panel} GROUP BY pays_code, annee"""
+
+
 def wide_values(versions: DataFrame, measures: Mapping[str, str] = MEASURES) -> DataFrame:
     """The wide panel without names, straight from the flattened log.
 

@@ -10,16 +10,16 @@ from almanark.analytics import revisions
 from almanark.models.features import GROWTH, INCOME, PREVIOUS_INCOME
 from almanark.models.staging import current_values, long_panel
 from almanark.models.star import fact_table
-from almanark.models.wide import wide_panel
 from almanark.operators.joins import join_null_safe
-from almanark.plans.build import store_features
+from almanark.plans.build import build_warehouse, store_features
 from almanark.plans.compaction import compact_log
 from almanark.plans.incremental import merge_facts, refresh_features
-from almanark.queries.workspace import job_warehouse, writable_log
+from almanark.plans.rollback import roll_back_loads
+from almanark.queries.workspace import LAST_BUILD, job_warehouse, split_loads, writable_log
 from almanark.schemas import COUNTRY_YEAR, FACT_KEY
-from almanark.sources.inputs import read_raw_data
+from almanark.sources.inputs import read_lookup, read_raw_data
 
-LAST_BUILD = datetime(2026, 1, 1, tzinfo=UTC)
+BAD_LOADS = (datetime(2026, 1, 1, tzinfo=UTC), datetime(2026, 2, 1, tzinfo=UTC))
 AUDIT_DATES = (datetime(2025, 1, 1, tzinfo=UTC), datetime(2025, 7, 1, tzinfo=UTC), LAST_BUILD)
 
 
@@ -27,7 +27,7 @@ def fact_merge(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, since: datetime = LAST_BUILD
 ) -> DataFrame:
     """Store the facts known before ``since``, merge the later loads in, and show what became of each fact."""
-    earlier, later = _split(read_raw_data(spark, data_dir), since)
+    earlier, later = split_loads(read_raw_data(spark, data_dir), since)
     warehouse = job_warehouse(spark, out_dir)
     before = warehouse.table("fact_valeurs").replace(fact_table(current_values(earlier)))
     changes = merge_facts(later, warehouse)
@@ -40,14 +40,24 @@ def features_incremental_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, since: datetime = LAST_BUILD
 ) -> DataFrame:
     """Store the features known before ``since``, apply the later loads, and list the rows that changed."""
-    raw = read_raw_data(spark, data_dir)
-    earlier, later = _split(raw, since)
+    earlier, later = split_loads(read_raw_data(spark, data_dir), since)
     warehouse = job_warehouse(spark, out_dir)
-    store_features(wide_panel(long_panel(earlier)), warehouse)
-    changes = refresh_features(raw, later, warehouse)
+    store_features(warehouse.table("built_panel").replace(long_panel(earlier)), warehouse)
+    changes = refresh_features(later, warehouse)
     return changes.select(*COUNTRY_YEAR, "action", *(f"after.{name}" for name in (INCOME, PREVIOUS_INCOME, GROWTH)))
 
 
+def load_rollback(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, period: tuple[datetime, datetime] = BAD_LOADS
+) -> DataFrame:
+    """Store the marts, take the loads of a period back out of the log, and show what became of their observations."""
+    warehouse = job_warehouse(spark, out_dir)
+    log = writable_log(warehouse, data_dir)
+    if not warehouse.table("fct_indicateurs_ml").exists():
+        build_warehouse(log.read(), read_lookup(spark, data_dir), warehouse, checks=())
+    return roll_back_loads(warehouse, *period)
+
+
 def raw_log_compaction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rewrite a writable copy of the log without copies and needless re-appends, and list what stays."""
     compacted = compact_log(writable_log(job_warehouse(spark, out_dir), data_dir))
@@ -78,8 +88,3 @@ def load_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def revision_size_by_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per indicator how often and how far first published values were revised."""
     return revisions.revision_sizes(read_raw_data(spark, data_dir))
-
-
-def _split(raw: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame]:
-    earlier = F.col("inserted_at") < F.lit(moment)
-    return raw.where(earlier), raw.where(~earlier)

@@ -1,12 +1,6 @@
 """The results of :mod:`almanark.queries.history`, stated in DuckDB SQL."""
 
-from almanark.queries.warehouse_sql import ALL_VERSIONS, CURRENT_VERSIONS, FACT_VALEURS, FCT_INDICATEURS_ML
-
-
-def _as_of(sql: str, day: str) -> str:
-    """The statement over only the log rows inserted before midnight UTC of a day."""
-    return sql.replace("FROM raw_data", f"FROM (FROM raw_data WHERE inserted_at < TIMESTAMPTZ '{day} 00:00:00+00')")
-
+from almanark.queries.warehouse_sql import ALL_VERSIONS, CURRENT_VERSIONS, FACT_VALEURS, FCT_INDICATEURS_ML, as_of
 
 FACT_MERGE = f"""
 SELECT coalesce(a.pays_id, b.pays_id) AS pays_id, coalesce(a.annee_id, b.annee_id) AS annee_id,
@@ -14,7 +8,7 @@ SELECT coalesce(a.pays_id, b.pays_id) AS pays_id, coalesce(a.annee_id, b.annee_i
        CASE WHEN a.valeur IS NULL THEN 'insert' WHEN b.valeur IS NULL THEN 'delete'
             WHEN a.valeur <> b.valeur THEN 'update' ELSE 'keep' END AS action,
        a.valeur AS old_valeur, b.valeur
-FROM ({_as_of(FACT_VALEURS, "2026-01-01")}) a FULL JOIN ({FACT_VALEURS}) b
+FROM ({as_of(FACT_VALEURS, "2026-01-01")}) a FULL JOIN ({FACT_VALEURS}) b
   ON a.pays_id = b.pays_id AND a.annee_id = b.annee_id AND a.indicateur_id IS NOT DISTINCT FROM b.indicateur_id
 """
 
@@ -23,10 +17,25 @@ SELECT pays_code, annee,
        CASE WHEN a.PIB_par_habitant IS NULL THEN 'insert' WHEN b.PIB_par_habitant IS NULL THEN 'delete'
             ELSE 'update' END AS action,
        b.PIB_par_habitant, b.PIB_par_habitant_n1, b.croissance_pib_hab_pct
-FROM ({_as_of(FCT_INDICATEURS_ML, "2026-01-01")}) a FULL JOIN ({FCT_INDICATEURS_ML}) b USING (pays_code, annee)
+FROM ({as_of(FCT_INDICATEURS_ML, "2026-01-01")}) a FULL JOIN ({FCT_INDICATEURS_ML}) b USING (pays_code, annee)
 WHERE a IS DISTINCT FROM b
 """
 
+LOAD_ROLLBACK = f"""
+SELECT pays_code, annee, indicateur_code,
+       CASE WHEN max(inserted_at) FILTER (NOT bad) >= TIMESTAMPTZ '2026-02-01 00:00:00+00' THEN 'superseded'
+            WHEN bool_and(bad) THEN 'dropped' ELSE 'restored' END AS outcome,
+       max(inserted_at) FILTER (NOT bad) AS inserted_at,
+       first(valeur ORDER BY inserted_at DESC, valeur DESC NULLS LAST) AS old_valeur,
+       first(valeur ORDER BY inserted_at DESC, valeur DESC NULLS LAST) FILTER (NOT bad) AS valeur
+FROM (
+    SELECT *, inserted_at >= TIMESTAMPTZ '2026-01-01 00:00:00+00'
+              AND inserted_at < TIMESTAMPTZ '2026-02-01 00:00:00+00' AS bad
+    FROM ({ALL_VERSIONS})
+)
+GROUP BY pays_code, annee, indicateur_code HAVING bool_or(bad)
+"""
+
 RAW_LOG_COMPACTION = """
 WITH loads AS (
     SELECT countryiso3code, date, indicator.id AS indicator_id, inserted_at,
@@ -45,7 +54,7 @@ FROM kept
 
 PANEL_AS_OF = " UNION ALL ".join(
     f"""SELECT TIMESTAMPTZ '{day} 00:00:00+00' AS as_of, pays_code, annee, indicateur_code, valeur, inserted_at
-        FROM ({_as_of(CURRENT_VERSIONS, day)})"""
+        FROM ({as_of(CURRENT_VERSIONS, day)})"""
     for day in ("2025-01-01", "2025-07-01", "2026-01-01")
 )
 

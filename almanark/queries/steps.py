@@ -59,10 +59,11 @@ def scan_or_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     return sizes[0].union(sizes[1])
 
 
-def append_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move the history into a new log by an append, which creates the log, and read it back."""
-    log = job_warehouse(spark).raw_log()
-    log.append(read_raw_data(spark, data_dir))
+def append_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append the history to the warehouse's log, creating that on first use, and read the log back."""
+    log, history = job_warehouse(spark, out_dir).raw_log(), read_raw_data(spark, data_dir)
+    if not history.isEmpty():
+        log.append(history)
     return _flat_log(log.read())
 
 
@@ -78,10 +79,10 @@ def materialize_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql("SELECT annee, count(PIB_par_habitant) AS n_countries FROM int_indicateurs GROUP BY annee")
 
 
-def materialize_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def materialize_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the wide panel as a table, for readers that can't wait for the view to work through the log."""
     wide = wide_panel(staging.long_panel(read_raw_data(spark, data_dir)))
-    return job_warehouse(spark).publish_table("wide_panel", wide)
+    return job_warehouse(spark, out_dir).publish_table("wide_panel", wide)
 
 
 def filter_valid_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,9 +90,10 @@ def filter_valid_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return _flat_log(staging.usable_rows(read_raw_data(spark, data_dir)))
 
 
-def strict_cast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type the usable rows' dates with the cast that fails on any bad year, to prove that none gets through."""
-    rows = staging.usable_rows(read_raw_data(spark, data_dir))
+def strict_cast(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Type the dates as years. One that is no year fails the job in strict mode, and is left out otherwise."""
+    raw = read_raw_data(spark, data_dir)
+    rows = staging.dated_rows(raw) if strict else staging.usable_rows(raw)
     return rows.select("row_hash", keys.strict_year(F.col("date")).alias("annee"), F.col("value").alias("valeur"))
 
 

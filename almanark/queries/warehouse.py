@@ -1,5 +1,7 @@
 """The models, one by one and as a whole build."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from almanark.analytics.coverage import category_coverage
@@ -7,25 +9,77 @@ from almanark.models import star
 from almanark.models.features import feature_table
 from almanark.models.staging import long_panel, report_bad_years
 from almanark.models.wide import wide_panel
+from almanark.plans import catalog
 from almanark.plans.build import build_warehouse, outcome_table, working_models
 from almanark.plans.refresh import refresh_warehouse
-from almanark.queries.workspace import job_warehouse, panel_values
+from almanark.queries.workspace import LAST_BUILD, job_warehouse, panel_values, split_loads
 from almanark.sources.inputs import read_lookup, read_pages, read_raw_data, read_register, table_location
+from almanark.sources.literals import literal_frame
 from almanark.sources.scratch import scratch_location
 from almanark.sources.seed import read_lookup_csv, write_lookup_csv
 
-
-def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Ingest the pages, rebuild and check every model, and report on each relation."""
-    pages, lookup = read_pages(spark, data_dir), read_lookup(spark, data_dir)
-    history = table_location(data_dir, "raw_data")
-    return outcome_table(spark, refresh_warehouse(job_warehouse(spark, out_dir), pages, lookup, history))
-
-
-def warehouse_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the lookup, two views and five marts, gated by their checks, and report on each."""
-    raw, lookup = read_raw_data(spark, data_dir), read_lookup(spark, data_dir)
-    return outcome_table(spark, build_warehouse(raw, lookup, job_warehouse(spark, out_dir)))
+# Not the command line's namespace, so that trying a job never repoints the tables that others rely on.
+JOB_NAMESPACE = "almanark_jobs"
+
+
+def full_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, namespace: str = JOB_NAMESPACE
+) -> DataFrame:
+    """Ingest the pages, rebuild, check and publish every model, and report on each relation."""
+    pages, lookup, warehouse = read_pages(spark, data_dir), read_lookup(spark, data_dir), job_warehouse(spark, out_dir)
+    outcomes = refresh_warehouse(warehouse, pages, lookup, history=table_location(data_dir, "raw_data"))
+    catalog.publish(warehouse, namespace, catalog.built_relations(outcomes))
+    return outcome_table(spark, outcomes)
+
+
+def warehouse_build(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, namespace: str = JOB_NAMESPACE
+) -> DataFrame:
+    """Build and publish the lookup, two views and five marts, gated by their checks, and report on each."""
+    warehouse = job_warehouse(spark, out_dir)
+    outcomes = build_warehouse(read_raw_data(spark, data_dir), read_lookup(spark, data_dir), warehouse)
+    catalog.publish(warehouse, namespace, catalog.built_relations(outcomes), table_location(data_dir, "raw_data"))
+    return outcome_table(spark, outcomes)
+
+
+def build_failure_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the models, and list each failed check with its count and all the rows that break it."""
+    warehouse = job_warehouse(spark, out_dir)
+    build_warehouse(read_raw_data(spark, data_dir), read_lookup(spark, data_dir), warehouse)
+    return warehouse.table("check_failures").read()
+
+
+def warehouse_publish(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    namespace: str = JOB_NAMESPACE,
+    since: datetime = LAST_BUILD,
+) -> DataFrame:
+    """Publish a build of the loads before ``since``, append the rest, and count what another session sees each time.
+
+    The log and the two views follow the append; the lookup and the marts stay as built.
+    """
+    warehouse = job_warehouse(spark, out_dir)
+    log, (earlier, later) = warehouse.raw_log(), split_loads(read_raw_data(spark, data_dir), since)
+    outcomes = build_warehouse(log.replace(earlier), read_lookup(spark, data_dir), warehouse)
+    names = ["raw_data", *catalog.built_relations(outcomes)]
+    catalog.publish(warehouse, namespace, names)
+    before = catalog.published_sizes(spark, namespace, names)
+    log.append(later)
+    after = catalog.published_sizes(spark, namespace, names)
+    rows = [(name, *before[name], after[name][1]) for name in names]
+    return literal_frame(spark, rows, "relation string, kind string, rows_before bigint, rows_after bigint")
+
+
+def data_dictionary(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, namespace: str = JOB_NAMESPACE
+) -> DataFrame:
+    """Publish all seven models with their descriptions, and list each column with its type, checks and nulls."""
+    warehouse = job_warehouse(spark, out_dir)
+    build_warehouse(read_raw_data(spark, data_dir), read_lookup(spark, data_dir), warehouse, checks=())
+    catalog.publish(warehouse, namespace, catalog.MODELS, table_location(data_dir, "raw_data"))
+    return catalog.data_dictionary(spark, namespace)
 
 
 def csv_seed_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,12 @@
 """The results of :mod:`almanark.queries.warehouse`, stated in DuckDB SQL."""
 
-from almanark.catalogue import MEASURES
+from almanark.catalogue import CATEGORIES, MEASURES
+
+
+def as_of(sql: str, day: str) -> str:
+    """The statement over only the log rows inserted before midnight UTC of a day."""
+    return sql.replace("FROM raw_data", f"FROM (FROM raw_data WHERE inserted_at < TIMESTAMPTZ '{day} 00:00:00+00')")
+
 
 USABLE = "countryiso3code <> '' AND regexp_full_match(date, '[0-9]{4}')"
 
@@ -123,8 +129,8 @@ _FAILURE_COUNTS = [
             FROM fact_valeurs ANTI JOIN {model} USING ({key})"""
         for model, (key, _) in UNIQUE_COLUMNS.items()
     ),
-    """SELECT 'dim_indicateur', 'accepted_values', 'categorie', count(DISTINCT categorie) FROM dim_indicateur
-       WHERE categorie NOT IN ('economie', 'demographie', 'sante', 'education', 'environnement', 'non_classe')""",
+    f"""SELECT 'dim_indicateur', 'accepted_values', 'categorie', count(DISTINCT categorie) FROM dim_indicateur
+        WHERE categorie NOT IN {CATEGORIES}""",
     """SELECT 'fact_valeurs', 'unique_combination', 'pays_id,annee_id,indicateur_id', count(*)
        FROM (SELECT 1 FROM fact_valeurs GROUP BY pays_id, annee_id, indicateur_id HAVING count(*) > 1)""",
 ]
@@ -155,3 +161,36 @@ SELECT relation, kind, CASE WHEN skipped THEN 'skipped' WHEN n_failed > 0 THEN '
        if(skipped, NULL, n_rows) AS row_count, if(skipped, NULL, n_failed) AS failed_checks
 FROM judged
 """
+
+# Only these checks can fail on models that are built as stated above.
+BUILD_FAILURE_REPORT = f"""
+WITH {CHECKED_MODELS},
+offenders (model, check_name, column_name, pays_code, annee, indicateur_code, bad_value) AS (
+    SELECT 'stg_indicateurs', 'not_null', 'indicateur_code', pays_code, annee, indicateur_code, NULL
+    FROM stg_indicateurs WHERE indicateur_code IS NULL
+    UNION ALL
+    SELECT 'dim_pays', 'not_null', 'country_name', countryiso3code, NULL, NULL, NULL
+    FROM dim_pays WHERE country_name IS NULL
+    UNION ALL
+    SELECT 'dim_indicateur', 'unique', unnest(['indicateur_id', 'indicator_code']), NULL, NULL, indicator_code,
+           unnest([indicateur_id, indicator_code])
+    FROM (FROM dim_indicateur QUALIFY count(*) OVER (PARTITION BY indicator_code) > 1)
+    UNION ALL
+    SELECT 'dim_indicateur', 'accepted_values', 'categorie', NULL, NULL, indicator_code, categorie FROM dim_indicateur
+    WHERE categorie NOT IN {CATEGORIES}
+)
+SELECT model, check_name, column_name, failures, pays_code, annee, indicateur_code, bad_value, count(*) AS n_rows
+FROM checks JOIN offenders USING (model, check_name, column_name)
+WHERE model = 'stg_indicateurs' OR NOT EXISTS (FROM offenders WHERE model = 'stg_indicateurs')
+GROUP BY ALL
+"""
+
+WAREHOUSE_PUBLISH = f"""
+SELECT relation, if(kind = 'view', 'view', 'table') AS kind, row_count AS rows_before,
+       CASE relation WHEN 'stg_indicateurs' THEN (SELECT count(*) FROM ({STG_INDICATEURS}))
+                     WHEN 'int_indicateurs' THEN (SELECT count(*) FROM ({INT_INDICATEURS}))
+                     ELSE row_count END AS rows_after
+FROM ({as_of(WAREHOUSE_BUILD, "2026-01-01")}) WHERE status <> 'skipped'
+UNION ALL
+SELECT 'raw_data', 'table', ({as_of("SELECT count(*) FROM raw_data", "2026-01-01")}), count(*) FROM raw_data
+"""

@@ -1,6 +1,9 @@
 """What most ready-made jobs start from."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from almanark.analytics.peers import PROFILE_MEASURES, country_profiles
 from almanark.models.features import feature_table, some_features
@@ -11,6 +14,9 @@ from almanark.sources.inputs import read_raw_data, table_location
 from almanark.sources.scratch import scratch_location
 from almanark.sources.table import Table
 
+# Where jobs that show an update take the stored tables to have been built.
+LAST_BUILD = datetime(2026, 1, 1, tzinfo=UTC)
+
 
 def job_warehouse(spark: SparkSession, out_dir: str | None = None) -> Warehouse:
     """The warehouse at ``out_dir``, or else an empty one that lasts as long as the application."""
@@ -22,6 +28,12 @@ def writable_log(warehouse: Warehouse, data_dir: str) -> Table:
     return warehouse.raw_log(history=table_location(data_dir, "raw_data"))
 
 
+def split_loads(raw: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame]:
+    """The log rows loaded before a moment, and the others."""
+    earlier = F.col("inserted_at") < F.lit(moment)
+    return raw.where(earlier), raw.where(~earlier)
+
+
 def all_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flattened log."""
     return flatten(read_raw_data(spark, data_dir))

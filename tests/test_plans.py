@@ -13,8 +13,9 @@ from almanark.models.staging import long_panel
 from almanark.models.star import fact_table
 from almanark.models.wide import wide_panel
 from almanark.operators.checks import NotNull
-from almanark.plans import refresh
-from almanark.plans.build import build_warehouse, outcome_table, store_features
+from almanark.plans import refresh, rollback
+from almanark.plans.build import build_warehouse, outcome_table, star_models, store_features
+from almanark.plans.catalog import MARTS
 from almanark.plans.compaction import compact_log, needed_rows
 from almanark.plans.incremental import merge_facts, refresh_features
 from almanark.plans.warehouse import Warehouse
@@ -64,6 +65,14 @@ def test_failed_wide_check_skips_only_the_features_and_a_failed_mart_check_skips
         "dim_indicateur": ("failed", 2, 3),
         "fct_indicateurs_ml": ("skipped", None, None),
     }
+    findings = warehouse.table("check_failures")
+    assert rows_of(findings.read().where("model = 'int_indicateurs'"), "failures", "pays_code", "annee") == [
+        (3, "AAA", 2000),
+        (3, "AAA", 2001),
+        (3, "BBB", 2020),
+    ]
+    build(spark, warehouse, CLEAN)
+    assert findings.read().isEmpty()
 
 
 def test_refresh_equals_a_build_over_the_grown_log(spark, warehouse, sample_data, tmp_path):
@@ -107,7 +116,7 @@ def test_fact_merge_reaches_the_full_build_and_repeats_without_change(spark, war
 def test_stopped_feature_refresh_can_be_run_again(spark, warehouse, awkward_data, monkeypatch):
     raw = read_raw_data(spark, awkward_data)
     late = F.col("inserted_at") >= F.lit(month(15))
-    store_features(wide_panel(long_panel(raw.where(~late))), warehouse)
+    store_features(warehouse.table("built_panel").replace(long_panel(raw.where(~late))), warehouse)
     real_merge = KeyedTable.merge
 
     def merge_then_stop(table, changes):
@@ -116,9 +125,9 @@ def test_stopped_feature_refresh_can_be_run_again(spark, warehouse, awkward_data
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(KeyedTable, "merge", merge_then_stop)
-        refresh_features(raw, raw.where(late), warehouse)
-    assert not refresh_features(raw, raw.where(late), warehouse).isEmpty()
-    assert refresh_features(raw, raw.where(late), warehouse).isEmpty()
+        refresh_features(raw.where(late), warehouse)
+    assert not refresh_features(raw.where(late), warehouse).isEmpty()
+    assert refresh_features(raw.where(late), warehouse).isEmpty()
     assert rows_of(warehouse.table("fct_indicateurs_ml").read()) == rows_of(feature_table(wide_panel(long_panel(raw))))
 
 
@@ -166,6 +175,7 @@ def test_refresh_command_builds_a_warehouse_that_another_session_can_query(spark
     assert reports[0] == reports[1] and "fct_indicateurs_ml" in reports[0]
 
     other = spark.newSession()
+    assert [other.table(f"almanark.{name}").count() for name in ("stg_indicateurs", *MARTS)] == [4, 4, 2, 1, 3, 3]
     Warehouse(other, tmp_path / "out").attach()
     assert rows_of(other.sql("SELECT croissance_pib_hab_pct FROM fct_indicateurs_ml WHERE annee = 2002")) == [(10.0,)]
 
@@ -176,7 +186,16 @@ def test_commands_report_and_then_end_in_failure(command_line, tmp_path, capsys)
     assert command_line("ingest", *arguments, "--pages", tmp_path / "api_pages.parquet") == 1
     assert "failed" in capsys.readouterr().out
     assert command_line("build", *arguments) == 1
-    assert "skipped" in capsys.readouterr().out
+    report = capsys.readouterr().out
+    assert "skipped" in report and "|stg_indicateurs|not_null|indicateur_code|1|" in report.replace(" ", "")
+
+
+def test_refresh_reports_after_its_last_attempt_has_failed(command_line, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(refresh.time, "sleep", lambda seconds: None)
+    monkeypatch.setattr(refresh, "ingest_pages", lambda *arguments: 1 / 0)
+    assert command_line("refresh", "--warehouse", tmp_path) == 1
+    report = capsys.readouterr().out
+    assert "division by zero" in report and report.count("skipped") == 8
 
 
 def test_stream_commands_feed_each_other_through_the_log(spark, command_line, tmp_path):
@@ -191,17 +210,58 @@ def test_stream_commands_feed_each_other_through_the_log(spark, command_line, tm
 
 
 def test_update_command_reaches_what_a_full_build_gives(command_line, warehouse, tmp_path, capsys):
-    data_folder(tmp_path, CLEAN, [page([record(None, year=2000), record(7, "NEW", 2005, "NEW.CODE")])])
-    marts = ("dim_annee", "dim_pays", "dim_indicateur", "fact_valeurs", "fct_indicateurs_ml")
+    news = [record(None, year=2000), record(7, "NEW", 2005, "NEW.CODE"), record(None, "BBB", name="Renamed")]
+    data_folder(tmp_path, CLEAN, [page(news)])
     location = ("--warehouse", warehouse.location)
     assert command_line("build", *location, "--history", tmp_path / "raw_data.parquet") == 0
     assert command_line("ingest", *location, "--pages", tmp_path / "api_pages.parquet") == 0
     assert command_line("update", *location, "--since", "2026-01-01") == 0
     assert "fact_valeurs {'delete': 1, 'insert': 1}" in capsys.readouterr().out
 
-    updated = [rows_of(warehouse.table(name).read()) for name in marts]
+    updated = [rows_of(warehouse.table(name).read()) for name in MARTS]
     assert command_line("build", *location) == 0
-    assert updated == [rows_of(warehouse.table(name).read()) for name in marts]
+    assert updated == [rows_of(warehouse.table(name).read()) for name in MARTS]
+
+
+def test_stopped_rollback_is_finished_by_the_next_and_then_changes_nothing(spark, command_line, warehouse, monkeypatch):
+    bad = [record(5, year=2001, name="Wrong"), record(6, "GONE", 2005, "GONE.CODE"), record(7, year=2000)]
+    bad_rows = [logged(sent, 12) for sent in [*bad, bad[0], record(8, None), record(9, year=2003)]]
+    log = warehouse.raw_log()
+    log.append(raw_frame(spark, [*CLEAN, *bad_rows, logged(record(120, year=2000), 13)]))
+    build_warehouse(log.read(), lookup_frame(spark, LOOKUP), warehouse)
+    for owner, step in ((type(log), "replace"), (rollback, "restate_features")):
+        with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+            patch.setattr(owner, step, lambda *arguments, **options: 1 / 0)
+            rollback.roll_back_loads(warehouse, month(12), month(13))
+    period = ("--since", "2026-01-01", "--until", "2026-02-01")
+    assert command_line("rollback", "--warehouse", warehouse.location, *period) == 0
+
+    tables = [warehouse.table(name) for name in (*MARTS, "raw_data", "raw_quarantine")]
+    versions = [table.version() for table in tables]
+    assert rows_of(rollback.roll_back_loads(warehouse, month(12), month(13)).drop("indicateur_code")) == [
+        ("AAA", 2000, "superseded", month(13), 120, 120),
+        ("AAA", 2001, "restored", month(0), 5, 110),
+        ("AAA", 2003, "dropped", None, 9, None),
+        ("GONE", 2005, "dropped", None, 6, None),
+    ]
+    assert [table.version() for table in tables] == versions
+    assert rows_of(tables[-1].read(), "row_hash") == sorted((row["row_hash"],) for row in bad_rows)
+
+    panel, reader = long_panel(log.read()), spark.newSession()
+    rebuilt = star_models(panel, lookup_frame(spark, LOOKUP)) | {"fct_indicateurs_ml": feature_table(wide_panel(panel))}
+    for name, model in rebuilt.items():
+        assert rows_of(reader.table(f"almanark.{name}")) == rows_of(model)
+
+
+def test_query_options_take_effect_or_are_refused(command_line, warehouse, tmp_path):
+    data = ("--data", data_folder(tmp_path, [*CLEAN, logged(record(1, year="2021Q3"))]))
+    for sink in ("append_sink", "materialize_table"):
+        assert command_line("query", sink, *data, "--keep", warehouse.location) == 0
+    assert [warehouse.table(name).read().count() for name in ("raw_data", "wide_panel")] == [4, 3]
+    with pytest.raises(SystemExit, match="--keep has no effect"):
+        command_line("query", "series_gaps", *data, "--keep", warehouse.location)
+    with pytest.raises(Exception, match="not a four-digit year: 2021Q3"):
+        command_line("query", "strict_cast", *data, "--strict-years")
 
 
 def test_query_command_stores_its_result_and_keeps_its_tables(command_line, warehouse, tmp_path):
