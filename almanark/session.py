@@ -55,7 +55,7 @@ def side_session(spark: SparkSession, overrides: Mapping[str, str]) -> SparkSess
     side = spark.newSession()
     inherited = side.conf.getAll
     for key, value in {**spark.conf.getAll, **overrides}.items():
-        if inherited.get(key) != value:
+        if inherited.get(key) != value and (side.conf.isModifiable(key) or not key.startswith("spark.")):
             side.conf.set(key, value)
     return side
 
