@@ -1,3 +1,3 @@
 """Ingest, model, check and analyse yearly country indicators on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
