@@ -1,4 +1,4 @@
-"""The ready-made corpus jobs: their SQL statements, empty tables, and which of them need no Python."""
+"""The ready-made corpus jobs: their SQL statements, and their columns on an empty corpus."""
 
 import duckdb
 import pytest
