@@ -66,7 +66,8 @@ def flat_record(payload: Column) -> Column:
 def _parsed(payload: Column) -> Column:
     # A number beyond the range of a double is spelled Infinity in a canonical text, which is not JSON.
     repaired = F.regexp_replace(payload, r'\G((?:[^"I]++|"(?:[^"\\]++|\\.)*+")*+)Infinity', r"$1\1e999")
-    return F.try_variant_get(F.coalesce(F.try_parse_json(payload), F.try_parse_json(repaired)), "$", _RECORD)
+    text = F.when(payload.contains("Infinity"), repaired).otherwise(payload)
+    return F.try_variant_get(F.parse_json(text), "$", _RECORD)
 
 
 def _log_fields(record: Column) -> list[Column]:

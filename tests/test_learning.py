@@ -241,3 +241,11 @@ def test_every_country_year_gets_a_finite_anomaly_score(spark, awkward_data):
 )
 def test_nothing_to_learn_from_gives_no_rows(spark, empty_data, query):
     assert query(spark, empty_data).isEmpty()
+
+
+def test_income_traits_come_from_the_latest_years_that_have_them(spark):
+    rows = [("AAA", 2000 + age, 1.0, 50.0 + age if age < 7 else None, None) for age in range(14)]
+    schema = f"pays_code string, annee long, {' double, '.join(income_level.INPUTS)} double"
+    register = literal_frame(spark, [], "countryiso3code string, income_level string")
+    traits = income_level.country_traits(literal_frame(spark, rows, schema), register)
+    assert rows_of(traits, "Esperance_vie", "Acces_electricite") == [(54.0, None)]
