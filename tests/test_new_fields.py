@@ -9,22 +9,22 @@ from tests.comparing import rows_of
 
 
 def test_new_fields_are_read_back_from_typed_columns_and_a_repeat_changes_nothing(spark, warehouse, tmp_path):
-    first = record(1, note="plain", Note=7, survey={"wave": 3, "final": False}, payload="own", tags=[1, "a"])
-    second = record(2, note={"by": "é"}, survey={"wave": 2.5, "final": 1200.0}, huge=10**30, **{"odd key": None})
+    first = record(1, note="plain", Note=7, sample={"wave": 3, "final": False}, payload="own", tags=[1, "a"])
+    second = record(2, note={"by": "é"}, sample={"wave": 2.5, "final": 1200.0}, huge=10**30, **{"odd key": None})
     second["country"]["id"] = "AA"
     folder = data_folder(tmp_path, [logged(record(9))], [page([first, first]), page([second], run=21)])
     expected = [
         (month(20), "Note", "integer", 2, 7.0, None),
         (month(20), "note", "string", 2, None, "plain"),
         (month(20), "payload", "string", 2, None, "own"),
-        (month(20), "survey.final", "string", 2, None, "false"),
-        (month(20), "survey.wave", "float", 2, 3.0, None),
+        (month(20), "sample.final", "string", 2, None, "false"),
+        (month(20), "sample.wave", "float", 2, 3.0, None),
         (month(20), "tags", "array", 2, None, None),
         (month(21), "country.id", "string", 1, None, "AA"),
         (month(21), "huge", "integer", 1, 1e30, None),
         (month(21), "note.by", "string", 1, None, "é"),
-        (month(21), "survey.final", "string", 1, None, "1200.0"),
-        (month(21), "survey.wave", "float", 1, 2.5, None),
+        (month(21), "sample.final", "string", 1, None, "1200.0"),
+        (month(21), "sample.wave", "float", 1, 2.5, None),
     ]
     for _ in range(2):
         found = log_schema_evolution(spark, folder, warehouse.location)
@@ -32,7 +32,7 @@ def test_new_fields_are_read_back_from_typed_columns_and_a_repeat_changes_nothin
         assert warehouse.raw_log().version() == 2
 
     log = warehouse.raw_log().read()
-    assert rows_of(log.select("value", "survey.wave", "country.id").distinct()) == [
+    assert rows_of(log.select("value", "sample.wave", "country.id").distinct()) == [
         (1, 3.0, None),
         (2, 2.5, "AA"),
         (9, None, None),
