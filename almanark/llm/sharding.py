@@ -10,6 +10,7 @@ shards go to the one with the smallest neighbour, and ties between applicants fo
 """
 
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,15 @@ MAX_SWEEPS = 12
 _ROUTE = ["shard", "target"]
 
 
+class _Layout(NamedTuple):
+    """The stored linked ``nodes``, their number per shard, their ``cut`` edges, and the ``turns`` that any await."""
+
+    nodes: DataFrame
+    loads: list[int]
+    cut: int
+    turns: set[int | None]
+
+
 def assign_shards(docs: DataFrame, links: DataFrame, n_shards: int, max_sweeps: int = MAX_SWEEPS) -> DataFrame:
     """Give each row a ``shard`` from 0 and a gapless ``slot`` in it, in place of any columns of those names.
 
@@ -39,10 +49,10 @@ def assign_shards(docs: DataFrame, links: DataFrame, n_shards: int, max_sweeps:
 
     edges = materialize(_both_ways(links))
     nameable = rows.groupBy("node").count().where("count = 1")
-    linked = materialize(nameable.join(edges.select("node").distinct(), "node").select("node"))
-    labels = _propagate(linked, edges, capacities, max_sweeps)
+    linked = nameable.join(edges.select("node").distinct(), "node").select("node")
+    layout = _propagate(linked, edges, capacities, max_sweeps)
 
-    loads = _loads(labels, n_shards)
+    labels, loads = layout.nodes.select("node", "shard"), layout.loads
     starts = [0, *accumulate(capacity - load for capacity, load in zip(capacities, loads))][:-1]
     # Unlinked rows are ranked as the group without a shard, and each shard takes a range of those ranks.
     ranked = with_rank(rows.join(labels, "node", "left"), ["shard"], ["node", "content"], "rank")
@@ -67,35 +77,40 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return ends.union(ends.select("other_id", "doc_id")).toDF("node", "neighbour").distinct()
 
 
-def _propagate(linked: DataFrame, edges: DataFrame, capacities: list[int], max_sweeps: int) -> DataFrame:
-    """Each linked ``node`` with its ``shard``. A sweep counts only if it leaves fewer edges cut."""
-    scattered = with_rank(linked, [], ["node"], "rank")
-    labels = materialize(scattered.select("node", (F.col("rank") % len(capacities)).cast("int").alias("shard")))
-    wishes, cut, n_wishes = _assess(labels, edges)
+def _propagate(linked: DataFrame, edges: DataFrame, capacities: list[int], max_sweeps: int) -> _Layout:
+    """The linked nodes after the sweeps. A sweep counts only if it leaves fewer edges cut."""
+    n_shards = len(capacities)
+    scattered = with_rank(linked, [], ["node"], "rank").select("node", (F.col("rank") % n_shards).cast("int"))
+    layout = _assess(scattered.toDF("node", "shard"), edges, n_shards)
     fruitless = 0
     for sweep in range(max_sweeps):
-        if not n_wishes or fruitless == 2:
+        if (fruitless := fruitless + 1) > 2:
             break
-        fruitless += 1
         # Nodes follow smaller and larger neighbours in turn; else the two ends of an edge would trade places.
-        applicants = wishes.where((F.col("gain") > 0) & ((F.col("leader") < F.col("node")) == (sweep % 2 == 0)))
-        rooms = [capacity - load for capacity, load in zip(capacities, _loads(labels, len(capacities)))]
-        quotas = materialize(_quotas(applicants, rooms))
-        if not (n_routes := quotas.count()):
+        if (turn := sweep % 2) not in layout.turns:
             continue
+        applicants = layout.nodes.where(F.col("turn") == turn)
+        quotas = _quotas(applicants, [capacity - load for capacity, load in zip(capacities, layout.loads)])
         queued = with_rank(applicants, _ROUTE, ["node"], "place", priority=-F.col("gain"))
-        admitted = queued.join(broadcast_if_small(quotas, n_routes), _ROUTE).where("place < quota")
-        moved = labels.join(admitted.select("node", "target"), "node", "left")
-        moved = materialize(moved.select("node", F.coalesce("target", "shard").alias("shard")))
-        if (outcome := _assess(moved, edges))[1] < cut:
-            labels, (wishes, cut, n_wishes), fruitless = moved, outcome, 0
-    return labels
+        admitted = queued.join(broadcast_if_small(quotas, n_shards**2), _ROUTE).where("place < quota")
+        moves = materialize(admitted.select("node", "target"))
+        if moves.isEmpty():
+            continue
+        moved = layout.nodes.select("node", "shard").join(moves, "node", "left")
+        tried = _assess(moved.select("node", F.coalesce("target", "shard").alias("shard")), edges, n_shards)
+        if tried.cut < layout.cut:
+            layout, fruitless = tried, 0
+    return layout
 
 
-def _assess(labels: DataFrame, edges: DataFrame) -> tuple[DataFrame, int, int]:
-    """The nodes' stored wishes, the number of cut edges, and the number of nodes that would gain by moving."""
-    wishes = materialize(_wishes(labels, edges))
-    return wishes, *wishes.agg(F.zeroifnull(F.sum("cut")), F.count_if(F.col("gain") > 0)).first()
+def _assess(labels: DataFrame, edges: DataFrame, n_shards: int) -> _Layout:
+    turn = F.when(F.col("gain") > 0, (F.col("leader") > F.col("node")).cast("int"))
+    nodes = materialize(_wishes(labels, edges).withColumn("turn", turn))
+    tallies = nodes.groupBy("shard", "turn").agg(F.count("*").alias("load"), F.sum("cut").alias("cut")).collect()
+    loads = [0] * n_shards
+    for tally in tallies:
+        loads[tally.shard] += tally.load
+    return _Layout(nodes, loads, sum(tally.cut for tally in tallies), {tally.turn for tally in tallies})
 
 
 def _wishes(labels: DataFrame, edges: DataFrame) -> DataFrame:
@@ -129,8 +144,3 @@ def _quotas(applicants: DataFrame, rooms: list[int]) -> DataFrame:
         .select(*_ROUTE, (F.col("traded") + F.greatest(room_left, F.lit(0))).alias("quota"))
         .where("quota > 0")
     )
-
-
-def _loads(labels: DataFrame, n_shards: int) -> list[int]:
-    counts = dict(labels.groupBy("shard").count().collect())
-    return [counts.get(shard, 0) for shard in range(n_shards)]
