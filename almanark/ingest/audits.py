@@ -117,6 +117,11 @@ def altered_rows(log: DataFrame) -> DataFrame:
 
 def suspect_rows(log: DataFrame) -> DataFrame:
     """The rows that built-in functions can't clear: altered ones, and some with unusual characters or numbers."""
+    return log.where(~is_cleared())
+
+
+def is_cleared() -> Column:
+    """Whether built-in functions can show that a log row's content gives its fingerprint."""
     row_hash, payload, value = F.col("row_hash"), F.col("payload"), F.col("value")
     as_received = (fingerprint(payload) == row_hash) & F.struct(*flat_fields()).eqNullSafe(flat_record(payload))
 
@@ -126,7 +131,7 @@ def suspect_rows(log: DataFrame) -> DataFrame:
     whole = F.when(value % 1 == 0, value.try_cast("bigint")).cast("string")
     decimals = F.regexp_replace(value.try_cast("decimal(38, 20)").cast("string"), r"(?<=[0-9])0+\z", "")
     as_spelled = spells_hash(F.when(value.isNull(), "null").otherwise(decimals)) | spells_hash(whole)
-    return log.where(~F.when(payload.isNull(), as_spelled).otherwise(as_received).eqNullSafe(True))
+    return F.when(payload.isNull(), as_spelled).otherwise(as_received).eqNullSafe(True)
 
 
 def _spelled_record(value: Column) -> Column:

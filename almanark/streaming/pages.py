@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from almanark.ingest.envelopes import HTTP_OK, read_envelopes
 from almanark.ingest.fetches import accepted_pages, walk_fetches
+from almanark.ingest.known import FingerprintIndex
 from almanark.ingest.loader import find_news
 from almanark.ingest.records import as_log_rows, fingerprinted_records
 from almanark.operators.joins import union_all
@@ -14,7 +15,6 @@ from almanark.plans.warehouse import Warehouse
 from almanark.schemas import FETCH, PAGE, PAGES
 from almanark.sources.keyed import DELETED, KeyedTable
 from almanark.sources.scratch import materialize
-from almanark.sources.table import Table
 from almanark.streaming.runner import start_job
 
 _SALTS = 256
@@ -59,15 +59,17 @@ def ingest_continuously(pages: DataFrame, warehouse: Warehouse, interval: str |
     """Append each unseen record to the raw log once, as soon as its fetch is complete.
 
     Pages of unfinished fetches wait in a table, not in one task's state, so a fetch can have any size.
+    The log is read once, into an index; a batch then looks only at the indicators and dates that it brings.
     """
     state = warehouse.stream_state("page_ingest")
     ledger = KeyedTable(warehouse.spark, f"{state}/envelopes", PAGE)
     held = KeyedTable(warehouse.spark, f"{state}/held_pages", PAGE, PAGES)
+    known = FingerprintIndex(warehouse.raw_log(), f"{state}/fingerprints")
 
     def handle(batch: DataFrame) -> None:
         fetches = materialize(_walk_touched_fetches(batch, ledger))
         earlier = held.read()
-        _release(batch.unionByName(earlier), fetches, warehouse.raw_log())
+        _release(batch.unionByName(earlier), fetches, known)
 
         # Held pages are let go only now that their records are safely in the log.
         waiting = F.col("state") == "waiting"
@@ -84,12 +86,13 @@ def _walk_touched_fetches(batch: DataFrame, ledger: KeyedTable) -> DataFrame:
     return walk_fetches(ledger.matching(materialize(arrived.select(*FETCH).distinct())))
 
 
-def _release(pages: DataFrame, fetches: DataFrame, log: Table) -> None:
+def _release(pages: DataFrame, fetches: DataFrame, known: FingerprintIndex) -> None:
     n_records = fetches.where(F.col("state") == "complete").agg(F.sum("n_records")).first()[0]
     if not n_records:
         return
     records = materialize(fingerprinted_records(accepted_pages(pages, fetches)))
-    version = log.version()
-    news = find_news(records, n_records, log.read())
+    version = known.catch_up()
+    known.consolidate()
+    news = find_news(records, n_records, known.near(records))
     if not news.fingerprints.isEmpty():
-        log.append(as_log_rows(news.records.distinct()), after=version)
+        known.log.append(as_log_rows(news.records.distinct()), after=version)
