@@ -75,20 +75,29 @@ def build_warehouse(
     built |= {"categories_indicateurs": lookup, "stg_indicateurs": panel}
     inspect(*built)
 
-    if outcomes["stg_indicateurs"].status == "ok":
+    def build_features() -> dict[str, DataFrame]:
         warehouse.publish_view("int_indicateurs", wide_panel(panel_view))
-        star = star_models(panel, lookup)
-        stored = run_together(warehouse.spark, (partial(warehouse.publish_table, *model) for model in star.items()))
-        built |= {"int_indicateurs": wide_panel(panel), **dict(zip(star, stored, strict=True))}
-        inspect("int_indicateurs", *star)
-        if outcomes["int_indicateurs"].status == "ok":
-            built["fct_indicateurs_ml"] = store_features(panel, warehouse)
-            inspect("fct_indicateurs_ml")
+        built["int_indicateurs"] = wide_panel(panel)
+        inspect("int_indicateurs")
+        passed = outcomes["int_indicateurs"].status == "ok"
+        return {"fct_indicateurs_ml": store_features(panel, warehouse)} if passed else {}
+
+    if outcomes["stg_indicateurs"].status == "ok":
+        star, features = run_together(warehouse.spark, [partial(store_star, panel, lookup, warehouse), build_features])
+        built |= star | features
+        inspect(*star, *features)
 
     warehouse.table("check_failures").replace(failure_report(failed, built))
     return with_skipped(outcomes)
 
 
+def store_star(panel: DataFrame, lookup: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Replace the four tables of the star side by side, and return them by name."""
+    star = star_models(panel, lookup)
+    stored = run_together(warehouse.spark, (partial(warehouse.publish_table, *model) for model in star.items()))
+    return dict(zip(star, stored, strict=True))
+
+
 def store_features(panel: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace ``fct_indicateurs_ml``, and the ``feature_inputs`` from which it can be refreshed in part."""
     inputs = warehouse.table("feature_inputs").replace(wide_panel(in_feature_years(panel)))
