@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanark.llm import exact_dedup, mixing, packing, quality, secret_scan, sharding, simhash, substring_dedup
-from almanark.llm.documents import doc_id, read_documents, read_labels, text_bytes
+from almanark.llm.documents import doc_id, read_documents, read_labels, row_key, text_bytes
 from almanark.llm.tokenizer import ByteTokenizer
-from almanark.operators.joins import join_null_safe
 
 N_SHARDS = 24
 
@@ -18,6 +17,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many secrets each base rule found, a digest of their spans, and the spans of all rules.
 
     Spans are written ``kind:start:end`` and joined by commas, in the order of their starts and then of the rules.
+    Rows with a null or shared id each get the spans of their own text.
     """
     docs = read_documents(spark, data_dir)
     base_kinds = [rule.kind for rule in secret_scan.BASE_RULES]
@@ -28,16 +28,16 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.sort_array(F.collect_list(spans))["written"], ",")
 
     found = (
-        secret_scan.find_secrets(docs)
-        .groupBy("doc_id")
+        secret_scan.secrets_by_row(docs)
+        .groupBy("key")
         .agg(
             *(F.count_if(F.col("kind") == kind).alias(kind) for kind in base_kinds),
             listed(F.when(F.col("kind").isin(base_kinds), span)).alias("base"),
             listed(span).alias("spans"),
         )
     )
-    return join_null_safe(docs.select(doc_id()), found, ["doc_id"], "left").select(
-        "doc_id",
+    return docs.select(row_key().alias("key")).join(found, "key", "left").select(
+        "key.doc_id",
         *(F.zeroifnull(kind).alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(F.coalesce("base", F.lit("")), 256).alias("base_sha256"),
         F.coalesce("spans", F.lit("")).alias("spans"),

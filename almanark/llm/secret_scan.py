@@ -78,6 +78,11 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, index:
 
     ``index`` is a stored :func:`build_trigram_index` of the documents; without one, the needed lists are built.
     """
+    return secrets_by_row(docs, rules, index).select("key.doc_id", "kind", "start", "end")
+
+
+def secrets_by_row(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, index: DataFrame | None = None) -> DataFrame:
+    """:func:`find_secrets` with the row's ``key`` in place of its id, which tells texts with the same id apart."""
     texts = docs.select(row_key().alias("key"), whole_text().alias("text"), _block(), _bit().alias("bit"))
     queries = {rule: query for rule in rules if (query := trigram_query(rule.pattern)) != ANY_TEXT}
     if queries:
@@ -98,7 +103,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, index:
         matches.withColumn("end", end)
         .where("match.long_enough")
         .select(
-            "key.doc_id",
+            "key",
             F.lit([rule.kind for rule in rules])[F.col("rule")].alias("kind"),
             (F.col("end") - F.col("match.length")).alias("start"),
             "end",

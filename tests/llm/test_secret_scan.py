@@ -121,3 +121,9 @@ def test_report_equals_the_plain_patterns(spark, sample_data, tmp_path):
     report = queries.secret_report(spark, data_folder(tmp_path, rows)).toArrow()
     assert rows_of(report.drop("spans")) == [report_row(*row[:2]) for row in rows]
     assert dict(rows_of(report, "doc_id", "spans"))[5002] == "assign:3:44,hex:12:44,access:50:70,hex:116:140"
+
+
+def test_rows_with_a_null_or_shared_id_report_only_their_own_secrets(spark, tmp_path):
+    rows = [(doc_id, text) for doc_id in (None, 7) for text in (None, "clean", PLANTED[0], PLANTED[1], PLANTED[1])]
+    report = queries.secret_report(spark, data_folder(tmp_path, rows))
+    assert rows_of(report.drop("spans")) == in_order(report_row(*row) for row in rows)
