@@ -3,9 +3,9 @@
 Distinct fingerprints are put in tiles of one population count. Two tiles are compared by exclusive-or and bit
 count, unless their population counts differ by more than the radius, in which case no pair in them can link.
 
-That alone would grow with the square of the corpus. But two linked fingerprints agree in at least one of
-radius + 1 bands of bits, so a large corpus is first dealt into cells by a few bits of each band, and tiles
-meet only within a cell. No link is lost, and the work per fingerprint stays level.
+That alone would grow with the square of the corpus. But two linked fingerprints agree in at least k of
+radius + k bands of bits, so a large corpus is first dealt into cells by the bits of every k bands, and tiles
+meet only within a cell (Manku, Jain and Das Sarma, 2007). No link is lost, and cells keep their size.
 
 A null or wordless text has the fingerprint zero and links like any other. Every row gets a result, also if
 repeated or with a null id. A group is named by its smallest id, or by null if it has none.
@@ -14,7 +14,7 @@ repeated or with a null id. A group is named by its smallest id, or by null if i
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import xxhash
@@ -58,6 +58,22 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * votes > n_shingles).tobytes(), signed=True)
 
 
+def cell_masks(n_fingerprints: int, radius: int = RADIUS, cell_size: int = CELL_SIZE) -> list[int]:
+    """Bit masks of which at least one shows any two linked fingerprints as equal, chosen for the least work.
+
+    A small corpus gets the empty mask and so one cell. Single bands serve until their bits no longer give
+    enough cells, at some billions of fingerprints; then pairs or triples of narrower bands take over.
+    """
+    wanted_bits = math.ceil(math.log2(max(n_fingerprints / cell_size, 1)))
+    choices = [[0]]
+    for agreeing in (1, 2, 3):
+        width = 64 // (radius + agreeing)
+        used = 2 ** min(math.ceil(wanted_bits / agreeing), width) - 1
+        bands = [used << band * width for band in range(radius + agreeing)]
+        choices.append(list(map(sum, combinations(bands, agreeing))))
+    return min(choices, key=lambda masks: len(masks) / 2 ** min(masks[0].bit_count(), wanted_bits))
+
+
 def link_fingerprints(
     fingerprints: DataFrame, radius: int = RADIUS, tile_size: int = TILE_SIZE, cell_size: int = CELL_SIZE
 ) -> DataFrame:
@@ -68,7 +84,7 @@ def link_fingerprints(
     """
     members = fingerprints.select(
         "fingerprint",
-        F.explode(_cells(fingerprints.count(), radius, cell_size)).alias("cell"),
+        F.explode(_cells(cell_masks(fingerprints.count(), radius, cell_size))).alias("cell"),
         F.bit_count("fingerprint").alias("population"),
     )
     ranked = with_rank(members, ["cell", "population"], ["fingerprint"], "rank")
@@ -126,15 +142,10 @@ def _first(key: str) -> Column:
     return F.min_by(key, F.struct(F.col(key)["doc_id"].isNull(), key))
 
 
-def _cells(n_fingerprints: int, radius: int, cell_size: int) -> Column:
-    """The cells that a fingerprint belongs to: one per band, or a single one where bands would save nothing."""
-    n_bands = radius + 1
-    band_bits = 64 // n_bands
-    bits = min(math.ceil(math.log2(max(n_fingerprints / cell_size, 1))), band_bits)
-    if 2**bits <= n_bands:
-        return F.array(F.lit(0))
-    keys = (F.shiftright("fingerprint", band * band_bits).bitwiseAND(2**bits - 1) for band in range(n_bands))
-    return F.array(*(key * n_bands + band for band, key in enumerate(keys)))
+def _cells(masks: list[int]) -> Column:
+    """A fingerprint's cell under each mask. Cells whose hashes collide are merely compared together."""
+    signed = np.array(masks, np.uint64).view(np.int64).tolist()
+    return F.array(*(F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in signed))
 
 
 def _compare_tiles(pairs: list[tuple], radius: int) -> list[np.ndarray]:

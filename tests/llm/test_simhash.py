@@ -2,12 +2,13 @@
 
 import random
 import re
+from itertools import combinations
 
 import pytest
 import xxhash
 
 from almanark.llm import queries
-from almanark.llm.simhash import drop_near_copies, find_near_copies, link_fingerprints, simhash
+from almanark.llm.simhash import CELL_SIZE, cell_masks, drop_near_copies, find_near_copies, link_fingerprints, simhash
 from almanark.sources.literals import literal_frame
 from tests.comparing import rows_of
 from tests.llm.corpus import data_folder, documents, in_order, odd_rows, prose, stored_rows, words_of
@@ -56,6 +57,14 @@ def test_fingerprint_equals_counting_bits(text):
     assert simhash(text.encode()) == signed(plain_simhash(text))
 
 
+@pytest.mark.parametrize(("n_fingerprints", "n_masks"), [(0, 1), (10**5, 1), (10**7, 4), (10**11, 10), (10**13, 20)])
+def test_cells_keep_their_size_and_some_mask_hides_any_three_bits(n_fingerprints, n_masks):
+    masks = cell_masks(n_fingerprints)
+    assert len(masks) == n_masks and all(n_fingerprints / 2 ** mask.bit_count() <= 4 * CELL_SIZE for mask in masks)
+    differences = map(sum, combinations([1 << bit for bit in range(64)], 3))
+    assert all(any(not mask & difference for mask in masks) for difference in differences)
+
+
 @pytest.mark.parametrize(("tile_size", "cell_size"), [(2048, 32_768), (16, 40)])
 def test_tiles_and_cells_lose_no_link(spark, tile_size, cell_size):
     chance, values = random.Random(6), {0, 7, 15, 2**64 - 1, 2**63}
