@@ -7,7 +7,8 @@ when no candidate survives, or when the survivors have the full length.
 
 A short level needs just one of its windows from each full window, if equal full windows choose the same one.
 It takes that with the least hash, which neighbours mostly share, so it shuffles one row per twenty words or
-so and still misses nothing. Full windows are compared by 96 bits of hash.
+so and still misses nothing. The last level needs every window, and compares them by 96 bits of hash. Survivors
+that are alike are first put side by side, so that most of their windows are settled without being shuffled.
 
 Null, empty and short texts lose nothing. Repeats within one id don't count, so repeated rows don't erase each
 other. A row with a null id is neither earlier nor later than another, and is left alone.
@@ -30,9 +31,10 @@ ship_with_tasks(__name__)
 
 DEFAULT_WINDOW = 50
 
-# A stretch is consecutive words of the document (doc_id, content), from word number `origin` on.
+# A stretch is consecutive words of the document (doc_id, content), from word number `origin` on. Its `anchor` is
+# the least hash that it was found to share, which copies of a passage mostly have in common.
 _STRETCH = ["doc_id", "content", "origin"]
-_STRETCHES = "doc_id bigint, content bigint, origin int, words binary"
+_STRETCHES = "doc_id bigint, content bigint, origin int, words binary, anchor bigint"
 _PROBES = (
     "doc_id bigint, content bigint, origin int, has_earlier boolean, has_later boolean, "
     "n_covered int, start int, hash bigint, check int"
@@ -47,15 +49,16 @@ def find_repeated_spans(docs: DataFrame, window: int = DEFAULT_WINDOW, doublings
     lengths = sorted({-(-window // 2**halvings) for halvings in range(doublings + 1)})
     stretches = _whole_documents(docs).where("doc_id IS NOT NULL")
     for length in lengths:
-        probes = map_chunks(stretches, partial(_probe_chunk, length=length, window=window), _PROBES)
         if length == lengths[0]:
             # The caller's rows may come in another order when a task is rerun, and so in other chunks.
-            probes = materialize(probes)
+            probes = materialize(_probes(stretches, length, window))
+        else:
+            probes = _probes(_alike_together(stretches) if length == window else stretches, length, window)
         spans = materialize(_merge_overlaps(_repeated(probes, later_only=length == window), window))
         if length == window or spans.isEmpty():
             break
         stretches = materialize(flat_map(_with_spans(stretches, spans, _STRETCH, "inner"), _cut_out, _STRETCHES))
-    return _merge_overlaps(spans.withColumn("origin", F.lit(0)), 1).drop("origin")
+    return _merge_overlaps(spans.withColumn("origin", F.lit(0)), 1).drop("origin", "anchor")
 
 
 def remove_repeated_spans(docs: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
@@ -70,6 +73,17 @@ def _whole_documents(docs: DataFrame) -> DataFrame:
     return keyed.select("key.*", F.lit(0).alias("origin"), "words")
 
 
+def _alike_together(stretches: DataFrame) -> DataFrame:
+    """Stored stretches in the order of their anchors. Ranges cut a very common anchor among many tasks."""
+    order = ["anchor", *_STRETCH]
+    return stretches.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def _probes(stretches: DataFrame, length: int, window: int) -> DataFrame:
+    probe = partial(_probe_chunk, length=length, window=window)
+    return map_chunks(stretches.select(*_STRETCH, "words"), probe, _PROBES)
+
+
 def _repeated(probes: DataFrame, later_only: bool) -> DataFrame:
     """The spans of the probes that an earlier document shares or, unless ``later_only``, any other document.
 
@@ -81,7 +95,10 @@ def _repeated(probes: DataFrame, later_only: bool) -> DataFrame:
     if not later_only:
         shared |= F.col("has_later") | (F.col("doc_id") < F.max("doc_id").over(same))
     repeated = probes.withColumn("shared", shared).where("shared")
-    return repeated.select(*_STRETCH, "start", (F.col("start") + F.col("n_covered")).alias("end"))
+    # No level follows the last, so its many spans need not carry their hashes through another shuffle.
+    anchor = F.lit(0) if later_only else F.col("hash")
+    end = F.col("start") + F.col("n_covered")
+    return repeated.select(*_STRETCH, "start", end.alias("end"), anchor.alias("anchor"))
 
 
 def _merge_overlaps(spans: DataFrame, window: int) -> DataFrame:
@@ -91,16 +108,17 @@ def _merge_overlaps(spans: DataFrame, window: int) -> DataFrame:
     marked = spans.withColumn("opens", F.coalesce(F.col("start") > reach - window + 1, F.lit(True)))
     run = F.count_if("opens").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     runs = marked.withColumn("run", run).groupBy(*_STRETCH, "run")
-    return runs.agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run")
+    bounds = F.min("start").alias("start"), F.max("end").alias("end")
+    return runs.agg(*bounds, F.min("anchor").alias("anchor")).drop("run")
 
 
 def _with_spans(stretches: DataFrame, spans: DataFrame, on: list[str], how: str) -> DataFrame:
-    listed = spans.groupBy(*on).agg(F.sort_array(F.collect_list(F.array("start", "end"))).alias("spans"))
-    return stretches.join(broadcast_if_small(listed, spans.count()), on, how).select(*stretches.columns, "spans")
+    listed = spans.groupBy(*on).agg(F.sort_array(F.collect_list(F.array(spans.drop(*on).columns))).alias("spans"))
+    return stretches.join(broadcast_if_small(listed, spans.count()), on, how).select(*_STRETCH, "words", "spans")
 
 
 def _probe_chunk(chunk: list[tuple], length: int, window: int) -> list[np.ndarray]:
-    """The columns of ``_PROBES`` for a chunk of stretches."""
+    """The columns of ``_PROBES`` for a chunk of stretches. Consecutive settled probes become one."""
     *keys, texts = zip(*chunk)
     probes = [_probe_stretch(word_hashes(text.split()), length, window) for text in texts]
     sizes = [len(probe[0]) for probe in probes]
@@ -114,7 +132,12 @@ def _probe_chunk(chunk: list[tuple], length: int, window: int) -> list[np.ndarra
     group = np.empty(len(order), np.int64)
     group[order] = np.cumsum(opens) - 1
     least, greatest = (pick.reduceat(ids[order], np.flatnonzero(opens))[group] for pick in (np.minimum, np.maximum))
-    return [ids, contents, origins, ids > least, ids < greatest, n_covered, origins + starts, hashes, checks]
+
+    settled = ids > least
+    firsts = np.flatnonzero((starts == 0) | ~(settled & np.roll(settled, 1)))
+    n_covered[firsts] = np.maximum.reduceat(starts + n_covered, firsts) - starts[firsts]
+    columns = ids, contents, origins, settled, ids < greatest, n_covered, origins + starts, hashes, checks
+    return [column[firsts] for column in columns]
 
 
 def _probe_stretch(words: np.ndarray, length: int, window: int) -> tuple[np.ndarray, ...]:
@@ -136,8 +159,8 @@ def _sliding_min(values: np.ndarray, span: int) -> np.ndarray:
 
 def _cut_out(identifier: int, content: int, origin: int, text: bytes, spans: list[list[int]]) -> Iterator[tuple]:
     words = text.split()
-    for start, end in spans:
-        yield identifier, content, start, b" ".join(words[start - origin : end - origin])
+    for start, end, anchor in spans:
+        yield identifier, content, start, b" ".join(words[start - origin : end - origin]), anchor
 
 
 def _remove(identifier: int | None, _content: int, _origin: int, text: bytes, spans: list | None) -> Iterator[tuple]:

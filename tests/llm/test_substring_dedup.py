@@ -77,3 +77,18 @@ def test_doubling_stops_once_no_candidate_survives(spark, monkeypatch):
     docs = documents(spark, [*((n, prose(200, n)) for n in range(5)), (5, prose(200, 0))])
     assert rows_of(find_repeated_spans(docs), "doc_id", "start", "end") == [(5, 0, 200)]
     assert levels == [(13, 6), (25, 2), (50, 2)]
+
+
+def test_copies_in_different_tasks_send_the_windows_of_few_to_the_last_shuffle(spark, monkeypatch):
+    shuffled, real_map = {}, substring_dedup.map_chunks
+
+    def counting_map(stretches, probe, schema):
+        probes = real_map(stretches, probe, schema)
+        shuffled[probe.keywords["length"]] = probes.count()
+        return probes
+
+    monkeypatch.setattr(substring_dedup, "map_chunks", counting_map)
+    rows = [(n, prose(249, n % 10)) for n in range(80)]
+    spans = find_repeated_spans(documents(spark, rows).repartition(8))
+    assert rows_of(spans, "doc_id", "start", "end") == [(n, 0, 249) for n in range(10, 80)]
+    assert shuffled[50] < 80 * 200 / 3
