@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from almanark.operators.bloom import build_bloom_filter, probe_bloom_filter
+from almanark.operators.joins import union_all
 from almanark.sources.inputs import table_location
 from almanark.sources.scratch import materialize
 
@@ -11,6 +13,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 # The most entries of a few numbers each that are ever broadcast; about 100 MB as a hash table.
 MAX_BROADCAST_ENTRIES = 1_000_000
 
+# The most keys whose Bloom filter is ever broadcast; 70 MB of bits.
+MAX_SCREENED_KEYS = 40_000_000
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus: ``doc_id``, ``text``, ``source`` and whatever else was stored with them."""
@@ -47,6 +52,32 @@ def broadcast_if_small(rows: DataFrame, n_entries: int) -> DataFrame:
     return F.broadcast(rows) if n_entries <= MAX_BROADCAST_ENTRIES else rows
 
 
+def screen(rows: DataFrame, decisions: DataFrame, on: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a decision, and those that certainly have none. Neither part is shuffled.
+
+    Where the decisions are too many for a broadcast filter, every row may have one.
+    """
+    digest = F.xxhash64(*on).alias("digest")
+    keys = materialize(decisions.select(digest))
+    if keys.count() > MAX_SCREENED_KEYS:
+        return rows, rows.limit(0)
+    blocks = F.broadcast(materialize(build_bloom_filter(keys, "digest")))
+    probed = probe_bloom_filter(rows.select(digest, F.struct("*").alias("row")), "digest", blocks, "suspect")
+    return probed.where("suspect").select("row.*"), probed.where("NOT suspect").select("row.*")
+
+
+def join_decisions(rows: DataFrame, decisions: DataFrame, on: list[str], how: str, n_entries: int) -> DataFrame:
+    """An inner or left join of texts to decisions that hold ``n_entries`` in all, which moves few of the texts.
+
+    Few decisions are broadcast. Otherwise only the rows that :func:`screen` suspects are shuffled.
+    """
+    if n_entries <= MAX_BROADCAST_ENTRIES:
+        return rows.join(F.broadcast(decisions), on, how)
+    suspects, others = screen(rows, decisions, on)
+    joined = suspects.join(decisions, on, how)
+    return union_all([joined, others]) if how == "left" else joined
+
+
 def take_copies(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFrame:
     """Each document as often as decided, with all its columns.
 
@@ -57,7 +88,8 @@ def take_copies(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFrame
     n_changes, n_repeated = changes.agg(F.count("*"), F.count_if(F.col("n_rows") > 1)).first()
     rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
     if n_repeated:
-        rows = rows.groupBy("key").agg(F.max_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
-    decided = rows.join(broadcast_if_small(changes, n_changes), "key", "left")
+        repeated, single = screen(rows, changes.where("n_rows > 1"), ["key"])
+        rows = single.union(repeated.groupBy("key").agg(F.max_by("row", F.xxhash64(F.to_json("row")))))
+    decided = join_decisions(rows, changes, ["key"], "left", n_changes)
     copies = F.array_repeat(F.lit(True), F.coalesce("copies", F.lit(1)).cast("int"))
     return decided.select("row", F.explode(copies)).select("row.*")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from almanark.llm.batches import flat_map, map_chunks
-from almanark.llm.documents import broadcast_if_small, row_key, text_bytes
+from almanark.llm.documents import join_decisions, row_key, text_bytes
 from almanark.llm.hashing import window_hashes, word_hashes
 from almanark.session import ship_with_tasks
 from almanark.sources.scratch import materialize
@@ -114,7 +114,7 @@ def _merge_overlaps(spans: DataFrame, window: int) -> DataFrame:
 
 def _with_spans(stretches: DataFrame, spans: DataFrame, on: list[str], how: str) -> DataFrame:
     listed = spans.groupBy(*on).agg(F.sort_array(F.collect_list(F.array(spans.drop(*on).columns))).alias("spans"))
-    return stretches.join(broadcast_if_small(listed, spans.count()), on, how).select(*_STRETCH, "words", "spans")
+    return join_decisions(stretches, listed, on, how, spans.count()).select(*_STRETCH, "words", "spans")
 
 
 def _probe_chunk(chunk: list[tuple], length: int, window: int) -> list[np.ndarray]:
