@@ -33,6 +33,13 @@ def json_integer(document: Column, path: str) -> Column:
     return F.when(written_as == "BIGINT", F.try_variant_get(document, path, "bigint"))
 
 
+def json_text(value: Column) -> Column:
+    """A variant as text. Unlike a cast, this doesn't make the number ``2019.0`` look like the integer ``2019``."""
+    text = value.try_cast("string")
+    lost_fraction = F.schema_of_variant(value).startswith("DECIMAL") & text.try_cast("bigint").isNotNull()
+    return F.when(lost_fraction, F.concat(text, F.lit(".0"))).otherwise(text)
+
+
 def finite_number(text: Column) -> Column:
     """The text as a double if it spells a finite decimal number, else null."""
     return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almanark.functions.fingerprint import canonical_records, fingerprint
-from almanark.functions.json_values import accept_repeated_keys, finite_number
+from almanark.functions.json_values import accept_repeated_keys, finite_number, json_text
 from almanark.schemas import PAGE
 
 RECORD_COLUMNS = ("indicator", "country", "countryiso3code", "date", "value", "obs_status")
@@ -12,7 +12,7 @@ RECORD_COLUMNS = ("indicator", "country", "countryiso3code", "date", "value", "o
 # The fields that have a column in the log. The value is read as text, because some arrive quoted.
 _RECORD = (
     "struct<indicator: struct<id: string, value: string>, country: struct<value: string>, "
-    "countryiso3code: string, date: string, value: string, obs_status: string>"
+    "countryiso3code: string, date: variant, value: string, obs_status: string>"
 )
 
 
@@ -72,7 +72,8 @@ def _parsed(payload: Column) -> Column:
 
 def _log_fields(record: Column) -> list[Column]:
     return [
-        *(record[name].alias(name) for name in ("indicator", "country", "countryiso3code", "date")),
+        *(record[name].alias(name) for name in ("indicator", "country", "countryiso3code")),
+        json_text(record["date"]).alias("date"),
         finite_number(record["value"]).alias("value"),
         record["obs_status"].alias("obs_status"),
     ]

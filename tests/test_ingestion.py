@@ -20,7 +20,14 @@ from almanark.ingest.paging import RecordedService, land_pages, plan_run
 from almanark.models.staging import long_panel
 from almanark.plans import refresh
 from almanark.plans.restart_drill import Interrupted, StopsWhileWriting
-from almanark.queries.ingestion import fingerprint_audit, json_load_inferred, lookback_shortfall, paged_api_scan
+from almanark.queries.ingestion import (
+    fetch_indicators,
+    fingerprint_audit,
+    incremental_ingest,
+    json_load_inferred,
+    lookback_shortfall,
+    paged_api_scan,
+)
 from almanark.queries.steps import check_not_empty
 from almanark.sources.inputs import read_pages, read_raw_data
 from almanark.sources.service import LiveService, http_get
@@ -52,6 +59,15 @@ def test_successive_loads(spark, warehouse, batches, n_logged, current):
     assert rows_of(long_panel(log.read()), "valeur") == [(current,)]
 
 
+@pytest.mark.parametrize("job", [fetch_indicators, incremental_ingest])
+def test_a_date_with_a_fraction_does_not_pass_for_a_year(spark, tmp_path, job):
+    dates = [2019.0, 2019, "2019", "2019.0", 2019.5, 10**20, True, None]
+    sent = [record(number, date=date) for number, date in enumerate(dates)]
+    loaded = job(spark, data_folder(tmp_path, pages=[page(sent)]))
+    expected = ["2019.0", "2019", "2019", "2019.0", "2019.5", str(10**20), "true", None]
+    assert rows_of(loaded, "value", "date") == list(enumerate(expected))
+
+
 def test_repeated_load_writes_nothing(spark, warehouse):
     log, [pages] = warehouse.raw_log(), runs_of(spark, [[1, 2]])
     ingest_pages(pages, log)
