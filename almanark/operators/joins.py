@@ -16,7 +16,7 @@ MAX_BROADCAST_DIGESTS = 8_000_000
 _SCREENING_RATIO = 20
 
 # The most key values that are listed in a filter for a scan.
-_MAX_LISTED_KEYS = 64
+MAX_LISTED_KEYS = 1_024
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -40,14 +40,16 @@ def join_salted(
     return join_null_safe(salted, copies, [*on, "_salt"], how).drop("_salt")
 
 
-def likely_among(keys: DataFrame, column: str) -> Column:
+def likely_among(keys: DataFrame, column: str, max_listed: int = MAX_LISTED_KEYS) -> Column:
     """A filter that lets through every row with one of the keys' values in ``column``, and perhaps others.
 
-    If the values are few it lists them, so that a scan of sorted files skips nearly all the rest.
+    It lists up to ``max_listed`` values, so that a scan of sorted files skips nearly all the rest. Of more
+    values it states the range.
     """
-    values = [row[0] for row in keys.select(column).distinct().take(_MAX_LISTED_KEYS + 1)]
-    if len(values) > _MAX_LISTED_KEYS:
-        return F.lit(True)
+    values = [row[0] for row in keys.select(column).distinct().take(max_listed + 1)]
+    if len(values) > max_listed:
+        least, greatest = keys.agg(F.min(column), F.max(column)).first()
+        return F.col(column).between(least, greatest) | F.col(column).isNull()
     listed = F.col(column).isin([value for value in values if value is not None])
     return listed | F.col(column).isNull() if None in values else listed
 

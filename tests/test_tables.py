@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from almanark.operators.joins import likely_among
 from almanark.session import settings
 from almanark.sources import scratch
 from almanark.sources.folder import OwnFolder
@@ -136,6 +137,14 @@ def test_with_a_version_order_an_older_row_replaces_nothing(spark, tmp_path, max
     assert rows_of(table.read()) == [(None, 6), ("a", 5), ("b", 5)]
 
 
+@pytest.mark.parametrize(("max_listed", "passing"), [(1_024, range(300, 700, 2)), (10, range(300, 699))])
+def test_hundreds_of_keys_still_narrow_a_scan(spark, max_listed, passing):
+    stored = literal_frame(spark, [(key,) for key in (None, *range(1_000))], "key int")
+    wanted = literal_frame(spark, [(key,) for key in (None, *range(300, 700, 2))], "key int")
+    nearby = stored.where(likely_among(wanted, "key", max_listed))
+    assert {key for (key,) in nearby.collect()} == {None, *passing}
+
+
 def test_working_space_lies_in_the_configured_folder_and_a_scope_frees_only_its_own(spark):
     configured = spark.conf.get(scratch.CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     lasting = scratch.materialize(numbers(spark, 1))
