@@ -3,12 +3,11 @@
 The canonical text has keys sorted at every level, one space after each comma and colon, and non-ASCII
 characters as lower-case escapes. Integers stay integers, and other numbers become the shortest text of their
 double. So a record keeps its fingerprint however the service orders, spaces or escapes it. Spark's JSON writer
-has no such mode, which makes this the one step of ingestion that runs in Python, a batch of pages at a time.
+has no such mode, which makes this the one step of ingestion that runs in Python, a page at a time.
 """
 
 import json
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,16 +21,6 @@ def fingerprint(payload: Column) -> Column:
     return F.sha2(payload, 256)
 
 
-def canonical_records(body: Column) -> Column:
-    """The canonical text of each record in the body of a good page, as an array."""
-
-    @F.arrow_udf("array<string>")
-    def canonicalise(bodies: pa.Array) -> pa.Array:
-        return pa.array([canonical_texts(page.as_py()) for page in bodies], pa.list_(pa.string()))
-
-    return canonicalise(body)
-
-
 def canonical_texts(body: str) -> list[str]:
     """The canonical text of each record in one ``[metadata, records]`` body."""
     return list(map(json.JSONEncoder(sort_keys=True, check_circular=False).encode, json.loads(body)[1]))

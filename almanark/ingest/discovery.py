@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from almanark.functions.json_values import accept_repeated_keys
+from almanark.ingest.bodies import explode_bodies
 from almanark.session import moved_to, ship_with_tasks, side_session
 from almanark.sources.table import Table
 
@@ -23,12 +24,7 @@ _BETWEEN_VALUES = re.compile(r"[\s,]*")
 
 def export_records(accepted: DataFrame, location: str) -> None:
     """Write the pages' records as JSON lines. Each keeps its own text, so no number loses a digit."""
-
-    @F.arrow_udf("array<string>")
-    def received_records(bodies: pa.Array) -> pa.Array:
-        return pa.array([list(_record_lines(body.as_py())) for body in bodies], pa.list_(pa.string()))
-
-    accepted.select(F.explode(received_records("body"))).write.text(location)
+    explode_bodies(accepted.select("body"), _record_lines).write.text(location)
 
 
 def load_with_detected_schema(spark: SparkSession, location: str, table: Table) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almanark.functions.fingerprint import canonical_records, fingerprint
+from almanark.functions.fingerprint import canonical_texts, fingerprint
 from almanark.functions.json_values import accept_repeated_keys, finite_number, json_text
+from almanark.ingest.bodies import explode_bodies
 from almanark.schemas import PAGE
 
 RECORD_COLUMNS = ("indicator", "country", "countryiso3code", "date", "value", "obs_status")
@@ -29,7 +30,7 @@ def fingerprinted_records(accepted: DataFrame) -> DataFrame:
 
     Fields are not extracted yet: most records turn out to be known and never need them.
     """
-    payloads = accepted.select("run_at", F.explode(canonical_records(F.col("body"))).alias("payload"))
+    payloads = explode_bodies(accepted.select("run_at", "body"), canonical_texts)
     return payloads.select(fingerprint(F.col("payload")).alias("row_hash"), "run_at", "payload")
 
 
