@@ -8,7 +8,7 @@ import pytest
 from almanark.functions import fingerprint
 from almanark.functions.fingerprint import canonical_texts
 from almanark.ingest import records
-from almanark.queries import warehouse
+from almanark.queries import ingestion, warehouse
 from almanark.session import settings
 from tests.builders import data_folder, hash_of, logged, month, page, page_frame, record, response
 from tests.comparing import rows_of
@@ -61,3 +61,9 @@ def test_refresh_holds_few_pages_at_a_time(spark, bulky_data, most_text_held):
     report = warehouse.full_refresh(spark, bulky_data)
     assert ("raw_data", "ok", 2) in rows_of(report, "relation", "status", "row_count")
     assert most_text_held() < FEW_MEGABYTES
+
+
+def test_growing_log_holds_few_pages_at_a_time(spark, bulky_data, most_text_held):
+    found = ingestion.log_schema_evolution(spark, bulky_data)
+    assert rows_of(found, "row_hash", "field", "number_value") == [(hash_of(NEW), "wave", 3)]
+    assert most_text_held() < FEW_MEGABYTES
