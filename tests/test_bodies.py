@@ -8,7 +8,7 @@ import pytest
 from almanark.functions import fingerprint
 from almanark.functions.fingerprint import canonical_texts
 from almanark.ingest import records
-from almanark.queries import ingestion, warehouse
+from almanark.queries import ingestion, streams, warehouse
 from almanark.session import settings
 from tests.builders import data_folder, hash_of, logged, month, page, page_frame, record, response
 from tests.comparing import rows_of
@@ -67,3 +67,9 @@ def test_growing_log_holds_few_pages_at_a_time(spark, bulky_data, most_text_held
     found = ingestion.log_schema_evolution(spark, bulky_data)
     assert rows_of(found, "row_hash", "field", "number_value") == [(hash_of(NEW), "wave", 3)]
     assert most_text_held() < FEW_MEGABYTES
+
+
+def test_stream_holds_few_pages_at_a_time_however_many_a_batch_brings(spark, bulky_data, most_text_held):
+    appended = streams.stream_page_ingest(spark, bulky_data)
+    assert rows_of(appended, "row_hash", "value") == [(hash_of(NEW), 2)]
+    assert most_text_held() < FEW_MEGABYTES
