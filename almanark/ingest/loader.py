ingest_restart: read the old log once across attempts

Symptom: Every attempt at a load counted the whole raw log and shuffled all its fingerprints again, though an earlier attempt had made the same comparison.
Evidence: On 0.10 GB ingest_restart read 21,385,108 rows in 29 scans and 56 stages, shuffled 967 MB and took 446 CPU seconds a GB; its largest task held 53 MB.
Fix: The new fingerprints are stored under the log version they were compared with, so a retry reads only later appends, or the whole log after a rewrite; a log whose files are too small for screening to pay is no longer counted first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 948 -> 1072 s, shuffle 9.15 -> 5.56 GB, spill 0.00 -> 0.00 GB, read 6.76 -> 4.26 GB, longest task 15 -> 23 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5258 -> 4179 s, shuffle 55.13 -> 33.45 GB, spill 0.00 -> 0.00 GB, read 40.57 -> 25.59 GB, longest task 64 -> 60 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1236 -> 1047 s, shuffle 9.15 -> 5.56 GB, spill 0.00 -> 0.00 GB, read 6.76 -> 4.26 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -5,6 +5,8 @@ a value going from A to B and back to A stays at B; ``audits.missed_reversions``
 """
 
 import logging
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,12 +14,15 @@ from pyspark.sql import functions as F
 
 from almanark.ingest.fetches import review_pages
 from almanark.ingest.records import as_log_rows, fingerprinted_records
-from almanark.operators.joins import first_sightings, union_all
+from almanark.operators.joins import first_sightings, union_all, worth_screening
 from almanark.sources.scratch import materialize, scratch_location
-from almanark.sources.table import Table
+from almanark.sources.table import Table, table_names
 
 logger = logging.getLogger(__name__)
 
+# The least room that a SHA-256 takes in a file, however well it is compressed.
+_FINGERPRINT_BYTES = 32
+
 
 class NoRecordsError(ValueError):
     """No indicator of any run yielded a record."""
@@ -54,14 +59,15 @@ def ingest_pages(
     always compared with the whole log; if another writer changes it meanwhile, the load fails.
 
     Attempts at the same pages may share a ``work_dir``. One that finds the fingerprinted records stored there
-    starts from them instead of parsing the pages again.
+    starts from them instead of parsing the pages again, and reads only the part of the log that no earlier
+    attempt has compared them with.
     """
     work_dir = work_dir or scratch_location(log.spark, "load")
     fetch_report = fetch_report or Table(log.spark, f"{work_dir}/fetch_report")
     fetches, records, n_fetched = _stage_records(pages, fetch_report, Table(log.spark, f"{work_dir}/records"))
 
     version = log.version()
-    news = find_news(records, n_fetched, log.read())
+    news = _stage_news(records, n_fetched, log, version, work_dir)
     appended = as_log_rows(news.records)
     if not news.fingerprints.isEmpty():
         appended = log.append(appended, after=version)
@@ -78,10 +84,15 @@ def ingest_pages(
     return Ingestion(appended, runs, n_fetched, n_appended)
 
 
-def find_news(records: DataFrame, n_records: int, history: DataFrame) -> News:
-    """What is new among ``n_records`` stored, fingerprinted records: in neither the history nor an earlier run."""
-    fingerprints = materialize(first_sightings(records, history, "row_hash", "run_at", batch_rows=n_records))
-    return News(fingerprints, records.join(fingerprints, ["row_hash", "run_at"], "left_semi"))
+def find_news(
+    records: DataFrame, n_records: int | None, history: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize
+) -> News:
+    """What is new among stored, fingerprinted records: in neither the history nor an earlier run.
+
+    Given ``n_records``, an upper bound on their number, the history is counted and, if far larger, screened.
+    ``store`` writes the new fingerprints and returns them as read back.
+    """
+    return _news_among(records, store(first_sightings(records, history, "row_hash", "run_at", batch_rows=n_records)))
 
 
 def require_records(n_fetched: int) -> None:
@@ -93,12 +104,38 @@ def require_records(n_fetched: int) -> None:
 def _stage_records(pages: DataFrame, fetch_report: Table, staged: Table) -> tuple[DataFrame, DataFrame, int]:
     """The fetches' verdicts, the stored fingerprinted records and their number."""
     if staged.exists():
-        records = staged.read()
-        return fetch_report.read(), records, records.count()
+        fetches = fetch_report.read()
+        return fetches, staged.read(), fetches.agg(F.zeroifnull(F.sum("received"))).first()[0]
     review = review_pages(pages, fetch_report)
     return review.fetches, staged.replace(fingerprinted_records(review.accepted)), review.n_records
 
 
+def _stage_news(records: DataFrame, n_records: int, log: Table, version: int, work_dir: str) -> News:
+    """What a version of the log lacks. The fingerprints are stored by log and version, for later attempts.
+
+    Appends can only make fewer records new, so what an earlier attempt found is compared with just the rows
+    appended since. A rewrite may have removed rows, so after one the whole log is read again.
+    """
+    location = f"{work_dir}/news-{uuid.uuid5(uuid.NAMESPACE_URL, log.location).hex}"
+
+    def staged(at_version: int) -> Table:
+        return Table(log.spark, f"{location}/{at_version}", records.select("row_hash", "run_at").schema)
+
+    compared = max(map(int, table_names(log.spark, location)), default=-1)
+    if not log.base()[0] <= compared <= version:
+        # A log whose files have too little room for screening to pay need not be counted.
+        may_screen = worth_screening(n_records, log.size() // _FINGERPRINT_BYTES)
+        return find_news(records, n_records if may_screen else None, log.read(), staged(version).replace)
+    new = staged(compared).read()
+    if compared < version:
+        new = find_news(new, n_records, log.written_since(compared), staged(version).replace).fingerprints
+    return _news_among(records, new)
+
+
+def _news_among(records: DataFrame, fingerprints: DataFrame) -> News:
+    return News(fingerprints, records.join(fingerprints, ["row_hash", "run_at"], "left_semi"))
+
+
 def _summarise_runs(fetches: DataFrame, appended: DataFrame) -> DataFrame:
     new = appended.select(F.col("inserted_at").alias("run_at"), F.lit(1).alias("new"))
     counts = union_all([fetches.select("run_at", "received"), new])

@@ -59,6 +59,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
+def worth_screening(batch_rows: int, history_rows: int) -> bool:
+    """Whether a history is so much larger than a batch that :func:`first_sightings` gains by screening it."""
+    return history_rows > _SCREENING_RATIO * batch_rows
+
+
 def first_sightings(
     batch: DataFrame, history: DataFrame, key: str, time: str, batch_rows: int | None = None
 ) -> DataFrame:
@@ -73,7 +78,7 @@ def first_sightings(
     """
     seen = history.select(key, F.lit(True).alias("_seen"))
     fits = batch_rows is not None and batch_rows <= MAX_BROADCAST_DIGESTS
-    if fits and seen.count() > _SCREENING_RATIO * batch_rows:
+    if fits and worth_screening(batch_rows, seen.count()):
         digests = F.broadcast(batch.select(F.xxhash64(key).alias("_digest")))
         seen = seen.join(digests, F.xxhash64(key) == F.col("_digest"), "left_semi")
     by_key = union_all([batch.select(key, time), seen]).groupBy(key)

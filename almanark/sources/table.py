@@ -112,6 +112,10 @@ class Table:
         """The plain Parquet folders that make up the table now, for use by other tools."""
         return [self._data_location(name) for name in self._current_commits()]
 
+    def size(self) -> int:
+        """The bytes of the files that make up the table now."""
+        return sum(Folder(self.spark, folder).size() for folder in self.folders())
+
     def base(self) -> tuple[int, str | None]:
         """Version and location of the snapshot that the appends are added to; 0 and None if there is none."""
         starts = [name for name in self._current_commits() if _kind(name) in _STARTS]
