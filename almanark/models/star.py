@@ -13,6 +13,17 @@ from almanark.schemas import FACT_KEY, OBSERVATION
 _REGISTER_FIELDS = ("region", "income_level")
 
 
+def panel_members(panel: DataFrame) -> DataFrame:
+    """Each year with its ``n_rows``, and each country and indicator under each of its names, from one pass.
+
+    A row is null in the columns of the other two kinds. Dimensions leave out null keys, so these few rows give
+    the same dimensions as the panel itself.
+    """
+    year, country, indicator = ["annee"], ["pays_code", "pays_nom"], ["indicateur_code", "indicateur_nom"]
+    members = panel.groupingSets([year, country, indicator], *year, *country, *indicator)
+    return members.agg(F.when(F.grouping("annee") == 0, F.count("*")).alias("n_rows"))
+
+
 def year_dimension(panel: DataFrame) -> DataFrame:
     """The model ``dim_annee``: the years present in the panel, not a calendar."""
     years = panel.select("annee").where(F.col("annee").isNotNull()).distinct()

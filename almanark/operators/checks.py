@@ -1,7 +1,9 @@
 """Declarative data checks. Each one counts its failures and names the rows behind them."""
 
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import ClassVar, NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -173,6 +175,7 @@ def count_failures(
     """The number of failures of each check, and the number of rows of each model in ``sized``.
 
     All of it is one aggregation without joins, which reads each model once however many checks it has.
+    The scan is told which rows count, so one that only looks for nulls skips the files that have none.
     """
     asked = [(number, tally) for number, check in enumerate(checks) for tally in check.tallies()]
     asked += [(number, Tally(model, F.lit(True))) for number, model in enumerate(sized, len(checks))]
@@ -183,8 +186,10 @@ def count_failures(
         return F.when(tally.where, named)
 
     def entries(model: str) -> DataFrame:
-        listed = F.array(*(entry(number, tally) for number, tally in asked if tally.model == model))
-        return relations[model].select(F.inline(listed)).where("number IS NOT NULL")
+        own = [(number, tally) for number, tally in asked if tally.model == model]
+        counted = relations[model].where(reduce(operator.or_, (tally.where for _, tally in own)))
+        listed = F.array(*(entry(number, tally) for number, tally in own))
+        return counted.select(F.inline(listed)).where("number IS NOT NULL")
 
     n_rows, n_parents = F.col("n_rows"), F.col("n_parents")
     meanings = [*(check.failures(n_rows, n_parents) for check in checks), *(n_rows for _ in sized)]

@@ -75,6 +75,28 @@ def test_failed_wide_check_skips_only_the_features_and_a_failed_mart_check_skips
     assert findings.read().isEmpty()
 
 
+def test_dimensions_and_the_panels_size_share_one_read_of_the_panel(spark, warehouse, reads):
+    build(spark, warehouse, CLEAN)
+    # The other four are the facts, the features and the checks of the two views.
+    assert sum("/built_panel/" in files for files in reads) == 5
+
+
+@pytest.mark.parametrize(
+    "sent",
+    [
+        [],
+        [record(1), record(1), record(2, year=2001, name="Zland"), record(None, "BBB", 1999, None, None)]
+        + [record(3, None), record(4, "CCC", None), record(5, name=None, indicator={"id": "X", "value": None})],
+    ],
+)
+def test_built_star_equals_the_panels_own_on_nulls_repeats_and_no_rows(spark, warehouse, sent):
+    rows = list(map(logged, sent))
+    built, panel = build(spark, warehouse, rows, LOOKUP * 2, checks=()), long_panel(raw_frame(spark, rows))
+    assert built["stg_indicateurs"] == ("ok", panel.count(), 0)
+    for name, model in star_models(panel, lookup_frame(spark, LOOKUP * 2)).items():
+        assert rows_of(warehouse.table(name).read()) == rows_of(model)
+
+
 def test_refresh_equals_a_build_over_the_grown_log(spark, warehouse, sample_data, tmp_path):
     lookup = read_lookup(spark, sample_data)
     history = table_location(sample_data, "raw_data")

@@ -10,6 +10,7 @@ from almanark.models import star
 from almanark.models.features import INCOME, feature_table, some_features
 from almanark.models.staging import flatten, long_panel
 from almanark.models.wide import wide_panel
+from almanark.operators.checks import NotNull, count_failures
 from almanark.operators.joins import MAX_BROADCAST_DIGESTS, first_sightings
 from almanark.session import settings
 from almanark.sources.inputs import read_lookup, read_raw_data
@@ -64,6 +65,13 @@ def test_filters_on_new_log_rows_do_not_repeat_their_parsing(raw, plan_of):
     assert plan_of(flatten(as_log_rows(records))).count("parseJson") == 1
 
 
+def test_checks_for_nulls_are_pushed_into_the_scan(raw, plan_of, monkeypatch):
+    plans = []
+    monkeypatch.setattr(type(raw), "collect", lambda rows: plans.append(plan_of(rows)) or [])
+    count_failures([NotNull("raw", "date"), NotNull("raw", "value")], {"raw": raw})
+    assert "PushedFilters: [Or(IsNull(date),IsNull(value))]" in plans[0]
+
+
 def test_lookup_is_broadcast_only_while_it_is_small(spark, raw, sample_data, plan_of):
     def plan():
         return steps(plan_of(star.indicator_dimension(long_panel(raw), read_lookup(spark, sample_data))))
